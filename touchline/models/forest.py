@@ -1,0 +1,278 @@
+"""Unpruned Gini trees and random forests.
+
+Such a tree grows with the examples, so it can be neither collected nor broadcast, as MLlib would.
+Only its trunk, the nodes with more rows than a task may hold, is grown by passes and kept in memory.
+The rows under each tip of the trunk are shuffled to a task, which grows that branch. Branches stay
+in a table, and rows to score are shuffled to them in the same way.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.functions.batches import Batch, column_values, list_matrix
+from touchline.functions.frames import stack, with_fields
+from touchline.models.base import Classifier, Model
+from touchline.models.examples import Examples, Preparation, Split, vector_layout, vector_places
+from touchline.models.split_search import Growth, by_split, find_cuts, grow_in_passes, with_codes
+from touchline.models.trees import (
+    LEAF,
+    TASK_VALUES,
+    TREE_SCHEMA,
+    SplitRule,
+    Trees,
+    bin_codes,
+    bin_cuts,
+    grow_tree,
+)
+from touchline.operators.joins import apply_in_tiles
+from touchline.workspace import cached, materialize
+
+# The most trunk nodes that are grown at a time, since every task gets a copy of the trunks.
+MAX_TRUNK_NODES = 10_000_000
+
+# A branch is found by its split, the first tree of its bundle and the tip that it grows from.
+_PART = ("split", "bundle", "tip")
+_BRANCH_SCHEMA = f"split bigint, bundle bigint, tip bigint, {TREE_SCHEMA}"
+
+# The chances that a bootstrap sample draws a row at most 0, 1, 2, ... times.
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+
+
+@dataclass(frozen=True, eq=False)
+class Trunks:
+    """The trunks of each split's trees. A tip of value NaN continues in a branch.
+
+    On a small training set every trunk is a bare root. All trees then have the same rows, and one
+    copy of those serves a bundle of ``bundle_size`` trees.
+    """
+
+    by_split: Sequence[Trees]
+    bundle_size: int = 1
+
+    @classmethod
+    def bare(cls, splits: int, trees: int, tasks: int) -> "Trunks":
+        """Roots alone, in bundles that make about this many tasks."""
+        roots = Trees.joined([Trees.single([1], [LEAF], [0], [np.nan], [0])] * trees)
+        return cls([roots] * splits, math.ceil(trees / math.ceil(tasks / splits)))
+
+    @property
+    def trees(self) -> int:
+        """The number of trees per split."""
+        return len(self.by_split[0])
+
+    def route(
+        self, vectors: DataFrame, weights: Callable[[int, Batch], np.ndarray] | None = None
+    ) -> DataFrame:
+        """Repeat each row for every ``bundle``, with the ``tip`` that it reaches there.
+
+        With a tree's sample ``weights``, rows that no branch will learn from are left out.
+        """
+
+        def add_tips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for split, part in by_split(batches):
+                trunks, matrix = self.by_split[split], list_matrix(part, "vector")
+                for tree in range(self.trees):
+                    tips = trunks.leaves(matrix, slice(tree, tree + 1))[:, 0]
+                    routed = part.append_column("bundle", pa.repeat(tree, len(part)))
+                    routed = routed.append_column("tip", pa.array(trunks.node[tips]))
+                    if weights:
+                        needed = np.isnan(trunks.value[tips]) & (weights(tree, part) > 0)
+                        routed = routed.filter(needed)
+                    yield routed
+
+        vectors = vectors.withColumn("split", F.col("split").cast("long"))
+        if all(np.isnan(trunks.value).all() for trunks in self.by_split):
+            bundles = F.expr(f"sequence(0L, {self.trees - 1}, {self.bundle_size})")
+            return vectors.select("*", F.explode(bundles).alias("bundle"), F.expr("1L AS tip"))
+        return vectors.mapInArrow(add_tips, with_fields(vectors, "bundle bigint, tip bigint"))
+
+    def finished_tips(self) -> pa.Table:
+        """The tips that need no further splitting, each as a branch of one node."""
+        tables = []
+        for split, trunks in enumerate(self.by_split):
+            tips = np.flatnonzero((trunks.feature == LEAF) & ~np.isnan(trunks.value))
+            columns = (trunks.node, trunks.feature, trunks.threshold, trunks.value, trunks.gain)
+            stumps = Trees(np.ones(len(tips), np.int64), *(column[tips] for column in columns))
+            tree = np.repeat(np.arange(len(trunks)), trunks.sizes)[tips]
+            tables.append(stumps.to_arrow(split=split, bundle=tree, tip=stumps.node))
+        return pa.concat_tables(tables)
+
+    def score(self, vectors: DataFrame, keys: Sequence[str], branches: DataFrame) -> DataFrame:
+        """Each row's mean, over the trees of its split, of its leaf's share of class 1."""
+
+        def add_shares(rows: pa.Table, own_branches: pa.Table) -> pa.Table:
+            shares = Trees.from_arrow(own_branches).total(list_matrix(rows, "vector"))
+            return rows.select(list(keys)).append_column("shares", pa.array(shares))
+
+        finished = self.finished_tips()
+        if finished.num_rows:
+            branches = stack([branches, vectors.sparkSession.createDataFrame(finished)])
+        schema = with_fields(vectors.select(*keys), "shares double")
+        shares = apply_in_tiles(self.route(vectors), branches, _PART, keys, add_shares, schema)
+        return shares.groupBy(*keys).agg((F.sum("shares") / self.trees).alias("score"))
+
+
+@dataclass(frozen=True, eq=False)
+class ForestModel(Model):
+    """The ``trunks`` of all trees and the table of their ``branches``."""
+
+    preparation: Preparation
+    trunks: Trunks
+    branches: DataFrame
+
+    def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        vector = self.preparation.vector().alias("vector")
+        vectors = rows.select(F.lit(0).alias("split"), *keys, vector)
+        return self.trunks.score(vectors, keys, self.branches)
+
+    def tree_table(self, spark: SparkSession) -> DataFrame:
+        """One row per trunk and per branch."""
+        return stack([self._trunk_table(spark), self.branches])
+
+    def write_parts(self, spark: SparkSession, folder: str) -> dict:
+        self._trunk_table(spark).coalesce(1).write.parquet(f"{folder}/trunks")
+        self.branches.write.parquet(f"{folder}/branches")
+        return {"bundle_size": self.trunks.bundle_size}
+
+    @classmethod
+    def read_parts(
+        cls, spark: SparkSession, folder: str, preparation: Preparation, values: dict
+    ) -> "ForestModel":
+        trees = Trees.from_arrow(spark.read.parquet(f"{folder}/trunks").toArrow().sort_by("tree"))
+        branches = spark.read.schema(_BRANCH_SCHEMA).parquet(f"{folder}/branches")
+        return cls(preparation, Trunks([trees], values["bundle_size"]), branches)
+
+    def _trunk_table(self, spark: SparkSession) -> DataFrame:
+        (trees,) = self.trunks.by_split
+        return spark.createDataFrame(trees.to_arrow(tree=np.arange(len(trees))))
+
+
+@dataclass(frozen=True)
+class Forest(Classifier):
+    """Trees split until their leaves are pure or inseparable; the score is their mean class share.
+
+    If ``randomized``, each tree learns from a Poisson bootstrap sample, and each split chooses among
+    the square root of the number of features.
+    """
+
+    trees: int = 100
+    randomized: bool = True
+    max_depth: int = 30
+    bins: int = 64
+    seed: int = 47
+    task_values: int = TASK_VALUES
+
+    def fit_split(self, examples: Examples, split: Split) -> ForestModel:
+        trunks, branches = self._grow(examples, [split])
+        return ForestModel(split.preparation, trunks, materialize(branches))
+
+    def score_splits(self, examples: Examples, splits: Sequence[Split]) -> DataFrame:
+        together, scores = max(MAX_TRUNK_NODES // self._trunk_nodes(splits), 1), []
+        for first in range(0, len(splits), together):
+            some = splits[first : first + together]
+            trunks, branches = self._grow(examples, some)
+            held_out = examples.held_out_vectors(some)
+            scores.append(trunks.score(held_out, examples.identity, branches))
+        return stack(scores)
+
+    def _task_rows(self, splits: Sequence[Split]) -> int:
+        return max(self.task_values // len(vector_layout(splits)), 1)
+
+    def _tasks_per_tree(self, splits: Sequence[Split]) -> int:
+        return math.ceil(max(split.examples for split in splits) / self._task_rows(splits))
+
+    def _trunk_nodes(self, splits: Sequence[Split]) -> int:
+        """About how many nodes one split's trunks will have, with tips half full on average."""
+        return 4 * self._tasks_per_tree(splits) * self.trees
+
+    def _rule(self, width: int) -> SplitRule:
+        drawn = math.isqrt(width) if self.randomized else 0
+        return SplitRule(self.max_depth, 1, self.bins, drawn, until_pure=True)
+
+    def _weights(self, tree: int, rows: Batch) -> np.ndarray:
+        """How often a tree's sample has each row. It depends on nothing but the row's keys."""
+        if not self.randomized:
+            return np.ones(rows.num_rows, np.int64)
+        multiplier = np.random.SeedSequence([self.seed, tree]).generate_state(1, np.uint64) | 1
+        shares = column_values(rows, "fingerprint").view(np.uint64) * multiplier / 2.0**64
+        return np.searchsorted(_POISSON, shares)
+
+    def _amounts(self, tree: int, rows: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
+        return self._weights(tree, rows) * (column_values(rows, "label") + 1j)
+
+    def _grow(self, examples: Examples, splits: Sequence[Split]) -> tuple[Trunks, DataFrame]:
+        cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+        fingerprint = F.xxhash64(*examples.keys, "label").alias("fingerprint")
+        vectors = examples.training_vectors(splits).select("split", "label", fingerprint, "vector")
+        if self._tasks_per_tree(splits) == 1:
+            trunks = Trunks.bare(len(splits), self.trees, 2 * cores)
+            tasks = len(splits) * math.ceil(self.trees / trunks.bundle_size)
+            task = F.col("bundle") / trunks.bundle_size * len(splits) + F.col("split")
+        else:
+            trunks = self._grow_trunks(vectors, splits)
+            tasks = min(len(splits) * self.trees * self._tasks_per_tree(splits), 8 * cores)
+            task = F.pmod(F.xxhash64(*_PART), tasks)
+        places, bundle_size = vector_places(splits), trunks.bundle_size
+
+        def grow_bundle(rows: pa.Table) -> pa.Table:
+            split, first, tip = (rows[name][0].as_py() for name in _PART)
+            trees = range(first, min(first + bundle_size, self.trees))
+            branches = self._grow_branches(rows, places[split], trees, tip)
+            return branches.to_arrow(split=split, bundle=first, tip=tip)
+
+        routed = trunks.route(vectors, self._weights).withColumn("task", task.cast("int"))
+        parts = routed.repartitionById(tasks, "task").groupBy("task", *_PART)
+        return trunks, parts.applyInArrow(grow_bundle, _BRANCH_SCHEMA)
+
+    def _grow_trunks(self, vectors: DataFrame, splits: Sequence[Split]) -> Trunks:
+        if self._trunk_nodes(splits) > MAX_TRUNK_NODES:
+            raise ValueError("the trunks would be too large to broadcast; raise task_values")
+        cuts = find_cuts(vectors, len(splits), len(vector_layout(splits)), self.bins)
+        growths = [
+            Growth(
+                split,
+                places,
+                self._rule(len(places)),
+                partial(self._amounts, tree),
+                np.random.default_rng([self.seed, tree]),
+            )
+            for split, places in enumerate(vector_places(splits))
+            for tree in range(self.trees)
+        ]
+        with cached(with_codes(vectors, cuts)) as coded:
+            grown = grow_in_passes(coded, growths, stop_at=self._task_rows(splits))
+        forests = (Trees.joined(grown[n : n + self.trees]) for n in range(0, len(grown), self.trees))
+        return Trunks([trees.with_thresholds(own) for trees, own in zip(forests, cuts)])
+
+    def _grow_branches(self, rows: pa.Table, places: np.ndarray, trees: range, tip: int) -> Trees:
+        matrix, labels = list_matrix(rows, "vector")[:, places], column_values(rows, "label")
+        rule, cuts = self._rule(len(places)), bin_cuts(matrix, self.bins)
+        codes = bin_codes(matrix, cuts)
+
+        def grow(tree: int, own: np.ndarray, amounts: np.ndarray, root: int) -> Trees:
+            own_cuts = cuts if root == tip else bin_cuts(matrix[own], self.bins)
+            own_codes = codes.take(own, axis=1) if root == tip else bin_codes(matrix[own], own_cuts)
+            random = np.random.default_rng([self.seed, tree, root])
+            branch, leaf = grow_tree(own_codes, amounts, rule, random, root)
+            # Rows that share their bins may still differ, so a mixed leaf gets bins of its own.
+            mixed = (branch.feature == LEAF) & (branch.value % 1 > 0) & (branch.node > root)
+            finer = [
+                grow(tree, own[leaf == place], amounts[leaf == place], int(branch.node[place]))
+                for place in np.flatnonzero(mixed)
+            ]
+            return branch.with_thresholds(own_cuts).grafted(Trees.joined(finer))
+
+        branches = []
+        for tree in trees:
+            weights = self._weights(tree, rows)
+            # The sample of a tiny training set may come out empty, and is then all of its rows.
+            drawn = np.flatnonzero(weights) if weights.any() else np.arange(len(weights))
+            branches.append(grow(tree, drawn, weights[drawn].clip(1) * (labels[drawn] + 1j), tip))
+        return Trees.joined(branches).with_features(places)

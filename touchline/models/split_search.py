@@ -1,0 +1,194 @@
+"""Growing trees on training sets of any size, by passes over all their partitions.
+
+In a pass, every task sums its rows into histograms of the nodes being searched, for all folds and
+settings at once. Spark adds the histograms and picks each node's split, and only those splits are
+collected (Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles", 2009).
+"""
+
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from touchline.functions.batches import column_values, list_matrix
+from touchline.functions.frames import with_fields
+from touchline.models.trees import LEAF, SplitRule, Trees, add_to_histograms, bin_codes, padded_cuts
+from touchline.operators.ordering import running_totals
+
+# The most histogram cells that a task fills in one pass, which is 128 MiB.
+PASS_CELLS = 1 << 23
+
+
+@dataclass(frozen=True, eq=False)
+class Growth:
+    """A tree to grow: the split whose rows it learns from, and the features that it may use.
+
+    ``amounts`` is given a batch of those rows and their codes, and returns the rows' amounts.
+    """
+
+    split: int
+    features: np.ndarray
+    rule: SplitRule
+    amounts: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+    random: np.random.Generator | None = None
+
+    def offer(self) -> np.ndarray:
+        """The features to search at one node."""
+        if not self.rule.drawn:
+            return self.features
+        return self.features[self.rule.offer(self.random, 1, len(self.features))[0]]
+
+
+def find_cuts(vectors: DataFrame, splits: int, width: int, bins: int) -> np.ndarray:
+    """``bin_cuts`` of every split's training vectors, from exact ranks across tasks."""
+    counts = (
+        vectors.select("split", F.posexplode("vector").alias("feature", "value"))
+        .groupBy("split", "feature", "value")
+        .agg(F.count("*").alias("n"))
+    )
+    next_cut = F.expr(f"((n_through - n) * {bins} + n_total - 1) div n_total")
+    holds_cut = (next_cut < bins - 1) & (next_cut * F.col("n_total") < F.col("n_through") * bins)
+    ranked = running_totals(counts, ["split", "feature"], ["value"], ["n"])
+    found = defaultdict(list)
+    for split, feature, value in ranked.where(holds_cut).select(counts.columns[:3]).collect():
+        found[split, feature].append(value)
+    return np.array([padded_cuts([found[s, f] for f in range(width)], bins) for s in range(splits)])
+
+
+def with_codes(vectors: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """Replace each ``vector`` by ``codes``, which has one byte per feature."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, part in by_split(batches):
+            codes = bin_codes(list_matrix(part, "vector"), cuts[split])
+            buffers = [None, pa.py_buffer(codes.T.tobytes())]
+            packed = pa.Array.from_buffers(pa.binary(len(codes)), part.num_rows, buffers)
+            yield part.drop_columns("vector").append_column("codes", packed.cast(pa.binary()))
+
+    return vectors.mapInArrow(encode, with_fields(vectors.drop("vector"), "codes binary"))
+
+
+def code_matrix(part: pa.RecordBatch) -> np.ndarray:
+    """The ``codes`` of a batch, with one row per example."""
+    packed = part["codes"].cast(pa.binary(len(part["codes"][0].as_py())))
+    width = packed.type.byte_width
+    flat = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width, packed.offset * width)
+    return flat.reshape(-1, width)
+
+
+def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each batch, in parts that have the same ``split``."""
+    for batch in batches:
+        splits = column_values(batch, "split")
+        for split in np.unique(splits).tolist():
+            yield split, batch.filter(splits == split)
+
+
+def grow_in_passes(coded: DataFrame, growths: Sequence[Growth], stop_at: int = 0) -> list[Trees]:
+    """Grow trees that split at bin numbers.
+
+    A node of at most ``stop_at`` rows that could be split further is left as a leaf of value NaN.
+    """
+    nodes: list[dict[int, tuple]] = [{1: (LEAF, 0, 0.0, 0.0)} for _ in growths]
+    waiting = deque((tree, 1) for tree in range(len(growths)))
+    width = max(growth.rule.drawn or len(growth.features) for growth in growths)
+    per_pass = max(PASS_CELLS // (width * growths[0].rule.bins), 1)
+    while waiting:
+        chosen = [waiting.popleft() for _ in range(min(per_pass, len(waiting)))]
+        offers = [growths[tree].offer() for tree, _ in chosen]
+        trees = {tree: _as_tree(nodes[tree]) for tree in {tree for tree, _ in chosen}}
+        for found in _search(coded, growths, trees, chosen, offers):
+            tree, node = chosen[found.slot]
+            rule, whole = growths[tree].rule, complex(found.whole_target, found.whole_weight)
+            nodes[tree][node] = (LEAF, 0, whole.real / whole.imag, 0.0)
+            if not (rule.is_open(node, whole) and rule.accepts(found.gain)):
+                continue
+            feature = offers[found.slot][found.column]
+            nodes[tree][node] = (feature, found.cut, whole.real / whole.imag, found.gain)
+            left = complex(found.left_target, found.left_weight)
+            for child, total in enumerate((left, whole - left), start=2 * node):
+                nodes[tree][child] = (LEAF, 0, total.real / total.imag, 0.0)
+                if total.imag > stop_at and rule.is_open(child, total):
+                    waiting.append((tree, child))
+                elif rule.is_open(child, total):
+                    nodes[tree][child] = (LEAF, 0, np.nan, 0.0)
+    return [_as_tree(tree) for tree in nodes]
+
+
+def _as_tree(nodes: dict[int, tuple]) -> Trees:
+    return Trees.single(list(nodes), *zip(*nodes.values()))
+
+
+def _search(
+    coded: DataFrame,
+    growths: Sequence[Growth],
+    trees: dict[int, Trees],
+    chosen: Sequence[tuple[int, int]],
+    offers: Sequence[np.ndarray],
+) -> list[Row]:
+    """One pass, which finds the best split of each chosen node; ``slot`` is its place in the list."""
+    offered = np.zeros((max(map(len, offers)), len(offers)), np.intp)
+    slots = {tree: np.full(len(grown.node), -1) for tree, grown in trees.items()}
+    for slot, (tree, node) in enumerate(chosen):
+        slots[tree][np.searchsorted(trees[tree].node, node)] = slot
+        offered[: len(offers[slot]), slot] = offers[slot]
+    work = [(growths[tree], grown, slots[tree]) for tree, grown in trees.items()]
+    min_leaf = np.array([growths[tree].rule.min_leaf for tree, _ in chosen])
+    histograms = coded.mapInArrow(
+        partial(_task_histograms, work, offered, min_leaf),
+        "slot long, column long, bin long, min_leaf long, target double, weight double",
+    )
+    return _best_splits(histograms).collect()
+
+
+def _task_histograms(
+    work: Sequence[tuple[Growth, Trees, np.ndarray]],
+    offered: np.ndarray,
+    min_leaf: np.ndarray,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((*offered.T.shape, work[0][0].rule.bins), complex)
+    for split, part in by_split(batches):
+        codes = code_matrix(part)
+        for growth, tree, slot_of in (item for item in work if item[0].split == split):
+            slots = slot_of[tree.leaves(codes)[:, 0]]
+            rows = np.flatnonzero(slots >= 0)
+            columns = offered[: growth.rule.drawn or len(growth.features)]
+            columns = columns[:, slots[rows] if growth.rule.drawn else [slot_of.max()]]
+            amounts = growth.amounts(part, codes)[rows]
+            add_to_histograms(sums, codes.take(rows * codes.shape[1] + columns), slots[rows], amounts)
+    slot, column, code = filled = np.nonzero(sums.imag)
+    cells = {"slot": slot, "column": column, "bin": code, "min_leaf": min_leaf[slot]}
+    yield pa.record_batch(cells | {"target": sums.real[filled], "weight": sums.imag[filled]})
+
+
+def _best_splits(histograms: DataFrame) -> DataFrame:
+    """Add up the tasks' histograms, and pick the first split with the greatest gain per slot."""
+    feature = Window.partitionBy("slot", "column")
+    ascending = feature.orderBy("bin")
+    cuts = (
+        histograms.repartition("slot", "column")
+        .groupBy("slot", "column", "bin", "min_leaf")
+        .agg(F.sum("target").alias("target"), F.sum("weight").alias("weight"))
+        .withColumns(
+            {
+                "left_target": F.sum("target").over(ascending),
+                "left_weight": F.sum("weight").over(ascending),
+                "whole_target": F.sum("target").over(feature),
+                "whole_weight": F.sum("weight").over(feature),
+                "cut": F.floor((F.col("bin") + F.lead("bin").over(ascending) - 1) / 2),
+            }
+        )
+    )
+    left, whole = F.col("left_weight"), F.col("whole_weight")
+    surplus = F.col("left_target") - left * (F.col("whole_target") / whole)
+    allowed = F.least(left, whole - left) >= F.col("min_leaf")
+    merit = F.when(allowed, surplus * surplus / (left * (whole - left))).otherwise(-1.0)
+    sums = ("left_target", "left_weight", "whole_target", "whole_weight")
+    choice = F.struct(-merit, "column", "bin", "cut", (merit * whole).alias("gain"), *sums)
+    return cuts.groupBy("slot").agg(F.min(choice).alias("best")).select("slot", "best.*")

@@ -1,0 +1,277 @@
+"""The part of tree learning that runs inside a task: histograms, and small trees grown from them.
+
+Every tree is fitted by least squares to binned features. On 0/1 labels that is the Gini criterion,
+and on residuals it is gradient boosting. A row's ``amount`` is a complex number, its weighted target
+plus i times its weight, so that one addition keeps both sums. ``codes`` has a row per feature.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+from touchline.functions.batches import list_values
+
+# The most feature values that one task may hold to grow trees by itself: 128 MiB of doubles, the
+# size of an ordinary input partition. Larger training sets are split by passes over all tasks.
+TASK_VALUES = 1 << 24
+
+LEAF = -1
+TREE_SCHEMA = (
+    "node array<bigint>, feature array<bigint>, threshold array<double>,"
+    " value array<double>, gain array<double>"
+)
+
+# NumPy works fastest on pieces of about this many elements, which stay in the processor's cache.
+_PIECE = 1 << 14
+
+
+@dataclass(frozen=True, eq=False)
+class Trees:
+    """The nodes of one or more trees, tree after tree and in ascending ``node`` number.
+
+    Node n has the children 2n and 2n + 1; a row goes to the second if its feature exceeds the
+    threshold. ``sizes`` counts each tree's nodes. A branch of a tree starts at a node other than 1.
+    """
+
+    sizes: np.ndarray
+    node: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    @classmethod
+    def single(cls, *columns: Sequence) -> "Trees":
+        """One tree from the numbers, features, thresholds, values and gains of its nodes."""
+        order = np.argsort(columns[0])
+        kinds = (np.int64, np.int64, float, float, float)
+        arrays = (np.asarray(column, kind)[order] for column, kind in zip(columns, kinds))
+        return cls(np.array([len(order)]), *arrays)
+
+    @classmethod
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
+        """All trees of ``parts``, in order."""
+        parts = parts or [cls(*np.zeros((3, 0), np.int64), *np.zeros((3, 0)))]
+        return cls(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(cls)))
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table) -> "Trees":
+        """Trees from rows of ``TREE_SCHEMA``."""
+        sizes = table["node"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+        return cls(sizes, *(list_values(table, f.name) for f in fields(cls)[1:]))
+
+    def to_arrow(self, **ids: np.ndarray | int) -> pa.Table:
+        """One row per tree: the given bigint ids, then ``TREE_SCHEMA``."""
+        offsets = np.append(0, self.sizes.cumsum()).astype(np.int32)
+        names = [f.name for f in fields(self)[1:]]
+        return pa.table(
+            {name: np.full(len(self), values, np.int64) for name, values in ids.items()}
+            | {name: pa.ListArray.from_arrays(offsets, getattr(self, name)) for name in names}
+        )
+
+    def with_thresholds(self, cuts: np.ndarray) -> "Trees":
+        """Trees that split at bin numbers, changed to split at the values behind those bins."""
+        return replace(self, threshold=cuts[self.feature, self.threshold.astype(int)])
+
+    def with_features(self, numbers: np.ndarray) -> "Trees":
+        """The same trees for rows in which feature f has the place ``numbers[f]``."""
+        return replace(self, feature=np.where(self.feature == LEAF, LEAF, numbers[self.feature]))
+
+    def grafted(self, branches: "Trees") -> "Trees":
+        """This one tree, with each of the branches in place of the leaf at which it starts."""
+        both = Trees.joined([branches, self])
+        _, kept = np.unique(both.node, return_index=True)
+        return Trees.single(*(getattr(both, f.name)[kept] for f in fields(self)[1:]))
+
+    def leaves(self, matrix: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
+        """For each row of features and each tree, the place in these arrays of the row's leaf."""
+        roots, depth, child, column, threshold = self._routes
+        found = np.tile(roots[trees], (len(matrix), 1))
+        step = max(_PIECE // max(found.shape[1], 1), 1)
+        for first in range(0, len(matrix), step):
+            values, at = matrix[first : first + step].ravel(), found[first : first + step]
+            starts = np.arange(len(at))[:, None] * matrix.shape[1]
+            for _ in range(depth):
+                at[:] = child.take(at) + (values.take(starts + column.take(at)) > threshold.take(at))
+        return found
+
+    def total(self, matrix: np.ndarray, first: int = 0, last: int | None = None) -> np.ndarray:
+        """For each row of features, the sum of its leaf values in a range of the trees."""
+        last = len(self) if last is None else last
+        ranges = (slice(start, min(start + 64, last)) for start in range(first, last, 64))
+        sums = (self.value.take(self.leaves(matrix, trees)).sum(axis=1) for trees in ranges)
+        return sum(sums, np.zeros(len(matrix)))
+
+    @cached_property
+    def _routes(self) -> tuple:
+        roots, splits = self.sizes.cumsum() - self.sizes, self.feature != LEAF
+        earlier = splits.cumsum() - splits
+        first_child = np.repeat(roots - 2 * earlier[roots], self.sizes) + 2 * earlier + 1
+        child = np.where(splits, first_child, np.arange(len(splits)))
+        depth = int((self.node // np.repeat(self.node[roots], self.sizes)).max()).bit_length() - 1
+        return roots, depth, child, self.feature.clip(0), np.where(splits, self.threshold, np.inf)
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """When a node is split. ``drawn`` features are offered at each node, or all if it is 0."""
+
+    max_depth: int
+    min_leaf: int
+    bins: int
+    drawn: int = 0
+    until_pure: bool = False
+
+    def __post_init__(self):
+        if not (1 <= self.max_depth <= 62 and self.min_leaf >= 1 and 2 <= self.bins <= 256):
+            raise ValueError("trees need a depth of 1 to 62, leaves of 1 or more and 2 to 256 bins")
+
+    def is_open(self, nodes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Whether nodes with these summed amounts are worth searching."""
+        room = (nodes < 2**self.max_depth) & (totals.imag >= 2 * self.min_leaf)
+        return room & (totals.real > 0) & (totals.real < totals.imag) if self.until_pure else room
+
+    def accepts(self, gain: np.ndarray) -> np.ndarray:
+        """Whether the best split is made; its gain is negative if there is none."""
+        return gain >= 0 if self.until_pure else gain > 0
+
+    def offer(self, random: np.random.Generator, nodes: int, width: int) -> np.ndarray:
+        """For each node, ``drawn`` different features in random order."""
+        return random.random((nodes, width)).argsort(axis=1)[:, : self.drawn]
+
+
+def bin_cuts(matrix: np.ndarray, bins: int) -> np.ndarray:
+    """Per feature, the values at every ``bins``-th part of the rows, starting with the least."""
+    ranks = np.arange(bins - 1) * len(matrix) // bins
+    return padded_cuts([np.sort(values)[ranks] for values in matrix.T], bins)
+
+
+def padded_cuts(values: Sequence[Sequence[float]], bins: int) -> np.ndarray:
+    """Each feature's distinct cut values in ascending order, filled up with infinity."""
+    cuts = np.full((len(values), bins), np.inf)
+    for row, distinct in zip(cuts, map(np.unique, values)):
+        row[: len(distinct)] = distinct
+    return cuts
+
+
+def bin_codes(matrix: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The number of cuts below each value."""
+    return np.array([np.searchsorted(*pair) for pair in zip(cuts, matrix.T)], dtype=np.uint8)
+
+
+def add_to_histograms(
+    sums: np.ndarray, codes: np.ndarray, slots: np.ndarray, amounts: np.ndarray
+) -> np.ndarray:
+    """Add each row's amount to ``sums[slot, feature, code]`` for all its features."""
+    _, width, bins = sums.shape
+    step = min(max(_PIECE // max(len(slots), 1), 1), len(codes))
+    starts = (slots * (width * bins) + np.arange(0, step * bins, bins)[:, None]).ravel()
+    repeated, flat = amounts[None].repeat(step, axis=0).ravel(), sums.reshape(-1)
+    for first in range(0, len(codes), step):
+        part = codes[first : first + step].ravel()
+        np.add.at(flat[first * bins :], starts[: len(part)] + part, repeated[: len(part)])
+    return sums
+
+
+def grow_tree(
+    codes: np.ndarray,
+    amounts: np.ndarray,
+    rule: SplitRule,
+    random: np.random.Generator | None = None,
+    root: int = 1,
+) -> tuple[Trees, np.ndarray]:
+    """Grow a tree level by level. Return it, splitting at bin numbers, and each row's leaf."""
+    rows, slots = np.arange(len(amounts)), np.zeros(len(amounts), np.intp)
+    nodes, totals, leaf = np.array([root]), amounts.sum(keepdims=True), slots.copy()
+    levels, numbered, parents = [], 0, None
+    while len(nodes):
+        leaf[rows] = numbered + slots
+        numbered += len(nodes)
+        feature, (cut, gain) = np.full(len(nodes), LEAF), np.zeros((2, len(nodes)))
+        levels.append((nodes, feature, cut, totals.real / totals.imag, gain))
+        is_open = rule.is_open(nodes, totals)
+        searched = is_open.nonzero()[0]
+        if not len(searched):
+            break
+
+        if rule.drawn:
+            offered = rule.offer(random, len(searched), len(codes))
+            inside = is_open[slots]
+            own, place = rows[inside], (is_open.cumsum() - 1)[slots[inside]]
+            sums = np.zeros((*offered.shape, rule.bins), complex)
+            drawn_codes = codes.take((offered.T * len(amounts)).take(place, axis=1) + own)
+            add_to_histograms(sums, drawn_codes, place, amounts[own])
+        else:
+            sums = _level_histograms(codes, rows, slots, amounts, totals, parents, rule.bins)
+            sums = sums if len(searched) == len(nodes) else sums[searched]
+
+        column, at, left, best = _best_splits(sums, rule.min_leaf)
+        made = rule.accepts(best)
+        split, left = searched[made], left[made]
+        feature[split] = offered[made, column[made]] if rule.drawn else column[made]
+        cut[split], gain[split] = at[made], best[made]
+        parents = sums if len(split) == len(searched) else sums[made]
+
+        if len(split) < len(nodes):
+            moving = (feature != LEAF).take(slots)
+            rows, slots = rows[moving], slots[moving]
+        first_child = 2 * (feature != LEAF).cumsum() - 2
+        to_right = codes.take((feature * len(amounts)).take(slots) + rows) > cut.take(slots)
+        slots = first_child.take(slots) + to_right
+        nodes = _interleave(2 * nodes[split], 2 * nodes[split] + 1)
+        totals = _interleave(left, totals[split] - left)
+    return Trees(np.array([numbered]), *map(np.concatenate, zip(*levels))), leaf
+
+
+def _level_histograms(
+    codes: np.ndarray,
+    rows: np.ndarray,
+    slots: np.ndarray,
+    amounts: np.ndarray,
+    totals: np.ndarray,
+    parents: np.ndarray | None,
+    bins: int,
+) -> np.ndarray:
+    """Count the smaller of two siblings, and take the larger as what is left of their parent."""
+    sums = np.zeros((len(totals), len(codes), bins), complex)
+    if parents is None:
+        return add_to_histograms(sums, codes, slots, amounts)
+    smaller = np.arange(0, len(totals), 2) + (totals.imag[1::2] < totals.imag[::2])
+    counted = (smaller.take(slots >> 1) == slots).nonzero()[0]
+    own = rows.take(counted)
+    add_to_histograms(sums, codes.take(own, axis=1), slots.take(counted), amounts.take(own))
+    for parent, slot in zip(parents, smaller.tolist()):
+        np.subtract(parent, sums[slot], out=sums[slot ^ 1])
+    return sums
+
+
+def _best_splits(sums: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """Per node, the column, bin, left amount and gain of the first split with the greatest gain."""
+    step = max(2 * _PIECE // sums[0].size, 1)
+    if len(sums) > step:
+        parts = (_best_splits(sums[n : n + step], min_leaf) for n in range(0, len(sums), step))
+        return tuple(map(np.concatenate, zip(*parts)))
+    through = sums.cumsum(axis=2)
+    left = through.reshape(len(sums), -1)
+    weight, whole = left.imag.copy(), left[:, -1:]
+    balance = weight * (whole.imag - weight)
+    merit = np.square(left.real - weight * (whole.real / whole.imag))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        merit /= balance
+    np.putmask(merit, balance < min_leaf * (whole.imag - min_leaf), -1)
+
+    nodes, best = np.arange(len(sums)), merit.argmax(axis=1)
+    column, first = np.divmod(best, sums.shape[2])
+    # Empty bins after the best one divide the rows alike, and the cut goes to the middle of them.
+    last = (through[nodes, column].imag <= weight[nodes, best, None]).sum(axis=1) - 1
+    return column, (first + last) // 2, left[nodes, best], merit[nodes, best] * whole.imag[:, 0]
+
+
+def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    return np.array([even, odd]).T.ravel()
