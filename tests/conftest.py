@@ -11,6 +11,7 @@ TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "3",
     "spark.default.parallelism": "4",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -14,6 +14,7 @@ from touchline.schema import RATINGS, TABLE_SCHEMAS, VERDICTS
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 ODD_LABELS = [None, "", "Average", " average", "Below_Average", "öne çıkan", "\U0001f31f", "￮"]
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, -1.0, -0.0, 630.0]
+CONSTANT_ATTRIBUTE = 1300
 
 SPOILT_RATING_LINES = [
     "",
@@ -93,8 +94,9 @@ def _reports(draw, numbers, attributes):
         for attribute in [*attributes, *([801] if position == 1 else [])]:
             if attribute == 2000 and number % 70:
                 continue
-            value = 50.0 if attribute == 1300 else 5.0 * round(draw.gauss(talent, 8) / 5)
-            cell = (_mostly(draw, attribute, [None], 0.02), _mostly(draw, value, ODD_VALUES))
+            value = _mostly(draw, 5.0 * round(draw.gauss(talent, 8) / 5), ODD_VALUES)
+            value = _mostly(draw, 50.0, ODD_VALUES[:4]) if attribute == CONSTANT_ATTRIBUTE else value
+            cell = (_mostly(draw, attribute, [None], 0.02), value)
             ratings += [(*key, position, number, *cell)] * _mostly(draw, 1, [0, 2, 3])
         label = "highlighted" if draw.gauss(talent, 6) > 62 else "average"
         for _ in range(_mostly(draw, 1, [0, 2, 3], 0.2)):

@@ -178,7 +178,7 @@ def staged_scores(
 ) -> DataFrame:
     """The ``score`` that the first ``trees`` of each ``run`` give its held-out rows, or all rows."""
     identity, stages = examples.identity, sorted(stages)
-    models = [(n, run.split.fold, run.model) for n, run in enumerate(runs) if run.split.examples]
+    models = [(place, run.split.fold, run.model) for place, run in enumerate(runs)]
 
     def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -299,7 +299,8 @@ def _next_trees(
     for run, lane, places in work:
         offered = places[run.settings.offer(run.missing[step], len(places))]
         growths.append(Growth(lane.split, offered, run.settings.rule, lane.amounts))
-    trees, lanes = grow_in_passes(coded, growths), [lane for _, lane, _ in work]
+    trees, _ = grow_in_passes(coded, growths)
+    lanes = [lane for _, lane, _ in work]
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         sums = [np.zeros(2 * len(tree.node)) for tree in trees]

@@ -59,7 +59,8 @@ class Preparation:
 
     def matrix(self, batch: Batch) -> np.ndarray:
         """The prepared features of a batch of rows."""
-        fills, centres, scales = np.array([(f.fill, f.centre, f.scale) for f in self.features]).T
+        steps = [(feature.fill, feature.centre, feature.scale) for feature in self.features]
+        fills, centres, scales = np.reshape(steps, (-1, 3)).T
         values = column_matrix(batch, self.names)
         return (np.where(np.isnan(values), fills, values) - centres) / scales
 

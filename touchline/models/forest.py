@@ -20,7 +20,7 @@ from touchline.functions.batches import Batch, column_values, list_matrix
 from touchline.functions.frames import stack, with_fields
 from touchline.models.base import Classifier, Model
 from touchline.models.examples import Examples, Preparation, Split, vector_layout, vector_places
-from touchline.models.split_search import Growth, by_split, find_cuts, grow_in_passes, with_codes
+from touchline.models.split_search import Growth, by_split, grow_from_vectors
 from touchline.models.trees import (
     LEAF,
     TASK_VALUES,
@@ -32,7 +32,7 @@ from touchline.models.trees import (
     grow_tree,
 )
 from touchline.operators.joins import apply_in_tiles
-from touchline.workspace import cached, materialize
+from touchline.workspace import materialize
 
 # The most trunk nodes that are grown at a time, since every task gets a copy of the trunks.
 MAX_TRUNK_NODES = 10_000_000
@@ -234,7 +234,6 @@ class Forest(Classifier):
     def _grow_trunks(self, vectors: DataFrame, splits: Sequence[Split]) -> Trunks:
         if self._trunk_nodes(splits) > MAX_TRUNK_NODES:
             raise ValueError("the trunks would be too large to broadcast; raise task_values")
-        cuts = find_cuts(vectors, len(splits), len(vector_layout(splits)), self.bins)
         growths = [
             Growth(
                 split,
@@ -246,10 +245,10 @@ class Forest(Classifier):
             for split, places in enumerate(vector_places(splits))
             for tree in range(self.trees)
         ]
-        with cached(with_codes(vectors, cuts)) as coded:
-            grown = grow_in_passes(coded, growths, stop_at=self._task_rows(splits))
-        forests = (Trees.joined(grown[n : n + self.trees]) for n in range(0, len(grown), self.trees))
-        return Trunks([trees.with_thresholds(own) for trees, own in zip(forests, cuts)])
+        width = len(vector_layout(splits))
+        grown = grow_from_vectors(vectors, growths, width, stop_at=self._task_rows(splits))
+        starts = range(0, len(grown), self.trees)
+        return Trunks([Trees.joined(grown[first : first + self.trees]) for first in starts])
 
     def _grow_branches(self, rows: pa.Table, places: np.ndarray, trees: range, tip: int) -> Trees:
         matrix, labels = list_matrix(rows, "vector")[:, places], column_values(rows, "label")
@@ -262,7 +261,8 @@ class Forest(Classifier):
             random = np.random.default_rng([self.seed, tree, root])
             branch, leaf = grow_tree(own_codes, amounts, rule, random, root)
             # Rows that share their bins may still differ, so a mixed leaf gets bins of its own.
-            mixed = (branch.feature == LEAF) & (branch.value % 1 > 0) & (branch.node > root)
+            mixed = (branch.feature == LEAF) & (branch.value > 0) & (branch.value < 1)
+            mixed &= (branch.node > root) & (branch.node < 2**self.max_depth)
             finer = [
                 grow(tree, own[leaf == place], amounts[leaf == place], int(branch.node[place]))
                 for place in np.flatnonzero(mixed)

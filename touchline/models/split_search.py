@@ -7,7 +7,7 @@ collected (Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles"
 
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,6 +19,7 @@ from touchline.functions.batches import column_values, list_matrix
 from touchline.functions.frames import with_fields
 from touchline.models.trees import LEAF, SplitRule, Trees, add_to_histograms, bin_codes, padded_cuts
 from touchline.operators.ordering import running_totals
+from touchline.workspace import cached
 
 # The most histogram cells that a task fills in one pass, which is 128 MiB.
 PASS_CELLS = 1 << 23
@@ -36,6 +37,7 @@ class Growth:
     rule: SplitRule
     amounts: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
     random: np.random.Generator | None = None
+    root: int = 1
 
     def offer(self) -> np.ndarray:
         """The features to search at one node."""
@@ -89,13 +91,47 @@ def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
             yield split, batch.filter(splits == split)
 
 
-def grow_in_passes(coded: DataFrame, growths: Sequence[Growth], stop_at: int = 0) -> list[Trees]:
-    """Grow trees that split at bin numbers.
+def grow_from_vectors(
+    vectors: DataFrame, growths: Sequence[Growth], width: int, stop_at: int = 0
+) -> list[Trees]:
+    """Bin the rows and ``grow_in_passes``, giving trees that split at feature values.
+
+    Rows that share their bins may still differ, so a node without a split gets bins of its own.
+    """
+    splits = 1 + max(growth.split for growth in growths)
+    cuts = find_cuts(vectors, splits, width, growths[0].rule.bins)
+    with cached(with_codes(vectors, cuts)) as coded:
+        binned, unsplit = grow_in_passes(coded, growths, stop_at)
+    trees = tuple(tree.with_thresholds(cuts[own.split]) for tree, own in zip(binned, growths))
+    again = [(tree, node) for tree, node in unsplit if node != growths[tree].root]
+
+    def rows_of_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, part in by_split(batches):
+            for number, (tree, node) in enumerate(again):
+                if growths[tree].split == split:
+                    reached = trees[tree].node[trees[tree].leaves(list_matrix(part, "vector"))[:, 0]]
+                    numbers = pa.repeat(pa.scalar(number, part["split"].type), len(part))
+                    place = part.schema.get_field_index("split")
+                    yield part.set_column(place, "split", numbers).filter(reached == node)
+
+    grown = list(trees)
+    if again:
+        inside = vectors.mapInArrow(rows_of_nodes, vectors.schema)
+        finer = [replace(growths[tree], split=n, root=node) for n, (tree, node) in enumerate(again)]
+        for (tree, _), branch in zip(again, grow_from_vectors(inside, finer, width, stop_at)):
+            grown[tree] = grown[tree].grafted(branch)
+    return grown
+
+
+def grow_in_passes(
+    coded: DataFrame, growths: Sequence[Growth], stop_at: int = 0
+) -> tuple[list[Trees], list[tuple[int, int]]]:
+    """Grow trees that split at bin numbers, and list each tree and node where the search failed.
 
     A node of at most ``stop_at`` rows that could be split further is left as a leaf of value NaN.
     """
-    nodes: list[dict[int, tuple]] = [{1: (LEAF, 0, 0.0, 0.0)} for _ in growths]
-    waiting = deque((tree, 1) for tree in range(len(growths)))
+    nodes: list[dict[int, tuple]] = [{growth.root: (LEAF, 0, 0.0, 0.0)} for growth in growths]
+    waiting, unsplit = deque(enumerate(growth.root for growth in growths)), []
     width = max(growth.rule.drawn or len(growth.features) for growth in growths)
     per_pass = max(PASS_CELLS // (width * growths[0].rule.bins), 1)
     while waiting:
@@ -107,6 +143,7 @@ def grow_in_passes(coded: DataFrame, growths: Sequence[Growth], stop_at: int = 0
             rule, whole = growths[tree].rule, complex(found.whole_target, found.whole_weight)
             nodes[tree][node] = (LEAF, 0, whole.real / whole.imag, 0.0)
             if not (rule.is_open(node, whole) and rule.accepts(found.gain)):
+                unsplit.append((tree, node))
                 continue
             feature = offers[found.slot][found.column]
             nodes[tree][node] = (feature, found.cut, whole.real / whole.imag, found.gain)
@@ -117,7 +154,7 @@ def grow_in_passes(coded: DataFrame, growths: Sequence[Growth], stop_at: int = 0
                     waiting.append((tree, child))
                 elif rule.is_open(child, total):
                     nodes[tree][child] = (LEAF, 0, np.nan, 0.0)
-    return [_as_tree(tree) for tree in nodes]
+    return [_as_tree(tree) for tree in nodes], unsplit
 
 
 def _as_tree(nodes: dict[int, tuple]) -> Trees:

@@ -103,7 +103,7 @@ class Trees:
 
     def total(self, matrix: np.ndarray, first: int = 0, last: int | None = None) -> np.ndarray:
         """For each row of features, the sum of its leaf values in a range of the trees."""
-        last = len(self) if last is None else last
+        last = len(self) if last is None else min(last, len(self))
         ranges = (slice(start, min(start + 64, last)) for start in range(first, last, 64))
         sums = (self.value.take(self.leaves(matrix, trees)).sum(axis=1) for trees in ranges)
         return sum(sums, np.zeros(len(matrix)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import all_present, total
 from touchline.functions.frames import stack
 from touchline.operators.labels import join_distinct_verdicts
+from touchline.operators.metrics import usable_scores
 from touchline.operators.profiling import REPORT_PERCENTS
 from touchline.operators.sketches import (
     approximate_quantiles,
@@ -14,7 +15,6 @@ from touchline.operators.sketches import (
     distinct_sketch,
     frequent_values,
 )
-from touchline.plans.evaluation import logged_scores
 from touchline.schema import RATINGS
 from touchline.sources.tables import read_history, read_table
 from touchline.workspace import materialize
@@ -56,4 +56,5 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each logged model's ROC AUC to within 0.002, shuffling only sketches."""
-    return approximate_roc_auc(logged_scores(spark, data_dir), ["model_name"])
+    scores = usable_scores(read_table(spark, data_dir, "score_log"))
+    return approximate_roc_auc(scores, ["model_name"])

@@ -1,4 +1,7 @@
-"""Judging classifiers by the held-out scores that they logged."""
+"""Judging classifiers by the held-out scores that they logged.
+
+Only rows with a class and a finite score count, and a row logged twice counts twice.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,31 +22,26 @@ from touchline.schema import EXAMPLE_KEYS
 from touchline.sources.tables import read_table
 
 
-def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``score_log`` that have a class and a finite score, repeats included."""
-    return usable_scores(read_table(spark, data_dir, "score_log"))
-
-
 def fold_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each model ranks highlighted above average players in each fold."""
     groups = ["model_name", "fold"]
-    measured = ranking_metrics(logged_scores(spark, data_dir), groups)
+    measured = ranking_metrics(_logged_scores(spark, data_dir), groups)
     return measured.select(*groups, "positives", "negatives", "roc_auc")
 
 
 def fold_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's confusion counts, precision, recall, F1 and accuracy in each fold."""
-    return class_metrics(logged_scores(spark, data_dir), ["model_name", "fold"])
+    return class_metrics(_logged_scores(spark, data_dir), ["model_name", "fold"])
 
 
 def cross_validation_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models on five metrics, each averaged over the folds."""
-    return fold_means(logged_scores(spark, data_dir), ["model_name"])
+    return fold_means(_logged_scores(spark, data_dir), ["model_name"])
 
 
 def cross_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's root mean squared error on hard predictions, averaged over the folds."""
-    per_fold = fold_errors(logged_scores(spark, data_dir), ["model_name"])
+    per_fold = fold_errors(_logged_scores(spark, data_dir), ["model_name"])
     return per_fold.groupBy("model_name").agg(
         F.count("*").cast("int").alias("folds"),
         F.sum("row_count").alias("row_count"),
@@ -83,19 +81,19 @@ def ensemble_versus_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's full ROC curve, with the precision at every cut-off."""
-    return roc_curve(logged_scores(spark, data_dir), ["model_name"]).drop("fn")
+    return roc_curve(_logged_scores(spark, data_dir), ["model_name"]).drop("fn")
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each model's cut-off with the best F1, since 0.5 misses many highlighted players."""
-    return best_threshold(logged_scores(spark, data_dir), ["model_name"])
+    return best_threshold(_logged_scores(spark, data_dir), ["model_name"])
 
 
 def metrics_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the positions in which a model ranks worse or misses more talent than it does overall."""
     # Each row counts once under its position and once under null, which stands for all of them.
     scope = F.explode(F.array(F.struct("position_id"), F.lit(None)))
-    scoped = logged_scores(spark, data_dir).withColumn("scope", scope)
+    scoped = _logged_scores(spark, data_dir).withColumn("scope", scope)
 
     def gap(metric: str) -> Column:
         pooled = F.max(F.when(F.col("scope").isNull(), F.col(metric)))
@@ -111,7 +109,22 @@ def metrics_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Check whether each model's chances can be taken at face value, in equal bands of score."""
+    band = F.floor(F.least(F.greatest(F.col("score") * bands, F.lit(0)), F.lit(bands - 1)))
+    banded = _logged_scores(spark, data_dir).groupBy("model_name", band.cast("int").alias("band"))
+    return banded.agg(
+        F.count("*").alias("row_count"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("highlighted_share"),
+    )
+
+
+def _logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_scores(read_table(spark, data_dir, "score_log"))
+
+
 def _member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's highest score for each case, so that logging one twice changes nothing."""
-    members = logged_scores(spark, data_dir).groupBy(*EXAMPLE_KEYS, "model_name")
+    members = _logged_scores(spark, data_dir).groupBy(*EXAMPLE_KEYS, "model_name")
     return members.agg(F.max("score").alias("score"))

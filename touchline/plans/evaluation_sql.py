@@ -101,3 +101,10 @@ SELECT model_name, position_id, own.row_count, own.positives, own.recall, own.ro
 FROM {_measured("model_name, position_id")} own
 JOIN {_measured("model_name")} pooled USING (model_name)
 """
+
+SCORE_CALIBRATION = f"""
+WITH {_SCORES}
+SELECT model_name, least(greatest(floor(score * 10), 0), 9)::INT AS band, count(*) AS row_count,
+       avg(score) AS mean_score, avg(label) AS highlighted_share
+FROM scores GROUP BY ALL
+"""

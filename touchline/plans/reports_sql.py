@@ -62,6 +62,18 @@ SELECT column_name, ordinal, data_type, ordinal > 3 AS is_attribute,
 FROM described
 """
 
+FEATURE_QUANTILE_REPORT = f"""
+WITH {PROFILES}, numbers AS (
+  SELECT attribute_id::VARCHAR AS column_name, mean_value AS value FROM means
+  UNION ALL SELECT 'player_id', player_id FROM profiles
+  UNION ALL SELECT 'position_id', position_id FROM profiles
+)
+SELECT * EXCLUDE (is_attribute)
+FROM ({FEATURE_TABLE_REPORT}) LEFT JOIN (
+  SELECT column_name, {_quantiles("value", 0, 5, 50, 95, 99, 100)} FROM numbers GROUP BY column_name
+) USING (column_name)
+"""
+
 ATTRIBUTE_CORRELATIONS = f"""
 WITH {PROFILES}, paired AS (
   SELECT a.attribute_id AS attribute_a, b.attribute_id AS attribute_b,

@@ -4,23 +4,34 @@ An example is a player in a position with an average or a highlighted verdict. I
 position and its mean ratings, unscaled, and its gaps are filled from the training folds alone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.frames import local_frame, stack
 from touchline.models.base import Classifier
-from touchline.models.examples import Examples, all_examples, example_strata, folded_examples
+from touchline.models.examples import (
+    Examples,
+    all_examples,
+    example_strata,
+    folded_examples,
+    player_examples,
+)
 from touchline.models.knn import NearestNeighbours
 from touchline.models.logistic import Logistic
-from touchline.models.presets import CLASSIFIERS, COMPARISON_FOLDS
-from touchline.models.selection import cross_validate
+from touchline.models.mllib import MllibClassifier
+from touchline.models.presets import CLASSIFIERS, COMPARISON_FOLDS, VOTERS
+from touchline.models.rules import learn_rules
+from touchline.models.selection import cross_validate, held_out_by_model
+from touchline.models.trees import SplitRule
 from touchline.operators.metrics import prediction
 from touchline.operators.neighbours import APPROXIMATE
 from touchline.operators.profiles import attribute_features, example_table
 from touchline.operators.reshape import value_columns
+from touchline.operators.votes import tally
 from touchline.schema import CANDIDATE_KEYS, EXAMPLE_KEYS
 from touchline.sources.tables import read_history
 from touchline.workspace import materialize, side_by_side
@@ -105,11 +116,55 @@ def scaled_versus_raw(
     """Test whether standardizing the attributes helps the two classifiers that depend on scale."""
     raw = read_examples(spark, data_dir, folds)
     scalings = {"raw": raw, "standardized": raw.standardized(attribute_features(raw.features))}
-    classifiers = {name: CLASSIFIERS[name] for name in ("logistic", "knn")}
-    comparisons = (partial(cross_validate, examples, classifiers) for examples in scalings.values())
-    return stack(
-        means.select("model", F.lit(scaling).alias("scaling"), "metric", "mean_value")
-        for scaling, means in zip(scalings, side_by_side(spark, comparisons))
+    return _compare_variants("scaling", scalings, ("logistic", "knn"))
+
+
+def voting_cv_scores(
+    spark: SparkSession, data_dir: str, members: Mapping[str, Classifier] = VOTERS
+) -> DataFrame:
+    """Give every example the held-out hard and soft vote of the ensemble that is saved for use."""
+    examples = read_examples(spark, data_dir, COMPARISON_FOLDS)
+    return tally(held_out_by_model(examples, members), examples.identity)
+
+
+def mllib_leaderboard(
+    spark: SparkSession, data_dir: str, folds: int = COMPARISON_FOLDS
+) -> DataFrame:
+    """Measure simple stock MLlib classifiers on the study's folds, as a floor for the others."""
+    estimators = {
+        "naive_bayes": NaiveBayes(modelType="gaussian"),
+        "shallow_tree": DecisionTreeClassifier(maxDepth=5, seed=47),
+    }
+    classifiers = {name: MllibClassifier(estimator) for name, estimator in estimators.items()}
+    return classifier_leaderboard(spark, data_dir, folds, classifiers)
+
+
+def player_grouped_cv(
+    spark: SparkSession,
+    data_dir: str,
+    models: Sequence[str] = ("logistic", "leaf_boosting"),
+    folds: int = COMPARISON_FOLDS,
+) -> DataFrame:
+    """Compare the metrics of the usual folds with those of folds that keep each player together.
+
+    In the usual folds a player can be on both sides of a split; a new player never is.
+    """
+    usual = read_examples(spark, data_dir, folds)
+    player_fold = F.pmod(F.xxhash64("player_id"), folds).cast("int")
+    grouped = player_examples(usual.rows.withColumn("fold", player_fold))
+    return _compare_variants("folding", {"stratified": usual, "by_player": grouped}, models)
+
+
+def highlight_rules(
+    spark: SparkSession, data_dir: str, conditions: int = 3, min_examples: int = 20
+) -> DataFrame:
+    """Sum up in a few rules of thumb which ratings earn a highlight, and how often each one does."""
+    examples = all_examples(*read_history(spark, data_dir))
+    rule = learn_rules(examples, SplitRule(conditions, min_examples, bins=64, until_pure=True))
+    return examples.rows.groupBy(rule.alias("rule")).agg(
+        F.count("*").alias("examples"),
+        F.sum("label").alias("positives"),
+        F.avg("label").alias("highlighted_share"),
     )
 
 
@@ -151,3 +206,15 @@ def position_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "position_id int, term string, examples bigint, positives bigint,"
         " objective double, coefficient double",
     )
+
+
+def _compare_variants(
+    column: str, variants: Mapping[str, Examples], models: Sequence[str]
+) -> DataFrame:
+    spark = next(iter(variants.values())).rows.sparkSession
+    classifiers = {name: CLASSIFIERS[name] for name in models}
+    comparisons = (partial(cross_validate, examples, classifiers) for examples in variants.values())
+    return stack(
+        means.select("model", F.lit(variant).alias(column), "metric", "mean_value")
+        for variant, means in zip(variants, side_by_side(spark, comparisons))
+    )

@@ -24,9 +24,9 @@ def stream_attach_labels(
 ) -> DataFrame:
     """Append to ``labelled_ratings`` each rating with the verdicts entered within three days of it.
 
-    Late and undated messages are ignored, which lets watermarks clear old state. A feed's files must
-    appear in the order of ``received_at``, give or take ``disorder``; either feed may run ahead of
-    the other. The ratings of one key are spread over ``salts`` state partitions.
+    Late and undated messages are ignored, so old state is cleared whenever both feeds move on. A
+    feed's files must appear in the order of ``received_at``, give or take ``disorder``; either feed
+    may run ahead of the other. The ratings of one key are spread over ``salts`` state partitions.
     """
     ratings = _timely(standing(read_stream(spark, data_dir, "rating_feed")), "rated_at", disorder)
     ratings = ratings.withColumn("salt", F.pmod(F.hash("message_id"), salts))
