@@ -1,7 +1,7 @@
 """Small column expressions that behave the same with and without ANSI mode."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -66,3 +66,9 @@ def double_sql(value: float) -> str:
 def array_sql(elements: Iterable[str]) -> str:
     """SQL for an array. Wide expressions are parsed much faster than they are built by calls."""
     return f"array({', '.join(elements)})"
+
+
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL for a sum, bracketed in halves so that many terms do not nest deeply."""
+    half = len(terms) // 2
+    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})" if half else f"({terms[0]})"

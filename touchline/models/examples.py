@@ -179,18 +179,20 @@ def vector_places(splits: Sequence[Split]) -> list[np.ndarray]:
     return [np.array([places[name] for name in split.preparation.names]) for split in splits]
 
 
+def by_split_sql(numbers: Sequence[float]) -> str:
+    """SQL for the number that belongs to a row's ``split``."""
+    if len(set(numbers)) == 1:
+        return double_sql(numbers[0])
+    return f"{array_sql(map(double_sql, numbers))}[split]"
+
+
 def _vector_by_split(splits: Sequence[Split]) -> Column:
     by_name = [dict(zip(s.preparation.names, s.preparation.features)) for s in splits]
 
-    def of_split(numbers: Sequence[float]) -> str:
-        if len(set(numbers)) == 1:
-            return double_sql(numbers[0])
-        return f"{array_sql(map(double_sql, numbers))}[split]"
-
     def prepared(name: str) -> str:
         own = [features.get(name) for features in by_name]
         steps = zip(*((f.fill, f.centre, 1 / f.scale) if f else (0, 0, 0) for f in own))
-        fill, centre, factor = map(of_split, steps)
+        fill, centre, factor = map(by_split_sql, steps)
         return f"(coalesce(`{name}`, {fill}) - {centre}) * {factor}"
 
     return F.expr(array_sql(map(prepared, vector_layout(splits)))).cast("array<double>")

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.batches import column_values, sum_over_batches
-from touchline.functions.columns import array_sql, double_sql
+from touchline.functions.columns import sum_sql
 from touchline.models.base import Classifier, Model
-from touchline.models.examples import Examples, Preparation, Split, vector_layout
+from touchline.models.examples import Examples, Preparation, Split, by_split_sql, vector_layout
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,7 @@ class LogisticModel(Model):
         return float(self.intercept + self.preparation.means() @ self.weights)
 
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        terms = F.expr(self.terms_sql(self.preparation.names))
-        return rows.select(*keys, _chance(self.preparation.vector(), terms).alias("score"))
-
-    def terms_sql(self, layout: Sequence[str]) -> str:
-        """SQL for an array of the weights of the features in ``layout``, then the intercept."""
-        weights = dict(zip(self.preparation.names, self.weights))
-        return array_sql(map(double_sql, [*(weights.get(n, 0) for n in layout), self.intercept]))
+        return rows.select(*keys, _chance([self]).alias("score"))
 
     def write_parts(self, spark: SparkSession, folder: str) -> dict:
         return {"intercept": self.intercept, "weights": self.weights, "objective": self.objective}
@@ -64,10 +58,9 @@ class Logistic(Classifier):
         return self.fit_splits(examples, [split])[0]
 
     def score_splits(self, examples: Examples, splits: Sequence[Split]) -> DataFrame:
-        layout = vector_layout(splits)
-        terms = array_sql(model.terms_sql(layout) for model in self.fit_splits(examples, splits))
-        score = _chance(F.col("vector"), F.expr(f"{terms}[split]"))
-        return examples.held_out_vectors(splits).select(*examples.identity, score.alias("score"))
+        place = F.array_position(F.lit([split.fold for split in splits]), F.col("fold")) - 1
+        score = _chance(self.fit_splits(examples, splits)).alias("score")
+        return examples.rows.withColumn("split", place).select(*examples.identity, score)
 
     def fit_splits(self, examples: Examples, splits: Sequence[Split]) -> list[LogisticModel]:
         """Fit one model to each split, all in the same passes."""
@@ -137,7 +130,15 @@ def _measure_all(descents: Sequence[_Descent], batch: pa.RecordBatch) -> np.ndar
     return np.concatenate([descent.measure(batch) for descent in descents])
 
 
-def _chance(vector: Column, terms: Column) -> Column:
-    products = F.zip_with(F.array_append(vector, 1.0), terms, lambda value, term: value * term)
-    log_odds = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    return 1 / (1 + F.exp(-log_odds))
+def _chance(models: Sequence[LogisticModel]) -> Column:
+    """The chance of class 1 as plain arithmetic. With several models, ``split`` picks a row's own."""
+    by_name = [
+        {f.name: (f.fill, f.centre, w / f.scale) for f, w in zip(m.preparation.features, m.weights)}
+        for m in models
+    ]
+    terms = [by_split_sql([model.intercept for model in models])]
+    for name in dict.fromkeys(name for steps in by_name for name in steps):
+        own = (steps.get(name, (0, 0, 0)) for steps in by_name)
+        fill, centre, weight = map(by_split_sql, zip(*own))
+        terms.append(f"(coalesce(`{name}`, {fill}) - {centre}) * {weight}")
+    return F.expr(f"1 / (1 + exp(-{sum_sql(terms)}))")

@@ -77,7 +77,9 @@ class Trees:
 
     def with_thresholds(self, cuts: np.ndarray) -> "Trees":
         """Trees that split at bin numbers, changed to split at the values behind those bins."""
-        return replace(self, threshold=cuts[self.feature, self.threshold.astype(int)])
+        splits, threshold = self.feature != LEAF, np.zeros(len(self.node))
+        threshold[splits] = cuts[self.feature[splits], self.threshold[splits].astype(int)]
+        return replace(self, threshold=threshold)
 
     def with_features(self, numbers: np.ndarray) -> "Trees":
         """The same trees for rows in which feature f has the place ``numbers[f]``."""
@@ -98,14 +100,15 @@ class Trees:
             values, at = matrix[first : first + step].ravel(), found[first : first + step]
             starts = np.arange(len(at))[:, None] * matrix.shape[1]
             for _ in range(depth):
-                at[:] = child.take(at) + (values.take(starts + column.take(at)) > threshold.take(at))
+                to_right = _pick(values, starts + _pick(column, at)) > _pick(threshold, at)
+                np.add(_pick(child, at), to_right, out=at)
         return found
 
     def total(self, matrix: np.ndarray, first: int = 0, last: int | None = None) -> np.ndarray:
         """For each row of features, the sum of its leaf values in a range of the trees."""
         last = len(self) if last is None else min(last, len(self))
         ranges = (slice(start, min(start + 64, last)) for start in range(first, last, 64))
-        sums = (self.value.take(self.leaves(matrix, trees)).sum(axis=1) for trees in ranges)
+        sums = (_pick(self.value, self.leaves(matrix, trees)).sum(axis=1) for trees in ranges)
         return sum(sums, np.zeros(len(matrix)))
 
     @cached_property
@@ -186,69 +189,71 @@ def grow_tree(
     random: np.random.Generator | None = None,
     root: int = 1,
 ) -> tuple[Trees, np.ndarray]:
-    """Grow a tree level by level. Return it, splitting at bin numbers, and each row's leaf."""
-    rows, slots = np.arange(len(amounts)), np.zeros(len(amounts), np.intp)
-    nodes, totals, leaf = np.array([root]), amounts.sum(keepdims=True), slots.copy()
-    levels, numbered, parents = [], 0, None
-    while len(nodes):
-        leaf[rows] = numbered + slots
-        numbered += len(nodes)
-        feature, (cut, gain) = np.full(len(nodes), LEAF), np.zeros((2, len(nodes)))
-        levels.append((nodes, feature, cut, totals.real / totals.imag, gain))
-        is_open = rule.is_open(nodes, totals)
-        searched = is_open.nonzero()[0]
-        if not len(searched):
-            break
+    """Grow a tree level by level. Return it, splitting at bin numbers, and each row's leaf.
 
+    Until a node is split it is its own first child, with a cut that no code exceeds.
+    """
+    room = min(2 * len(amounts), 2 ** (rule.max_depth + 1))
+    node, feature, child = np.full(room, root), np.full(room, LEAF), np.arange(room)
+    cut, gain, total = np.full(room, 255, np.uint8), np.zeros(room), np.full(room, amounts.sum())
+    rows, leaf = np.arange(len(amounts)), np.zeros(len(amounts), np.intp)
+    first, end, parents = 0, 1, None
+    while len(searched := first + rule.is_open(node[first:end], total[first:end]).nonzero()[0]):
         if rule.drawn:
             offered = rule.offer(random, len(searched), len(codes))
-            inside = is_open[slots]
-            own, place = rows[inside], (is_open.cumsum() - 1)[slots[inside]]
+            own, slots = _rows_in(searched, leaf, end)
+            own_codes = _pick(codes, _pick(offered.T * len(rows), slots, axis=1) + own)
             sums = np.zeros((*offered.shape, rule.bins), complex)
-            drawn_codes = codes.take((offered.T * len(amounts)).take(place, axis=1) + own)
-            add_to_histograms(sums, drawn_codes, place, amounts[own])
+            add_to_histograms(sums, own_codes, slots, _pick(amounts, own))
+        elif parents is None:
+            sums = np.zeros((1, len(codes), rule.bins), complex)
+            add_to_histograms(sums, codes, leaf, amounts)
         else:
-            sums = _level_histograms(codes, rows, slots, amounts, totals, parents, rule.bins)
-            sums = sums if len(searched) == len(nodes) else sums[searched]
+            sums = _child_histograms(parents, codes, amounts, leaf, total[:end], searched)
 
         column, at, left, best = _best_splits(sums, rule.min_leaf)
         made = rule.accepts(best)
-        split, left = searched[made], left[made]
+        split, parents = searched[made], sums if made.all() else sums[made]
         feature[split] = offered[made, column[made]] if rule.drawn else column[made]
         cut[split], gain[split] = at[made], best[made]
-        parents = sums if len(split) == len(searched) else sums[made]
 
-        if len(split) < len(nodes):
-            moving = (feature != LEAF).take(slots)
-            rows, slots = rows[moving], slots[moving]
-        first_child = 2 * (feature != LEAF).cumsum() - 2
-        to_right = codes.take((feature * len(amounts)).take(slots) + rows) > cut.take(slots)
-        slots = first_child.take(slots) + to_right
-        nodes = _interleave(2 * nodes[split], 2 * nodes[split] + 1)
-        totals = _interleave(left, totals[split] - left)
-    return Trees(np.array([numbered]), *map(np.concatenate, zip(*levels))), leaf
+        first, end = end, end + 2 * len(split)
+        lefts, rights = slice(first, end, 2), slice(first + 1, end, 2)
+        child[split] = child[lefts]
+        node[lefts], node[rights] = 2 * node[split], 2 * node[split] + 1
+        total[lefts], total[rights] = left[made], (total[searched] - left)[made]
+        to_right = _pick(codes, _pick(feature[:first] * len(rows), leaf) + rows) > _pick(cut, leaf)
+        leaf = _pick(child, leaf) + to_right
+    mean = total.real[:end] / total.imag[:end]
+    return Trees.single(node[:end], feature[:end], cut[:end], mean, gain[:end]), leaf
+
 
+def _rows_in(places: np.ndarray, leaf: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose leaf is among ``places``, and which of those it is."""
+    slot_of = np.full(nodes, -1)
+    slot_of[places] = np.arange(len(places))
+    slots = _pick(slot_of, leaf)
+    own = (slots >= 0).nonzero()[0]
+    return own, _pick(slots, own)
 
-def _level_histograms(
+
+def _child_histograms(
+    parents: np.ndarray,
     codes: np.ndarray,
-    rows: np.ndarray,
-    slots: np.ndarray,
     amounts: np.ndarray,
+    leaf: np.ndarray,
     totals: np.ndarray,
-    parents: np.ndarray | None,
-    bins: int,
+    wanted: np.ndarray,
 ) -> np.ndarray:
     """Count the smaller of two siblings, and take the larger as what is left of their parent."""
-    sums = np.zeros((len(totals), len(codes), bins), complex)
-    if parents is None:
-        return add_to_histograms(sums, codes, slots, amounts)
-    smaller = np.arange(0, len(totals), 2) + (totals.imag[1::2] < totals.imag[::2])
-    counted = (smaller.take(slots >> 1) == slots).nonzero()[0]
-    own = rows.take(counted)
-    add_to_histograms(sums, codes.take(own, axis=1), slots.take(counted), amounts.take(own))
-    for parent, slot in zip(parents, smaller.tolist()):
-        np.subtract(parent, sums[slot], out=sums[slot ^ 1])
-    return sums
+    lefts = np.arange(len(totals) - 2 * len(parents), len(totals), 2)
+    smaller = lefts + (totals.imag[lefts + 1] < totals.imag[lefts])
+    own, slots = _rows_in(smaller, leaf, len(totals))
+    sums = np.zeros((2, *parents.shape), complex)
+    add_to_histograms(sums[0], _pick(codes, own, axis=1), slots, _pick(amounts, own))
+    np.subtract(parents, sums[0], out=sums[1])
+    parent = (wanted - lefts[0]) // 2
+    return sums[abs(wanted - smaller[parent]), parent]
 
 
 def _best_splits(sums: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
@@ -273,5 +278,6 @@ def _best_splits(sums: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
     return column, (first + last) // 2, left[nodes, best], merit[nodes, best] * whole.imag[:, 0]
 
 
-def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
-    return np.array([even, odd]).T.ravel()
+def _pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``take`` without the bounds check, which costs more than the look-up itself."""
+    return values.take(places, axis, mode="wrap")

@@ -56,7 +56,8 @@ def stratify(rows: DataFrame, order: Sequence[str], label: str = "label") -> Str
         .sortWithinPartitions(label, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _MARK: F.monotonically_increasing_id()})
     )
-    found = marked.groupBy(_SLICE, label).agg(F.min(F.struct(*order)), F.min(_MARK), F.count("*"))
+    first_key = F.struct(*(F.min_by(name, _MARK) for name in order))
+    found = marked.groupBy(_SLICE, label).agg(first_key, F.min(_MARK), F.count("*"))
     runs: dict[int, list[tuple[int, int]]] = {}
     for _, value, _, mark, length in sorted(found.collect(), key=lambda run: run[2]):
         runs.setdefault(value, []).append((mark, length))

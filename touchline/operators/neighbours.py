@@ -56,7 +56,7 @@ class NeighbourSearch:
         if cells < 2:
             return np.zeros((1, width))
         clustering = KMeans(k=cells, initMode="random", maxIter=3, seed=self.seed)
-        points = known.select(array_to_vector("vector").alias("features"))
+        points = materialize(known.select("vector")).select(array_to_vector("vector").alias("features"))
         return np.array(clustering.fit(points).clusterCenters())
 
     def drop_surplus_copies(
@@ -66,9 +66,10 @@ class NeighbourSearch:
 
         One more than ``count`` values of the leading key are kept, as a query may rule one out.
         """
-        place = F.dense_rank().over(Window.partitionBy("_values").orderBy(leading_key))
-        ranked = known.withColumn("_values", F.array(*values)).withColumn("_place", place)
-        return ranked.where(F.col("_place") <= self.count + 1).drop("_values", "_place")
+        # The hash goes first so that sorting seldom has to compare the values themselves.
+        copies = Window.partitionBy(F.xxhash64(*values), *values).orderBy(leading_key)
+        ranked = known.withColumn("_place", F.dense_rank().over(copies))
+        return ranked.where(F.col("_place") <= self.count + 1).drop("_place")
 
     def nearest(
         self,

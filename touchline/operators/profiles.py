@@ -81,9 +81,12 @@ def example_table(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def candidate_table(ratings: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per unjudged outfield player and position, with just the features a model knows."""
-    codes = attribute_features(features)
-    return pivot_mean(without_goalkeepers(ratings), CANDIDATE_KEYS, *_LONG_FORM, codes)
+    """One row per outfield player and position, with just the features that a model knows.
+
+    ``value_count`` counts all the player's usable ratings. The ratings may be a stream.
+    """
+    outfield, codes = without_goalkeepers(ratings), attribute_features(features)
+    return pivot_mean(outfield, CANDIDATE_KEYS, *_LONG_FORM, codes, count="value_count")
 
 
 def attribute_features(features: Sequence[str]) -> list[str]:

@@ -25,20 +25,6 @@ def usable_values(rows: DataFrame, index: Sequence[str], column: str, value: str
     return rows.where(all_present(*index, column) & is_finite(value))
 
 
-def mean_columns(
-    column: str, value: str, codes: Sequence[str], weight: str | None = None
-) -> list[Column]:
-    """One aggregate per code: the mean ``value`` of the rows that have the code in ``column``."""
-
-    def mean(code: str) -> str:
-        only = f"FILTER (WHERE `{column}` = {int(code)})"
-        if weight is None:
-            return f"avg(`{value}`) {only}"
-        return f"sum(`{value}` * `{weight}`) {only} / sum(`{weight}`) {only}"
-
-    return [F.expr(f"{mean(code)} AS `{code}`") for code in codes]
-
-
 def pivot_mean(
     rows: DataFrame,
     index: Sequence[str],
@@ -46,17 +32,26 @@ def pivot_mean(
     value: str,
     codes: Sequence[str] | None = None,
     weight: str | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """One row per ``index`` and one column per code, holding the mean value or null.
 
+    A long row counts ``weight`` times. ``count`` names a further column for the long rows used.
+
     Spark's ``pivot`` shuffles every cell as a row of its own. Filtered aggregates build the wide
     rows before the shuffle, which also flattens a hot key to one row per task.
     """
     usable = usable_values(rows, index, column, value)
     codes = distinct_codes(usable, column) if codes is None else codes
-    if not codes:
-        return usable.select(*index).distinct()
-    return usable.groupBy(*index).agg(*mean_columns(column, value, codes, weight))
+    times = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    weighted = usable.withColumns({"_weight": times, "_amount": F.col(value) * times})
+
+    def mean(code: str) -> Column:
+        only = f"FILTER (WHERE `{column}` = {int(code)})"
+        return F.expr(f"sum(_amount) {only} / sum(_weight) {only} AS `{code}`")
+
+    wide = weighted.groupBy(*index).agg(F.count("*").alias("_count"), *map(mean, codes))
+    return wide.withColumnRenamed("_count", count) if count else wide.drop("_count")
 
 
 def value_columns(wide: DataFrame, index: Sequence[str]) -> list[str]:
@@ -73,9 +68,10 @@ def unpivot(
 ) -> DataFrame:
     """One row per cell of a wide table, gaps included, with the column's code as an integer."""
     codes = value_columns(wide, index) if codes is None else codes
-    cells = array_sql(f"named_struct('code', {code}, 'value', `{code}`)" for code in codes)
-    typed = f"CAST({cells} AS array<struct<`{column}`: int, `{value}`: double>>)"
-    return wide.select(*index, F.inline(F.expr(typed)))
+    values = F.expr(array_sql(f"`{code}`" for code in codes)).cast("array<double>")
+    code = F.expr(array_sql(codes)).cast("array<int>")[F.col("_place")]
+    cells = wide.select(*index, F.posexplode(values).alias("_place", value))
+    return cells.select(*index, code.alias(column), value)
 
 
 def drop_empty_columns(wide: DataFrame, index: Sequence[str]) -> DataFrame:

@@ -1,17 +1,18 @@
 """Estimates with stated errors, for columns too large to count or sort exactly."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import all_present, is_finite
+from touchline.functions.columns import all_present, array_sql
 from touchline.functions.frames import local_frame
 from touchline.operators.metrics import area_under_roc
 
-# A sketch misplaces a value by at most 1 / _ACCURACY of its rows, and is read at _POINTS evenly
-# spaced ranks, which adds half a step. Together that is under 0.0005 of the rows.
-_ACCURACY = 5000
+# A KLL sketch of this size misplaces a value by under 0.0002 of its rows at 99% confidence. Reading
+# it at _POINTS evenly spaced ranks adds half a step, so together they stay under 0.0005.
+_SKETCH_SIZE = 16_384
 _POINTS = 2000
 
 # Each group's partial sketches are merged by up to this many tasks instead of by one.
@@ -21,27 +22,34 @@ _LANES = 64
 _LOG_HASHES = 14
 
 
-def sketch_points(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Stand in for each group's ``value`` column by a bounded number of weighted points.
+def sketch_points(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Stand in for each group's finite values by a bounded number of weighted points per column.
 
-    The ``weight`` of a group's points adds up to its row count, and their distribution is within
-    0.0005 of the true one at every value. The exact extremes are included with no weight.
+    ``ordinal`` is the column's place in the list. The ``weight`` of its points adds up to its number
+    of values, and their distribution is close to the true one at every ``value``. The exact extremes
+    are included with no weight.
     """
-    ranks = F.expr(f"array({', '.join(f'{(i + 0.5) / _POINTS}D' for i in range(_POINTS))})")
-    sketches = (
-        values.withColumn("lane", F.spark_partition_id() % _LANES)
-        .groupBy(*groups, "lane")
-        .agg(
-            F.array(F.min("value"), F.max("value")).alias("extremes"),
-            F.percentile_approx("value", ranks, _ACCURACY).alias("points"),
-            (F.count("*") / _POINTS).alias("step"),
+
+    def summary(name: str) -> str:
+        value = f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), NULL)"
+        return (
+            f"struct(count({value}) AS size, array(min({value}), max({value})) AS extremes,"
+            f" kll_sketch_agg_double({value}, {_SKETCH_SIZE}) AS sketch)"
         )
+
+    ranks = json.dumps([(point + 0.5) / _POINTS for point in range(_POINTS)])
+    points = F.kll_sketch_get_quantile_double("col.sketch", F.from_json(F.lit(ranks), "array<double>"))
+    values = F.posexplode(F.concat("col.extremes", points)).alias("place", "value")
+    weight = F.when(F.col("place") < 2, 0.0).otherwise(F.col("size") / _POINTS)
+    return (
+        rows.withColumn("lane", F.spark_partition_id() % _LANES)
+        .groupBy(*groups, "lane")
+        .agg(F.expr(array_sql(map(summary, columns))).alias("summaries"))
+        .select(*groups, F.posexplode("summaries").alias("ordinal", "col"))
+        .where(F.col("col.size") > 0)
+        .select(*groups, "ordinal", "col.size", values)
+        .select(*groups, "ordinal", "value", weight.alias("weight"))
     )
-    points = sketches.select(
-        *groups, "step", F.posexplode(F.concat("extremes", "points")).alias("place", "value")
-    )
-    weight = F.when(F.col("place") < 2, 0.0).otherwise(F.col("step"))
-    return points.select(*groups, "value", weight.alias("weight"))
 
 
 def approximate_quantiles(
@@ -52,18 +60,11 @@ def approximate_quantiles(
     The estimates at 0 and 100, and ``value_count``, are exact. A row counts ``weight`` times.
     Sketches take no weights, so a row enters one sketch for each binary digit of its weight.
     """
-    digits = F.expr(
-        f"CASE WHEN `{weight}` = 1 THEN array(1L) ELSE filter("
-        f"transform(sequence(0, 62), i -> `{weight}` & shiftleft(1L, i)), part -> part > 0) END"
-    )
-    numbers = F.array(*(F.col(name).cast("double") for name in columns))
-    values = (
-        rows.withColumn("times", F.explode(digits))
-        .select("times", F.posexplode(numbers).alias("ordinal", "value"))
-        .where(is_finite("value"))
-    )
+    parts = array_sql(f"`{weight}` & {1 << place}L" for place in range(63))
+    digits = F.explode(F.expr(f"if(`{weight}` = 1, array(1L), {parts})"))
+    repeated = rows.withColumn("times", digits).where(F.col("times") > 0)
     points = (
-        sketch_points(values, ["ordinal", "times"])
+        sketch_points(repeated, ["times"], columns)
         .groupBy("ordinal", "value")
         .agg(F.sum(F.col("weight") * F.col("times")).alias("weight"))
     )
@@ -87,7 +88,7 @@ def approximate_roc_auc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     The sketches follow ranks, so the bound also holds for scores that crowd or repeat.
     """
-    points = sketch_points(scores.withColumnRenamed("score", "value"), [*groups, "label"])
+    points = sketch_points(scores, [*groups, "label"], ["score"])
     counts = points.groupBy(*groups, "value").agg(
         F.sum(F.col("weight") * F.col("label")).alias("positives"),
         F.sum(F.col("weight") * (1 - F.col("label"))).alias("negatives"),

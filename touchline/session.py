@@ -10,8 +10,12 @@ SETTINGS = {
     # Adaptive execution splits the join partitions of much-watched players and busy scouts.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Ratings compress to about five bytes a row, so even a small file is worth splitting.
+    # Where each partition of verdicts is measured to be small, ratings are joined unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ratings compress to about five bytes a row, so few bytes stand for much work and memory.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every expression slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,8 +9,8 @@ from touchline.operators.joins import null_safe_join
 from touchline.operators.labels import without_goalkeepers
 from touchline.operators.messages import latest_messages, standing
 from touchline.operators.metrics import prediction
-from touchline.operators.profiles import attribute_features
-from touchline.operators.reshape import mean_columns, usable_values
+from touchline.operators.profiles import candidate_table
+from touchline.operators.reshape import usable_values
 from touchline.plans.scoring import train_and_save
 from touchline.schema import CANDIDATE_KEYS, RATING_KEYS
 from touchline.sources.store import StoredTable
@@ -34,9 +34,10 @@ def stream_player_means(
 
     def apply(changed: DataFrame) -> None:
         touched = latest.upsert(changed).select(*means.keys).distinct()
-        ratings = null_safe_join(standing(latest.read()), touched, means.keys, "left_semi")
+        outfield = without_goalkeepers(standing(latest.read()))
         current = (
-            _outfield_values(ratings)
+            usable_values(outfield, CANDIDATE_KEYS, "attribute_id", "attribute_value")
+            .transform(null_safe_join, touched, means.keys, "left_semi")
             .groupBy(*CANDIDATE_KEYS, "attribute_id")
             .agg(F.count("*").alias("value_count"), F.avg("attribute_value").alias("mean_value"))
         )
@@ -65,16 +66,6 @@ def stream_score_new_players(
         scored = saved.model.score(materialize(changed), [*CANDIDATE_KEYS, "value_count"])
         scores.upsert(scored.withColumn("predicted_label", saved.label_of(prediction())))
 
-    features = mean_columns("attribute_id", "attribute_value", attribute_features(saved.features))
-    candidates = (
-        _outfield_values(read_stream(spark, data_dir, "new_ratings"))
-        .groupBy(*CANDIDATE_KEYS)
-        .agg(F.count("*").alias("value_count"), *features)
-    )
+    candidates = candidate_table(read_stream(spark, data_dir, "new_ratings"), saved.features)
     apply_updates(candidates, scores.path, apply)
     return scores.read()
-
-
-def _outfield_values(ratings: DataFrame) -> DataFrame:
-    outfield = without_goalkeepers(ratings)
-    return usable_values(outfield, CANDIDATE_KEYS, "attribute_id", "attribute_value")
