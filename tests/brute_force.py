@@ -64,7 +64,8 @@ def logistic_terms(training: pd.DataFrame) -> np.ndarray:
     for _ in range(120):
         chance = np.exp(-np.logaddexp(0, -inputs @ terms))
         gradient = inputs.T @ (chance - key(training, "label")) + ridge @ terms
-        terms -= 0.4 * np.linalg.solve(inputs.T * (chance * (1 - chance)) @ inputs + ridge, gradient)
+        hessian = inputs.T * (chance * (1 - chance)) @ inputs + ridge
+        terms -= 0.4 * np.linalg.solve(hessian, gradient)
     return terms
 
 

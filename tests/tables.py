@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from touchline.schema import RATINGS, TABLE_SCHEMAS, VERDICTS
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
-ODD_LABELS = [None, "", "Average", " average", "Below_Average", "öne çıkan", "\U0001f31f", "￮"]
+ODD_LABELS = [None, "", "Average", " average", "Below_Average", "öne çıkan", "\U0001f31f", "\uffee"]
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, -1.0, -0.0, 630.0]
 CONSTANT_ATTRIBUTE = 1300
 
@@ -28,11 +28,11 @@ SPOILT_RATING_LINES = [
     "1;2;3;4;5;6;7;5.",
     "1;2;3;4;5;6;7;nan",
     "1;2;3;4;5;6;7;55\r\r",
-    "1;2;3;4;5;6;7;55 ",
+    "1;2;3;4;5;6;7;55\u2028",
     "+1;2;3;4;5;6;7;8",
     "1; 2;3;4;5;6;7;8",
     '1;2;"3";4;5;6;7;8',
-    "1;2;3;٤;5;6;7;8",
+    "1;2;3;\u0664;5;6;7;8",
     "1;2;3;4;5.0;6;x;8",
     "1;2;3;4;2147483648;6;7;8",
     "9223372036854775808;2;3;4;5;6;7;8",
@@ -95,12 +95,14 @@ def _reports(draw, numbers, attributes):
             if attribute == 2000 and number % 70:
                 continue
             value = _mostly(draw, 5.0 * round(draw.gauss(talent, 8) / 5), ODD_VALUES)
-            value = _mostly(draw, 50.0, ODD_VALUES[:4]) if attribute == CONSTANT_ATTRIBUTE else value
+            if attribute == CONSTANT_ATTRIBUTE:
+                value = _mostly(draw, 50.0, ODD_VALUES[:4])
             cell = (_mostly(draw, attribute, [None], 0.02), value)
             ratings += [(*key, position, number, *cell)] * _mostly(draw, 1, [0, 2, 3])
         label = "highlighted" if draw.gauss(talent, 6) > 62 else "average"
         for _ in range(_mostly(draw, 1, [0, 2, 3], 0.2)):
-            verdicts.append((*key, _mostly(draw, label, [*ODD_LABELS, *["below_average"] * 4], 0.15)))
+            written = _mostly(draw, label, [*ODD_LABELS, *["below_average"] * 4], 0.15)
+            verdicts.append((*key, written))
     ratings.append((9000, 9000, 77, 42, 5, 9000, 7, 60.0))
     verdicts += [(9000, 9000, 77, 42, "average"), (9001, 9001, 78, 43, "Highlighted")]
     return ratings, verdicts
@@ -108,7 +110,8 @@ def _reports(draw, numbers, attributes):
 
 def _files(draw, names, rows, spoilt):
     def text(value):
-        return draw.choice(["", "NA", "N/A", "NaN", "null", "NULL"]) if value is None else str(value)
+        nulls = ["", "NA", "N/A", "NaN", "null", "NULL"]
+        return draw.choice(nulls) if value is None else str(value)
 
     lines = [";".join(map(text, row)) for row in rows]
     for line in spoilt:
@@ -119,7 +122,7 @@ def _files(draw, names, rows, spoilt):
         header,
         f"{header}\n{spoilt[3]}\n",
         f"{header}\n{lines[0]}",
-        "﻿" + "\r\n".join([header, *lines[:60]]) + "\r\n",
+        "\ufeff" + "\r\n".join([header, *lines[:60]]) + "\r\n",
         "\n".join([header, *lines[60:]]),
         "\n".join(["", *lines[:20]]) + "\r",
         "\n".join([header, *lines[:3]]),
@@ -144,8 +147,8 @@ def _feed(draw, rows, revised):
     messages = []
     for row in rows:
         for _ in range(draw.choice([1, 1, 2, 3])):
-            entered = START + timedelta(days=3 * ((row[0] or 0) % 15), hours=draw.choice([0, 2, 72]))
-            entered += timedelta(seconds=_mostly(draw, 0, [1], 0.2))
+            entered = START + timedelta(days=3 * ((row[0] or 0) % 15))
+            entered += timedelta(hours=draw.choice([0, 2, 72]), seconds=_mostly(draw, 0, [1], 0.2))
             delay = timedelta(hours=_mostly(draw, 1, [-3, -900, 168, 168.001, 400], 0.2))
             times = (_mostly(draw, entered, [None]), entered + delay)
             message = (draw.getrandbits(40), *times, *revised(draw, row))

@@ -47,7 +47,7 @@ def test_quantiles_of_many_weighted_values(spark):
 
 def test_distinct_counts_of_small_tables_are_exact(spark, data_dir):
     exact = """
-        SELECT CASE WHEN grouping(position_id) = 1 THEN 'all' ELSE position_id::VARCHAR END AS scope,
+        SELECT if(grouping(position_id) = 1, 'all', position_id::VARCHAR) AS scope,
                count(*) AS row_count, count(DISTINCT player_id) AS players,
                count(DISTINCT evaluator_id) AS scouts, count(DISTINCT match_id) AS matches,
                count(DISTINCT task_response_id) AS reports
@@ -91,9 +91,9 @@ def test_roc_auc_of_the_log(spark, data_dir):
 
 
 def test_roc_auc_of_many_crowded_or_tied_scores(spark):
-    drawn = spark.range(0, 100_000, 1, 4).selectExpr("int(id % 5 = 0) AS label", "randn(1) AS noise")
+    drawn = spark.range(0, 100_000, 1, 4).selectExpr("int(id % 5 = 0) AS label", "randn(1) AS z")
     scores = drawn.selectExpr(
-        "label", "stack(2, 'crowded', exp(noise + label - 40), 'tied', rint(noise + label)) AS (m, score)"
+        "label", "stack(2, 'crowded', exp(z + label - 40), 'tied', rint(z + label)) AS (m, score)"
     )
     sides = (sketches.approximate_roc_auc, metrics.ranking_metrics)
     estimate, exact = (side(scores, ["m"]).sort("m").toPandas() for side in sides)

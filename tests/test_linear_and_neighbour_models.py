@@ -96,13 +96,14 @@ def test_new_players_are_scored_and_shortlisted(spark, data_dir):
     unjudged = expected.rename("score").reset_index().query("player_id not in @judged")
     best = unjudged.sort_values(["position_id", "score"], ascending=[True, False])
     shortlist = scoring.shortlist_by_position(spark, data_dir, count=2).sort("position_id", "rank")
-    assert list(shortlist.toPandas().player_id) == list(best.groupby("position_id").head(2).player_id)
+    best_two = best.groupby("position_id").head(2)
+    assert list(shortlist.toPandas().player_id) == list(best_two.player_id)
 
 
 def test_overlooked_players(spark, odd_dir):
     scores = brute_force.held_out(brute_force.examples(odd_dir), brute_force.logistic_scores)
-    noticed = run_sql(odd_dir, "SELECT player_id FROM verdicts WHERE potential_label = 'highlighted'")
-    players = scores.groupby("player_id").max().drop(noticed[0].to_pylist(), errors="ignore")
+    noticed = run_sql(odd_dir, "FROM verdicts WHERE potential_label = 'highlighted'")["player_id"]
+    players = scores.groupby("player_id").max().drop(noticed.to_pylist(), errors="ignore")
     found = scoring.overlooked_players(spark, odd_dir, count=7).sort("rank").toPandas()
     assert found["rank"].tolist() == list(range(1, 8))
     assert_same_scores(found.set_index("player_id").score, players.nlargest(7))
@@ -158,5 +159,5 @@ def test_scaled_versus_raw(spark, odd_dir):
             brute_force.held_out(rows, method, standardized=scaling != "raw")
         ).items()
     }
-    found = {row[:3]: row.mean_value for row in training.scaled_versus_raw(spark, odd_dir).collect()}
-    assert found == pytest.approx(expected)
+    found = training.scaled_versus_raw(spark, odd_dir).collect()
+    assert {row[:3]: row.mean_value for row in found} == pytest.approx(expected)

@@ -77,8 +77,9 @@ def test_pivot_agrees_with_pandas(spark, rows):
 
 def test_pivot_refuses_too_many_columns(spark, settings):
     settings("spark.sql.pivotMaxValues", "3")
+    long = spark.range(4).selectExpr("id", "1 AS key", "1D AS value")
     with pytest.raises(ValueError, match="pivotMaxValues"):
-        pivot_mean(spark.range(4).selectExpr("id", "1 AS key", "1D AS value"), ["key"], "id", "value")
+        pivot_mean(long, ["key"], "id", "value")
 
 
 @few_trials
@@ -96,7 +97,8 @@ def test_running_totals_agree_with_a_plain_window(spark, rows):
 
 
 def test_running_totals_spread_one_group_evenly(spark):
-    totals = ordering.running_totals(spark.range(9000).withColumn("one", F.lit(1)), [], ["id"], ["one"])
+    ones = spark.range(9000).withColumn("one", F.lit(1))
+    totals = ordering.running_totals(ones, [], ["id"], ["one"])
     found = totals.withColumn("task", F.spark_partition_id()).toPandas()
     assert (found.one_through == found.id + 1).all()
     assert found.task.value_counts().max() < 4500
@@ -134,7 +136,8 @@ def test_correlation_grid_by_hand(spark):
     rows = [(1, 2, 1), (2, None, 1), (3, 5, 1), (6, 4, 1)]
     wide = local_frame(spark, rows, "`9` double, `10` double, `11` double")
     grid = correlation_grid(correlations(wide, []), wide.columns)
-    assert sorted(grid.collect()) == [(9, 1, 0.56, None), (10, 0.56, 1, None), (11, None, None, None)]
+    expected = [(9, 1, 0.56, None), (10, 0.56, 1, None), (11, None, None, None)]
+    assert sorted(grid.collect()) == expected
 
 
 def test_scales_use_the_population_deviation_and_carry_over(spark):

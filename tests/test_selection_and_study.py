@@ -31,7 +31,8 @@ def test_leaderboard_averages_each_models_held_out_scores(spark, small_dir):
     assert set(board.index) == set(CLASSIFIERS) and set(board.columns) == set(METRICS)
     assert board.notna().all(axis=None)
     rows = brute_force.examples(small_dir)
-    for model, method in {"logistic": brute_force.logistic_scores, "knn": brute_force.knn_scores}.items():
+    methods = {"logistic": brute_force.logistic_scores, "knn": brute_force.knn_scores}
+    for model, method in methods.items():
         expected = brute_force.fold_means(brute_force.held_out(rows, method))
         assert board.loc[model].to_dict() == pytest.approx(expected, abs=5.1e-5)
 
@@ -97,17 +98,19 @@ def test_saving_and_loading_changes_no_score(spark, odd_dir, tmp_path):
     assert loaded.labels == ("no", "yes")
     candidates = candidate_table(read_table(spark, odd_dir, "new_ratings"), loaded.features)
     for name in classifiers:
-        before, after = (m.members[name].score(candidates, CANDIDATE_KEYS) for m in (original, loaded))
-        assert_same_rows(after, before)
+        after = loaded.members[name].score(candidates, CANDIDATE_KEYS)
+        assert_same_rows(after, original.members[name].score(candidates, CANDIDATE_KEYS))
         assert after.where("score BETWEEN 0 AND 1").count() == candidates.count()
 
 
 def test_the_saved_vote_mostly_agrees_with_the_logistic_model(spark, medium_dir):
-    votes = scoring.voting_model_save_and_predict(spark, medium_dir).sort(*CANDIDATE_KEYS).toPandas()
+    votes = scoring.voting_model_save_and_predict(spark, medium_dir)
+    votes = votes.sort(*CANDIDATE_KEYS).toPandas()
     highlighted = (votes.predicted_label == "highlighted").to_numpy()
     assert set(votes.members) == {3}
     assert (highlighted == (votes.votes >= 2)).all()
-    sides = brute_force.prepared(brute_force.examples(medium_dir), brute_force.candidates(medium_dir))
+    known, new = brute_force.examples(medium_dir), brute_force.candidates(medium_dir)
+    sides = brute_force.prepared(known, new)
     assert (highlighted == (brute_force.logistic_scores(*sides) > 0.5)).mean() > 0.88
 
 
@@ -124,10 +127,12 @@ def test_held_out_votes(spark, odd_dir):
 def test_training_sets_without_two_classes(spark, tmp_path, players, score):
     ratings = [(1, 1, 1, player, 2, 1, 7, 50.0 + player) for player in range(players)]
     verdicts = [(1, 1, 1, player, "highlighted") for player in range(players)]
-    data_dir = write_tables(tmp_path, {"ratings": ratings, "verdicts": verdicts, "new_ratings": ratings})
+    tables = {"ratings": ratings, "verdicts": verdicts, "new_ratings": ratings}
+    data_dir = write_tables(tmp_path, tables)
     examples = training.read_examples(spark, data_dir, folds=10)
     for classifier in CLASSIFIERS.values():
-        assert [row.score for row in classifier.held_out_scores(examples).collect()] == [score] * players
+        held_out = classifier.held_out_scores(examples).collect()
+        assert [row.score for row in held_out] == [score] * players
     assert training.logistic_coefficients(spark, data_dir).count() == 0
     assert {row.score for row in scoring.score_new_players(spark, data_dir).collect()} == {1.0}
     assert scoring.similar_players(spark, data_dir).count() == players * (players - 1)
@@ -177,7 +182,8 @@ def test_a_stopped_study_resumes_without_redoing_stages(spark, tmp_path, monkeyp
     added = set(output.rglob("_SUCCESS")) - finished
     assert [marker.parts[-3] for marker in added] == ["predictions"]
     saved = SavedModel.load(spark, f"{output}/final_model")
-    assert_same_rows(predictions, scoring.predict(saved, read_table(spark, data_dir, "new_ratings")))
+    new_ratings = read_table(spark, data_dir, "new_ratings")
+    assert_same_rows(predictions, scoring.predict(saved, new_ratings))
     assert predictions.count() == len(brute_force.candidates(data_dir))
     for table in {folder.name for folder in output.iterdir()} - {"final_model"}:
         assert read_stored(spark, f"{output}/{table}").count() > 0

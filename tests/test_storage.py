@@ -119,5 +119,5 @@ def test_a_refresh_writes_only_the_players_in_the_feeds(spark, odd_dir, tmp_path
         refreshed = feeds.refresh_feature_table(spark, odd_dir, str(tmp_path))
     assert_same_rows(refreshed, run_sql(odd_dir, feeds_sql.REFRESH_FEATURE_TABLE))
     changes = spark.read.parquet(f"{tmp_path}/profile_means/00000003-changes")
-    named = {message[6] for feed in ("rating_feed", "verdict_feed") for message in odd_tables()[feed]}
-    assert {row.player_id for row in changes.collect()} == named - {None}
+    named = run_sql(odd_dir, "FROM rating_feed UNION BY NAME FROM verdict_feed")["player_id"]
+    assert {row.player_id for row in changes.collect()} == set(named.drop_null().to_pylist())

@@ -54,7 +54,8 @@ def test_streamed_scores_end_as_the_batch_scores(spark, odd_dir, tmp_path):
     assert_same_rows(result.drop("value_count"), scoring.score_new_players(spark, odd_dir))
     counts = """
         SELECT player_id, position_id, count(*) AS value_count FROM new_ratings
-        WHERE isfinite(attribute_value) AND player_id + attribute_id IS NOT NULL AND position_id <> 1
+        WHERE isfinite(attribute_value) AND player_id IS NOT NULL AND attribute_id IS NOT NULL
+          AND position_id <> 1
         GROUP BY ALL
     """
     assert_same_rows(result.drop("score", "predicted_label"), run_sql(odd_dir, counts))

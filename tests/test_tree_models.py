@@ -46,15 +46,15 @@ def best_gain(matrix, targets, min_leaf):
 
     sides = (values <= cut for values in matrix.T for cut in np.unique(values))
     allowed = (left for left in sides if min_leaf <= left.sum() <= len(left) - min_leaf)
-    gains = [squares(targets) - squares(targets[left]) - squares(targets[~left]) for left in allowed]
-    return max(gains, default=0)
+    remaining = (squares(targets[left]) + squares(targets[~left]) for left in allowed)
+    return squares(targets) - min(remaining, default=squares(targets))
 
 
 @given(st.lists(st.tuples(*[st.integers(0, 5)] * 4), min_size=1, max_size=40), st.integers(1, 4))
 def test_every_split_is_the_best_one(rows, min_leaf):
-    matrix, targets = np.array(rows, float)[:, :3], np.array(rows, float)[:, 3]
+    matrix, targets = np.array(rows, float)[:, :3], np.array(rows)[:, 3] / 4 - 0.5
     cuts = bin_cuts(matrix, 64)
-    tree, leaf = grow_tree(bin_codes(matrix, cuts), targets + 1j, SplitRule(3, min_leaf, 64))
+    tree, leaf = grow_tree(bin_codes(matrix, cuts), targets, SplitRule(3, min_leaf, 64))
     np.testing.assert_array_equal(tree.with_thresholds(cuts).leaves(matrix)[:, 0], leaf)
     paths = [f"{node:b}" for node in tree.node[leaf]]
     for node, value, gain in zip(tree.node, tree.value, tree.gain):
@@ -127,7 +127,8 @@ def test_a_full_tree_separates_all_rows_that_differ(spark, task_values):
     random = np.random.default_rng(0)
     distinct = [(n, int(random.integers(2)), 0, float(n), 1.0) for n in range(200)]
     copies = [(1000 + n, int(n % 4 == 0), 0, -5.0, 1.0) for n in range(100)]
-    rows = spark.createDataFrame(distinct + copies, "id long, label int, fold int, x double, y double")
+    schema = "id long, label int, fold int, x double, y double"
+    rows = spark.createDataFrame(distinct + copies, schema)
     examples = Examples.of(materialize(rows), ["id"], ["x", "y"])
     tree = Forest(trees=1, randomized=False, max_depth=60, bins=8, task_values=task_values)
     scores = dict(tree.fit(examples).score(examples.rows, ["id"]).collect())

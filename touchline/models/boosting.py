@@ -41,6 +41,8 @@ from touchline.models.trees import (
     bin_codes,
     bin_cuts,
     grow_tree,
+    on_grid,
+    task_rows,
 )
 from touchline.workspace import WorkingTable, spread
 
@@ -50,8 +52,6 @@ MAX_NODES = 10_000_000
 # On large data the stored margins are brought up to date after this many trees.
 _TREES_PER_REWRITE = 5
 
-_GRID = 2.0**20
-
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel(Model):
@@ -96,7 +96,7 @@ class Boosting(Classifier):
     min_leaf: int = 1
     column_share: float = 1.0
     l2: float = 1.0
-    bins: int = 64
+    bins: int = 32
     seed: int = 47
     task_values: int = TASK_VALUES
 
@@ -126,7 +126,7 @@ class Boosting(Classifier):
         residuals, curvatures = slope_sums.reshape(2, -1)
         longest = math.log(2 / self.learning_rate)
         step = self.learning_rate * residuals / (curvatures + self.l2)
-        return _on_grid(step.clip(-longest, longest))
+        return on_grid(step.clip(-longest, longest))
 
 
 @dataclass(frozen=True, eq=False)
@@ -141,7 +141,7 @@ class Run:
     def model(self) -> BoostedModel:
         """The trees so far, on top of the smoothed log odds of the split's classes."""
         odds = (self.split.positives + 0.5) / (self.split.examples - self.split.positives + 0.5)
-        return BoostedModel(self.split.preparation, float(_on_grid(math.log(odds))), self.grown)
+        return BoostedModel(self.split.preparation, float(on_grid(math.log(odds))), self.grown)
 
     @property
     def missing(self) -> range:
@@ -151,8 +151,8 @@ class Run:
     @property
     def fits_in_task(self) -> bool:
         """Whether the training set is small enough for one task."""
-        values = self.split.examples * len(self.split.preparation.features)
-        return values <= self.settings.task_values
+        width = len(self.split.preparation.features)
+        return self.split.examples <= task_rows(self.settings.task_values, width)
 
 
 def boost(examples: Examples, runs: Sequence[Run]) -> list[Run]:
@@ -176,7 +176,7 @@ def boost(examples: Examples, runs: Sequence[Run]) -> list[Run]:
 def staged_scores(
     examples: Examples, runs: Sequence[Run], stages: Sequence[int], all_folds: bool = False
 ) -> DataFrame:
-    """The ``score`` that the first ``trees`` of each ``run`` give its held-out rows, or all rows."""
+    """The ``score`` from the first ``trees`` of each ``run``, for its held-out rows or for all."""
     identity, stages = examples.identity, sorted(stages)
     models = [(place, run.split.fold, run.model) for place, run in enumerate(runs)]
 
@@ -216,7 +216,7 @@ def _boost_in_tasks(examples: Examples, runs: Sequence[Run]) -> list[Trees]:
         grown = []
         for number in run.missing:
             offered, slopes = settings.offer(number, len(codes)), _slopes(labels, margins)
-            tree, leaf = grow_tree(codes[offered], slopes[0] + 1j, settings.rule)
+            tree, leaf = grow_tree(codes[offered], slopes[0], settings.rule)
             values = settings.leaf_values(_slope_sums(tree, leaf, slopes))
             margins += values.take(leaf)
             grown.append(replace(tree.with_features(offered), value=values))
@@ -252,8 +252,8 @@ class _Lane:
     def slopes(self, part: pa.RecordBatch, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _slopes(column_values(part, "label"), self.margins(part, codes))
 
-    def amounts(self, part: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
-        return self.slopes(part, codes)[0] + 1j
+    def residuals(self, part: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
+        return self.slopes(part, codes)[0]
 
 
 def _boost_in_passes(examples: Examples, runs: Sequence[Run]) -> list[Trees]:
@@ -298,7 +298,7 @@ def _next_trees(
     growths = []
     for run, lane, places in work:
         offered = places[run.settings.offer(run.missing[step], len(places))]
-        growths.append(Growth(lane.split, offered, run.settings.rule, lane.amounts))
+        growths.append(Growth(lane.split, offered, run.settings.rule, targets=lane.residuals))
     trees, _ = grow_in_passes(coded, growths)
     lanes = [lane for _, lane, _ in work]
 
@@ -350,12 +350,8 @@ def _chance(margins: np.ndarray) -> np.ndarray:
 def _slopes(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's residual and curvature under log loss."""
     chance = _chance(margins)
-    return _on_grid(labels - chance), _on_grid(chance * (1 - chance))
+    return on_grid(labels - chance), on_grid(chance * (1 - chance))
 
 
 def _slope_sums(tree: Trees, leaf: np.ndarray, slopes: Sequence[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.bincount(leaf, slope, len(tree.node)) for slope in slopes])
-
-
-def _on_grid(values: np.ndarray | float) -> np.ndarray:
-    return np.rint(values * _GRID) / _GRID

@@ -140,7 +140,7 @@ class Examples:
         return Split(fold, tuple(training_folds), size, positives, Preparation(tuple(features)))
 
     def training_vectors(self, splits: Sequence[Split]) -> DataFrame:
-        """Every split's training rows as a prepared ``vector``; ``split`` is its place in the list."""
+        """Every split's training rows as a prepared ``vector``, numbered from 0 in ``split``."""
         return self._vectors(splits, [split.training_folds for split in splits])
 
     def held_out_vectors(self, splits: Sequence[Split]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Unpruned Gini trees and random forests.
 
 Such a tree grows with the examples, so it can be neither collected nor broadcast, as MLlib would.
-Only its trunk, the nodes with more rows than a task may hold, is grown by passes and kept in memory.
-The rows under each tip of the trunk are shuffled to a task, which grows that branch. Branches stay
-in a table, and rows to score are shuffled to them in the same way.
+Only its trunk, the nodes with more rows than a task may hold, is grown by passes and kept in
+memory. The rows under each tip of the trunk are shuffled to a task, which grows that branch.
+Branches stay in a table, and rows to score are shuffled to them in the same way.
 """
 
 import math
@@ -30,6 +30,7 @@ from touchline.models.trees import (
     bin_codes,
     bin_cuts,
     grow_tree,
+    task_rows,
 )
 from touchline.operators.joins import apply_in_tiles
 from touchline.workspace import materialize
@@ -158,14 +159,14 @@ class ForestModel(Model):
 class Forest(Classifier):
     """Trees split until their leaves are pure or inseparable; the score is their mean class share.
 
-    If ``randomized``, each tree learns from a Poisson bootstrap sample, and each split chooses among
-    the square root of the number of features.
+    If ``randomized``, each tree learns from a Poisson bootstrap sample, and each split chooses
+    among the square root of the number of features.
     """
 
     trees: int = 100
     randomized: bool = True
     max_depth: int = 30
-    bins: int = 64
+    bins: int = 32
     seed: int = 47
     task_values: int = TASK_VALUES
 
@@ -183,7 +184,7 @@ class Forest(Classifier):
         return stack(scores)
 
     def _task_rows(self, splits: Sequence[Split]) -> int:
-        return max(self.task_values // len(vector_layout(splits)), 1)
+        return max(task_rows(self.task_values, len(vector_layout(splits))), 1)
 
     def _tasks_per_tree(self, splits: Sequence[Split]) -> int:
         return math.ceil(max(split.examples for split in splits) / self._task_rows(splits))
@@ -204,9 +205,6 @@ class Forest(Classifier):
         shares = column_values(rows, "fingerprint").view(np.uint64) * multiplier / 2.0**64
         return np.searchsorted(_POISSON, shares)
 
-    def _amounts(self, tree: int, rows: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
-        return self._weights(tree, rows) * (column_values(rows, "label") + 1j)
-
     def _grow(self, examples: Examples, splits: Sequence[Split]) -> tuple[Trunks, DataFrame]:
         cores = examples.rows.sparkSession.sparkContext.defaultParallelism
         fingerprint = F.xxhash64(*examples.keys, "label").alias("fingerprint")
@@ -239,8 +237,8 @@ class Forest(Classifier):
                 split,
                 places,
                 self._rule(len(places)),
-                partial(self._amounts, tree),
-                np.random.default_rng([self.seed, tree]),
+                weights=partial(self._weights, tree),
+                random=np.random.default_rng([self.seed, tree]),
             )
             for split, places in enumerate(vector_places(splits))
             for tree in range(self.trees)
@@ -255,16 +253,16 @@ class Forest(Classifier):
         rule, cuts = self._rule(len(places)), bin_cuts(matrix, self.bins)
         codes = bin_codes(matrix, cuts)
 
-        def grow(tree: int, own: np.ndarray, amounts: np.ndarray, root: int) -> Trees:
+        def grow(tree: int, own: np.ndarray, weights: np.ndarray, root: int) -> Trees:
             own_cuts = cuts if root == tip else bin_cuts(matrix[own], self.bins)
             own_codes = codes.take(own, axis=1) if root == tip else bin_codes(matrix[own], own_cuts)
             random = np.random.default_rng([self.seed, tree, root])
-            branch, leaf = grow_tree(own_codes, amounts, rule, random, root)
+            branch, leaf = grow_tree(own_codes, labels[own], rule, weights, random, root)
             # Rows that share their bins may still differ, so a mixed leaf gets bins of its own.
             mixed = (branch.feature == LEAF) & (branch.value > 0) & (branch.value < 1)
             mixed &= (branch.node > root) & (branch.node < 2**self.max_depth)
             finer = [
-                grow(tree, own[leaf == place], amounts[leaf == place], int(branch.node[place]))
+                grow(tree, own[leaf == place], weights[leaf == place], int(branch.node[place]))
                 for place in np.flatnonzero(mixed)
             ]
             return branch.with_thresholds(own_cuts).grafted(Trees.joined(finer))
@@ -274,5 +272,5 @@ class Forest(Classifier):
             weights = self._weights(tree, rows)
             # The sample of a tiny training set may come out empty, and is then all of its rows.
             drawn = np.flatnonzero(weights) if weights.any() else np.arange(len(weights))
-            branches.append(grow(tree, drawn, weights[drawn].clip(1) * (labels[drawn] + 1j), tip))
+            branches.append(grow(tree, drawn, weights[drawn].clip(1), tip))
         return Trees.joined(branches).with_features(places)

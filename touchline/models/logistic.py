@@ -131,7 +131,7 @@ def _measure_all(descents: Sequence[_Descent], batch: pa.RecordBatch) -> np.ndar
 
 
 def _chance(models: Sequence[LogisticModel]) -> Column:
-    """The chance of class 1 as plain arithmetic. With several models, ``split`` picks a row's own."""
+    """The chance of class 1 as plain arithmetic. Of several models, ``split`` picks one."""
     by_name = [
         {f.name: (f.fill, f.centre, w / f.scale) for f, w in zip(m.preparation.features, m.weights)}
         for m in models

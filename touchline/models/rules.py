@@ -1,11 +1,9 @@
 """Rules of thumb: the leaves of one shallow Gini tree, in words."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.batches import column_values
 from touchline.functions.columns import double_sql
 from touchline.models.examples import Examples
 from touchline.models.split_search import Growth, grow_from_vectors
@@ -21,7 +19,7 @@ def learn_rules(examples: Examples, rule: SplitRule) -> Column:
         return F.lit(EVERYONE)
     features = split.preparation.features
     vectors = examples.training_vectors([split]).select("split", "label", "vector")
-    growth = Growth(0, np.arange(len(features)), rule, _amounts)
+    growth = Growth(0, np.arange(len(features)), rule)
     (tree,) = grow_from_vectors(vectors, [growth], len(features))
     nodes = dict(zip(tree.node.tolist(), zip(tree.feature.tolist(), tree.threshold.tolist())))
 
@@ -35,7 +33,3 @@ def learn_rules(examples: Examples, rule: SplitRule) -> Column:
         return F.when(F.expr(f"{feature.sql} <= {double_sql(threshold)}"), low).otherwise(high)
 
     return describe(1, [])
-
-
-def _amounts(rows: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
-    return column_values(rows, "label") + 1j

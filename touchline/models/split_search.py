@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.batches import column_values, list_matrix
 from touchline.functions.frames import with_fields
-from touchline.models.trees import LEAF, SplitRule, Trees, add_to_histograms, bin_codes, padded_cuts
+from touchline.models.trees import LEAF, SplitRule, Trees, bin_codes, padded_cuts
 from touchline.operators.ordering import running_totals
 from touchline.workspace import cached
 
@@ -29,16 +29,23 @@ PASS_CELLS = 1 << 23
 class Growth:
     """A tree to grow: the split whose rows it learns from, and the features that it may use.
 
-    ``amounts`` is given a batch of those rows and their codes, and returns the rows' amounts.
+    ``targets`` gives what to fit for a batch of those rows and their codes, by default the labels.
+    ``weights`` gives how often each row of a batch counts, by default once.
     """
 
     split: int
     features: np.ndarray
     rule: SplitRule
-    amounts: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+    targets: Callable[[pa.RecordBatch, np.ndarray], np.ndarray] | None = None
+    weights: Callable[[pa.RecordBatch], np.ndarray] | None = None
     random: np.random.Generator | None = None
     root: int = 1
 
+    def amounts(self, part: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
+        """Each row's weighted target plus i times its weight, so that one addition sums both."""
+        targets = self.targets(part, codes) if self.targets else column_values(part, "label")
+        return (targets + 1j) * (self.weights(part) if self.weights else 1)
+
     def offer(self) -> np.ndarray:
         """The features to search at one node."""
         if not self.rule.drawn:
@@ -107,11 +114,11 @@ def grow_from_vectors(
 
     def rows_of_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, part in by_split(batches):
+            matrix, place = list_matrix(part, "vector"), part.schema.get_field_index("split")
             for number, (tree, node) in enumerate(again):
                 if growths[tree].split == split:
-                    reached = trees[tree].node[trees[tree].leaves(list_matrix(part, "vector"))[:, 0]]
+                    reached = trees[tree].node[trees[tree].leaves(matrix)[:, 0]]
                     numbers = pa.repeat(pa.scalar(number, part["split"].type), len(part))
-                    place = part.schema.get_field_index("split")
                     yield part.set_column(place, "split", numbers).filter(reached == node)
 
     grown = list(trees)
@@ -140,20 +147,19 @@ def grow_in_passes(
         trees = {tree: _as_tree(nodes[tree]) for tree in {tree for tree, _ in chosen}}
         for found in _search(coded, growths, trees, chosen, offers):
             tree, node = chosen[found.slot]
-            rule, whole = growths[tree].rule, complex(found.whole_target, found.whole_weight)
-            nodes[tree][node] = (LEAF, 0, whole.real / whole.imag, 0.0)
-            if not (rule.is_open(node, whole) and rule.accepts(found.gain)):
+            rule, whole = growths[tree].rule, (found.whole_target, found.whole_weight)
+            if not (rule.is_open(node, *whole) and rule.accepts(found.gain)):
+                nodes[tree][node] = (LEAF, 0, np.divide(*whole), 0.0)
                 unsplit.append((tree, node))
                 continue
             feature = offers[found.slot][found.column]
-            nodes[tree][node] = (feature, found.cut, whole.real / whole.imag, found.gain)
-            left = complex(found.left_target, found.left_weight)
-            for child, total in enumerate((left, whole - left), start=2 * node):
-                nodes[tree][child] = (LEAF, 0, total.real / total.imag, 0.0)
-                if total.imag > stop_at and rule.is_open(child, total):
+            nodes[tree][node] = (feature, found.cut, np.divide(*whole), found.gain)
+            left = (found.left_target, found.left_weight)
+            for child, (target, weight) in enumerate([left, np.subtract(whole, left)], 2 * node):
+                is_open = rule.is_open(child, target, weight)
+                nodes[tree][child] = (LEAF, 0, np.nan if is_open else target / weight, 0.0)
+                if is_open and weight > stop_at:
                     waiting.append((tree, child))
-                elif rule.is_open(child, total):
-                    nodes[tree][child] = (LEAF, 0, np.nan, 0.0)
     return [_as_tree(tree) for tree in nodes], unsplit
 
 
@@ -168,12 +174,12 @@ def _search(
     chosen: Sequence[tuple[int, int]],
     offers: Sequence[np.ndarray],
 ) -> list[Row]:
-    """One pass, which finds the best split of each chosen node; ``slot`` is its place in the list."""
-    offered = np.zeros((max(map(len, offers)), len(offers)), np.intp)
+    """One pass, which finds the best split of the chosen nodes, numbered from 0 in ``slot``."""
+    offered = np.zeros((len(offers), max(map(len, offers))), np.intp)
     slots = {tree: np.full(len(grown.node), -1) for tree, grown in trees.items()}
     for slot, (tree, node) in enumerate(chosen):
         slots[tree][np.searchsorted(trees[tree].node, node)] = slot
-        offered[: len(offers[slot]), slot] = offers[slot]
+        offered[slot, : len(offers[slot])] = offers[slot]
     work = [(growths[tree], grown, slots[tree]) for tree, grown in trees.items()]
     min_leaf = np.array([growths[tree].rule.min_leaf for tree, _ in chosen])
     histograms = coded.mapInArrow(
@@ -189,16 +195,20 @@ def _task_histograms(
     min_leaf: np.ndarray,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((*offered.T.shape, work[0][0].rule.bins), complex)
+    sums = np.zeros((*offered.shape, work[0][0].rule.bins), complex)
     for split, part in by_split(batches):
         codes = code_matrix(part)
         for growth, tree, slot_of in (item for item in work if item[0].split == split):
             slots = slot_of[tree.leaves(codes)[:, 0]]
             rows = np.flatnonzero(slots >= 0)
-            columns = offered[: growth.rule.drawn or len(growth.features)]
-            columns = columns[:, slots[rows] if growth.rule.drawn else [slot_of.max()]]
-            amounts = growth.amounts(part, codes)[rows]
-            add_to_histograms(sums, codes.take(rows * codes.shape[1] + columns), slots[rows], amounts)
+            if growth.rule.drawn:
+                own = codes[rows[:, None], offered[slots[rows], : growth.rule.drawn]]
+            else:
+                own = codes[rows].take(growth.features, axis=1)
+            cells = own + np.arange(own.shape[1]) * sums.shape[2]
+            cells += slots[rows, None] * sums[0].size
+            amounts = growth.amounts(part, codes)[rows].repeat(own.shape[1])
+            np.add.at(sums.reshape(-1), cells.ravel(), amounts)
     slot, column, code = filled = np.nonzero(sums.imag)
     cells = {"slot": slot, "column": column, "bin": code, "min_leaf": min_leaf[slot]}
     yield pa.record_batch(cells | {"target": sums.real[filled], "weight": sums.imag[filled]})

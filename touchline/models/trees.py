@@ -1,8 +1,7 @@
 """The part of tree learning that runs inside a task: histograms, and small trees grown from them.
 
 Every tree is fitted by least squares to binned features. On 0/1 labels that is the Gini criterion,
-and on residuals it is gradient boosting. A row's ``amount`` is a complex number, its weighted target
-plus i times its weight, so that one addition keeps both sums. ``codes`` has a row per feature.
+and on residuals it is gradient boosting. Bin ``codes`` have one row per feature.
 """
 
 from collections.abc import Sequence
@@ -25,7 +24,13 @@ TREE_SCHEMA = (
 )
 
 # NumPy works fastest on pieces of about this many elements, which stay in the processor's cache.
-_PIECE = 1 << 14
+_PIECE = 1 << 15
+
+# A row's amount is its weight times (_UNIT + target), so that one addition keeps both sums. With
+# targets in steps of 1 / _GRID, such sums are exact in a double up to a total weight of 2 ** 19.
+_UNIT = 2.0**20
+_GRID = 2.0**14
+_TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -135,10 +140,10 @@ class SplitRule:
         if not (1 <= self.max_depth <= 62 and self.min_leaf >= 1 and 2 <= self.bins <= 256):
             raise ValueError("trees need a depth of 1 to 62, leaves of 1 or more and 2 to 256 bins")
 
-    def is_open(self, nodes: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Whether nodes with these summed amounts are worth searching."""
-        room = (nodes < 2**self.max_depth) & (totals.imag >= 2 * self.min_leaf)
-        return room & (totals.real > 0) & (totals.real < totals.imag) if self.until_pure else room
+    def is_open(self, nodes: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Whether nodes with these summed targets and weights are worth searching."""
+        room = (nodes < 2**self.max_depth) & (weights >= 2 * self.min_leaf)
+        return room & (targets > 0) & (targets < weights) if self.until_pure else room
 
     def accepts(self, gain: np.ndarray) -> np.ndarray:
         """Whether the best split is made; its gain is negative if there is none."""
@@ -149,6 +154,16 @@ class SplitRule:
         return random.random((nodes, width)).argsort(axis=1)[:, : self.drawn]
 
 
+def task_rows(task_values: int, width: int) -> int:
+    """The most rows of this many features from which one task may grow trees."""
+    return min(task_values // width, _TASK_ROWS)
+
+
+def on_grid(values: np.ndarray | float) -> np.ndarray:
+    """Round to a binary grid, on which sums are exact whatever their order."""
+    return np.rint(values * _GRID) / _GRID
+
+
 def bin_cuts(matrix: np.ndarray, bins: int) -> np.ndarray:
     """Per feature, the values at every ``bins``-th part of the rows, starting with the least."""
     ranks = np.arange(bins - 1) * len(matrix) // bins
@@ -168,46 +183,36 @@ def bin_codes(matrix: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(*pair) for pair in zip(cuts, matrix.T)], dtype=np.uint8)
 
 
-def add_to_histograms(
-    sums: np.ndarray, codes: np.ndarray, slots: np.ndarray, amounts: np.ndarray
-) -> np.ndarray:
-    """Add each row's amount to ``sums[slot, feature, code]`` for all its features."""
-    _, width, bins = sums.shape
-    step = min(max(_PIECE // max(len(slots), 1), 1), len(codes))
-    starts = (slots * (width * bins) + np.arange(0, step * bins, bins)[:, None]).ravel()
-    repeated, flat = amounts[None].repeat(step, axis=0).ravel(), sums.reshape(-1)
-    for first in range(0, len(codes), step):
-        part = codes[first : first + step].ravel()
-        np.add.at(flat[first * bins :], starts[: len(part)] + part, repeated[: len(part)])
-    return sums
-
-
 def grow_tree(
     codes: np.ndarray,
-    amounts: np.ndarray,
+    targets: np.ndarray,
     rule: SplitRule,
+    weights: np.ndarray | int = 1,
     random: np.random.Generator | None = None,
     root: int = 1,
 ) -> tuple[Trees, np.ndarray]:
     """Grow a tree level by level. Return it, splitting at bin numbers, and each row's leaf.
 
-    Until a node is split it is its own first child, with a cut that no code exceeds.
+    ``targets`` lie ``on_grid`` between -1 and 1, and ``weights`` are whole numbers. Until a node is
+    split it is its own first child, with a cut that no code exceeds.
     """
+    amounts = weights * (_UNIT + targets)
     room = min(2 * len(amounts), 2 ** (rule.max_depth + 1))
     node, feature, child = np.full(room, root), np.full(room, LEAF), np.arange(room)
     cut, gain, total = np.full(room, 255, np.uint8), np.zeros(room), np.full(room, amounts.sum())
     rows, leaf = np.arange(len(amounts)), np.zeros(len(amounts), np.intp)
     first, end, parents = 0, 1, None
-    while len(searched := first + rule.is_open(node[first:end], total[first:end]).nonzero()[0]):
+    while (is_open := rule.is_open(node[first:end], *_unpacked(total[first:end]))).any():
+        searched = first + is_open.nonzero()[0]
         if rule.drawn:
             offered = rule.offer(random, len(searched), len(codes))
             own, slots = _rows_in(searched, leaf, end)
             own_codes = _pick(codes, _pick(offered.T * len(rows), slots, axis=1) + own)
-            sums = np.zeros((*offered.shape, rule.bins), complex)
-            add_to_histograms(sums, own_codes, slots, _pick(amounts, own))
+            sums = np.empty((*offered.shape, rule.bins))
+            _fill_histograms(sums, own_codes, slots, _pick(amounts, own))
         elif parents is None:
-            sums = np.zeros((1, len(codes), rule.bins), complex)
-            add_to_histograms(sums, codes, leaf, amounts)
+            sums = np.empty((1, len(codes), rule.bins))
+            _fill_histograms(sums, codes, leaf, amounts)
         else:
             sums = _child_histograms(parents, codes, amounts, leaf, total[:end], searched)
 
@@ -224,10 +229,31 @@ def grow_tree(
         total[lefts], total[rights] = left[made], (total[searched] - left)[made]
         to_right = _pick(codes, _pick(feature[:first] * len(rows), leaf) + rows) > _pick(cut, leaf)
         leaf = _pick(child, leaf) + to_right
-    mean = total.real[:end] / total.imag[:end]
+    mean = np.divide(*_unpacked(total[:end]))
     return Trees.single(node[:end], feature[:end], cut[:end], mean, gain[:end]), leaf
 
 
+def _unpacked(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The summed targets and the summed weights in summed amounts."""
+    weights = np.rint(amounts * (1 / _UNIT))
+    return amounts - weights * _UNIT, weights
+
+
+def _fill_histograms(
+    sums: np.ndarray, codes: np.ndarray, slots: np.ndarray, amounts: np.ndarray
+) -> None:
+    """Set ``sums[slot, feature, code]`` to the total amount of the rows that fall there."""
+    nodes, width, bins = sums.shape
+    step = min(max(_PIECE // len(slots), 1), width)
+    size, kind = nodes * step * bins, np.min_scalar_type(nodes * step * bins)
+    starts = (slots * step * bins).astype(kind) + np.arange(0, step * bins, bins, kind)[:, None]
+    repeated = amounts[None].repeat(step, axis=0).ravel()
+    for first in range(0, width, step):
+        part = codes[first : first + step]
+        found = np.bincount((starts[: len(part)] + part).ravel(), repeated[: part.size], size)
+        sums[:, first : first + step] = found.reshape(nodes, step, bins)[:, : len(part)]
+
+
 def _rows_in(places: np.ndarray, leaf: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows whose leaf is among ``places``, and which of those it is."""
     slot_of = np.full(nodes, -1)
@@ -247,10 +273,10 @@ def _child_histograms(
 ) -> np.ndarray:
     """Count the smaller of two siblings, and take the larger as what is left of their parent."""
     lefts = np.arange(len(totals) - 2 * len(parents), len(totals), 2)
-    smaller = lefts + (totals.imag[lefts + 1] < totals.imag[lefts])
+    smaller = lefts + (totals[lefts + 1] < totals[lefts])
     own, slots = _rows_in(smaller, leaf, len(totals))
-    sums = np.zeros((2, *parents.shape), complex)
-    add_to_histograms(sums[0], _pick(codes, own, axis=1), slots, _pick(amounts, own))
+    sums = np.empty((2, *parents.shape))
+    _fill_histograms(sums[0], _pick(codes, own, axis=1), slots, _pick(amounts, own))
     np.subtract(parents, sums[0], out=sums[1])
     parent = (wanted - lefts[0]) // 2
     return sums[abs(wanted - smaller[parent]), parent]
@@ -258,24 +284,25 @@ def _child_histograms(
 
 def _best_splits(sums: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
     """Per node, the column, bin, left amount and gain of the first split with the greatest gain."""
-    step = max(2 * _PIECE // sums[0].size, 1)
+    step = max(_PIECE // sums[0].size, 1)
     if len(sums) > step:
         parts = (_best_splits(sums[n : n + step], min_leaf) for n in range(0, len(sums), step))
         return tuple(map(np.concatenate, zip(*parts)))
-    through = sums.cumsum(axis=2)
-    left = through.reshape(len(sums), -1)
-    weight, whole = left.imag.copy(), left[:, -1:]
-    balance = weight * (whole.imag - weight)
-    merit = np.square(left.real - weight * (whole.real / whole.imag))
+    left = sums.cumsum(axis=2).reshape(len(sums), -1)
+    merit, weight = _unpacked(left)
+    whole = weight[:, -1:]
+    balance = weight * (whole - weight)
+    merit -= weight * (merit[:, -1:] / whole)
+    merit *= merit
     with np.errstate(divide="ignore", invalid="ignore"):
         merit /= balance
-    np.putmask(merit, balance < min_leaf * (whole.imag - min_leaf), -1)
+    np.putmask(merit, balance < min_leaf * (whole - min_leaf), -1)
 
     nodes, best = np.arange(len(sums)), merit.argmax(axis=1)
     column, first = np.divmod(best, sums.shape[2])
     # Empty bins after the best one divide the rows alike, and the cut goes to the middle of them.
-    last = (through[nodes, column].imag <= weight[nodes, best, None]).sum(axis=1) - 1
-    return column, (first + last) // 2, left[nodes, best], merit[nodes, best] * whole.imag[:, 0]
+    last = (weight.reshape(sums.shape)[nodes, column] <= weight[nodes, best, None]).sum(axis=1) - 1
+    return column, (first + last) // 2, left[nodes, best], merit[nodes, best] * whole[:, 0]
 
 
 def _pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:

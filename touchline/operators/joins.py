@@ -8,8 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.functions.columns import total
 from touchline.workspace import materialize
 
+# The most rows of a few numbers each that are ever sent to every executor, about 150 MB in memory.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted rows allow; otherwise it is shuffled.
+
+    Left alone, Spark learns the size only after it has begun to shuffle the other side.
+    """
+    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,7 +43,7 @@ def apply_in_tiles(
     identity: Sequence[str],
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
-    tile_rows: int = 16_384,
+    tile_rows: int = 8192,
 ) -> DataFrame:
     """Call ``work(rows, shared)`` per key, on about ``tile_rows`` of its rows at a time.
 
@@ -39,9 +51,12 @@ def apply_in_tiles(
     a key's rows are dealt into as many tiles as they fill, by a hash of their ``identity`` columns.
     """
     rows = materialize(rows)
-    needed = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    needed = materialize(rows.groupBy(*keys).agg((F.count("*") / tile_rows).alias("_tiles")))
+    key_count, full_tiles = needed.agg(F.count("*"), F.ceil(total("_tiles"))).first()
+    needed = broadcast_if_few(needed.withColumn("_tiles", F.ceil("_tiles")), key_count)
+    # Several tasks per core even out their sizes, once there is enough work to pay for them.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(2 * full_tiles, 6 * cores), full_tiles // 32)
 
     def tiled(side: DataFrame, tile: Column) -> GroupedData:
         dealt = null_safe_join(side, needed, keys).withColumn("_tile", tile).drop("_tiles")

@@ -93,7 +93,7 @@ def fold_means(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def fold_errors(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group and fold: ``row_count``, the wrong predictions as ``errors``, and their ``rmse``."""
+    """Per group and fold: ``row_count``, the wrong predictions as ``errors``, and ``rmse``."""
     wrong = F.count_if(prediction() != F.col("label"))
     return scores.groupBy(*groups, "fold").agg(
         F.count("*").alias("row_count"),

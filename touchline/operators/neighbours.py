@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.batches import column_values, list_matrix
+from touchline.functions.frames import with_fields
 from touchline.operators.joins import apply_in_tiles, null_safe_join
 from touchline.operators.ordering import top_per_group
 from touchline.workspace import materialize
@@ -56,7 +57,7 @@ class NeighbourSearch:
         if cells < 2:
             return np.zeros((1, width))
         clustering = KMeans(k=cells, initMode="random", maxIter=3, seed=self.seed)
-        points = materialize(known.select("vector")).select(array_to_vector("vector").alias("features"))
+        points = materialize(known.select(array_to_vector("vector").alias("features")))
         return np.array(clustering.fit(points).clusterCenters())
 
     def drop_surplus_copies(
@@ -87,18 +88,15 @@ class NeighbourSearch:
         blocks, cells = self._index(known, known_keys, centres)
         queries = queries.select("space", *query_keys, "vector", F.lit(math.inf).alias("bound"))
         tiles = partial(apply_in_tiles, shared=blocks, keys=_BLOCK, identity=query_keys)
-        probes = queries.withColumns({"cell": F.lit(0), "block": F.lit(0)}).schema
+        probes = with_fields(queries, "cell int, block int")
         if len(centres) > 1:
             at_home = queries.mapInArrow(partial(cells.probe, None), probes)
             queries = tiles(at_home, work=partial(self._bound, differing), schema=queries.schema)
 
         names = [f"neighbour_{key}" for key in known_keys]
-        found = queries.select(
-            *query_keys,
-            *(F.lit(None).cast(known.schema[k].dataType).alias(n) for k, n in zip(known_keys, names)),
-            F.lit(0.0).alias("nearness"),
-            F.lit(0.0).alias("distance"),
-        ).schema
+        identified = ", ".join(f"neighbour_{key} {dict(known.dtypes)[key]}" for key in known_keys)
+        measures = f"{identified}, nearness double, distance double"
+        found = with_fields(queries.select(*query_keys), measures)
         in_reach = queries.mapInArrow(partial(cells.probe, self.reach), probes)
         match = partial(self._match, query_keys, known_keys, differing)
         matches = tiles(in_reach, work=match, schema=found)
@@ -205,7 +203,7 @@ def _closest(
 ) -> list[np.ndarray]:
     """The query, known row, place from 0 and squared distance of each query's best rows.
 
-    Matrix products shortlist the rows that could be among them, and only those are measured exactly.
+    Matrix products shortlist the rows that could be among them; only those are measured exactly.
     """
     vectors, targets = list_matrix(queries, "vector"), list_matrix(known, "vector")
     slack = _slack(vectors, targets)

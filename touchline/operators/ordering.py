@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.frames import stack
-from touchline.workspace import materialize
+from touchline.workspace import materialize, partition_count
 
 _SLICE = "_slice"
 _IS_DATA = "_is_data"
@@ -46,7 +46,7 @@ def running_totals(
     totals = {f"{amount}_total": F.first(f"{amount}_total").over(so_far) for amount in amounts}
     return (
         stack([sliced.withColumn(_IS_DATA, F.lit(True)), carries])
-        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        .repartitionById(max(partition_count(sliced), 1), _SLICE)
         .withColumns({**sums, **totals})
         .where(_IS_DATA)
         .drop(_SLICE, _IS_DATA)

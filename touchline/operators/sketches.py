@@ -25,9 +25,9 @@ _LOG_HASHES = 14
 def sketch_points(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Stand in for each group's finite values by a bounded number of weighted points per column.
 
-    ``ordinal`` is the column's place in the list. The ``weight`` of its points adds up to its number
-    of values, and their distribution is close to the true one at every ``value``. The exact extremes
-    are included with no weight.
+    ``ordinal`` is the column's place in the list. The ``weight`` of its points adds up to its
+    number of values, and their distribution is close to the true one at every ``value``. The exact
+    extremes are included with no weight.
     """
 
     def summary(name: str) -> str:
@@ -37,8 +37,8 @@ def sketch_points(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]
             f" kll_sketch_agg_double({value}, {_SKETCH_SIZE}) AS sketch)"
         )
 
-    ranks = json.dumps([(point + 0.5) / _POINTS for point in range(_POINTS)])
-    points = F.kll_sketch_get_quantile_double("col.sketch", F.from_json(F.lit(ranks), "array<double>"))
+    ranks = F.lit(json.dumps([(point + 0.5) / _POINTS for point in range(_POINTS)]))
+    points = F.kll_sketch_get_quantile_double("col.sketch", F.from_json(ranks, "array<double>"))
     values = F.posexplode(F.concat("col.extremes", points)).alias("place", "value")
     weight = F.when(F.col("place") < 2, 0.0).otherwise(F.col("size") / _POINTS)
     return (

@@ -41,7 +41,8 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             *(distinct_sketch(column).alias(name) for name, column in ids.items()),
         )
     )
-    estimates = [total("row_count").alias("row_count"), *(distinct_estimate(n).alias(n) for n in ids)]
+    estimates = [total("row_count").alias("row_count")]
+    estimates += [distinct_estimate(name).alias(name) for name in ids]
     scope = F.col("position_id").cast("string").alias("scope")
     positions = sketches.where(all_present("position_id")).groupBy(scope).agg(*estimates)
     return stack([positions, sketches.agg(F.lit("all").alias("scope"), *estimates)])

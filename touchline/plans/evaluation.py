@@ -90,7 +90,7 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the positions in which a model ranks worse or misses more talent than it does overall."""
+    """Find the positions in which a model ranks worse or misses more talent than overall."""
     # Each row counts once under its position and once under null, which stands for all of them.
     scope = F.explode(F.array(F.struct("position_id"), F.lit(None)))
     scoped = _logged_scores(spark, data_dir).withColumn("scope", scope)

@@ -58,7 +58,8 @@ WITH {PROFILES}, described AS (
   FROM cells GROUP BY attribute_id
 )
 SELECT column_name, ordinal, data_type, ordinal > 3 AS is_attribute,
-       (SELECT count(*) FROM profiles) AS row_count, (count(*) OVER ())::INT AS column_count, missing
+       (SELECT count(*) FROM profiles) AS row_count,
+       (count(*) OVER ())::INT AS column_count, missing
 FROM described
 """
 

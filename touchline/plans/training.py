@@ -86,7 +86,7 @@ def deep_boosting_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaf_boosting_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every example a held-out chance from the leaf-limited trees that the study goes on with."""
+    """Give every example a held-out chance from leaf-limited boosted trees, the chosen model."""
     return cv_scores(spark, data_dir, CLASSIFIERS["leaf_boosting"])
 
 
@@ -158,7 +158,7 @@ def player_grouped_cv(
 def highlight_rules(
     spark: SparkSession, data_dir: str, conditions: int = 3, min_examples: int = 20
 ) -> DataFrame:
-    """Sum up in a few rules of thumb which ratings earn a highlight, and how often each one does."""
+    """Sum up in a few rules of thumb which ratings earn a highlight, and how often."""
     examples = all_examples(*read_history(spark, data_dir))
     rule = learn_rules(examples, SplitRule(conditions, min_examples, bins=64, until_pure=True))
     return examples.rows.groupBy(rule.alias("rule")).agg(
@@ -176,7 +176,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, logistic, terms = all_examples(*read_history(spark, data_dir)), Logistic(), []
     if logistic.can_learn(examples.whole()):
         model = logistic.fit_split(examples, examples.whole())
-        terms = [("intercept", model.log_odds_at_mean), *zip(model.preparation.names, model.weights)]
+        terms = [("intercept", model.log_odds_at_mean)]
+        terms += zip(model.preparation.names, model.weights)
     coefficients = local_frame(spark, terms, "term string, coefficient double")
     return coefficients.withColumn("odds_ratio", F.exp("coefficient"))
 

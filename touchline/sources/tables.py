@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schema import TABLE_SCHEMAS
+from touchline.sources.delimited import read_deliveries
+from touchline.sources.filesystem import exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +17,13 @@ def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "verdicts")
 
 
+def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Delivered files, one row each: from their table, or else from a plain folder ``<name>``."""
+    if exists(spark, f"{data_dir}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return read_deliveries(spark, f"{data_dir}/{name}")
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 32 << 30
 ) -> DataFrame:

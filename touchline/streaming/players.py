@@ -53,7 +53,7 @@ def stream_score_new_players(
 ) -> DataFrame:
     """Keep ``scores``, each candidate's chance of being highlighted, current as ratings arrive.
 
-    The first call saves a logistic ``model`` unless the folder has one, and all calls score with it.
+    The first call saves a logistic ``model`` unless the folder has one, and all calls use it.
     The state is a sum and a count per candidate and attribute.
     """
     output_dir = output_dir or new_folder(spark)

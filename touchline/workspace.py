@@ -79,10 +79,15 @@ class WorkingTable:
         return path, rows.sparkSession.read.schema(rows.schema).parquet(path).persist()
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of partitions of stored or materialized rows."""
+    return rows.rdd.getNumPartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a partition of stored or materialized rows that are costly to process."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if partition_count(rows) < cores else rows
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
