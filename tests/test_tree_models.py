@@ -18,7 +18,9 @@ from touchline.models.forest import Forest
 from touchline.models.importance import feature_importance
 from touchline.models.mllib import MllibClassifier
 from touchline.models.presets import CLASSIFIERS, LEAF_BOOSTING
-from touchline.models.trees import LEAF, SplitRule, Trees, bin_codes, bin_cuts, grow_tree
+from touchline.models.trees.bins import bin_codes, bin_cuts
+from touchline.models.trees.in_task import grow_tree
+from touchline.models.trees.nodes import LEAF, SplitRule, Trees
 from touchline.plans import training, tuning
 from touchline.workspace import materialize
 
@@ -34,10 +36,8 @@ def medium_examples(spark, medium_dir):
 
 
 def assert_same_trees(actual: Trees, expected: Trees):
-    splits = expected.feature != LEAF
-    for name in (field.name for field in fields(Trees)):
-        used = splits if name == "threshold" else slice(None)
-        np.testing.assert_array_equal(getattr(actual, name)[used], getattr(expected, name)[used])
+    for field in fields(Trees):
+        np.testing.assert_array_equal(getattr(actual, field.name), getattr(expected, field.name))
 
 
 def best_gain(matrix, targets, min_leaf):

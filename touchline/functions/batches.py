@@ -1,6 +1,6 @@
 """Moving numbers between Arrow batches and NumPy inside tasks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Batch = pa.RecordBatch | pa.Table
 
+# NumPy works fastest on pieces of about this many elements, which stay in the processor's cache.
+PIECE = 1 << 15
+
 
 def column_values(batch: Batch, name: str) -> np.ndarray:
     """A numeric column as an array, with NaN for null."""
@@ -41,21 +44,35 @@ def matrix_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``take`` without the bounds check, which costs more than the look-up itself."""
+    return values.take(places, axis, mode="wrap")
+
+
+def parts_by(name: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each batch, in parts that have the same value in an integer column."""
+    for batch in batches:
+        values = column_values(batch, name)
+        for value in np.unique(values).tolist():
+            yield value, batch.filter(values == value)
+
+
 def sum_over_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
-) -> np.ndarray:
-    """Add up a vector of ``size`` numbers that ``measure`` computes from each batch of rows.
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], Sequence[np.ndarray]], sizes: Sequence[int]
+) -> list[np.ndarray]:
+    """Add up the vectors, of the given sizes, that ``measure`` computes from each batch of rows.
 
-    Every task emits one vector and the executors add them by position, so what is collected has
-    ``size`` numbers however many rows or tasks there are.
+    Every task emits its sums once and the executors add them by position, so what is collected has
+    the same size however many rows or tasks there are.
     """
+    size = sum(sizes)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((measure(batch) for batch in batches if batch.num_rows), np.zeros(size))
-        yield pa.record_batch({"place": np.arange(size), "amount": sums})
+        measured = (np.concatenate(measure(batch)) for batch in batches if batch.num_rows)
+        yield pa.record_batch({"place": np.arange(size), "amount": sum(measured, np.zeros(size))})
 
     partial = rows.mapInArrow(add_up, "place long, amount double")
     found = partial.groupBy("place").agg(F.sum("amount").alias("amount")).toArrow()
     sums = np.zeros(size)
     sums[column_values(found, "place")] = column_values(found, "amount")
-    return sums
+    return np.split(sums, np.cumsum(sizes)[:-1])

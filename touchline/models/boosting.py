@@ -12,46 +12,27 @@ therefore grow the same trees, whatever the partitioning and wherever a run was
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import closing
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.batches import column_values, list_matrix, matrix_lists, sum_over_batches
+from touchline.functions.batches import column_values, list_matrix, matrix_lists
 from touchline.functions.frames import with_fields
 from touchline.models.base import Classifier, Model
-from touchline.models.examples import Examples, Preparation, Split, vector_layout, vector_places
-from touchline.models.split_search import (
-    Growth,
-    by_split,
-    code_matrix,
-    find_cuts,
-    grow_in_passes,
-    with_codes,
-)
-from touchline.models.trees import (
-    TASK_VALUES,
-    TREE_SCHEMA,
-    SplitRule,
-    Trees,
-    bin_codes,
-    bin_cuts,
-    grow_tree,
-    on_grid,
-    task_rows,
-)
-from touchline.workspace import WorkingTable, spread
+from touchline.models.boosting_passes import boost_in_passes
+from touchline.models.examples import Examples, Preparation, Split, vector_places
+from touchline.models.log_loss import chance, slope_sums, slopes
+from touchline.models.trees.bins import bin_codes, bin_cuts
+from touchline.models.trees.in_task import TASK_VALUES, grow_tree, on_grid, task_rows
+from touchline.models.trees.nodes import TREE_SCHEMA, SplitRule, Trees
+from touchline.workspace import spread
 
 # The most nodes that the models of one call may have together, since every task gets a copy.
 MAX_NODES = 10_000_000
 
-# On large data the stored margins are brought up to date after this many trees.
-_TREES_PER_REWRITE = 5
-
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel(Model):
@@ -64,26 +45,22 @@ class BoostedModel(Model):
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                chance = _chance(self.base + self.trees.total(self.preparation.matrix(batch)))
-                yield batch.select(list(keys)).append_column("score", pa.array(chance))
+                scores = chance(self.base + self.trees.total(self.preparation.matrix(batch)))
+                yield batch.select(list(keys)).append_column("score", pa.array(scores))
 
         needed = rows.select(*dict.fromkeys([*keys, *self.preparation.names]))
         return needed.mapInArrow(add_scores, with_fields(rows.select(*keys), "score double"))
 
-    def tree_table(self, spark: SparkSession) -> DataFrame:
-        """One row per tree."""
-        return spark.createDataFrame(self.trees.to_arrow(tree=np.arange(len(self.trees))))
-
     def write_parts(self, spark: SparkSession, folder: str) -> dict:
-        self.tree_table(spark).coalesce(1).write.parquet(f"{folder}/trees")
+        self.trees.to_frame(spark).write.parquet(f"{folder}/trees")
         return {"base": self.base}
 
     @classmethod
     def read_parts(
         cls, spark: SparkSession, folder: str, preparation: Preparation, values: dict
     ) -> "BoostedModel":
-        trees = spark.read.parquet(f"{folder}/trees").toArrow().sort_by("tree")
-        return cls(preparation, values["base"], Trees.from_arrow(trees))
+        trees = Trees.from_frame(spark.read.parquet(f"{folder}/trees"))
+        return cls(preparation, values["base"], trees)
 
 
 @dataclass(frozen=True)
@@ -121,9 +98,9 @@ class Boosting(Classifier):
         drawn = np.random.default_rng([self.seed, tree]).permutation(width)
         return np.sort(drawn[: max(round(self.column_share * width), 1)])
 
-    def leaf_values(self, slope_sums: np.ndarray) -> np.ndarray:
+    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         """A shrunken Newton step per leaf, held to the length within which the loss must fall."""
-        residuals, curvatures = slope_sums.reshape(2, -1)
+        residuals, curvatures = sums.reshape(2, -1)
         longest = math.log(2 / self.learning_rate)
         step = self.learning_rate * residuals / (curvatures + self.l2)
         return on_grid(step.clip(-longest, longest))
@@ -166,7 +143,7 @@ def boost(examples: Examples, runs: Sequence[Run]) -> list[Run]:
     added = dict(zip(small, _boost_in_tasks(examples, small))) if small else {}
     for bins in sorted({run.settings.bins for run in unfinished if run not in added}):
         large = [run for run in unfinished if run not in added and run.settings.bins == bins]
-        added.update(zip(large, _boost_in_passes(examples, large)))
+        added.update(zip(large, boost_in_passes(examples, large)))
     return [
         replace(run, grown=Trees.joined([run.grown, added[run]])) if run in added else run
         for run in runs
@@ -187,7 +164,7 @@ def staged_scores(
                 if part.num_rows:
                     matrix = model.preparation.matrix(part)
                     steps = [model.trees.total(matrix, *span) for span in zip([0, *stages], stages)]
-                    scores = _chance(model.base + np.cumsum(steps, axis=0)).T
+                    scores = chance(model.base + np.cumsum(steps, axis=0)).T
                     yield (
                         part.select(identity)
                         .append_column("run", pa.repeat(pa.scalar(place, pa.int32()), len(part)))
@@ -204,6 +181,7 @@ def staged_scores(
 
 
 def _boost_in_tasks(examples: Examples, runs: Sequence[Run]) -> list[Trees]:
+    """The missing trees of runs whose training sets were checked to fit in one partition each."""
     splits = [run.split for run in runs]
     places = vector_places(splits)
 
@@ -215,9 +193,9 @@ def _boost_in_tasks(examples: Examples, runs: Sequence[Run]) -> list[Trees]:
         codes, margins = bin_codes(matrix, cuts), run.model.base + run.grown.total(matrix)
         grown = []
         for number in run.missing:
-            offered, slopes = settings.offer(number, len(codes)), _slopes(labels, margins)
-            tree, leaf = grow_tree(codes[offered], slopes[0], settings.rule)
-            values = settings.leaf_values(_slope_sums(tree, leaf, slopes))
+            offered, current = settings.offer(number, len(codes)), slopes(labels, margins)
+            tree, leaf = grow_tree(codes[offered], current.residuals, settings.rule)
+            values = settings.leaf_values(slope_sums(current, leaf, len(tree.node)))
             margins += values.take(leaf)
             grown.append(replace(tree.with_features(offered), value=values))
         return Trees.joined(grown).with_thresholds(cuts).to_arrow(run=place, tree=run.missing)
@@ -233,125 +211,3 @@ def _boost_in_tasks(examples: Examples, runs: Sequence[Run]) -> list[Trees]:
     )
     owners = column_values(trees, "run")
     return [Trees.from_arrow(trees.filter(owners == place)) for place in range(len(runs))]
-
-
-@dataclass(frozen=True, eq=False)
-class _Lane:
-    """A run's view of the working table: its split's rows and its place in their ``margins``.
-
-    The stored margins lack the ``recent`` trees, which tasks apply as they read.
-    """
-
-    split: int
-    place: int
-    recent: Trees
-
-    def margins(self, part: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
-        return list_matrix(part, "margins")[:, self.place] + self.recent.total(codes)
-
-    def slopes(self, part: pa.RecordBatch, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _slopes(column_values(part, "label"), self.margins(part, codes))
-
-    def residuals(self, part: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
-        return self.slopes(part, codes)[0]
-
-
-def _boost_in_passes(examples: Examples, runs: Sequence[Run]) -> list[Trees]:
-    splits = list(dict.fromkeys(run.split for run in runs))
-    owners, places = [splits.index(run.split) for run in runs], vector_places(splits)
-    vectors = examples.training_vectors(splits).select("split", "label", "vector")
-    cuts = find_cuts(vectors, len(splits), len(vector_layout(splits)), runs[0].settings.bins)
-    grown: list[list[Trees]] = [[] for _ in runs]
-
-    def lanes(stored: int) -> list[_Lane]:
-        return [
-            _Lane(owner, owners[:n].count(owner), Trees.joined(grown[n][stored:]))
-            for n, owner in enumerate(owners)
-        ]
-
-    start = with_codes(_with_margins(vectors, runs, owners, places), cuts)
-    with closing(WorkingTable(start)) as state:
-        stored = 0
-        for step in range(max(len(run.missing) for run in runs)):
-            if step - stored == _TREES_PER_REWRITE:
-                update = partial(_update_margins, lanes(stored))
-                state.rewrite(state.rows.mapInArrow(update, state.rows.schema))
-                stored = step
-            going = [n for n, run in enumerate(runs) if step < len(run.missing)]
-            current = lanes(stored)
-            work = [(runs[n], current[n], places[owners[n]]) for n in going]
-            for n, tree in zip(going, _next_trees(state.rows, work, step)):
-                grown[n].append(tree)
-
-    def finished(trees: Sequence[Trees], owner: int) -> Trees:
-        own_places = np.zeros(cuts.shape[1], np.int64)
-        own_places[places[owner]] = np.arange(len(places[owner]))
-        return Trees.joined(trees).with_thresholds(cuts[owner]).with_features(own_places)
-
-    return list(map(finished, grown, owners))
-
-
-def _next_trees(
-    coded: DataFrame, work: Sequence[tuple[Run, _Lane, np.ndarray]], step: int
-) -> list[Trees]:
-    """One more tree for each run: a pass per level for the splits, then one for the leaf values."""
-    growths = []
-    for run, lane, places in work:
-        offered = places[run.settings.offer(run.missing[step], len(places))]
-        growths.append(Growth(lane.split, offered, run.settings.rule, targets=lane.residuals))
-    trees, _ = grow_in_passes(coded, growths)
-    lanes = [lane for _, lane, _ in work]
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        sums = [np.zeros(2 * len(tree.node)) for tree in trees]
-        for split, part in by_split([batch]):
-            codes = code_matrix(part)
-            for lane, tree, own in zip(lanes, trees, sums):
-                if lane.split == split:
-                    own += _slope_sums(tree, tree.leaves(codes)[:, 0], lane.slopes(part, codes))
-        return np.concatenate(sums)
-
-    ends = np.cumsum([2 * len(tree.node) for tree in trees])
-    totals = np.split(sum_over_batches(coded, measure, int(ends[-1])), ends[:-1])
-    return [
-        replace(tree, value=run.settings.leaf_values(sums))
-        for (run, _, _), tree, sums in zip(work, trees, totals)
-    ]
-
-
-def _with_margins(
-    vectors: DataFrame, runs: Sequence[Run], owners: Sequence[int], places: Sequence[np.ndarray]
-) -> DataFrame:
-    def add_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, part in by_split(batches):
-            matrix = list_matrix(part, "vector")[:, places[split]]
-            own = (run for run, owner in zip(runs, owners) if owner == split)
-            margins = np.column_stack([run.model.base + run.grown.total(matrix) for run in own])
-            yield part.append_column("margins", matrix_lists(margins))
-
-    return vectors.mapInArrow(add_margins, with_fields(vectors, "margins array<double>"))
-
-
-def _update_margins(
-    lanes: Sequence[_Lane], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for split, part in by_split(batches):
-        codes = code_matrix(part)
-        margins = np.column_stack([n.margins(part, codes) for n in lanes if n.split == split])
-        place = part.schema.get_field_index("margins")
-        yield part.set_column(place, "margins", matrix_lists(margins))
-
-
-def _chance(margins: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-margins))
-
-
-def _slopes(labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's residual and curvature under log loss."""
-    chance = _chance(margins)
-    return on_grid(labels - chance), on_grid(chance * (1 - chance))
-
-
-def _slope_sums(tree: Trees, leaf: np.ndarray, slopes: Sequence[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.bincount(leaf, slope, len(tree.node)) for slope in slopes])

@@ -1,0 +1,142 @@
+"""Boosting on training sets of any size.
+
+The working table has a row per split and training example: its label, one byte per feature, and its
+margin in each of the split's runs. The rows stay cached where they are. Only histograms are
+shuffled, and all runs share every pass.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass, replace
+from typing import TYPE_CHECKING
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from touchline.functions.batches import (
+    column_values,
+    list_matrix,
+    matrix_lists,
+    parts_by,
+    sum_over_batches,
+)
+from touchline.functions.frames import with_fields
+from touchline.models.examples import Examples, vector_layout, vector_places
+from touchline.models.log_loss import Slopes, slope_sums, slopes
+from touchline.models.trees.bins import code_matrix, find_cuts, with_codes
+from touchline.models.trees.in_passes import Growth, grow_in_passes
+from touchline.models.trees.nodes import Trees
+from touchline.workspace import WorkingTable
+
+if TYPE_CHECKING:
+    from touchline.models.boosting import Boosting, Run
+
+# The stored margins are brought up to date after this many trees.
+_TREES_PER_REWRITE = 5
+
+
+@dataclass(frozen=True, eq=False)
+class _Lane:
+    """A run's view of the working table.
+
+    It reads the rows of its ``split``, the codes of its ``features`` and the margin at its
+    ``place``. That margin lacks the ``recent`` trees, which tasks add as they read.
+    """
+
+    settings: "Boosting"
+    missing: range
+    split: int
+    features: np.ndarray
+    place: int
+    recent: Trees
+
+    def margins(self, part: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
+        return list_matrix(part, "margins")[:, self.place] + self.recent.total(codes)
+
+    def slopes(self, part: pa.RecordBatch, codes: np.ndarray) -> Slopes:
+        return slopes(column_values(part, "label"), self.margins(part, codes))
+
+    def residuals(self, part: pa.RecordBatch, codes: np.ndarray) -> np.ndarray:
+        return self.slopes(part, codes).residuals
+
+    def next_growth(self) -> Growth:
+        offered = self.features[self.settings.offer(self.missing[0], len(self.features))]
+        return Growth(self.split, offered, self.settings.rule, targets=self.residuals)
+
+    def after(self, tree: Trees) -> "_Lane":
+        return replace(self, missing=self.missing[1:], recent=Trees.joined([self.recent, tree]))
+
+
+def boost_in_passes(examples: Examples, runs: Sequence["Run"]) -> list[Trees]:
+    """The missing trees of each of these runs, which have the same number of bins."""
+    splits = list(dict.fromkeys(run.split for run in runs))
+    features, none, lanes = vector_places(splits), Trees.joined([]), []
+    for run in runs:
+        split = splits.index(run.split)
+        place = sum(lane.split == split for lane in lanes)
+        lanes.append(_Lane(run.settings, run.missing, split, features[split], place, none))
+
+    vectors = examples.training_vectors(splits).select("split", "label", "vector")
+    cuts = find_cuts(vectors, len(splits), len(vector_layout(splits)), runs[0].settings.bins)
+    grown: list[list[Trees]] = [[] for _ in runs]
+    with closing(WorkingTable(with_codes(_with_margins(vectors, runs, lanes), cuts))) as table:
+        while going := [number for number, lane in enumerate(lanes) if lane.missing]:
+            if len(lanes[going[0]].recent) == _TREES_PER_REWRITE:
+                table.rewrite(_with_current_margins(table.rows, lanes))
+                lanes = [replace(lane, recent=none) for lane in lanes]
+            for number, tree in zip(going, _next_trees(table.rows, [lanes[n] for n in going])):
+                lanes[number] = lanes[number].after(tree)
+                grown[number].append(tree)
+
+    def in_own_terms(trees: Sequence[Trees], lane: _Lane) -> Trees:
+        own_numbers = np.zeros(cuts.shape[1], np.int64)
+        own_numbers[lane.features] = np.arange(len(lane.features))
+        return Trees.joined(trees).with_thresholds(cuts[lane.split]).with_features(own_numbers)
+
+    return list(map(in_own_terms, grown, lanes))
+
+
+def _next_trees(coded: DataFrame, lanes: Sequence[_Lane]) -> list[Trees]:
+    """One more tree per lane: a pass for each level of splits, then one for the leaf values."""
+    trees, _ = grow_in_passes(coded, [lane.next_growth() for lane in lanes])
+    sizes = [2 * len(tree.node) for tree in trees]
+
+    def measure(batch: pa.RecordBatch) -> list[np.ndarray]:
+        sums = list(map(np.zeros, sizes))
+        for split, part in parts_by("split", [batch]):
+            codes = code_matrix(part)
+            for lane, tree, own in zip(lanes, trees, sums):
+                if lane.split == split:
+                    leaf = tree.leaves(codes)[:, 0]
+                    own += slope_sums(lane.slopes(part, codes), leaf, len(tree.node))
+        return sums
+
+    return [
+        replace(tree, value=lane.settings.leaf_values(sums))
+        for lane, tree, sums in zip(lanes, trees, sum_over_batches(coded, measure, sizes))
+    ]
+
+
+def _with_margins(vectors: DataFrame, runs: Sequence["Run"], lanes: Sequence[_Lane]) -> DataFrame:
+    """Add the margins that the trees of earlier calls give."""
+    models = [(lane.split, run.model) for lane, run in zip(lanes, runs)]
+
+    def add_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, part in parts_by("split", batches):
+            features = next(lane.features for lane in lanes if lane.split == split)
+            matrix = list_matrix(part, "vector")[:, features]
+            margins = [m.base + m.trees.total(matrix) for own, m in models if own == split]
+            yield part.append_column("margins", matrix_lists(np.column_stack(margins)))
+
+    return vectors.mapInArrow(add_margins, with_fields(vectors, "margins array<double>"))
+
+
+def _with_current_margins(coded: DataFrame, lanes: Sequence[_Lane]) -> DataFrame:
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, part in parts_by("split", batches):
+            codes, place = code_matrix(part), part.schema.get_field_index("margins")
+            margins = [lane.margins(part, codes) for lane in lanes if lane.split == split]
+            yield part.set_column(place, "margins", matrix_lists(np.column_stack(margins)))
+
+    return coded.mapInArrow(update, coded.schema)

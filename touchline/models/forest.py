@@ -16,22 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.batches import Batch, column_values, list_matrix
+from touchline.functions.batches import Batch, column_values, list_matrix, parts_by
 from touchline.functions.frames import stack, with_fields
 from touchline.models.base import Classifier, Model
 from touchline.models.examples import Examples, Preparation, Split, vector_layout, vector_places
-from touchline.models.split_search import Growth, by_split, grow_from_vectors
-from touchline.models.trees import (
-    LEAF,
-    TASK_VALUES,
-    TREE_SCHEMA,
-    SplitRule,
-    Trees,
-    bin_codes,
-    bin_cuts,
-    grow_tree,
-    task_rows,
-)
+from touchline.models.trees.bins import bin_codes, bin_cuts
+from touchline.models.trees.in_passes import Growth, grow_from_vectors
+from touchline.models.trees.in_task import TASK_VALUES, grow_tree, task_rows
+from touchline.models.trees.nodes import LEAF, TREE_SCHEMA, SplitRule, Trees
 from touchline.operators.joins import apply_in_tiles
 from touchline.workspace import materialize
 
@@ -77,7 +69,7 @@ class Trunks:
         """
 
         def add_tips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for split, part in by_split(batches):
+            for split, part in parts_by("split", batches):
                 trunks, matrix = self.by_split[split], list_matrix(part, "vector")
                 for tree in range(self.trees):
                     tips = trunks.leaves(matrix, slice(tree, tree + 1))[:, 0]
@@ -135,10 +127,10 @@ class ForestModel(Model):
 
     def tree_table(self, spark: SparkSession) -> DataFrame:
         """One row per trunk and per branch."""
-        return stack([self._trunk_table(spark), self.branches])
+        return stack([self.trunks.by_split[0].to_frame(spark), self.branches])
 
     def write_parts(self, spark: SparkSession, folder: str) -> dict:
-        self._trunk_table(spark).coalesce(1).write.parquet(f"{folder}/trunks")
+        self.trunks.by_split[0].to_frame(spark).write.parquet(f"{folder}/trunks")
         self.branches.write.parquet(f"{folder}/branches")
         return {"bundle_size": self.trunks.bundle_size}
 
@@ -146,14 +138,10 @@ class ForestModel(Model):
     def read_parts(
         cls, spark: SparkSession, folder: str, preparation: Preparation, values: dict
     ) -> "ForestModel":
-        trees = Trees.from_arrow(spark.read.parquet(f"{folder}/trunks").toArrow().sort_by("tree"))
+        trees = Trees.from_frame(spark.read.parquet(f"{folder}/trunks"))
         branches = spark.read.schema(_BRANCH_SCHEMA).parquet(f"{folder}/branches")
         return cls(preparation, Trunks([trees], values["bundle_size"]), branches)
 
-    def _trunk_table(self, spark: SparkSession) -> DataFrame:
-        (trees,) = self.trunks.by_split
-        return spark.createDataFrame(trees.to_arrow(tree=np.arange(len(trees))))
-
 
 @dataclass(frozen=True)
 class Forest(Classifier):

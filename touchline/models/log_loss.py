@@ -1,0 +1,31 @@
+"""The slopes of log loss, which boosting follows. A row's margin is its log odds of class 1."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from touchline.models.trees.in_task import on_grid
+
+
+class Slopes(NamedTuple):
+    """Per row, how fast the loss falls as the margin grows, and how fast that fall flattens."""
+
+    residuals: np.ndarray
+    curvatures: np.ndarray
+
+
+def chance(margins: np.ndarray) -> np.ndarray:
+    """The chances of class 1."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margins))
+
+
+def slopes(labels: np.ndarray, margins: np.ndarray) -> Slopes:
+    """The slopes at these margins, rounded so that their sums are exact in any order."""
+    chances = chance(margins)
+    return Slopes(on_grid(labels - chances), on_grid(chances * (1 - chances)))
+
+
+def slope_sums(rows: Slopes, leaf: np.ndarray, nodes: int) -> np.ndarray:
+    """The summed residuals of each node's rows, followed by their summed curvatures."""
+    return np.concatenate([np.bincount(leaf, slope, nodes) for slope in rows])

@@ -70,9 +70,9 @@ class Logistic(Classifier):
             going = [descent for descent in descents if descent.model is None]
             if not going:
                 return [descent.model for descent in descents]
-            ends = np.cumsum([descent.sums_size for descent in going])
-            sums = sum_over_batches(rows, partial(_measure_all, going), int(ends[-1]))
-            for descent, own in zip(going, np.split(sums, ends[:-1])):
+            sizes = [descent.sums_size for descent in going]
+            sums = sum_over_batches(rows, partial(_measure_all, going), sizes)
+            for descent, own in zip(going, sums):
                 descent.advance(own)
         raise RuntimeError(f"logistic regression did not converge in {self.max_passes} passes")
 
@@ -126,8 +126,8 @@ class _Descent:
             )
 
 
-def _measure_all(descents: Sequence[_Descent], batch: pa.RecordBatch) -> np.ndarray:
-    return np.concatenate([descent.measure(batch) for descent in descents])
+def _measure_all(descents: Sequence[_Descent], batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [descent.measure(batch) for descent in descents]
 
 
 def _chance(models: Sequence[LogisticModel]) -> Column:

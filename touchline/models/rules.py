@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import double_sql
 from touchline.models.examples import Examples
-from touchline.models.split_search import Growth, grow_from_vectors
-from touchline.models.trees import LEAF, SplitRule
+from touchline.models.trees.in_passes import Growth, grow_from_vectors
+from touchline.models.trees.nodes import LEAF, SplitRule
 
 EVERYONE = "everyone"
 

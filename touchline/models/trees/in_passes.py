@@ -5,25 +5,51 @@ settings at once. Spark adds the histograms and picks each node's split, and onl
 collected (Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles", 2009).
 """
 
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from touchline.functions.batches import column_values, list_matrix
-from touchline.functions.frames import with_fields
-from touchline.models.trees import LEAF, SplitRule, Trees, bin_codes, padded_cuts
-from touchline.operators.ordering import running_totals
+from touchline.functions.batches import column_values, list_matrix, parts_by
+from touchline.models.trees.bins import code_matrix, find_cuts, with_codes
+from touchline.models.trees.nodes import LEAF, SplitRule, Trees
 from touchline.workspace import cached
 
 # The most histogram cells that a task fills in one pass, which is 128 MiB.
 PASS_CELLS = 1 << 23
 
+# Add up the tasks' histograms, and pick for each slot the first split with the greatest gain.
+_BEST_SPLITS = """
+WITH cells AS (
+  SELECT slot, offer, bin, min_leaf, sum(target) AS target, sum(weight) AS weight
+  FROM (SELECT * FROM {histograms} DISTRIBUTE BY slot, offer)
+  GROUP BY slot, offer, bin, min_leaf
+), cuts AS (
+  SELECT *, (bin + lead(bin) OVER ascending - 1) div 2 AS cut,
+         sum(target) OVER ascending AS left_target, sum(target) OVER feature AS whole_target,
+         sum(weight) OVER ascending AS left_weight, sum(weight) OVER feature AS whole_weight
+  FROM cells
+  WINDOW feature AS (PARTITION BY slot, offer), ascending AS (PARTITION BY slot, offer ORDER BY bin)
+), rated AS (
+  SELECT *, if(least(left_weight, right_weight) >= min_leaf,
+               surplus * surplus / (left_weight * right_weight), -1) AS merit
+  FROM (
+    SELECT *, whole_weight - left_weight AS right_weight,
+           left_target - left_weight * (whole_target / whole_weight) AS surplus
+    FROM cuts
+  )
+)
+SELECT slot, best.* FROM (
+  SELECT slot, min(struct(-merit, offer, bin, cut, merit * whole_weight AS gain,
+                          left_target, left_weight, whole_target, whole_weight)) AS best
+  FROM rated GROUP BY slot
+)
+"""
+
 
 @dataclass(frozen=True, eq=False)
 class Growth:
@@ -53,51 +79,6 @@ class Growth:
         return self.features[self.rule.offer(self.random, 1, len(self.features))[0]]
 
 
-def find_cuts(vectors: DataFrame, splits: int, width: int, bins: int) -> np.ndarray:
-    """``bin_cuts`` of every split's training vectors, from exact ranks across tasks."""
-    counts = (
-        vectors.select("split", F.posexplode("vector").alias("feature", "value"))
-        .groupBy("split", "feature", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    next_cut = F.expr(f"((n_through - n) * {bins} + n_total - 1) div n_total")
-    holds_cut = (next_cut < bins - 1) & (next_cut * F.col("n_total") < F.col("n_through") * bins)
-    ranked = running_totals(counts, ["split", "feature"], ["value"], ["n"])
-    found = defaultdict(list)
-    for split, feature, value in ranked.where(holds_cut).select(counts.columns[:3]).collect():
-        found[split, feature].append(value)
-    return np.array([padded_cuts([found[s, f] for f in range(width)], bins) for s in range(splits)])
-
-
-def with_codes(vectors: DataFrame, cuts: np.ndarray) -> DataFrame:
-    """Replace each ``vector`` by ``codes``, which has one byte per feature."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, part in by_split(batches):
-            codes = bin_codes(list_matrix(part, "vector"), cuts[split])
-            buffers = [None, pa.py_buffer(codes.T.tobytes())]
-            packed = pa.Array.from_buffers(pa.binary(len(codes)), part.num_rows, buffers)
-            yield part.drop_columns("vector").append_column("codes", packed.cast(pa.binary()))
-
-    return vectors.mapInArrow(encode, with_fields(vectors.drop("vector"), "codes binary"))
-
-
-def code_matrix(part: pa.RecordBatch) -> np.ndarray:
-    """The ``codes`` of a batch, with one row per example."""
-    packed = part["codes"].cast(pa.binary(len(part["codes"][0].as_py())))
-    width = packed.type.byte_width
-    flat = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width, packed.offset * width)
-    return flat.reshape(-1, width)
-
-
-def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of each batch, in parts that have the same ``split``."""
-    for batch in batches:
-        splits = column_values(batch, "split")
-        for split in np.unique(splits).tolist():
-            yield split, batch.filter(splits == split)
-
-
 def grow_from_vectors(
     vectors: DataFrame, growths: Sequence[Growth], width: int, stop_at: int = 0
 ) -> list[Trees]:
@@ -113,7 +94,7 @@ def grow_from_vectors(
     again = [(tree, node) for tree, node in unsplit if node != growths[tree].root]
 
     def rows_of_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, part in by_split(batches):
+        for split, part in parts_by("split", batches):
             matrix, place = list_matrix(part, "vector"), part.schema.get_field_index("split")
             for number, (tree, node) in enumerate(again):
                 if growths[tree].split == split:
@@ -152,7 +133,7 @@ def grow_in_passes(
                 nodes[tree][node] = (LEAF, 0, np.divide(*whole), 0.0)
                 unsplit.append((tree, node))
                 continue
-            feature = offers[found.slot][found.column]
+            feature = offers[found.slot][found.offer]
             nodes[tree][node] = (feature, found.cut, np.divide(*whole), found.gain)
             left = (found.left_target, found.left_weight)
             for child, (target, weight) in enumerate([left, np.subtract(whole, left)], 2 * node):
@@ -184,9 +165,9 @@ def _search(
     min_leaf = np.array([growths[tree].rule.min_leaf for tree, _ in chosen])
     histograms = coded.mapInArrow(
         partial(_task_histograms, work, offered, min_leaf),
-        "slot long, column long, bin long, min_leaf long, target double, weight double",
+        "slot long, offer long, bin long, min_leaf long, target double, weight double",
     )
-    return _best_splits(histograms).collect()
+    return coded.sparkSession.sql(_BEST_SPLITS, histograms=histograms).collect()
 
 
 def _task_histograms(
@@ -196,7 +177,7 @@ def _task_histograms(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((*offered.shape, work[0][0].rule.bins), complex)
-    for split, part in by_split(batches):
+    for split, part in parts_by("split", batches):
         codes = code_matrix(part)
         for growth, tree, slot_of in (item for item in work if item[0].split == split):
             slots = slot_of[tree.leaves(codes)[:, 0]]
@@ -209,33 +190,6 @@ def _task_histograms(
             cells += slots[rows, None] * sums[0].size
             amounts = growth.amounts(part, codes)[rows].repeat(own.shape[1])
             np.add.at(sums.reshape(-1), cells.ravel(), amounts)
-    slot, column, code = filled = np.nonzero(sums.imag)
-    cells = {"slot": slot, "column": column, "bin": code, "min_leaf": min_leaf[slot]}
+    slot, offer, code = filled = np.nonzero(sums.imag)
+    cells = {"slot": slot, "offer": offer, "bin": code, "min_leaf": min_leaf[slot]}
     yield pa.record_batch(cells | {"target": sums.real[filled], "weight": sums.imag[filled]})
-
-
-def _best_splits(histograms: DataFrame) -> DataFrame:
-    """Add up the tasks' histograms, and pick the first split with the greatest gain per slot."""
-    feature = Window.partitionBy("slot", "column")
-    ascending = feature.orderBy("bin")
-    cuts = (
-        histograms.repartition("slot", "column")
-        .groupBy("slot", "column", "bin", "min_leaf")
-        .agg(F.sum("target").alias("target"), F.sum("weight").alias("weight"))
-        .withColumns(
-            {
-                "left_target": F.sum("target").over(ascending),
-                "left_weight": F.sum("weight").over(ascending),
-                "whole_target": F.sum("target").over(feature),
-                "whole_weight": F.sum("weight").over(feature),
-                "cut": F.floor((F.col("bin") + F.lead("bin").over(ascending) - 1) / 2),
-            }
-        )
-    )
-    left, whole = F.col("left_weight"), F.col("whole_weight")
-    surplus = F.col("left_target") - left * (F.col("whole_target") / whole)
-    allowed = F.least(left, whole - left) >= F.col("min_leaf")
-    merit = F.when(allowed, surplus * surplus / (left * (whole - left))).otherwise(-1.0)
-    sums = ("left_target", "left_weight", "whole_target", "whole_weight")
-    choice = F.struct(-merit, "column", "bin", "cut", (merit * whole).alias("gain"), *sums)
-    return cuts.groupBy("slot").agg(F.min(choice).alias("best")).select("slot", "best.*")

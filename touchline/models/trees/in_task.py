@@ -1,0 +1,148 @@
+"""Growing a tree, or the branch of one, from a bounded number of rows inside a task."""
+
+import numpy as np
+
+from touchline.functions.batches import PIECE, pick
+from touchline.models.trees.nodes import LEAF, SplitRule, Trees
+
+# The most feature values that one task may hold to grow trees by itself: 128 MiB of doubles, the
+# size of an ordinary input partition. Larger training sets are split by passes over all tasks.
+TASK_VALUES = 1 << 24
+
+# A row's amount is its weight times (_UNIT + target), so that one addition keeps both sums. With
+# targets in steps of 1 / _GRID, such sums are exact in a double up to a total weight of 2 ** 19.
+_UNIT = 2.0**20
+_GRID = 2.0**14
+_TASK_ROWS = 500_000
+
+
+def task_rows(task_values: int, width: int) -> int:
+    """The most rows of this many features from which one task may grow trees."""
+    return min(task_values // width, _TASK_ROWS)
+
+
+def on_grid(values: np.ndarray | float) -> np.ndarray:
+    """Round to a binary grid, on which sums are exact whatever their order."""
+    return np.rint(values * _GRID) / _GRID
+
+
+def grow_tree(
+    codes: np.ndarray,
+    targets: np.ndarray,
+    rule: SplitRule,
+    weights: np.ndarray | int = 1,
+    random: np.random.Generator | None = None,
+    root: int = 1,
+) -> tuple[Trees, np.ndarray]:
+    """Grow a tree level by level. Return it, splitting at bin numbers, and each row's leaf.
+
+    ``targets`` lie ``on_grid`` between -1 and 1, and ``weights`` are whole numbers. Until a node is
+    split it is its own first child, with a cut that no code exceeds.
+    """
+    amounts = weights * (_UNIT + targets)
+    room = min(2 * len(amounts), 2 ** (rule.max_depth + 1))
+    node, feature, child = np.full(room, root), np.full(room, LEAF), np.arange(room)
+    cut, gain, total = np.full(room, 255, np.uint8), np.zeros(room), np.full(room, amounts.sum())
+    rows, leaf = np.arange(len(amounts)), np.zeros(len(amounts), np.intp)
+    first, end, parents = 0, 1, None
+    while (is_open := rule.is_open(node[first:end], *_unpacked(total[first:end]))).any():
+        searched = first + is_open.nonzero()[0]
+        if rule.drawn:
+            offered = rule.offer(random, len(searched), len(codes))
+            own, slots = _rows_in(searched, leaf, end)
+            own_codes = pick(codes, pick(offered.T * len(rows), slots, axis=1) + own)
+            sums = np.empty((*offered.shape, rule.bins))
+            _fill_histograms(sums, own_codes, slots, pick(amounts, own))
+        elif parents is None:
+            sums = np.empty((1, len(codes), rule.bins))
+            _fill_histograms(sums, codes, leaf, amounts)
+        else:
+            sums = _child_histograms(parents, codes, amounts, leaf, total[:end], searched)
+
+        column, at, left, best = _best_splits(sums, rule.min_leaf)
+        made = rule.accepts(best)
+        split, parents = searched[made], sums if made.all() else sums[made]
+        feature[split] = offered[made, column[made]] if rule.drawn else column[made]
+        cut[split], gain[split] = at[made], best[made]
+
+        first, end = end, end + 2 * len(split)
+        lefts, rights = slice(first, end, 2), slice(first + 1, end, 2)
+        child[split] = child[lefts]
+        node[lefts], node[rights] = 2 * node[split], 2 * node[split] + 1
+        total[lefts], total[rights] = left[made], (total[searched] - left)[made]
+        to_right = pick(codes, pick(feature[:first] * len(rows), leaf) + rows) > pick(cut, leaf)
+        leaf = pick(child, leaf) + to_right
+    mean = np.divide(*_unpacked(total[:end]))
+    return Trees.single(node[:end], feature[:end], cut[:end], mean, gain[:end]), leaf
+
+
+def _unpacked(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The summed targets and the summed weights in summed amounts."""
+    weights = np.rint(amounts * (1 / _UNIT))
+    return amounts - weights * _UNIT, weights
+
+
+def _fill_histograms(
+    sums: np.ndarray, codes: np.ndarray, slots: np.ndarray, amounts: np.ndarray
+) -> None:
+    """Set ``sums[slot, feature, code]`` to the total amount of the rows that fall there."""
+    nodes, width, bins = sums.shape
+    step = min(max(PIECE // len(slots), 1), width)
+    size, kind = nodes * step * bins, np.min_scalar_type(nodes * step * bins)
+    starts = (slots * step * bins).astype(kind) + np.arange(0, step * bins, bins, kind)[:, None]
+    repeated = amounts[None].repeat(step, axis=0).ravel()
+    for first in range(0, width, step):
+        part = codes[first : first + step]
+        found = np.bincount((starts[: len(part)] + part).ravel(), repeated[: part.size], size)
+        sums[:, first : first + step] = found.reshape(nodes, step, bins)[:, : len(part)]
+
+
+def _rows_in(places: np.ndarray, leaf: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose leaf is among ``places``, and which of those it is."""
+    slot_of = np.full(nodes, -1)
+    slot_of[places] = np.arange(len(places))
+    slots = pick(slot_of, leaf)
+    own = (slots >= 0).nonzero()[0]
+    return own, pick(slots, own)
+
+
+def _child_histograms(
+    parents: np.ndarray,
+    codes: np.ndarray,
+    amounts: np.ndarray,
+    leaf: np.ndarray,
+    totals: np.ndarray,
+    wanted: np.ndarray,
+) -> np.ndarray:
+    """Count the smaller of two siblings, and take the larger as what is left of their parent."""
+    lefts = np.arange(len(totals) - 2 * len(parents), len(totals), 2)
+    smaller = lefts + (totals[lefts + 1] < totals[lefts])
+    own, slots = _rows_in(smaller, leaf, len(totals))
+    sums = np.empty((2, *parents.shape))
+    _fill_histograms(sums[0], pick(codes, own, axis=1), slots, pick(amounts, own))
+    np.subtract(parents, sums[0], out=sums[1])
+    parent = (wanted - lefts[0]) // 2
+    return sums[abs(wanted - smaller[parent]), parent]
+
+
+def _best_splits(sums: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """Per node, the column, bin, left amount and gain of the first split with the greatest gain."""
+    step = max(PIECE // sums[0].size, 1)
+    if len(sums) > step:
+        parts = (_best_splits(sums[n : n + step], min_leaf) for n in range(0, len(sums), step))
+        return tuple(map(np.concatenate, zip(*parts)))
+    left = sums.cumsum(axis=2).reshape(len(sums), -1)
+    merit, weight = _unpacked(left)
+    whole = weight[:, -1:]
+    balance = weight * (whole - weight)
+    merit -= weight * (merit[:, -1:] / whole)
+    merit *= merit
+    with np.errstate(divide="ignore", invalid="ignore"):
+        merit /= balance
+    np.putmask(merit, balance < min_leaf * (whole - min_leaf), -1)
+
+    nodes, best = np.arange(len(sums)), merit.argmax(axis=1)
+    column, first = np.divmod(best, sums.shape[2])
+    # Empty bins after the best one divide the rows alike, and the cut goes to the middle of them.
+    last = (weight.reshape(sums.shape)[nodes, column] <= weight[nodes, best, None]).sum(axis=1) - 1
+    return column, (first + last) // 2, left[nodes, best], merit[nodes, best] * whole[:, 0]

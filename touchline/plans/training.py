@@ -26,7 +26,7 @@ from touchline.models.mllib import MllibClassifier
 from touchline.models.presets import CLASSIFIERS, COMPARISON_FOLDS, VOTERS
 from touchline.models.rules import learn_rules
 from touchline.models.selection import cross_validate, held_out_by_model
-from touchline.models.trees import SplitRule
+from touchline.models.trees.nodes import SplitRule
 from touchline.operators.metrics import prediction
 from touchline.operators.neighbours import APPROXIMATE
 from touchline.operators.profiles import attribute_features, example_table
