@@ -100,6 +100,15 @@ def test_new_players_are_scored_and_shortlisted(spark, data_dir):
     assert list(shortlist.toPandas().player_id) == list(best_two.player_id)
 
 
+def test_every_saved_model_scores_every_candidate(spark, odd_dir):
+    found = scoring.candidate_scores_by_model(spark, odd_dir).toPandas()
+    scores = found.pivot(index=KEYS[:2], columns="model", values="score").sort_index()
+    assert scores.shape[1] == 8 and ((scores >= 0) & (scores <= 1)).all(axis=None)
+    sides = brute_force.prepared(brute_force.examples(odd_dir), brute_force.candidates(odd_dir))
+    assert_same_scores(scores.logistic, brute_force.logistic_scores(*sides))
+    assert_same_scores(scores.knn, brute_force.knn_scores(*sides))
+
+
 def test_overlooked_players(spark, odd_dir):
     scores = brute_force.held_out(brute_force.examples(odd_dir), brute_force.logistic_scores)
     noticed = run_sql(odd_dir, "FROM verdicts WHERE potential_label = 'highlighted'")["player_id"]

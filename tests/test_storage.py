@@ -5,12 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import odd_tables, write_tables
-from touchline.plans import features, feeds, feeds_sql, ingest, ingest_sql
+from touchline.plans import features, feeds, feeds_sql, ingest, ingest_sql, reports, reports_sql
 from touchline.sources import store
 from touchline.sources.store import StoredTable, read_stored
 from touchline.workspace import WorkingTable, shared_folder
@@ -31,7 +32,9 @@ def test_upserts_replace_and_clear_whole_keys(table, rows):
     table.upsert(rows((1, "f"), (3, "g")), cleared=rows((1, ""), (2, "")))
     table.upsert(rows((None, "h"), (2, "i"), (2, "j")), cleared=rows((3, "")))
     expected = rows((1, "f"), (None, "h"), (2, "i"), (2, "j"), (5, "e"), (5, "e"))
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(read_stored(table.spark, table.path), expected)
+    wanted = rows((None, ""), (3, ""), (5, "")).select("key")
+    assert_same_rows(table.read(among=wanted), rows((None, "h"), (5, "e"), (5, "e")))
 
 
 def test_a_failed_write_leaves_the_old_table(table, rows):
@@ -89,6 +92,23 @@ def test_loading_again_replaces_the_table_and_its_quarantine(spark, odd_dir, tmp
     assert_same_rows(read_stored(spark, f"{tmp_path}/ratings_quarantine"), expected)
 
 
+def test_plain_folders_of_files_load_like_their_tables(spark, odd_dir, tmp_path):
+    for name in ("rating_files", "verdict_files"):
+        (tmp_path / name).mkdir()
+        for file_id, *_, content in odd_tables()[name]:
+            (tmp_path / name / f"{file_id}.csv").write_bytes(content.encode())
+    expected = run_sql(odd_dir, ingest_sql.FILES_TO_FEATURE_TABLE)
+    assert_same_rows(ingest.files_to_feature_table(spark, str(tmp_path)), expected)
+
+
+def test_the_stored_correlation_grid_is_square(spark, odd_dir):
+    pairs = run_sql(odd_dir, reports_sql.ATTRIBUTE_CORRELATIONS).to_pandas()
+    expected = pairs.pivot(index="attribute_a", columns="attribute_b", values="correlation")
+    grid = reports.attribute_correlation_grid(spark, odd_dir).sort("attribute_id").toPandas()
+    assert list(grid.columns) == ["attribute_id", *map(str, expected.columns)]
+    np.testing.assert_allclose(grid, expected.round(2).reset_index())
+
+
 def test_the_stored_feature_table_is_wide(spark, odd_dir, tmp_path):
     features.build_feature_table(spark, odd_dir, str(tmp_path))
     stored = read_stored(spark, f"{tmp_path}/feature_table")

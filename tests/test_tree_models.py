@@ -156,6 +156,13 @@ def test_feature_ranking_finds_the_telling_attributes(spark, medium_dir):
     assert ranking.set_index("feature").splits["1300"] == 0
 
 
+def test_all_tree_models_gain_most_from_the_telling_attributes(spark, medium_dir):
+    uses = tuning.feature_importance_by_model(spark, medium_dir).toPandas()
+    assert uses.model.nunique() == 3
+    for _, own in uses.groupby("model"):
+        assert len({"74", "212", "341"} & set(own.nlargest(4, "gain").feature)) >= 2
+
+
 def test_any_tree_model_can_be_ranked(spark, odd_examples):
     forest = Forest(trees=3, task_values=100).fit(odd_examples)
     leaves = forest.branches.selectExpr("explode(feature) AS f").where("f < 0").count()

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.frames import stack
 from touchline.models.base import Classifier, Model
@@ -18,7 +19,14 @@ def fit_members(examples: Examples, classifiers: Mapping[str, Classifier]) -> di
     return dict(zip(classifiers, side_by_side(examples.rows.sparkSession, fits)))
 
 
+def member_scores(members: Mapping[str, Model], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row's ``score`` from each ``model``."""
+    stored = materialize(rows)
+    steps = (partial(member.score, stored, keys) for member in members.values())
+    scored = zip(members, side_by_side(rows.sparkSession, steps))
+    return stack(own.select(*keys, F.lit(name).alias("model"), "score") for name, own in scored)
+
+
 def vote(members: Mapping[str, Model], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The members' hard and soft vote on each row."""
-    stored = materialize(rows)
-    return tally(stack(member.score(stored, keys) for member in members.values()), keys)
+    return tally(member_scores(members, rows, keys), keys)

@@ -35,22 +35,18 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._current_versions())
 
-    def read(self) -> DataFrame:
-        """The present rows: the last full copy with all later change sets applied."""
-        versions = self._current_versions()
-        if not versions:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The present rows: the last full copy with all later change sets applied.
+
+        ``among`` has some of the key columns; only the rows that match it are then merged.
+        """
+        paths = [f"{self.path}/{version}" for version in self._current_versions()]
+        if not paths:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        full, *change_sets = (self.spark.read.parquet(f"{self.path}/{v}") for v in versions)
-        if not change_sets:
-            return full
-        self._require_keys()
-        changes = stack(rows.withColumn(_VERSION, F.lit(n)) for n, rows in enumerate(change_sets))
-        newest = changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
-        changed = changes.where(~F.col(_DELETED))
-        if len(change_sets) > 1:
-            changed = null_safe_join(changed, newest, [*self.keys, _VERSION], "left_semi")
-        unchanged = null_safe_join(full, newest, self.keys, "left_anti")
-        return unchanged.unionByName(changed.drop(_DELETED, _VERSION))
+        parts = [self.spark.read.parquet(path) for path in paths]
+        if among is not None:
+            parts = [null_safe_join(part, among, among.columns, "left_semi") for part in parts]
+        return _merged(parts[0], parts[1:]) if parts[1:] else parts[0]
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The present rows, which ``build`` computes first if no write has finished yet."""
@@ -66,7 +62,8 @@ class StoredTable:
         The keys in ``cleared`` lose their stored rows even if ``rows`` has none for them. Applying
         the same change twice has no further effect, so a stream may replay a batch.
         """
-        self._require_keys()
+        if not self.keys:
+            raise ValueError(f"an upsert into {self.path} needs the table's keys")
         versions = self._current_versions()
         if not versions:
             return self.replace(rows).select(*self.keys)
@@ -76,17 +73,14 @@ class StoredTable:
         if cleared is not None:
             removals = cleared.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        return self._write(changes, "changes").select(*self.keys)
+        described = changes.withMetadata(_DELETED, {"keys": self.keys})
+        return self._write(described, "changes").select(*self.keys)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for the owner's retention job."""
         current = self._current_versions()
         return [f"{self.path}/{v}" for v in self._versions() if current and v < current[0]]
 
-    def _require_keys(self) -> None:
-        if not self.keys:
-            raise ValueError(f"the change sets of {self.path} need the table's keys")
-
     def _versions(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, child_names(self.spark, self.path)))
 
@@ -112,5 +106,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that ``write_table`` wrote."""
+    """The present rows of the stored table at ``path``."""
     return StoredTable(spark, path).read()
+
+
+def _merged(full: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
+    """Each key's rows from the last change set that has the key, or else from the full copy."""
+    keys = change_sets[-1].schema[_DELETED].metadata["keys"]
+    changes = stack(rows.withColumn(_VERSION, F.lit(n)) for n, rows in enumerate(change_sets))
+    newest = changes.groupBy(*keys).agg(F.max(_VERSION).alias(_VERSION))
+    changed = changes.where(~F.col(_DELETED))
+    if len(change_sets) > 1:
+        changed = null_safe_join(changed, newest, [*keys, _VERSION], "left_semi")
+    unchanged = null_safe_join(full, newest, keys, "left_anti")
+    return unchanged.unionByName(changed.drop(_DELETED, _VERSION))

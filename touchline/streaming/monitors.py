@@ -1,7 +1,7 @@
 """Daily figures on the feeds.
 
-A message counts once however late or often it arrives, so these jobs remember every message id and
-set no watermark. On a long-lived feed, keep that state on disk with the RocksDB state store.
+A message counts once however late or often it arrives, so these streams remember every message id
+and set no watermark. On a long-lived feed, keep that state on disk with the RocksDB state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,31 +21,42 @@ def stream_daily_class_distribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep ``daily_classes``, the balance of verdicts per UTC day on which they were decided."""
+    path = f"{output_dir or new_folder(spark)}/daily_classes"
+    table = StoredTable(spark, path, ["day", "label_class"])
+    apply_updates(daily_classes(read_stream(spark, data_dir, "verdict_feed")), path, table.upsert)
+    that_day = F.sum("messages").over(Window.partitionBy("day"))
+    return table.read().withColumn("share", F.col("messages") / that_day)
+
+
+def daily_classes(verdict_feed: DataFrame) -> DataFrame:
+    """The running count of messages per day and verdict, with hand-typed ones as ``other``."""
     label = F.col("potential_label")
-    keys = ["day", "label_class"]
-    counts = (
-        read_stream(spark, data_dir, "verdict_feed")
-        .where(all_present("decided_at", "potential_label"))
+    return (
+        verdict_feed.where(all_present("decided_at", "potential_label"))
         .select(
             "message_id",
             utc_day("decided_at").alias("day"),
             F.when(label.isin(*KNOWN_LABELS), label).otherwise("other").alias("label_class"),
         )
         .dropDuplicates(["message_id"])
-        .groupBy(*keys)
+        .groupBy("day", "label_class")
         .agg(F.count("*").alias("messages"))
     )
-    table = StoredTable(spark, f"{output_dir or new_folder(spark)}/daily_classes", keys)
-    apply_updates(counts, table.path, table.upsert)
-    that_day = F.sum("messages").over(Window.partitionBy("day"))
-    return table.read().withColumn("share", F.col("messages") / that_day)
 
 
 def stream_feed_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep ``feed_quality``: per UTC day of arrival, the repeated, incomplete and late ratings."""
-    feed = read_stream(spark, data_dir, "rating_feed").withColumn("day", utc_day("received_at"))
+    path = f"{output_dir or new_folder(spark)}/feed_quality"
+    table = StoredTable(spark, path, ["day"])
+    apply_updates(daily_quality(read_stream(spark, data_dir, "rating_feed")), path, table.upsert)
+    return table.read()
+
+
+def daily_quality(rating_feed: DataFrame) -> DataFrame:
+    """The running figures per day: ``deliveries`` counts every row, the rest each message once."""
+    feed = rating_feed.withColumn("day", utc_day("received_at"))
     deliveries = feed.select("day", F.lit(True).alias("delivery"))
     messages = feed.select(
         "message_id",
@@ -55,7 +66,7 @@ def stream_feed_quality(
         F.col("rated_at").isNull().alias("undated"),
         F.when(is_finite("attribute_value"), F.col("attribute_value")).alias("value"),
     ).dropDuplicates(["message_id"])
-    quality = (
+    return (
         stack([deliveries, messages])
         .groupBy("day")
         .agg(
@@ -69,6 +80,3 @@ def stream_feed_quality(
             F.max("value").alias("max_value"),
         )
     )
-    table = StoredTable(spark, f"{output_dir or new_folder(spark)}/feed_quality", ["day"])
-    apply_updates(quality, table.path, table.upsert)
-    return table.read()

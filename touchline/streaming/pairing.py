@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.messages import LATE_AFTER, is_late, standing
@@ -16,30 +16,45 @@ PAIRING_WINDOW = timedelta(hours=72)
 
 
 def stream_attach_labels(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Append to ``labelled_ratings`` each rating with the verdicts entered within three days."""
+    feeds = (read_stream(spark, data_dir, name) for name in ("rating_feed", "verdict_feed"))
+    return append_rows(pair_feeds(*feeds), f"{output_dir or new_folder(spark)}/labelled_ratings")
+
+
+def pair_feeds(
+    rating_feed: DataFrame,
+    verdict_feed: DataFrame,
     disorder: timedelta = timedelta(days=1),
-    salts: int = 8,
+    salts: int = 4,
 ) -> DataFrame:
-    """Append to ``labelled_ratings`` each rating with the verdicts entered within three days of it.
+    """One row per rating and verdict message with the same four ids, within ``PAIRING_WINDOW``.
 
-    Late and undated messages are ignored, so old state is cleared whenever both feeds move on. A
-    feed's files must appear in the order of ``received_at``, give or take ``disorder``; either feed
-    may run ahead of the other. The ratings of one key are spread over ``salts`` state partitions.
+    Withdrawn, late and undated messages are ignored, so old state is cleared whenever both feeds
+    move on. A feed must arrive in the order of ``received_at``, give or take ``disorder``; either
+    may run ahead of the other. A key's ratings are split by period and then ``salts`` ways, and a
+    verdict goes to all parts of the two periods that it can reach.
     """
-    ratings = _timely(standing(read_stream(spark, data_dir, "rating_feed")), "rated_at", disorder)
-    ratings = ratings.withColumn("salt", F.pmod(F.hash("message_id"), salts))
-    verdicts = _timely(read_stream(spark, data_dir, "verdict_feed"), "decided_at", disorder)
-    verdicts = verdicts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    window = PAIRING_WINDOW // timedelta(microseconds=1)
+    rated, decided = F.unix_micros("rated_at"), F.unix_micros("decided_at")
 
-    same_key = [ratings[key].eqNullSafe(verdicts[key]) for key in (*VERDICT_KEYS, "salt")]
-    apart = F.abs(F.unix_micros("rated_at") - F.unix_micros("decided_at"))
-    close = apart <= PAIRING_WINDOW // timedelta(microseconds=1)
+    def period(instant: Column) -> Column:
+        return instant - F.pmod(instant, 2 * window)
+
+    ratings = _timely(standing(rating_feed), "rated_at", disorder).withColumns(
+        {"period": period(rated), "salt": F.pmod(F.hash("message_id"), salts)}
+    )
+    verdicts = (
+        _timely(verdict_feed, "decided_at", disorder)
+        .withColumn("period", F.explode(F.array(*(period(decided + s) for s in (-window, window)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    same_part = [ratings[k].eqNullSafe(verdicts[k]) for k in (*VERDICT_KEYS, "period", "salt")]
     # Spark clears state by an interval, but intervals follow the session's daylight saving time.
     rated_at, wider = F.col("rated_at"), PAIRING_WINDOW + timedelta(hours=2)
     near = F.col("decided_at").between(rated_at - wider, rated_at + wider)
-    pairs = ratings.join(verdicts, [*same_key, near, close]).select(
+    return ratings.join(verdicts, [*same_part, near, F.abs(rated - decided) <= window]).select(
         ratings.message_id.alias("rating_message_id"),
         verdicts.message_id.alias("verdict_message_id"),
         ratings.player_id,
@@ -48,7 +63,6 @@ def stream_attach_labels(
         "attribute_value",
         "potential_label",
     )
-    return append_rows(pairs, f"{output_dir or new_folder(spark)}/labelled_ratings")
 
 
 def _timely(feed: DataFrame, own_time: str, disorder: timedelta) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.models.logistic import Logistic
 from touchline.models.persistence import SavedModel
-from touchline.operators.joins import null_safe_join
+from touchline.operators.joins import broadcast_if_few
 from touchline.operators.labels import without_goalkeepers
 from touchline.operators.messages import latest_messages, standing
 from touchline.operators.metrics import prediction
@@ -33,11 +33,11 @@ def stream_player_means(
     means = StoredTable(spark, f"{output_dir}/player_means", ["player_id", "attribute_id"])
 
     def apply(changed: DataFrame) -> None:
-        touched = latest.upsert(changed).select(*means.keys).distinct()
-        outfield = without_goalkeepers(standing(latest.read()))
+        touched = materialize(latest.upsert(changed).select(*means.keys).distinct())
+        ratings = latest.read(among=broadcast_if_few(touched, touched.count()))
+        outfield = without_goalkeepers(standing(ratings))
         current = (
             usable_values(outfield, CANDIDATE_KEYS, "attribute_id", "attribute_value")
-            .transform(null_safe_join, touched, means.keys, "left_semi")
             .groupBy(*CANDIDATE_KEYS, "attribute_id")
             .agg(F.count("*").alias("value_count"), F.avg("attribute_value").alias("mean_value"))
         )
