@@ -14,6 +14,7 @@ from touchline.models.forest import Forest
 from touchline.models.mllib import MllibClassifier
 from touchline.models.persistence import SavedModel
 from touchline.models.presets import CLASSIFIERS, LEAF_BOOSTING
+from touchline.models.selection import held_out_by_model
 from touchline.models.voting import fit_members
 from touchline.operators.metrics import METRICS
 from touchline.operators.profiles import candidate_table
@@ -141,6 +142,16 @@ def test_training_sets_without_two_classes(spark, tmp_path, players, score):
     assert tuning.final_model_rmse(spark, data_dir, grid=SHORT_GRID).count() == players
 
 
+def test_a_single_positive_leaves_one_split_without_its_class(spark, tmp_path):
+    ratings = [(1, 1, 1, player, 2, 1, 7, 50.0 + player) for player in range(6)]
+    verdicts = [(1, 1, 1, player, "average" if player else "highlighted") for player in range(6)]
+    data_dir = write_tables(tmp_path, {"ratings": ratings, "verdicts": verdicts})
+    scores = held_out_by_model(training.read_examples(spark, data_dir, folds=3), CLASSIFIERS)
+    scores = scores.toPandas().pivot(index="player_id", columns="model", values="score")
+    assert scores.shape == (6, 8) and scores.notna().all(axis=None)
+    assert (scores.loc[0] == 0).all()
+
+
 @pytest.mark.parametrize(
     ("job", "rows"),
     [

@@ -71,6 +71,13 @@ def test_a_working_table_removes_its_own_copies(spark):
     assert set(scratch.iterdir()) == before
 
 
+def test_the_shared_folder_follows_the_setting(spark, tmp_path, settings):
+    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    settings("spark.checkpoint.dir", str(tmp_path))
+    assert shared_folder(spark) == shared_folder(spark)
+    assert Path(urlparse(shared_folder(spark)).path).parent == tmp_path
+
+
 def test_a_cluster_must_name_its_shared_folder():
     chosen = [None]
     context = SimpleNamespace(

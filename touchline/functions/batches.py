@@ -20,7 +20,7 @@ def column_values(batch: Batch, name: str) -> np.ndarray:
 
 def column_matrix(batch: Batch, names: Sequence[str]) -> np.ndarray:
     """Numeric columns side by side as doubles, with NaN for null."""
-    matrix = np.empty((batch.num_rows, len(names)))
+    matrix = np.empty((batch.num_rows, len(names)), order="F")
     for place, name in enumerate(names):
         matrix[:, place] = column_values(batch, name)
     return matrix

@@ -62,7 +62,10 @@ class Preparation:
         steps = [(feature.fill, feature.centre, feature.scale) for feature in self.features]
         fills, centres, scales = np.reshape(steps, (-1, 3)).T
         values = column_matrix(batch, self.names)
-        return (np.where(np.isnan(values), fills, values) - centres) / scales
+        np.copyto(values, fills, where=np.isnan(values))
+        values -= centres
+        values /= scales
+        return values
 
     def means(self) -> np.ndarray:
         """The mean of each prepared feature over the rows that it was learnt from."""

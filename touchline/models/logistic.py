@@ -58,9 +58,11 @@ class Logistic(Classifier):
         return self.fit_splits(examples, [split])[0]
 
     def score_splits(self, examples: Examples, splits: Sequence[Split]) -> DataFrame:
-        place = F.array_position(F.lit([split.fold for split in splits]), F.col("fold")) - 1
+        folds = [split.fold for split in splits]
+        held_out = examples.rows.where(F.col("fold").isin(folds))
+        place = F.array_position(F.lit(folds), F.col("fold")) - 1
         score = _chance(self.fit_splits(examples, splits)).alias("score")
-        return examples.rows.withColumn("split", place).select(*examples.identity, score)
+        return held_out.withColumn("split", place).select(*examples.identity, score)
 
     def fit_splits(self, examples: Examples, splits: Sequence[Split]) -> list[LogisticModel]:
         """Fit one model to each split, all in the same passes."""
@@ -93,14 +95,15 @@ class _Descent:
 
     def measure(self, batch: pa.RecordBatch) -> np.ndarray:
         """The log loss, gradient and Hessian of this batch's training rows, in one vector."""
-        own = np.isin(column_values(batch, "fold"), self.split.training_folds)
-        centred = self.split.preparation.matrix(batch)[own] - self.means
-        inputs = np.column_stack([centred, np.ones(len(centred))])
-        signs = 2.0 * column_values(batch, "label")[own] - 1
+        own = batch.filter(np.isin(column_values(batch, "fold"), self.split.training_folds))
+        inputs = np.ones((own.num_rows, len(self.terms)), order="F")
+        np.subtract(self.split.preparation.matrix(own), self.means, out=inputs[:, :-1])
+        signs = 2.0 * column_values(own, "label") - 1
         losses = np.logaddexp(0, -signs * (inputs @ self.terms))
         misses = -np.expm1(-losses)
-        hessian = (inputs.T * (misses * np.exp(-losses))) @ inputs
-        return np.concatenate([[losses.sum()], -(signs * misses) @ inputs, hessian.ravel()])
+        gradient = -(signs * misses) @ inputs
+        inputs *= np.sqrt(misses * np.exp(-losses))[:, None]
+        return np.concatenate([[losses.sum()], gradient, (inputs.T @ inputs).ravel()])
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step from the summed measures, or take back half of one that overshot."""

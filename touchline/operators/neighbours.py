@@ -15,8 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +27,14 @@ from touchline.workspace import materialize
 # Every task gets a copy of the centres, so their number is bounded whatever the size of the data.
 MAX_CELLS = 32_768
 
+# Rough centres serve as well as converged ones.
+_CENTRING_PASSES = 2
+
 # Squared distances are compared at this many decimals, so that rounding noise cannot break a tie.
 _DECIMALS = 6
 
 # The number of distances that a task holds in memory at a time.
-_CHUNK = 1 << 18
+_CHUNK = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,15 @@ class NeighbourSearch:
         cells = min(math.ceil(size / self.cell_rows), math.isqrt(size), MAX_CELLS)
         if cells < 2:
             return np.zeros((1, width))
-        clustering = KMeans(k=cells, initMode="random", maxIter=3, seed=self.seed)
-        points = materialize(known.select(array_to_vector("vector").alias("features")))
-        return np.array(clustering.fit(points).clusterCenters())
+        points = known.select("vector", F.lit(0).alias("cell"))
+        seeds = points.orderBy(F.xxhash64(F.lit(self.seed), "vector")).limit(cells)
+        centres = list_matrix(seeds.toArrow(), "vector").copy()
+        for _ in range(_CENTRING_PASSES):
+            placed = points.mapInArrow(partial(_place, centres), points.schema)
+            values = placed.select("cell", F.posexplode("vector").alias("place", "value"))
+            cell, place, mean = values.groupBy("cell", "place").avg("value").toArrow().columns
+            centres[cell, place] = mean
+        return centres
 
     def drop_surplus_copies(
         self, known: DataFrame, values: Sequence[str], leading_key: str
@@ -212,13 +219,16 @@ def _closest(
     weights = np.vstack([-2 * targets.T, _squares(targets)])
     owners = [column_values(side, differing) for side in (queries, known)] if differing else None
     last = min(count, len(targets)) - 1
+    runs = np.arange(0, len(targets), max(len(targets) // (4 * count), 1))
 
     found = []
     for rows in _chunks(np.arange(len(vectors)), len(targets)):
         rough = extended[rows] @ weights
         if owners:
             rough[owners[0][rows, None] == owners[1]] = np.inf
-        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], limits[rows]) + slack[rows]
+        # The best rows of a few runs bound the last neighbour nearly as tightly as a full sort.
+        run_bests = np.sort(np.minimum.reduceat(rough, runs, axis=1), axis=1)
+        limit = np.minimum(run_bests[:, last], limits[rows]) + slack[rows]
         listed = np.flatnonzero(rough < limit[:, None])
         query, target = rows[listed // len(targets)], listed % len(targets)
         squared = _squares(vectors[query] - targets[target])

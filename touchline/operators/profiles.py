@@ -64,18 +64,25 @@ def profile_keys(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
     return labelled.where(all_present("potential_label")).select(*PROFILE_KEYS).distinct()
 
 
+def with_class_numbers(rows: DataFrame) -> DataFrame:
+    """Keep the average and highlighted rows, with ``label`` 0 or 1 in place of the verdict."""
+    label = F.col("potential_label")
+    numbered = rows.withColumn("label", (label == HIGHLIGHTED).cast("int"))
+    return numbered.where(label.isin(*CLASS_LABELS)).drop("potential_label")
+
+
 def example_keys(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The keys of the rows of ``example_table``."""
-    return _with_class_numbers(profile_keys(ratings, verdicts))
+    return with_class_numbers(profile_keys(ratings, verdicts))
 
 
 def example_table(ratings: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The profiles that models learn from, with ``label`` 0 for average and 1 for highlighted.
+    """The profiles that models learn from: the feature table ``with_class_numbers``.
 
     An attribute that only unused ratings have is a column of nulls.
     """
     outfield = without_goalkeepers(ratings)
-    labelled = join_distinct_verdicts(outfield, _with_class_numbers(verdicts))
+    labelled = join_distinct_verdicts(outfield, with_class_numbers(verdicts))
     codes = distinct_codes(outfield, "attribute_id")
     return pivot_mean(labelled, EXAMPLE_KEYS, *_LONG_FORM, codes, weight="copies")
 
@@ -92,9 +99,3 @@ def candidate_table(ratings: DataFrame, features: Sequence[str]) -> DataFrame:
 def attribute_features(features: Sequence[str]) -> list[str]:
     """The attributes among a model's features, which also include the position."""
     return [name for name in features if name not in CANDIDATE_KEYS]
-
-
-def _with_class_numbers(rows: DataFrame) -> DataFrame:
-    label = F.col("potential_label")
-    numbered = rows.withColumn("label", (label == HIGHLIGHTED).cast("int"))
-    return numbered.where(label.isin(*CLASS_LABELS)).drop("potential_label")

@@ -12,6 +12,7 @@ from touchline.operators.reshape import usable_values
 from touchline.operators.scaling import group_scales, standard_score
 from touchline.schema import HIGHLIGHTED, KNOWN_LABELS
 from touchline.sources.tables import read_history, read_table
+from touchline.workspace import materialize
 
 
 def scout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +30,14 @@ def scout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("player_id").alias("players"),
         )
     )
-    values = usable_values(ratings, [], "attribute_id", "attribute_value")
-    norms = values.groupBy("attribute_id").agg(F.avg("attribute_value").alias("norm"))
-    scores = (
-        values.groupBy("evaluator_id", "attribute_id")
+    sums = materialize(
+        usable_values(ratings, [], "attribute_id", "attribute_value")
+        .groupBy("evaluator_id", "attribute_id")
         .agg(F.count("*").alias("values"), F.sum("attribute_value").alias("sum"))
-        .transform(null_safe_join, norms, ["attribute_id"])
-        .withColumn("surplus", F.col("sum") - F.col("values") * F.col("norm"))
     )
+    norms = sums.groupBy("attribute_id").agg((F.sum("sum") / F.sum("values")).alias("norm"))
+    surplus = F.col("sum") - F.col("values") * F.col("norm")
+    scores = null_safe_join(sums, norms, ["attribute_id"]).withColumn("surplus", surplus)
     label = F.col("potential_label")
     highlighted = F.when(label.isin(*KNOWN_LABELS), (label == HIGHLIGHTED).cast("int"))
     decisions = verdicts.select("evaluator_id", highlighted.alias("highlighted"))

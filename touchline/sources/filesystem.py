@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the fully qualified ``path`` lies under ``folder``, however that is spelt."""
+    filesystem, located = locate(spark, folder)
+    return path.startswith(filesystem.makeQualified(located).toString().rstrip("/") + "/")
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     filesystem, located = locate(spark, folder)

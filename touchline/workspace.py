@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.filesystem import locate
+from touchline.sources.filesystem import is_inside, locate
 
 Result = TypeVar("Result")
 
@@ -20,12 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if configured and not (in_use and is_inside(spark, in_use, configured)):
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchline-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
 
 
