@@ -1,5 +1,7 @@
 """Rules of thumb: the leaves of one shallow Gini tree, in words."""
 
+import math
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +30,17 @@ def learn_rules(examples: Examples, rule: SplitRule) -> Column:
         if place == LEAF:
             return F.lit(" and ".join(conditions) or EVERYONE)
         feature = features[place]
-        low = describe(2 * node, [*conditions, f"[{feature.name}] <= {threshold!r}"])
-        high = describe(2 * node + 1, [*conditions, f"[{feature.name}] > {threshold!r}"])
+        low, high = (
+            describe(child, [*conditions, f"[{feature.name}] {side}"])
+            for child, side in enumerate(_sides(threshold), start=2 * node)
+        )
         return F.when(F.expr(f"{feature.sql} <= {double_sql(threshold)}"), low).otherwise(high)
 
     return describe(1, [])
+
+
+def _sides(threshold: float) -> tuple[str, str]:
+    """The two sides of a cut in their shortest form: ``< 50.0`` for ``<= 49.99999999999999``."""
+    above = math.nextafter(threshold, math.inf)
+    forms = [(f"<= {threshold!r}", f"> {threshold!r}"), (f"< {above!r}", f">= {above!r}")]
+    return min(forms, key=lambda sides: len(sides[0]))

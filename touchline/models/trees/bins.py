@@ -16,7 +16,7 @@ from touchline.operators.ordering import running_totals
 def bin_cuts(matrix: np.ndarray, bins: int) -> np.ndarray:
     """Per feature, the values at every ``bins``-th part of the rows, starting with the least."""
     ranks = np.arange(bins - 1) * len(matrix) // bins
-    return _padded([np.sort(values)[ranks] for values in matrix.T], bins)
+    return _cuts([np.sort(values)[ranks] for values in matrix.T], bins)
 
 
 def bin_codes(matrix: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -31,13 +31,17 @@ def find_cuts(vectors: DataFrame, splits: int, width: int, bins: int) -> np.ndar
         .groupBy("split", "feature", "value")
         .agg(F.count("*").alias("n"))
     )
-    next_cut = F.expr(f"((n_through - n) * {bins} + n_total - 1) div n_total")
-    holds_cut = (next_cut < bins - 1) & (next_cut * F.col("n_total") < F.col("n_through") * bins)
+
+    def ranks_below(rows: str) -> str:
+        return f"least(({rows} * {bins} + n_total - 1) div n_total, {bins - 1})"
+
+    held = F.expr(f"{ranks_below('n_through')} - {ranks_below('(n_through - n)')} AS ranks")
     ranked = running_totals(counts, ["split", "feature"], ["value"], ["n"])
+    at_ranks = ranked.select("split", "feature", "value", held).where(F.col("ranks") > 0)
     found = defaultdict(list)
-    for split, feature, value in ranked.where(holds_cut).select(counts.columns[:3]).collect():
-        found[split, feature].append(value)
-    return np.array([_padded([found[s, f] for f in range(width)], bins) for s in range(splits)])
+    for split, feature, value, ranks in at_ranks.collect():
+        found[split, feature] += [value] * ranks
+    return np.array([_cuts([found[s, f] for f in range(width)], bins) for s in range(splits)])
 
 
 def with_codes(vectors: DataFrame, cuts: np.ndarray) -> DataFrame:
@@ -61,9 +65,14 @@ def code_matrix(part: pa.RecordBatch) -> np.ndarray:
     return flat.reshape(-1, width)
 
 
-def _padded(values: Sequence[Sequence[float]], bins: int) -> np.ndarray:
-    """Each feature's distinct cut values in ascending order, filled up with infinity."""
-    cuts = np.full((len(values), bins), np.inf)
-    for row, distinct in zip(cuts, map(np.unique, values)):
-        row[: len(distinct)] = distinct
+def _cuts(quantiles: Sequence[Sequence[float]], bins: int) -> np.ndarray:
+    """Each feature's distinct quantiles in ascending order, filled up with infinity.
+
+    A value so common that it is several quantiles is also cut off from the values just below it.
+    """
+    cuts = np.full((len(quantiles), bins), np.inf)
+    for row, values in zip(cuts, quantiles):
+        distinct, counts = np.unique(values, return_counts=True)
+        own = np.union1d(distinct, np.nextafter(distinct[counts > 1], -np.inf))
+        row[: len(own)] = own
     return cuts
