@@ -1,4 +1,7 @@
-"""Streams end with the same result however their input is batched, ordered or interrupted."""
+"""Streams end with the same result however their input is batched, ordered or interrupted.
+
+All files and messages here are made up.
+"""
 
 import json
 import random
@@ -7,6 +10,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import odd_tables, write_tables
+from touchline.operators.messages import thin_copies
 from touchline.plans import scoring
 from touchline.streaming import arrivals, monitors, pairing, players, results_sql
 
@@ -48,6 +52,21 @@ def test_order_batches_and_restarts_change_nothing(spark, tmp_path, job, table):
     assert_same_rows(result, run_sql(str(tmp_path / "in"), sql))
 
 
+def test_plain_files_are_ingested_as_they_appear(spark, tmp_path):
+    (tmp_path / "rating_files").mkdir()
+    for number in (1, 2):
+        (tmp_path / "rating_files" / f"{number}.csv").write_text(f"head\n;;;;;;;{number}\nspoilt")
+        stored = arrivals.stream_file_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(stored.drop("file_id").collect()) == [(1, 1, 1.0), (1, 1, 2.0)]
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    feed = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
+    passed_on = thin_copies(feed).toPandas().message_id
+    assert passed_on.nunique() == 20_001
+    assert (passed_on == -1).sum() == 3
+
+
 def test_streamed_scores_end_as_the_batch_scores(spark, odd_dir, tmp_path):
     write_tables(tmp_path / "in", {name: odd_tables()[name] for name in ("ratings", "verdicts")})
     result = run_on_shuffled_parts(spark, players.stream_score_new_players, "new_ratings", tmp_path)

@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in available.items():
-        purpose = inspect.getdoc(job)
+        purpose = inspect.getdoc(job).replace("``", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=purpose)
         command.add_argument("input", help="the folder of the input tables")

@@ -30,6 +30,9 @@ from touchline.workspace import materialize
 # The most trunk nodes that are grown at a time, since every task gets a copy of the trunks.
 MAX_TRUNK_NODES = 10_000_000
 
+# A task grows its branches one after the other, from about this many rows in all.
+_SHUFFLED_ROWS_PER_TASK = 2_000_000
+
 # A branch is found by its split, the first tree of its bundle and the tip that it grows from.
 _PART = ("split", "bundle", "tip")
 _BRANCH_SCHEMA = f"split bigint, bundle bigint, tip bigint, {TREE_SCHEMA}"
@@ -203,7 +206,8 @@ class Forest(Classifier):
             task = F.col("bundle") / trunks.bundle_size * len(splits) + F.col("split")
         else:
             trunks = self._grow_trunks(vectors, splits)
-            tasks = min(len(splits) * self.trees * self._tasks_per_tree(splits), 8 * cores)
+            copies = self.trees * sum(split.examples for split in splits)
+            tasks = max(2 * cores, copies // _SHUFFLED_ROWS_PER_TASK)
             task = F.pmod(F.xxhash64(*_PART), tasks)
         places, bundle_size = vector_places(splits), trunks.bundle_size
 
@@ -219,7 +223,7 @@ class Forest(Classifier):
 
     def _grow_trunks(self, vectors: DataFrame, splits: Sequence[Split]) -> Trunks:
         if self._trunk_nodes(splits) > MAX_TRUNK_NODES:
-            raise ValueError("the trunks would be too large to broadcast; raise task_values")
+            raise ValueError("the trunks would be too large to broadcast; grow fewer trees")
         growths = [
             Growth(
                 split,

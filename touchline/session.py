@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets longer methods, which wide rows can produce; Spark then splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember a row per message or rating, which is more than the heap can hold.
     "spark.sql.streaming.stateStore.providerClass": (

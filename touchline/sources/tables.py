@@ -1,11 +1,15 @@
 """The input tables: each is ``<name>.parquet``, a file or a folder of files, in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.schema import TABLE_SCHEMAS
 from touchline.sources.delimited import read_deliveries
 from touchline.sources.filesystem import exists
 
+# A stream that has fallen behind catches up in batches of this much input.
+BATCH_BYTES = 32 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -17,17 +21,19 @@ def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "verdicts")
 
 
-def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream of arriving Parquet files."""
+    # The file source takes a plain path to be a folder; a pattern matches a single file as well.
+    pattern = f"{data_dir}/{{{name}}}.parquet"
+    return _stream_reader(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
+
+
+def read_files(spark: SparkSession, data_dir: str, name: str, stream: bool = False) -> DataFrame:
     """Delivered files, one row each: from their table, or else from a plain folder ``<name>``."""
     if exists(spark, f"{data_dir}/{name}.parquet"):
-        return read_table(spark, data_dir, name)
-    return read_deliveries(spark, f"{data_dir}/{name}")
+        return read_stream(spark, data_dir, name) if stream else read_table(spark, data_dir, name)
+    return read_deliveries(_stream_reader(spark) if stream else spark.read, f"{data_dir}/{name}")
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 32 << 30
-) -> DataFrame:
-    """Read an input table as a stream of arriving files, up to ``batch_bytes`` in each batch."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # The file source takes a plain path to be a folder; a pattern matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)

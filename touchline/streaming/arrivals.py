@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import total
 from touchline.schema import RATINGS
 from touchline.sources.delimited import parse_files
-from touchline.sources.tables import read_stream
+from touchline.sources.tables import read_files
 from touchline.streaming.runner import append_rows
 from touchline.workspace import new_folder
 
@@ -20,7 +20,7 @@ def stream_file_ingest(
     ``status=header`` has one row per file, so that empty files are on record too. One commit covers
     all three, so they never disagree about which files are in.
     """
-    parsed = parse_files(read_stream(spark, data_dir, "rating_files"), RATINGS)
+    parsed = parse_files(read_files(spark, data_dir, "rating_files", stream=True), RATINGS)
     status, path = F.col("status"), f"{output_dir or new_folder(spark)}/rating_lines"
     stored = append_rows(parsed.where(status != "empty"), path, "status")
     return stored.groupBy("file_id").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import all_present, is_finite, utc_day
 from touchline.functions.frames import stack
-from touchline.operators.messages import is_late
+from touchline.operators.messages import is_late, thin_copies
 from touchline.schema import KNOWN_LABELS, RATING_KEYS
 from touchline.sources.store import StoredTable
 from touchline.sources.tables import read_stream
@@ -38,6 +38,7 @@ def daily_classes(verdict_feed: DataFrame) -> DataFrame:
             utc_day("decided_at").alias("day"),
             F.when(label.isin(*KNOWN_LABELS), label).otherwise("other").alias("label_class"),
         )
+        .transform(thin_copies)
         .dropDuplicates(["message_id"])
         .groupBy("day", "label_class")
         .agg(F.count("*").alias("messages"))
@@ -65,9 +66,9 @@ def daily_quality(rating_feed: DataFrame) -> DataFrame:
         is_late("rated_at").alias("late"),
         F.col("rated_at").isNull().alias("undated"),
         F.when(is_finite("attribute_value"), F.col("attribute_value")).alias("value"),
-    ).dropDuplicates(["message_id"])
+    )
     return (
-        stack([deliveries, messages])
+        stack([deliveries, thin_copies(messages).dropDuplicates(["message_id"])])
         .groupBy("day")
         .agg(
             F.count("delivery").alias("deliveries"),

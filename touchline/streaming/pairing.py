@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.messages import LATE_AFTER, is_late, standing
+from touchline.operators.messages import LATE_AFTER, is_late, standing, thin_copies
 from touchline.schema import VERDICT_KEYS
 from touchline.sources.tables import read_stream
 from touchline.streaming.runner import append_rows
@@ -73,7 +73,7 @@ def _timely(feed: DataFrame, own_time: str, disorder: timedelta) -> DataFrame:
     watches the times of arrival holds it back.
     """
     delay = f"{int((LATE_AFTER + disorder).total_seconds()) + 1} seconds"
-    messages = feed.where(~is_late(own_time)).withWatermark(own_time, delay)
+    messages = thin_copies(feed.where(~is_late(own_time))).withWatermark(own_time, delay)
     arrivals = feed.withColumn(own_time, F.col("received_at")).withWatermark(own_time, delay)
     guarded = messages.unionByName(arrivals.where(F.col(own_time).isNull()))
     return guarded.drop("received_at").dropDuplicates(["message_id", own_time])
