@@ -15,7 +15,7 @@ from touchline.models.mllib import MllibClassifier
 from touchline.models.persistence import SavedModel
 from touchline.models.presets import CLASSIFIERS, LEAF_BOOSTING
 from touchline.models.selection import held_out_by_model
-from touchline.models.voting import fit_members
+from touchline.models.voting import fit_members, member_scores
 from touchline.operators.metrics import METRICS
 from touchline.operators.profiles import candidate_table
 from touchline.plans import scoring, study, training, tuning
@@ -98,10 +98,9 @@ def test_saving_and_loading_changes_no_score(spark, odd_dir, tmp_path):
     loaded = SavedModel.load(spark, str(tmp_path))
     assert loaded.labels == ("no", "yes")
     candidates = candidate_table(read_table(spark, odd_dir, "new_ratings"), loaded.features)
-    for name in classifiers:
-        after = loaded.members[name].score(candidates, CANDIDATE_KEYS)
-        assert_same_rows(after, original.members[name].score(candidates, CANDIDATE_KEYS))
-        assert after.where("score BETWEEN 0 AND 1").count() == candidates.count()
+    after = member_scores(loaded.members, candidates, CANDIDATE_KEYS).toArrow()
+    assert_same_rows(after, member_scores(original.members, candidates, CANDIDATE_KEYS))
+    assert after.to_pandas().score.between(0, 1).sum() == candidates.count() * len(classifiers)
 
 
 def test_the_saved_vote_mostly_agrees_with_the_logistic_model(spark, medium_dir):

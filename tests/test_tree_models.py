@@ -64,6 +64,13 @@ def test_every_split_is_the_best_one(rows, min_leaf):
         assert gain == pytest.approx(expected, abs=1e-9)
 
 
+def test_bins_isolate_a_common_value_but_not_its_rounding_noise():
+    values = np.array([[0.1] * 50 + [(0.1 + 0.1 + 0.1) / 3] * 50 + [0.01, 0.05, 0.2]]).T
+    (codes,) = bin_codes(values, bin_cuts(values, 8))
+    assert len(set(codes[:100])) == 1
+    assert codes[-2] < codes[0] < codes[-1]
+
+
 def test_boosting_by_passes_grows_the_same_trees_as_in_tasks(odd_examples):
     variants = [
         Boosting(trees=8, max_depth=2, learning_rate=0.3),

@@ -85,7 +85,7 @@ class Split:
 
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """Stored rows with ``keys``, a 0/1 ``label``, a ``fold`` and one column per feature.
+    """Stored rows with ``keys``, a 0/1 ``label``, a ``fold`` and a nullable column per feature.
 
     ``moments`` has the count, sum and variance of the label and of each feature in each fold. Any
     split's preparation follows from them, so none needs another pass or sees its held-out fold.

@@ -1,7 +1,7 @@
 """L2-regularised logistic regression by Newton's method.
 
 A pass over the examples sums the loss, gradient and Hessian of every split at once, and about eight
-passes reach the minimum. On unscaled ratings MLlib's L-BFGS takes that many dozen for each split.
+passes reach the minimum. MLlib would run a longer series of passes for each split on its own.
 """
 
 from collections.abc import Sequence

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import double_sql
 from touchline.models.examples import Examples
+from touchline.models.trees.bins import CUT_MARGIN
 from touchline.models.trees.in_passes import Growth, grow_from_vectors
 from touchline.models.trees.nodes import LEAF, SplitRule
 
@@ -40,7 +41,7 @@ def learn_rules(examples: Examples, rule: SplitRule) -> Column:
 
 
 def _sides(threshold: float) -> tuple[str, str]:
-    """The two sides of a cut in their shortest form: ``< 50.0`` for ``<= 49.99999999999999``."""
-    above = math.nextafter(threshold, math.inf)
-    forms = [(f"<= {threshold!r}", f"> {threshold!r}"), (f"< {above!r}", f">= {above!r}")]
-    return min(forms, key=lambda sides: len(sides[0]))
+    """The two sides of a cut, in terms of the short number, if any, that it lies next to."""
+    short = float(f"{threshold:.8g}")
+    shown = short if math.isclose(short, threshold, rel_tol=2 * CUT_MARGIN) else threshold
+    return (f"<= {shown}", f"> {shown}") if shown <= threshold else (f"< {shown}", f">= {shown}")

@@ -12,9 +12,12 @@ from touchline.functions.batches import list_matrix, parts_by
 from touchline.functions.frames import with_fields
 from touchline.operators.ordering import running_totals
 
+# A cut keeps this share of its size away from its quantile, so it never divides rounding noise.
+CUT_MARGIN = 1e-12
+
 
 def bin_cuts(matrix: np.ndarray, bins: int) -> np.ndarray:
-    """Per feature, the values at every ``bins``-th part of the rows, starting with the least."""
+    """Per feature, cuts at every ``bins``-th part of the rows, starting with the least value."""
     ranks = np.arange(bins - 1) * len(matrix) // bins
     return _cuts([np.sort(values)[ranks] for values in matrix.T], bins)
 
@@ -66,13 +69,15 @@ def code_matrix(part: pa.RecordBatch) -> np.ndarray:
 
 
 def _cuts(quantiles: Sequence[Sequence[float]], bins: int) -> np.ndarray:
-    """Each feature's distinct quantiles in ascending order, filled up with infinity.
+    """Per feature, a cut just above each quantile, in ascending order and padded with infinity.
 
     A value so common that it is several quantiles is also cut off from the values just below it.
     """
     cuts = np.full((len(quantiles), bins), np.inf)
     for row, values in zip(cuts, quantiles):
         distinct, counts = np.unique(values, return_counts=True)
-        own = np.union1d(distinct, np.nextafter(distinct[counts > 1], -np.inf))
+        margins = CUT_MARGIN * np.abs(distinct)
+        just_below = np.nextafter(distinct - margins, -np.inf)
+        own = np.union1d(distinct + margins, just_below[counts > 1])
         row[: len(own)] = own
     return cuts

@@ -24,7 +24,12 @@ from touchline.sources.tables import read_history, read_table
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys on which ratings and verdicts fail to pair one to one, and the rows it adds."""
+    """List the keys on which ratings and verdicts fail to pair one to one, and the rows it adds.
+
+    ``problem`` is ``no_ratings``, ``no_verdict``, ``conflicting_verdicts`` or ``repeated_verdict``.
+    The first two vanish from the feature table; for the others, ``extra_rows`` is how many rows the
+    repeats add to the join.
+    """
     ratings, verdicts = read_history(spark, data_dir)
     both = stack([ratings.select(*VERDICT_KEYS, F.lit(True).alias("is_rating")), verdicts])
     rating_rows, verdict_rows = F.col("rating_rows"), F.col("verdict_rows")
@@ -48,7 +53,12 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the rows and players at each step from raw ratings to training examples."""
+    """Account for the rows and players at each step from raw ratings to training examples.
+
+    The steps are the ratings, their join to verdicts, the removal of goalkeepers, of the
+    below-average verdict and of incomplete rows, then profiles and examples. All are counted from
+    one join.
+    """
     ratings, verdicts = read_history(spark, data_dir)
     analyses = ratings.groupBy(*VERDICT_KEYS, "position_id").agg(
         F.count("*").alias("scores"),
@@ -88,7 +98,11 @@ def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def players_with_conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the players with different verdicts, who so enter the feature table more than once."""
+    """Find the players with different verdicts, who so enter the feature table more than once.
+
+    Only the three known labels count, and a repeated row counts once. ``majority_label`` is null if
+    the commonest labels tie.
+    """
     label = F.col("potential_label")
     verdicts = read_table(spark, data_dir, "verdicts")
     counted = (
@@ -114,7 +128,11 @@ def players_with_conflicting_labels(spark: SparkSession, data_dir: str) -> DataF
 def fold_player_overlap(
     spark: SparkSession, data_dir: str, folds: int = COMPARISON_FOLDS
 ) -> DataFrame:
-    """Measure how often a held-out player is also in the training folds, which distorts scores."""
+    """Measure how often a held-out player is also in the training folds, which distorts scores.
+
+    Per fold, ``shared_examples`` have an example of the same player in another fold, and
+    ``opposite_examples`` have one there of the other class.
+    """
     strata = stratify(example_keys(*read_history(spark, data_dir)), EXAMPLE_KEYS)
     # A player has at most two examples per position, so these windows are small.
     player = Window.partitionBy("player_id")

@@ -30,12 +30,18 @@ def fold_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's confusion counts, precision, recall, F1 and accuracy in each fold."""
+    """Give each model's confusion counts, precision, recall, F1 and accuracy in each fold.
+
+    A score above 0.5 predicts highlighted, and the rates describe that class alone.
+    """
     return class_metrics(_logged_scores(spark, data_dir), ["model_name", "fold"])
 
 
 def cross_validation_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the models on five metrics, each averaged over the folds."""
+    """Compare the models on five metrics, each averaged over the folds.
+
+    ``folds`` counts those in which the metric is defined; ROC AUC needs both classes.
+    """
     return fold_means(_logged_scores(spark, data_dir), ["model_name"])
 
 
@@ -51,12 +57,20 @@ def cross_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the models' scores for each player into a hard and a soft vote."""
+    """Combine the models' scores for each player into a hard and a soft vote.
+
+    A case is a player, position and class. The hard vote needs more than half of the models that
+    scored it, and the soft vote a mean score above 0.5.
+    """
     return tally(_member_scores(spark, data_dir), EXAMPLE_KEYS)
 
 
 def ensemble_versus_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether the majority vote beats each single model on the players that model scored."""
+    """Tell whether the majority vote beats each single model on the players that model scored.
+
+    ``vote_fixes`` counts the cases that the model gets wrong and the vote right, and
+    ``vote_breaks`` the reverse.
+    """
     # A case has one row per model here, so the window is small however often a player was logged.
     case = Window.partitionBy(*EXAMPLE_KEYS)
     vote = majority(F.sum(prediction()).over(case), F.count("*").over(case))
@@ -85,12 +99,19 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each model's cut-off with the best F1, since 0.5 misses many highlighted players."""
+    """Find each model's cut-off with the best F1, since 0.5 misses many highlighted players.
+
+    Scores at or above ``threshold`` predict highlighted. ``default_f1`` is the F1 of the usual
+    cut-off, for comparison.
+    """
     return best_threshold(_logged_scores(spark, data_dir), ["model_name"])
 
 
 def metrics_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the positions in which a model ranks worse or misses more talent than overall."""
+    """Find the positions in which a model ranks worse or misses more talent than overall.
+
+    The two gaps are the position's recall and ROC AUC minus those of all the model's rows.
+    """
     # Each row counts once under its position and once under null, which stands for all of them.
     scope = F.explode(F.array(F.struct("position_id"), F.lit(None)))
     scoped = _logged_scores(spark, data_dir).withColumn("scope", scope)
