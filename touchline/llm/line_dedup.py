@@ -6,7 +6,7 @@ fingerprint (Schleimer et al., 2003), so all copies of a run that holds a window
 
 1. Fingerprints are selected within each document.
 2. Their positions are joined on the hash; those that match no other position drop out.
-3. Each match is extended backwards and forwards, to every window around it.
+3. Each match is extended backwards and forwards, in every way up to ``min_lines`` lines.
 4. An extension that has also been made at an earlier position is deleted. Overlapping extensions
    add up to the whole repeated run.
 
@@ -164,19 +164,25 @@ def _outline(text: str) -> Column:
 
 
 def _extensions(lines: Column, places: Column, length: RunLength) -> Column:
-    """The windows that hold one of ``places``: ``first`` and ``last`` line, hashed ``content``."""
+    """Each place, extended both ways to every run of up to ``min_lines`` that holds a window.
 
-    def starts_around(place: Column) -> Column:
-        backwards = F.sequence(F.greatest(place - length.min_lines + 1, F.lit(0)), place)
-        return F.filter(backwards, lambda at: at + F.array_size(length.window(lines, at)) > place)
+    A run is given by its ``first`` and ``last`` line and the hashes of its ``content``.
+    """
+
+    def runs_of(size: int) -> Column:
+        backwards = F.transform(places, lambda place: F.sequence(place - size + 1, place))
+        starts = F.array_distinct(F.flatten(backwards))
+        inside = F.filter(starts, lambda start: start.between(0, F.size(lines) - size))
+        return F.transform(inside, lambda start: F.slice(lines, start + 1, size))
 
-    def describe(window: Column) -> Column:
-        content = (F.xxhash64(window[name]).alias(name) for name in ("hash", "proof"))
+    def describe(run: Column) -> Column:
+        content = (F.xxhash64(run[name]).alias(name) for name in ("hash", "proof"))
         return F.struct(
-            F.array_min(window["number"]).alias("first"),
-            F.array_max(window["number"]).alias("last"),
+            F.array_min(run["number"]).alias("first"),
+            F.array_max(run["number"]).alias("last"),
             F.struct(*content).alias("content"),
         )
 
-    starts = F.array_distinct(F.flatten(F.transform(places, starts_around)))
-    return F.transform(starts, lambda start: bind(length.window(lines, start), describe))
+    runs = F.concat(*map(runs_of, range(1, length.min_lines + 1)))
+    worthy = F.filter(runs, lambda run: F.isnotnull(length.window(run, F.lit(0))))
+    return F.transform(worthy, describe)
