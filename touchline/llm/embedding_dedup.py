@@ -36,9 +36,9 @@ def find_near_duplicates(
     ``groups`` has ``vec_id``; ``n_links``, the other vectors linked to it directly;
     ``component_id``, the smallest id that links reach; and ``kept``, whether that is its own.
 
-    Exact copies enter the descent as one vector and are linked with each other. A vector with more
-    links than the longest list holds has them counted exactly within its component, so the length
-    of lists cuts off nothing.
+    Exact copies enter the descent as one vector and are linked with each other. Where a vector has
+    more links than the longest list holds, the links of its whole component are counted exactly,
+    so the length of lists cuts off nothing.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and a
     short one is filled up with zeros. Rows with a null id are left out, and a repeated id counts
@@ -78,14 +78,13 @@ def find_near_duplicates(
 
 
 def _count_links(members: DataFrame, width: int, threshold: float, block_rows: int) -> DataFrame:
-    """For each vector with a full list, the rows that it links with, ``counted`` in its component.
+    """The rows that each vector links with, ``counted`` in the components that have a full list.
 
     Vectors within half the threshold angle of one centre form the component's core. They all link
     with each other, so a mass of near copies is never compared. The other pairs are compared in
     tiles of bounded size, which return counts and no pairs.
     """
-    full = F.coalesce("full", F.lit(False))
-    centre = F.min(F.when(full, F.struct("id", "embedding")))["embedding"].alias("centre")
+    centre = F.min(F.when(F.col("full"), F.struct("id", "embedding")))["embedding"].alias("centre")
     dense = members.groupBy("component").agg(F.count("*").alias("uses"), centre).dropna()
     core_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
@@ -101,7 +100,7 @@ def _count_links(members: DataFrame, width: int, threshold: float, block_rows: i
 
     core = map_slices(F.struct("embedding", "centre"), in_core, pa.bool_()).alias("core")
     located = look_up(members, materialize(dense), "component")
-    located = materialize(located.select("component", "id", "copies", "embedding", "full", core))
+    located = materialize(located.select("component", "id", "copies", "embedding", core))
     layouts = located.groupBy("component").agg(
         F.count("*").alias("uses"),
         total(F.when(F.col("core"), F.col("copies"))).alias("core_rows"),
@@ -110,7 +109,7 @@ def _count_links(members: DataFrame, width: int, threshold: float, block_rows: i
     )
     laid_out = look_up(located, materialize(layouts), "component")
 
-    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+    def tiles(own: str, other: str) -> GroupedData:
         """The core's blocks are numbered below 0 and meet only those of the rim, from 0 up."""
         lot, is_core = F.xxhash64("id"), F.col("core")
         core_block, rim_block = -1 - F.pmod(lot, "core_blocks"), F.pmod(lot, "rim_blocks")
@@ -118,11 +117,11 @@ def _count_links(members: DataFrame, width: int, threshold: float, block_rows: i
         first = F.when(is_core, 0).otherwise(-F.col("core_blocks"))
         met = F.explode(F.sequence(first, F.col("rim_blocks") - 1))
         fields = (F.col(name).alias(name) for name in ("component", "id", "copies", "embedding"))
-        placed = side.where("rim_blocks > 0").select(*fields, block.alias(own), met.alias(other))
+        rimmed = laid_out.where("rim_blocks > 0")
+        placed = rimmed.select(*fields, block.alias(own), met.alias(other))
         return placed.groupBy("component", "row", "column")
 
-    asking = laid_out.where(full)
-    paired = tiles(asking, "row", "column").cogroup(tiles(laid_out, "column", "row"))
+    paired = tiles("row", "column").cogroup(tiles("column", "row"))
     compared = paired.applyInArrow(count_tile, "id long, counted long")
-    implied = asking.where("core").select("id", F.col("core_rows") - F.col("copies"))
+    implied = laid_out.where("core").select("id", F.col("core_rows") - F.col("copies"))
     return compared.union(implied).groupBy("id").agg(F.sum("counted").alias("counted"))

@@ -202,9 +202,8 @@ def _compare(meetings: DataFrame, width: int, settings: Descent) -> DataFrame:
 
 def _keep_best(offers: DataFrame, settings: Descent) -> DataFrame:
     """Every vector's list, doubled until it has a place that is not a link, and all bridges."""
-    distinct = materialize(
-        offers.groupBy("id", "neighbour", "copies").agg(F.max("cosine").alias("cosine"))
-    )
+    pairs = offers.groupBy("id", "neighbour", "copies", F.isnull("cosine").alias("is_bridge"))
+    distinct = materialize(pairs.agg(F.max("cosine").alias("cosine")).drop("is_bridge"))
     scored, order = distinct.where("cosine IS NOT NULL"), [F.desc("cosine"), "neighbour"]
     ranked = top_per_group(scored, ["id"], order, settings.max_neighbours)
     links = F.count_if(F.col("cosine") >= settings.threshold).over(Window.partitionBy("id"))
