@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.batches import PIECE
-from touchline.functions.frames import local_frame, stack
+from touchline.functions.columns import array_sql
+from touchline.functions.frames import stack
 from touchline.llm.batches import list_lengths, map_slices, slices
 from touchline.llm.components import LINKS, connected_components, merge_labels
 from touchline.llm.documents import document_key, keyed_rows, text_or_empty
@@ -120,11 +121,9 @@ def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> Da
     bucket_size = max(bucket_size, 2**max_distance)
     pending, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        splits = [(mask, wider) for mask in masks for wider in _widen(mask, max_distance + 1)]
-        blocks = local_frame(fingerprints.sparkSession, splits, "mask long, wider long")
-        value = F.col("fingerprint").bitwiseAND(F.col("wider")).alias("value")
-        placed = pending.join(broadcast_if_few(blocks, len(splits)), "mask").select(
-            "fingerprint", F.struct(F.col("wider").alias("mask"), value).alias("bucket")
+        splits = ", ".join(f"{mask}L, {_wider_masks(mask, max_distance + 1)}" for mask in masks)
+        placed = pending.withColumn("mask", F.expr(f"explode(map({splits})[mask])")).selectExpr(
+            "fingerprint", "struct(mask, fingerprint & mask AS value) AS bucket"
         )
         crowded = crowded_keys(placed, "bucket", bucket_size)
         settled.append(placed.join(crowded, "bucket", "anti"))
@@ -136,11 +135,11 @@ def _buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> Da
     return lists.where(F.size("members") > 1).select("members")
 
 
-def _widen(mask: int, blocks: int) -> list[int]:
-    """``mask`` together with each of ``blocks`` even shares of its free bits, as signed longs."""
+def _wider_masks(mask: int, blocks: int) -> str:
+    """SQL for the array of ``mask`` with each of ``blocks`` even shares of its free bits."""
     bits = [*(1 << place for place in range(63)), -(1 << 63)]
     free = [bit for bit in bits if not mask & bit]
-    return [mask | sum(free[block::blocks]) for block in range(blocks)]
+    return array_sql(f"{mask | sum(free[block::blocks])}L" for block in range(blocks))
 
 
 def _close_links(buckets: DataFrame, max_distance: int) -> DataFrame:
