@@ -20,10 +20,10 @@ from touchline.functions.columns import total
 from touchline.llm.batches import slices
 from touchline.llm.documents import text_or_empty
 from touchline.llm.word_features import FeatureSet, Words, split_words
-from touchline.workspace import cached, materialize
+from touchline.workspace import cached
 
 MAX_FEATURES = 100_000
-PENALTY = 0.1
+PENALTY = 0.2
 MAX_PASSES = 30
 
 _CHARS_PER_TASK = 5_000_000
@@ -65,10 +65,11 @@ def fit_tagger(
     """Fit a tagger by L2-penalised likelihood to each ``text`` and the offsets of its ``spans``.
 
     A word is labelled inside if it overlaps a span. The model has the features that occur inside
-    spans, the ``max_features`` most frequent at most. Without any, it tags nothing.
+    spans, the ``max_features`` most frequent at most. Without any, it tags nothing. The examples
+    are read three times and should be stored or materialized.
     """
     spans = F.coalesce("spans", F.array()).alias("spans")
-    examples = materialize(examples.select(text_or_empty("text").alias("text"), spans))
+    examples = examples.select(text_or_empty("text").alias("text"), spans)
 
     def inside_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, inside in map(_label_words, slices(batches)):
@@ -93,7 +94,7 @@ def fit_tagger(
     scale = np.append(frequencies, [frequencies.sum(), frequencies.max()]) ** -0.5
     start = np.append(np.zeros(len(features)), [math.log(frequencies.sum() / chars), 0.0])
     with cached(examples.mapInArrow(chains, _CHAINS)) as stored:
-        weights = _minimize(lambda at: _loss(stored, at, penalty), start, scale)
+        weights = minimize(lambda at: _loss(stored, at, penalty), start, scale)
     return SpanTagger(features, weights)
 
 
@@ -160,13 +161,17 @@ def _loss(chains: DataFrame, weights: np.ndarray, penalty: float) -> tuple[float
     return sums[-1] + shrinking @ weights / 2, sums[:-1] + shrinking
 
 
-def _minimize(
-    loss_at: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, scale: np.ndarray
+def minimize(
+    loss_at: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    scale: np.ndarray,
+    passes: int = MAX_PASSES,
+    tolerance: float = 1e-3,
 ) -> np.ndarray:
     """L-BFGS with backtracking, in which weight i moves in units of ``scale[i]``."""
     loss, gradient = loss_at(point)
     memory, length = [], 1.0
-    for _ in range(MAX_PASSES - 1):
+    for _ in range(passes - 1):
         direction, shares = -gradient, []
         for moved, turned in reversed(memory):
             shares.append(moved @ direction / (moved @ turned))
@@ -185,7 +190,7 @@ def _minimize(
             continue
         if step @ (new_gradient - gradient) > 0:
             memory.append((step, new_gradient - gradient))
-        settled = loss - new_loss <= 1e-3 * new_loss
+        settled = loss - new_loss <= tolerance * new_loss
         point, loss, gradient, length = point + step, new_loss, new_gradient, 1.0
         if settled:
             break

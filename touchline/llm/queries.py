@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from touchline.functions.frames import local_frame
 from touchline.llm.bpe import Tokenizer
 from touchline.llm.chat import format_windows, read_back
-from touchline.llm.crf import SpanTagger
 from touchline.llm.embedding_dedup import find_near_duplicates
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.line_dedup import cut_repeated_runs
 from touchline.llm.mixing import cyclic_weights, plan_mix
 from touchline.llm.simhash import near_duplicate_groups
 from touchline.llm.top_k import build_index, search
-from touchline.llm.toxicity import THRESHOLD, fit_toxicity, toxicity
+from touchline.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from touchline.llm.url_filter import RULES, judge_urls
 from touchline.llm.vectors import quantize
 
@@ -42,8 +41,8 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def toxicity_tagger(spark: SparkSession, data_dir: str) -> SpanTagger:
-    """A tagger fitted to the folder's labelled documents that are not held out."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model fitted to the folder's labelled documents that are not held out."""
     labels = read_corpus(spark, data_dir, "labels").where(~is_held_out())
     return fit_toxicity(read_corpus(spark, data_dir, "documents"), labels)
 
@@ -119,7 +118,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and offending spans, and whether its label was held out."""
-    found = toxicity("text", toxicity_tagger(spark, data_dir)).alias("found")
+    found = toxicity_model(spark, data_dir).assess("text").alias("found")
     return (
         read_corpus(spark, data_dir, "documents")
         .select("doc_id", found)

@@ -1,20 +1,23 @@
 """Finding toxic spans and documents with a conditional random field.
 
-The field learns from labelled words. Where people have marked spans, give them to
-``crf.fit_tagger``. Where only whole documents are labelled, ``label_spans`` works out which of
-their words account for the label.
+The field learns from labelled words. Where people have marked spans, give them to ``fit_to_spans``.
+Where only whole documents are labelled, ``fit_toxicity`` first works out which of their words
+account for the label.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.batches import column_values
+from touchline.functions.batches import column_matrix, column_values
 from touchline.functions.columns import total
 from touchline.functions.frames import stack
 from touchline.llm.batches import as_lists, map_slices
-from touchline.llm.crf import MAX_FEATURES, SpanTagger, fit_tagger
+from touchline.llm.crf import MAX_FEATURES, SpanTagger, fit_tagger, minimize
 from touchline.llm.documents import text_or_empty
 from touchline.llm.word_features import SPANS, FeatureSet, split_words
 from touchline.operators.joins import broadcast_if_few
@@ -27,14 +30,49 @@ MAX_CLEAN_DOCUMENTS = 6_000
 THRESHOLD = 0.5
 
 # A cue is at least this many times as frequent in toxic documents as in clean ones.
-MIN_CUE_RATIO = 20
+MIN_CUE_RATIO = 10
 # Evidence is a log likelihood ratio against chance. With the first amount a feature may be a cue if
 # it explains documents that nothing else does; with the second it is one in any case.
 MIN_EVIDENCE = 4.0
-SURE_EVIDENCE = 20.0
+SURE_EVIDENCE = 8.0
 
 _PROFILE = pa.struct({"signature": pa.int64(), "features": pa.list_(pa.int64())})
-_TOXICITY = pa.struct({"score": pa.float64(), "spans": SPANS})
+_TAGGED = pa.struct({"strength": pa.float64(), "length": pa.float64(), "spans": SPANS})
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger, and the weights that turn its marginals into the log odds of a toxic document."""
+
+    tagger: SpanTagger
+    strength_weight: float
+    length_weight: float
+    bias: float
+
+    def assess(self, text: Column | str) -> Column:
+        """A struct of a whole text's ``score`` and the offsets, in code points, of its ``spans``.
+
+        Forward-backward gives every word's chance of being toxic, and the spans are the runs of
+        words that are more likely toxic than not. The score weighs all those chances against the
+        text's length: one certain word or several likely ones make a document toxic, while a lone
+        doubtful word does not. A text that is null or has no words scores 0.
+        """
+        tagged = map_slices(text_or_empty(text), partial(_tag, self.tagger), _TAGGED)
+        strength, length = tagged["strength"], tagged["length"]
+        log_odds = self.strength_weight * strength + self.length_weight * length + self.bias
+        score = F.when(length > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+        return F.struct(score.alias("score"), tagged["spans"].alias("spans"))
+
+
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows whose ``text`` scores below ``threshold``, with all their columns unchanged.
+
+    Every row is judged on its own, so null ids and repeated rows need no care, and null and empty
+    texts stay. An empty table gives an empty one.
+    """
+    return documents.where(model.assess("text")["score"] < threshold)
 
 
 def fit_toxicity(
@@ -42,14 +80,15 @@ def fit_toxicity(
     labels: DataFrame,
     max_toxic: int = MAX_TOXIC_DOCUMENTS,
     max_clean: int = MAX_CLEAN_DOCUMENTS,
-) -> SpanTagger:
-    """Fit a tagger to the texts of ``documents`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
+) -> ToxicityModel:
+    """Learn from the texts of ``documents`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_toxic`` and ``max_clean`` whole documents are used, chosen by a hash of their id.
     Null ids and labels are ignored, an id with both labels is toxic, and of several texts with one
-    id the smallest is used. Without both classes the tagger finds nothing toxic.
+    id the smallest is used. Without both classes the model finds nothing toxic.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).join(documents.select("doc_id"), "doc_id", "semi")
+    stated = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1))
+    known = stated.join(documents.select("doc_id"), "doc_id", "semi")
     classes = known.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     chosen = stack(
         classes.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -61,22 +100,44 @@ def fit_toxicity(
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
     )
-    return fit_tagger(label_spans(sample))
+    return fit_to_spans(label_spans(sample))
+
+
+def fit_to_spans(examples: DataFrame) -> ToxicityModel:
+    """Learn from a bounded sample: each ``text``, its toxic ``spans``, and if it is ``toxic``."""
+    examples = materialize(examples.select(text_or_empty("text").alias("text"), "spans", "toxic"))
+    tagger = fit_tagger(examples)
+    if not len(tagger.features):
+        return ToxicityModel(tagger, 0.0, 0.0, -np.inf)
+    tagged = examples.select("toxic", map_slices("text", partial(_tag, tagger), _TAGGED).alias("t"))
+    measured = tagged.select("toxic", "t.strength", "t.length", F.lit(1).alias("one")).toArrow()
+    inputs = column_matrix(measured, ["strength", "length", "one"])
+    signs = np.where(column_values(measured, "toxic"), 1, -1)
+
+    def logistic_loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        losses, shrinking = np.logaddexp(0, -signs * (inputs @ weights)), weights * [1, 1, 1e-3]
+        gradient = (signs * np.expm1(-losses)) @ inputs + shrinking
+        return losses.sum() + shrinking @ weights / 2, gradient
+
+    weights = minimize(logistic_loss, np.zeros(3), 1 / np.linalg.norm(inputs, axis=0), 500, 1e-14)
+    return ToxicityModel(tagger, *weights.round(4).tolist())
 
 
 def label_spans(labelled: DataFrame) -> DataFrame:
-    """Each ``text`` with the ``spans`` that account for its being ``toxic``; none if it is clean.
+    """Add to each ``text`` the ``spans`` that account for its being ``toxic``; none if it is not.
 
     The spans are the words that have a cue: a feature that is far more frequent in toxic documents.
     Near copies would make any of their rare words look like a cue, so of the texts that share a
     label and their smallest hash of three words, only one is kept.
     """
     text = text_or_empty("text")
-    profiled = labelled.select(
-        text.alias("text"), "toxic", map_slices(text, _profile, _PROFILE).alias("profile")
+    profile = map_slices(text, _profile, _PROFILE).alias("profile")
+    distinct = materialize(
+        labelled.select(text.alias("text"), "toxic", profile)
+        .groupBy("toxic", "profile.signature")
+        .agg(F.min(F.struct("text", "profile.features")).alias("one"))
+        .select("toxic", "one.*")
     )
-    one = F.min(F.struct("text", "profile.features")).alias("one")
-    distinct = materialize(profiled.groupBy("toxic", "profile.signature").agg(one).select("toxic", "one.*"))
     cues = _find_cues(distinct)
 
     def mark(texts: pa.Array) -> pa.Array:
@@ -84,34 +145,22 @@ def label_spans(labelled: DataFrame) -> DataFrame:
         return words.spans(np.bincount(cues.find(words)[0], minlength=len(words.text)), len(texts))
 
     toxic_text = F.when(F.col("toxic"), F.col("text")).otherwise("")
-    return distinct.select("text", map_slices(toxic_text, mark, SPANS).alias("spans"))
-
-
-def toxicity(text: Column | str, tagger: SpanTagger, threshold: float = THRESHOLD) -> Column:
-    """A struct of a whole text's ``score`` and the offsets, in code points, of its toxic ``spans``.
-
-    Forward-backward gives every word's chance of being toxic. The score is the highest of them, so
-    it does not creep up with the length of a clean text, and the spans are the runs of words that
-    reach ``threshold``. A text that is null or has no words scores 0.
-    """
+    return distinct.select("text", "toxic", map_slices(toxic_text, mark, SPANS).alias("spans"))
 
-    def score(texts: pa.Array) -> pa.Array:
-        words = split_words(texts.to_pylist())
-        chances, scores = tagger.marginals(words), np.zeros(len(texts))
-        np.maximum.at(scores, words.text, chances)
-        spans = words.spans(chances >= threshold, len(texts))
-        return pa.StructArray.from_arrays([scores, spans], fields=list(_TOXICITY))
-
-    return map_slices(text_or_empty(text), score, _TOXICITY)
 
+def _tag(tagger: SpanTagger, texts: pa.Array) -> pa.Array:
+    """Each text's spans, its log length, and the strength of its words' marginals together.
 
-def drop_toxic(documents: DataFrame, tagger: SpanTagger, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose ``text`` scores below ``threshold``, with all their columns unchanged.
-
-    Every row is judged on its own, so null ids and repeated rows need no care, and null and empty
-    texts stay. An empty table gives an empty one.
+    A word with the chance p adds ``-p log(1 - p)``: a lot if it is certain, and so little if it is
+    unlikely that the sum does not creep up with the length of a clean text.
     """
-    return documents.where(toxicity("text", tagger, threshold)["score"] < threshold)
+    words = split_words(texts.to_pylist())
+    chances = tagger.marginals(words)
+    weights = -chances * np.log1p(-np.minimum(chances, 1 - 1e-9))
+    strengths = np.sqrt(np.bincount(words.text, weights, len(texts)))
+    lengths = np.log1p(np.bincount(words.text, minlength=len(texts)))
+    spans = words.spans(chances >= 0.5, len(texts))
+    return pa.StructArray.from_arrays([strengths, lengths, spans], fields=list(_TAGGED))
 
 
 def _profile(texts: pa.Array) -> pa.Array:
@@ -119,8 +168,8 @@ def _profile(texts: pa.Array) -> pa.Array:
     words = split_words(texts.to_pylist())
     own = np.split(words.features, np.searchsorted(words.text, np.arange(1, len(texts))))
     mixing = np.array([1, 1_000_003, 998_244_353])
-    signatures = [np.convolve(rows[:, 0], mixing, "valid").min() if len(rows) else 0 for rows in own]
-    distinct = [np.unique(rows) for rows in own]
+    signatures = [np.convolve(f[:, 0], mixing, "valid").min() if len(f) else 0 for f in own]
+    distinct = list(map(np.unique, own))
     features = as_lists(np.concatenate(distinct), map(len, distinct))
     columns = [pa.array(signatures, pa.int64()), features]
     return pa.StructArray.from_arrays(columns, fields=list(_PROFILE))
@@ -138,7 +187,8 @@ def _find_cues(profiles: DataFrame) -> FeatureSet:
         return F.coalesce(F.col(seen) * F.log(F.col(seen) / expected), F.lit(0.0))
 
     document = F.xxhash64("text").alias("document")
-    uses = profiles.select("toxic", document, "features").withColumn("feature", F.explode("features"))
+    named = profiles.select("toxic", document, "features")
+    uses = named.select("toxic", "document", F.explode("features").alias("feature"))
     candidates = materialize(
         uses.groupBy("feature")
         .agg(F.count_if(toxic).alias("hits"), F.count_if(~toxic).alias("misses"))
