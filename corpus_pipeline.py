@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm.line_dedup import remove_repeated_runs
 from touchline.llm.mixing import apply_mix, plan_mix
-from touchline.llm.queries import SOURCE_WEIGHTS, read_corpus, tokenize, toxicity_tagger
+from touchline.llm.queries import SOURCE_WEIGHTS, read_corpus, tokenize, toxicity_model
 from touchline.llm.simhash import drop_near_duplicates
 from touchline.llm.toxicity import drop_toxic
 from touchline.workspace import new_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a tagger fitted to the labels in ``sf_dir`` rejects. Null and empty texts stay."""
-    return drop_toxic(docs, toxicity_tagger(spark, sf_dir))
+    """Drop what a model fitted to the labels in ``sf_dir`` rejects. Null and empty texts stay."""
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
