@@ -25,7 +25,7 @@ def slices(batches: Iterable[Rows]) -> Iterator[Rows]:
 
 
 def map_slices(
-    column: Column, work: Callable[[pa.Array], pa.Array], result: pa.DataType
+    column: Column | str, work: Callable[[pa.Array], pa.Array], result: pa.DataType
 ) -> Column:
     """The column that ``work`` computes from slices of ``column``, value by value."""
 

@@ -14,7 +14,6 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import as_column
 from touchline.llm.batches import as_lists, list_lengths, map_slices
 from touchline.llm.documents import text_or_empty
 from touchline.llm.prefix_table import PrefixTable, Vocabulary
@@ -32,6 +31,13 @@ _IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct({"ids": _IDS, "decoded": pa.binary()})
 
 
+def read_ranks(name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> dict[bytes, int]:
+    """Read lines of a base64 token and its rank. ``folder`` defaults to ``$TOKENIZER_DIR``."""
+    lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    entries = map(bytes.split, filter(None, lines))
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+
 class Tokenizer:
     """Column functions for one vocabulary. Special tokens do not exist: all text is ordinary.
 
@@ -49,10 +55,8 @@ class Tokenizer:
 
     @classmethod
     def load(cls, name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> "Tokenizer":
-        """Read lines of a base64 token and its rank. ``folder`` defaults to ``$TOKENIZER_DIR``."""
-        lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
-        entries = map(bytes.split, filter(None, lines))
-        return cls(Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries}))
+        """The tokenizer of the file that ``read_ranks`` reads."""
+        return cls(Vocabulary(read_ranks(name, folder)))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
@@ -64,7 +68,7 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that a list of ids stands for; null if it holds a null or an unknown id."""
-        return map_slices(as_column(ids), self._decode, pa.binary())
+        return map_slices(ids, self._decode, pa.binary())
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's ``ids`` and of the bytes ``decoded`` from them, made in one pass."""

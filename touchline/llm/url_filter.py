@@ -103,9 +103,8 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     counted = materialize(wanted.join(seen, "token", "left").fillna({"urls": 0}))
 
     rarity = F.struct(F.col("token") == _ANY_URL, "urls", "uses", "token")
-    regex = F.concat(
-        F.lit(r"(?s)\A(?:[^/]*\.)?"), _as_regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _as_regex(path, ".*")
-    )
+    subdomains, host_ends = F.lit(r"(?s)\A(?:[^/]*\.)?"), F.lit(r"(?=/|\z)")
+    regex = F.concat(subdomains, _as_regex(host, "[^/]*"), host_ends, _as_regex(path, ".*"))
     return materialize(
         look_up(options, counted, "token")
         .groupBy("rule", "verdict")
