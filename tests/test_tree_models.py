@@ -1,4 +1,4 @@
-"""Trees, forests and boosting, both inside single tasks and by passes over all partitions."""
+"""Trees, forests and boosting: bounded fits whose models score every row."""
 
 from dataclasses import fields, replace
 
@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 
 from tests import brute_force
 from tests.brute_force import KEYS
@@ -14,16 +14,17 @@ from tests.comparing import assert_same_rows
 from touchline.models import progress
 from touchline.models.boosting import Boosting, Run, boost
 from touchline.models.examples import Examples
-from touchline.models.forest import Forest
 from touchline.models.importance import feature_importance
 from touchline.models.mllib import MllibClassifier
 from touchline.models.presets import CLASSIFIERS, LEAF_BOOSTING
 from touchline.models.trees.bins import bin_codes, bin_cuts
-from touchline.models.trees.in_task import grow_tree
-from touchline.models.trees.nodes import LEAF, SplitRule, Trees
+from touchline.models.trees.growth import grow_tree
+from touchline.models.trees.nodes import LEAF, Trees
 from touchline.plans import training, tuning
 from touchline.workspace import materialize
 
+SMALL_FOREST = MllibClassifier(RandomForestClassifier, {"numTrees": 3, "seed": 1})
+
 
 @pytest.fixture(scope="module")
 def odd_examples(spark, odd_dir):
@@ -54,7 +55,7 @@ def best_gain(matrix, targets, min_leaf):
 def test_every_split_is_the_best_one(rows, min_leaf):
     matrix, targets = np.array(rows, float)[:, :3], np.array(rows)[:, 3] / 4 - 0.5
     cuts = bin_cuts(matrix, 64)
-    tree, leaf = grow_tree(bin_codes(matrix, cuts), targets, SplitRule(3, min_leaf, 64))
+    tree, leaf = grow_tree(bin_codes(matrix, cuts), cuts.shape[1], targets, 3, min_leaf)
     np.testing.assert_array_equal(tree.with_thresholds(cuts).leaves(matrix)[:, 0], leaf)
     paths = [f"{node:b}" for node in tree.node[leaf]]
     for node, value, gain in zip(tree.node, tree.value, tree.gain):
@@ -71,22 +72,47 @@ def test_bins_isolate_a_common_value_but_not_its_rounding_noise():
     assert codes[-2] < codes[0] < codes[-1]
 
 
-def test_boosting_by_passes_grows_the_same_trees_as_in_tasks(odd_examples):
-    variants = [
-        Boosting(trees=8, max_depth=2, learning_rate=0.3),
-        Boosting(trees=4, max_depth=3, min_leaf=4, column_share=0.5),
-    ]
-    runs = [Run(settings, split) for settings in variants for split in odd_examples.splits()]
-    narrowed = replace(runs[0].split, preparation=runs[0].split.preparation.only(["20", "103"]))
-    runs.append(Run(variants[1], narrowed))
-    expected = boost(odd_examples, runs)
-
-    begun = boost(odd_examples, [replace(r, settings=replace(r.settings, trees=1)) for r in runs])
-    by_passes = [
-        Run(replace(run.settings, task_values=0), run.split, first.grown)
-        for run, first in zip(runs, begun)
-    ]
-    for actual, wanted in zip(boost(odd_examples, by_passes), expected):
+def numbered_examples(spark, count: int, label: str) -> Examples:
+    columns = "id", f"int({label}) AS label", "int(id % 2) AS fold", "double(id) AS x"
+    return Examples.of(materialize(spark.range(count).selectExpr(*columns)), ["id"], ["x"])
+
+
+@pytest.mark.parametrize("classifier", [LEAF_BOOSTING, CLASSIFIERS["decision_tree"]], ids=type)
+def test_a_split_at_the_98th_percentile_is_found(spark, classifier):
+    examples = numbered_examples(spark, 5000, "id >= 4900")
+    scores = classifier.fit(examples).score(examples.rows, ["id"]).toPandas()
+    assert scores[scores.score > 0.5].id.min() == pytest.approx(4900, abs=20)
+
+
+def test_a_sample_keeps_class_shares_whatever_the_partitioning(spark):
+    examples = numbered_examples(spark, 5000, "id % 10 < 2")
+    sample = examples.sample(200).rows
+    counts = sample.groupBy("fold", "label").count().collect()
+    assert sorted(counts) == [(0, 0, 80), (0, 1, 20), (1, 0, 80), (1, 1, 20)]
+    shuffled = replace(examples, rows=examples.rows.repartition(7))
+    assert_same_rows(shuffled.sample(200).rows, sample)
+    assert examples.sample(5000).rows.count() == 5000
+
+
+def test_a_bounded_fit_learns_from_few_rows_and_scores_all(spark):
+    examples = numbered_examples(spark, 5000, "id >= 4000")
+    boosting = Boosting(trees=30, min_leaf=20, max_examples=200)
+    tree = replace(CLASSIFIERS["decision_tree"], max_examples=200)
+    for classifier in (boosting, tree):
+        scores = classifier.held_out_scores(examples).toPandas()
+        assert sorted(scores.id) == list(range(5000))
+        assert ((scores.score > 0.5) == scores.label).mean() > 0.95
+    # The first split removes all squared error, or twice that in Gini impurity, of 200 rows.
+    assert boosting.fit(examples).trees.gain[0] == pytest.approx(200 * 0.2 * 0.8)
+    gain = feature_importance(spark, tree.fit(examples)).first().gain
+    assert gain == pytest.approx(2 * 200 * 0.2 * 0.8)
+
+
+def test_boosting_grows_the_same_trees_whatever_the_partitioning(odd_examples):
+    settings = Boosting(trees=8, min_leaf=4, column_share=0.5)
+    runs = [Run(settings, split) for split in odd_examples.splits()]
+    shuffled = replace(odd_examples, rows=odd_examples.rows.repartition(7))
+    for actual, wanted in zip(boost(shuffled, runs), boost(odd_examples, runs)):
         assert_same_trees(actual.grown, wanted.grown)
 
 
@@ -122,27 +148,19 @@ def test_held_out_quality(medium_examples, name, lowest, highest):
     assert lowest < brute_force.roc_auc(scores.label, scores.score) < highest
 
 
-def test_forest_with_trunks_scores_as_well(medium_examples):
-    forest = Forest(trees=20, task_values=34 * 400)
-    scores = forest.held_out_scores(medium_examples).toPandas()
-    assert len(scores) == len(scores.drop_duplicates(KEYS)) == medium_examples.whole().examples
-    assert brute_force.roc_auc(scores.label, scores.score) > 0.82
-
-
-@pytest.mark.parametrize("task_values", [10**6, 120], ids=["one task", "trunk and branches"])
-def test_a_full_tree_separates_all_rows_that_differ(spark, task_values):
+def test_a_full_tree_separates_all_rows_that_differ(spark):
     random = np.random.default_rng(0)
     distinct = [(n, int(random.integers(2)), 0, float(n), 1.0) for n in range(200)]
     copies = [(1000 + n, int(n % 4 == 0), 0, -5.0, 1.0) for n in range(100)]
     schema = "id long, label int, fold int, x double, y double"
     rows = spark.createDataFrame(distinct + copies, schema)
     examples = Examples.of(materialize(rows), ["id"], ["x", "y"])
-    tree = Forest(trees=1, randomized=False, max_depth=60, bins=8, task_values=task_values)
+    tree = CLASSIFIERS["decision_tree"]
     scores = dict(tree.fit(examples).score(examples.rows, ["id"]).collect())
     assert scores == {row[0]: row[1] for row in distinct} | {row[0]: 0.25 for row in copies}
 
 
-@pytest.mark.parametrize("classifier", [Boosting(trees=5), Forest(trees=5)], ids=type)
+@pytest.mark.parametrize("classifier", [Boosting(trees=5), SMALL_FOREST], ids=type)
 def test_a_fold_has_no_say_in_its_own_model(odd_examples, classifier):
     victim = "fold = 0 AND player_id % 2 = 0"
     spoilt = odd_examples.rows.selectExpr(
@@ -171,15 +189,19 @@ def test_all_tree_models_gain_most_from_the_telling_attributes(spark, medium_dir
 
 
 def test_any_tree_model_can_be_ranked(spark, odd_examples):
-    forest = Forest(trees=3, task_values=100).fit(odd_examples)
-    leaves = forest.branches.selectExpr("explode(feature) AS f").where("f < 0").count()
-    expected = [(forest, leaves + forest.trunks.finished_tips().num_rows - 3)]
-    for estimator in (DecisionTreeClassifier(seed=1), RandomForestClassifier(numTrees=2, seed=1)):
-        model = MllibClassifier(estimator).fit(odd_examples)
-        expected.append((model, model.fitted.toDebugString.count("If (")))
-    for model, splits in expected:
-        assert feature_importance(spark, model).toPandas().splits.sum() == splits
-    assert feature_importance(spark, forest, top=2).count() == 2
+    for classifier in (CLASSIFIERS["decision_tree"], SMALL_FOREST):
+        model = classifier.fit(odd_examples)
+        splits = feature_importance(spark, model).toPandas().splits.sum()
+        assert splits == model.fitted.toDebugString.count("If (")
+    assert feature_importance(spark, model, top=2).count() == 2
+
+
+def test_the_default_loss_curve_falls_and_then_overfits(spark, medium_dir):
+    curve = tuning.boosting_loss_curve(spark, medium_dir).sort("fold", "trees").toPandas()
+    assert len(curve) == 150
+    assert (curve.groupby("fold").train_loss.diff().dropna() <= 0).all()
+    assert (curve.groupby("fold").held_out_loss.min() < 0.5).all()
+    assert curve.query("trees == 500").eval("held_out_loss > train_loss").all()
 
 
 def test_loss_curve_resumes_without_regrowing_trees(spark, small_dir, tmp_path, monkeypatch):

@@ -45,16 +45,20 @@ class Classifier(ABC):
             return ConstantModel.of(split)
         return self.fit_split(examples, split)
 
-    def held_out_scores(self, examples: Examples) -> DataFrame:
-        """Every example's ``score`` from a fit on the other folds."""
-        splits = examples.splits()
+    def held_out_scores(
+        self, examples: Examples, splits: Sequence[Split] | None = None
+    ) -> DataFrame:
+        """The ``score`` of each split's held-out rows; by default every fold is held out once."""
+        splits = examples.splits() if splits is None else splits
         learnable = [split for split in splits if self.can_learn(split)]
         parts = [self.score_splits(examples, learnable)] if learnable else []
         for split in splits:
             if not self.can_learn(split):
                 held_out = examples.rows.where(F.col("fold") == split.fold)
                 parts.append(ConstantModel.of(split).score(held_out, examples.identity))
-        return stack(parts) if parts else self.fit(examples).score(examples.rows, examples.identity)
+        if parts:
+            return stack(parts)
+        return ConstantModel.of(examples.whole()).score(examples.rows.limit(0), examples.identity)
 
     def can_learn(self, split: Split) -> bool:
         """Whether there are two classes to tell apart."""

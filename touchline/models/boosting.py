@@ -1,13 +1,12 @@
 """Gradient-boosted trees with log loss (Friedman, "Greedy Function Approximation", 2001).
 
-The study grows tens of thousands of trees. MLlib spends a Spark job on every level of every tree of
-every fold, and cannot continue a fit. Here all folds and settings are boosted together:
+This is for long runs: a grid of 27,000 trees, models read off after every tenth tree, and fits that
+resume. MLlib's ``GBTClassifier`` spends a Spark job on every level of every tree, and cannot go on
+from saved trees. Here every fold and setting is a task of its own that learns from a bounded sample
+of the examples, and all rows are then scored where they lie.
 
-* on large data, each pass over the partitions grows one level of the next tree of every run;
-* where a training set is counted to fit in one partition, each run is a task of its own.
-
-Residuals and leaf values lie on a binary grid, so their sums are exact in any order. The two ways
-therefore grow the same trees, whatever the partitioning and wherever a run was interrupted.
+Residuals and leaf values lie on a binary grid, so their sums are exact in any order. A run
+therefore grows the same trees whatever the partitioning and wherever it was interrupted.
 """
 
 import math
@@ -22,12 +21,10 @@ from pyspark.sql import functions as F
 from touchline.functions.batches import column_values, list_matrix, matrix_lists
 from touchline.functions.frames import with_fields
 from touchline.models.base import Classifier, Model
-from touchline.models.boosting_passes import boost_in_passes
-from touchline.models.examples import Examples, Preparation, Split, vector_places
-from touchline.models.log_loss import chance, slope_sums, slopes
+from touchline.models.examples import MAX_EXAMPLES, Examples, Preparation, Split, vector_places
 from touchline.models.trees.bins import bin_codes, bin_cuts
-from touchline.models.trees.in_task import TASK_VALUES, grow_tree, on_grid, task_rows
-from touchline.models.trees.nodes import TREE_SCHEMA, SplitRule, Trees
+from touchline.models.trees.growth import MAX_ROWS, grow_tree, on_grid
+from touchline.models.trees.nodes import TREE_SCHEMA, Trees
 from touchline.workspace import spread
 
 # The most nodes that the models of one call may have together, since every task gets a copy.
@@ -45,7 +42,7 @@ class BoostedModel(Model):
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                scores = chance(self.base + self.trees.total(self.preparation.matrix(batch)))
+                scores = _chance(self.base + self.trees.total(self.preparation.matrix(batch)))
                 yield batch.select(list(keys)).append_column("score", pa.array(scores))
 
         needed = rows.select(*dict.fromkeys([*keys, *self.preparation.names]))
@@ -65,7 +62,10 @@ class BoostedModel(Model):
 
 @dataclass(frozen=True)
 class Boosting(Classifier):
-    """Each tree is offered ``column_share`` of the features, and ``l2`` shrinks its leaf values."""
+    """Each tree is offered ``column_share`` of the features, and ``l2`` shrinks its leaf values.
+
+    A fit learns from ``Examples.sample(max_examples)``.
+    """
 
     trees: int = 100
     max_depth: int = 3
@@ -73,18 +73,15 @@ class Boosting(Classifier):
     min_leaf: int = 1
     column_share: float = 1.0
     l2: float = 1.0
-    bins: int = 32
+    bins: int = 255
     seed: int = 47
-    task_values: int = TASK_VALUES
+    max_examples: int = MAX_EXAMPLES
 
     def __post_init__(self):
         if not (0 < self.learning_rate <= 1 and 0 < self.column_share <= 1 and self.l2 > 0):
             raise ValueError("learning_rate and column_share lie in (0, 1], and l2 is positive")
-
-    @property
-    def rule(self) -> SplitRule:
-        """When a node of one of the trees is split."""
-        return SplitRule(self.max_depth, self.min_leaf, self.bins)
+        if not (2 <= self.bins <= 256 and self.min_leaf >= 1 and self.max_examples <= MAX_ROWS):
+            raise ValueError(f"trees take 2 to 256 bins, no empty leaves and {MAX_ROWS} examples")
 
     def fit_split(self, examples: Examples, split: Split) -> BoostedModel:
         return boost(examples, [Run(self, split)])[0].model
@@ -98,9 +95,8 @@ class Boosting(Classifier):
         drawn = np.random.default_rng([self.seed, tree]).permutation(width)
         return np.sort(drawn[: max(round(self.column_share * width), 1)])
 
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
+    def leaf_values(self, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
         """A shrunken Newton step per leaf, held to the length within which the loss must fall."""
-        residuals, curvatures = sums.reshape(2, -1)
         longest = math.log(2 / self.learning_rate)
         step = self.learning_rate * residuals / (curvatures + self.l2)
         return on_grid(step.clip(-longest, longest))
@@ -125,25 +121,17 @@ class Run:
         """The numbers of the trees still to grow."""
         return range(len(self.grown), self.settings.trees if self.split.examples else 0)
 
-    @property
-    def fits_in_task(self) -> bool:
-        """Whether the training set is small enough for one task."""
-        width = len(self.split.preparation.features)
-        return self.split.examples <= task_rows(self.settings.task_values, width)
-
 
 def boost(examples: Examples, runs: Sequence[Run]) -> list[Run]:
     """Grow every run to the number of trees that its settings ask for."""
     if sum(run.settings.trees << (run.settings.max_depth + 1) for run in runs) > MAX_NODES:
         raise ValueError(f"these runs could grow over {MAX_NODES} nodes; boost fewer at a time")
-    unfinished = [run for run in runs if run.missing]
-    small = [run for run in unfinished if run.fits_in_task]
     # The costliest tasks start first, so that the stage does not end waiting for one of them.
-    small.sort(key=lambda run: -len(run.missing) * run.settings.column_share)
-    added = dict(zip(small, _boost_in_tasks(examples, small))) if small else {}
-    for bins in sorted({run.settings.bins for run in unfinished if run not in added}):
-        large = [run for run in unfinished if run not in added and run.settings.bins == bins]
-        added.update(zip(large, boost_in_passes(examples, large)))
+    by_cost = sorted(runs, key=lambda run: -len(run.missing) * run.settings.column_share)
+    added = {}
+    for bound in {run.settings.max_examples for run in runs if run.missing}:
+        alike = [run for run in by_cost if run.missing and run.settings.max_examples == bound]
+        added.update(zip(alike, _grow_missing(examples.sample(bound), alike)))
     return [
         replace(run, grown=Trees.joined([run.grown, added[run]])) if run in added else run
         for run in runs
@@ -164,7 +152,7 @@ def staged_scores(
                 if part.num_rows:
                     matrix = model.preparation.matrix(part)
                     steps = [model.trees.total(matrix, *span) for span in zip([0, *stages], stages)]
-                    scores = chance(model.base + np.cumsum(steps, axis=0)).T
+                    scores = _chance(model.base + np.cumsum(steps, axis=0)).T
                     yield (
                         part.select(identity)
                         .append_column("run", pa.repeat(pa.scalar(place, pa.int32()), len(part)))
@@ -180,8 +168,13 @@ def staged_scores(
     )
 
 
-def _boost_in_tasks(examples: Examples, runs: Sequence[Run]) -> list[Trees]:
-    """The missing trees of runs whose training sets were checked to fit in one partition each."""
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
+
+
+def _grow_missing(sample: Examples, runs: Sequence[Run]) -> list[Trees]:
+    """The missing trees of each run, grown from its training folds of a bounded sample."""
     splits = [run.split for run in runs]
     places = vector_places(splits)
 
@@ -193,15 +186,17 @@ def _boost_in_tasks(examples: Examples, runs: Sequence[Run]) -> list[Trees]:
         codes, margins = bin_codes(matrix, cuts), run.model.base + run.grown.total(matrix)
         grown = []
         for number in run.missing:
-            offered, current = settings.offer(number, len(codes)), slopes(labels, margins)
-            tree, leaf = grow_tree(codes[offered], current.residuals, settings.rule)
-            values = settings.leaf_values(slope_sums(current, leaf, len(tree.node)))
+            offered, chances = settings.offer(number, len(codes)), _chance(margins)
+            slopes = on_grid(labels - chances), on_grid(chances * (1 - chances))
+            limits = settings.max_depth, settings.min_leaf
+            tree, leaf = grow_tree(codes[offered], cuts.shape[1], slopes[0], *limits)
+            values = settings.leaf_values(*(np.bincount(leaf, s, len(tree.node)) for s in slopes))
             margins += values.take(leaf)
             grown.append(replace(tree.with_features(offered), value=values))
         return Trees.joined(grown).with_thresholds(cuts).to_arrow(run=place, tree=run.missing)
 
     trees = (
-        examples.training_vectors(splits)
+        sample.training_vectors(splits)
         .select("split", "label", "vector")
         .repartitionById(len(runs), "split")
         .groupBy("split")

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.batches import Batch, column_matrix
@@ -17,6 +17,10 @@ from touchline.workspace import materialize
 # The held-out fold of a split that trains on all examples.
 NO_FOLD = -1
 
+# The most examples that a tree model learns from unless told otherwise. It bounds the time of a fit
+# and the size of an unpruned model. Gaps are still filled from all examples, and all are scored.
+MAX_EXAMPLES = 50_000
+
 # A deviation below this share of the mean is rounding noise in a constant feature.
 _NOISE = 1e-13
 
@@ -121,6 +125,26 @@ class Examples:
         """The same examples, with these features scaled to mean 0 and deviation 1 in each split."""
         return replace(self, scaled=frozenset(features))
 
+    def sample(self, size: int) -> "Examples":
+        """The same statistics over at most ``size`` of the rows: all, if there are no more.
+
+        Each class of each fold keeps its share, and one row if that is less. They are the rows with
+        the smallest hash of their keys, so neither features nor partitioning affect the choice.
+        """
+        everyone = self.whole().examples
+        if everyone <= size:
+            return self
+        counts = {f: (int(m[0, 0] - m[1, 0]), int(m[1, 0])) for f, m in self.moments.items()}
+        by_fold = ", ".join(f"{fold}, {array_sql(map(str, own))}" for fold, own in counts.items())
+        count = F.expr(f"bigint(map({by_fold})[fold][label])")
+        quota = F.greatest(F.floor(count * size / everyone), F.lit(1))
+        lot = F.pmod(F.xxhash64(*self.keys), 1 << 52) / (1 << 52)
+        # Only the rows with any real chance of a place are shuffled and ranked.
+        likely = self.rows.where(lot * count < 2 * quota + 64)
+        rank = F.row_number().over(Window.partitionBy("fold", "label").orderBy(lot, *self.keys))
+        chosen = likely.withColumn("_rank", rank).where(F.col("_rank") <= quota)
+        return replace(self, rows=materialize(chosen.drop("_rank")))
+
     def whole(self) -> Split:
         """The split that trains on every example."""
         return self.split(NO_FOLD, list(self.moments))

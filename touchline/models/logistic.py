@@ -14,9 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.batches import column_values, sum_over_batches
-from touchline.functions.columns import sum_sql
+from touchline.functions.columns import array_sql, double_sql, sum_sql
 from touchline.models.base import Classifier, Model
-from touchline.models.examples import Examples, Preparation, Split, by_split_sql, vector_layout
+from touchline.models.examples import (
+    Examples,
+    Feature,
+    Preparation,
+    Split,
+    by_split_sql,
+    vector_layout,
+)
 
 
 @dataclass(frozen=True)
@@ -33,6 +40,16 @@ class LogisticModel(Model):
         """The log odds of a row that has every feature at its training mean."""
         return float(self.intercept + self.preparation.means() @ self.weights)
 
+    def odds_factors(self) -> Column:
+        """Per ``feature``, a row's prepared ``value`` and its ``odds_factor`` against the mean."""
+
+        def reason(feature: Feature, mean: float, weight: float) -> str:
+            factor = f"exp({double_sql(weight)} * ({feature.sql} - {double_sql(mean)}))"
+            return f"struct('{feature.name}' feature, {feature.sql} value, {factor} odds_factor)"
+
+        terms = self.preparation.features, self.preparation.means(), self.weights
+        return F.expr(array_sql(map(reason, *terms)))
+
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows.select(*keys, _chance([self]).alias("score"))
 

@@ -1,19 +1,25 @@
 """Any probabilistic MLlib classifier as a member of a comparison or a vote."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.frames import stack
 from touchline.models.base import Classifier, Model
-from touchline.models.examples import Examples, Preparation, Split
-from touchline.workspace import side_by_side
+from touchline.models.examples import MAX_EXAMPLES, Examples, Preparation, Split
+from touchline.workspace import new_folder, side_by_side
+
+# Every task of a tree fit sends statistics for all open nodes, so small tasks cost more than they
+# save.
+_EXAMPLES_PER_TASK = 16_384
 
 
 @dataclass(frozen=True)
@@ -41,19 +47,54 @@ class MllibModel(Model):
 
 @dataclass(frozen=True)
 class MllibClassifier(Classifier):
-    """Fits ``estimator`` on the same splits and prepared features as the built-in classifiers."""
+    """Fits ``estimator(**params)`` to the prepared rows of ``Examples.sample(max_examples)``."""
 
-    estimator: ProbabilisticClassifier
+    estimator: type[ProbabilisticClassifier]
+    params: Mapping[str, object] = field(default_factory=dict)
+    max_examples: int = MAX_EXAMPLES
 
     def fit_split(self, examples: Examples, split: Split) -> MllibModel:
-        features = array_to_vector(split.preparation.vector()).alias("features")
-        training = examples.rows.where(F.col("fold").isin(*split.training_folds))
-        fitted = self.estimator.copy().fit(training.select("label", features))
-        return MllibModel(split.preparation, fitted)
+        return self._fit(examples.sample(self.max_examples), split)
 
     def score_splits(self, examples: Examples, splits: Sequence[Split]) -> DataFrame:
-        fits = (partial(self.fit_split, examples, split) for split in splits)
+        sample = examples.sample(self.max_examples)
+        fits = (partial(self._fit, sample, split) for split in splits)
         return stack(
             model.score(examples.rows.where(F.col("fold") == split.fold), examples.identity)
             for split, model in zip(splits, side_by_side(examples.rows.sparkSession, fits))
         )
+
+    def _fit(self, sample: Examples, split: Split) -> MllibModel:
+        rows = training_rows(sample, split, self.max_examples)
+        return MllibModel(split.preparation, self.estimator(**self.params).fit(rows))
+
+
+def training_rows(examples: Examples, split: Split, most: float = math.inf) -> DataFrame:
+    """The ``label`` and ``features`` of a split's rows, of which there are ``most`` at most.
+
+    MLlib draws its samples by partition and row, so both are fixed here to make fits repeatable.
+    """
+    tasks = math.ceil(min(split.examples, most) / _EXAMPLES_PER_TASK)
+    return (
+        examples.rows.where(F.col("fold").isin(*split.training_folds))
+        .repartition(tasks, *examples.keys)
+        .sortWithinPartitions(*examples.identity)
+        .select("label", array_to_vector(split.preparation.vector()).alias("features"))
+    )
+
+
+def tree_nodes(spark: SparkSession, fitted: MLWritable) -> DataFrame:
+    """The nodes of a fitted tree model: ``id``, ``feature`` (null in a leaf), ``threshold``, the
+    children ``low`` and ``high``, and the ``gain`` summed over the node's examples."""
+    # MLlib shows its nodes to Python only in the files of a saved model.
+    folder = new_folder(spark)
+    fitted.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data")
+    return nodes.select("nodeData.*" if "nodeData" in nodes.columns else "*").selectExpr(
+        "id",
+        "nullif(split.featureIndex, -1) AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "leftChild AS low",
+        "rightChild AS high",
+        "gain * rawCount AS gain",
+    )

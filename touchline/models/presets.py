@@ -1,10 +1,15 @@
 """The classifiers that the study compares, and the settings over which it tunes the chosen one."""
 
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+
 from touchline.models.base import Classifier
 from touchline.models.boosting import Boosting
-from touchline.models.forest import Forest
 from touchline.models.knn import NearestNeighbours
 from touchline.models.logistic import Logistic
+from touchline.models.mllib import MllibClassifier
+
+# MLlib grows no deeper than 30. With cached node ids it need not send the trees to every task.
+_UNPRUNED = {"maxDepth": 30, "cacheNodeIds": True, "seed": 47}
 
 # The model that the study goes on with: trees of up to 32 leaves, each of at least 20 examples.
 LEAF_BOOSTING = Boosting(trees=100, max_depth=5, learning_rate=0.1, min_leaf=20)
@@ -12,10 +17,12 @@ LEAF_BOOSTING = Boosting(trees=100, max_depth=5, learning_rate=0.1, min_leaf=20)
 CLASSIFIERS: dict[str, Classifier] = {
     "logistic": Logistic(),
     "knn": NearestNeighbours(),
-    "decision_tree": Forest(trees=1, randomized=False),
-    "random_forest": Forest(trees=100),
+    "decision_tree": MllibClassifier(DecisionTreeClassifier, _UNPRUNED | {"maxBins": 256}),
+    "random_forest": MllibClassifier(
+        RandomForestClassifier, _UNPRUNED | {"numTrees": 100, "featureSubsetStrategy": "sqrt"}
+    ),
     "gradient_boosting": Boosting(trees=100, max_depth=3, learning_rate=0.1),
-    "deep_boosting": Boosting(trees=100, max_depth=6, learning_rate=0.3),
+    "deep_boosting": Boosting(trees=100, max_depth=6, learning_rate=0.3, bins=256),
     "slow_boosting": Boosting(trees=1000, max_depth=6, learning_rate=0.01, l2=3.0),
     "leaf_boosting": LEAF_BOOSTING,
 }
@@ -28,7 +35,13 @@ GRID = {
 }
 
 # A linear, a bagged and a boosted model, which tend to err on different players.
-VOTERS = {name: CLASSIFIERS[name] for name in ("logistic", "random_forest", "gradient_boosting")}
+VOTERS = {
+    "logistic": CLASSIFIERS["logistic"],
+    "random_forest": CLASSIFIERS["random_forest"],
+    "short_boosting": MllibClassifier(
+        GBTClassifier, {"maxIter": 20, "maxDepth": 3, "stepSize": 0.3, "maxBins": 256, "seed": 47}
+    ),
+}
 
 # The numbers of folds for comparing models, for tuning and for assessing the tuned model.
 COMPARISON_FOLDS = 10

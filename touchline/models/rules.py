@@ -1,47 +1,35 @@
-"""Rules of thumb: the leaves of one shallow Gini tree, in words."""
+"""Rules of thumb: the leaves of one shallow tree, in words."""
 
-import math
-
-import numpy as np
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import double_sql
 from touchline.models.examples import Examples
-from touchline.models.trees.bins import CUT_MARGIN
-from touchline.models.trees.in_passes import Growth, grow_from_vectors
-from touchline.models.trees.nodes import LEAF, SplitRule
+from touchline.models.mllib import training_rows, tree_nodes
 
 EVERYONE = "everyone"
 
 
-def learn_rules(examples: Examples, rule: SplitRule) -> Column:
+def learn_rules(examples: Examples, conditions: int, min_examples: int) -> Column:
     """Grow a tree on all examples, and return the conditions of the leaf that a row falls in."""
     split = examples.whole()
     if not split.examples:
         return F.lit(EVERYONE)
-    features = split.preparation.features
-    vectors = examples.training_vectors([split]).select("split", "label", "vector")
-    growth = Growth(0, np.arange(len(features)), rule)
-    (tree,) = grow_from_vectors(vectors, [growth], len(features))
-    nodes = dict(zip(tree.node.tolist(), zip(tree.feature.tolist(), tree.threshold.tolist())))
-
-    def describe(node: int, conditions: list[str]) -> Column:
-        place, threshold = nodes[node]
-        if place == LEAF:
-            return F.lit(" and ".join(conditions) or EVERYONE)
-        feature = features[place]
-        low, high = (
-            describe(child, [*conditions, f"[{feature.name}] {side}"])
-            for child, side in enumerate(_sides(threshold), start=2 * node)
-        )
-        return F.when(F.expr(f"{feature.sql} <= {double_sql(threshold)}"), low).otherwise(high)
-
-    return describe(1, [])
-
-
-def _sides(threshold: float) -> tuple[str, str]:
-    """The two sides of a cut, in terms of the short number, if any, that it lies next to."""
-    short = float(f"{threshold:.8g}")
-    shown = short if math.isclose(short, threshold, rel_tol=2 * CUT_MARGIN) else threshold
-    return (f"<= {shown}", f"> {shown}") if shown <= threshold else (f"< {shown}", f">= {shown}")
+    # On 0/1 labels variance splits as Gini does, and leaves with the same majority stay apart.
+    estimator = DecisionTreeRegressor(
+        maxDepth=conditions, minInstancesPerNode=min_examples, maxBins=256, seed=47
+    )
+    tree = tree_nodes(examples.rows.sparkSession, estimator.fit(training_rows(examples, split)))
+    nodes = {node.id: node for node in tree.collect()}
+
+    def describe(number: int, path: list[str]) -> Column:
+        node = nodes[number]
+        if node.feature is None:
+            return F.lit(" and ".join(path) or EVERYONE)
+        feature, cut = split.preparation.features[node.feature], float(f"{node.threshold:.8g}")
+        low = describe(node.low, [*path, f"[{feature.name}] <= {cut}"])
+        high = describe(node.high, [*path, f"[{feature.name}] > {cut}"])
+        return F.when(F.expr(f"{feature.sql} <= {double_sql(cut)}"), low).otherwise(high)
+
+    return describe(0, [])

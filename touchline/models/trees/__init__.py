@@ -1,6 +1 @@
-"""Growing the trees that forests and boosting are made of.
-
-Every tree is fitted by least squares to binned features. On 0/1 labels that is the Gini criterion,
-and on residuals it is gradient boosting. ``in_passes`` splits nodes of any size by aggregating over
-all partitions; ``in_task`` makes the same splits on rows that are counted to fit in one partition.
-"""
+"""The small regression trees of ``boosting``, fitted by least squares to binned features."""

@@ -1,83 +1,28 @@
 """Quantile bins, which turn each feature value into a one-byte code."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from touchline.functions.batches import list_matrix, parts_by
-from touchline.functions.frames import with_fields
-from touchline.operators.ordering import running_totals
 
 # A cut keeps this share of its size away from its quantile, so it never divides rounding noise.
-CUT_MARGIN = 1e-12
+_CUT_MARGIN = 1e-12
 
 
 def bin_cuts(matrix: np.ndarray, bins: int) -> np.ndarray:
-    """Per feature, cuts at every ``bins``-th part of the rows, starting with the least value."""
-    ranks = np.arange(bins - 1) * len(matrix) // bins
-    return _cuts([np.sort(values)[ranks] for values in matrix.T], bins)
-
-
-def bin_codes(matrix: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The number of cuts below each value, with one row per feature."""
-    return np.array([np.searchsorted(*pair) for pair in zip(cuts, matrix.T)], dtype=np.uint8)
-
-
-def find_cuts(vectors: DataFrame, splits: int, width: int, bins: int) -> np.ndarray:
-    """``bin_cuts`` of every split's training vectors, from exact ranks across tasks."""
-    counts = (
-        vectors.select("split", F.posexplode("vector").alias("feature", "value"))
-        .groupBy("split", "feature", "value")
-        .agg(F.count("*").alias("n"))
-    )
-
-    def ranks_below(rows: str) -> str:
-        return f"least(({rows} * {bins} + n_total - 1) div n_total, {bins - 1})"
-
-    held = F.expr(f"{ranks_below('n_through')} - {ranks_below('(n_through - n)')} AS ranks")
-    ranked = running_totals(counts, ["split", "feature"], ["value"], ["n"])
-    at_ranks = ranked.select("split", "feature", "value", held).where(F.col("ranks") > 0)
-    found = defaultdict(list)
-    for split, feature, value, ranks in at_ranks.collect():
-        found[split, feature] += [value] * ranks
-    return np.array([_cuts([found[s, f] for f in range(width)], bins) for s in range(splits)])
-
-
-def with_codes(vectors: DataFrame, cuts: np.ndarray) -> DataFrame:
-    """Replace each ``vector`` by ``codes``, which has one byte per feature."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split, part in parts_by("split", batches):
-            codes = bin_codes(list_matrix(part, "vector"), cuts[split])
-            buffers = [None, pa.py_buffer(codes.T.tobytes())]
-            packed = pa.Array.from_buffers(pa.binary(len(codes)), part.num_rows, buffers)
-            yield part.drop_columns("vector").append_column("codes", packed.cast(pa.binary()))
-
-    return vectors.mapInArrow(encode, with_fields(vectors.drop("vector"), "codes binary"))
-
-
-def code_matrix(part: pa.RecordBatch) -> np.ndarray:
-    """The ``codes`` of a batch, with one row per example."""
-    packed = part["codes"].cast(pa.binary(len(part["codes"][0].as_py())))
-    width = packed.type.byte_width
-    flat = np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width, packed.offset * width)
-    return flat.reshape(-1, width)
-
-
-def _cuts(quantiles: Sequence[Sequence[float]], bins: int) -> np.ndarray:
-    """Per feature, a cut just above each quantile, in ascending order and padded with infinity.
+    """Per feature, ascending cuts after every ``bins``-th part of the rows, padded with infinity.
 
     A value so common that it is several quantiles is also cut off from the values just below it.
     """
-    cuts = np.full((len(quantiles), bins), np.inf)
-    for row, values in zip(cuts, quantiles):
-        distinct, counts = np.unique(values, return_counts=True)
-        margins = CUT_MARGIN * np.abs(distinct)
+    bins = min(bins, len(matrix))
+    ranks = np.arange(1, bins) * len(matrix) // bins - 1
+    cuts = np.full((matrix.shape[1], bins), np.inf)
+    for row, values in zip(cuts, matrix.T):
+        distinct, counts = np.unique(np.sort(values)[ranks], return_counts=True)
+        margins = _CUT_MARGIN * np.abs(distinct)
         just_below = np.nextafter(distinct - margins, -np.inf)
         own = np.union1d(distinct + margins, just_below[counts > 1])
         row[: len(own)] = own
     return cuts
+
+
+def bin_codes(matrix: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The number of cuts below each value, with one row per feature."""
+    return np.array([np.searchsorted(*pair) for pair in zip(cuts, matrix.T)], dtype=np.uint8)

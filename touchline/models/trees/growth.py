@@ -1,24 +1,15 @@
-"""Growing a tree, or the branch of one, from a bounded number of rows inside a task."""
+"""Growing one tree from the bounded rows of a boosting run."""
 
 import numpy as np
 
 from touchline.functions.batches import PIECE, pick
-from touchline.models.trees.nodes import LEAF, SplitRule, Trees
+from touchline.models.trees.nodes import LEAF, Trees
 
-# The most feature values that one task may hold to grow trees by itself: 128 MiB of doubles, the
-# size of an ordinary input partition. Larger training sets are split by passes over all tasks.
-TASK_VALUES = 1 << 24
-
-# A row's amount is its weight times (_UNIT + target), so that one addition keeps both sums. With
-# targets in steps of 1 / _GRID, such sums are exact in a double up to a total weight of 2 ** 19.
+# A row's amount is _UNIT plus its target, so that one addition both counts and sums. With targets
+# in steps of 1 / _GRID, such sums are exact in a double for up to MAX_ROWS rows.
+MAX_ROWS = 500_000
 _UNIT = 2.0**20
 _GRID = 2.0**14
-_TASK_ROWS = 500_000
-
-
-def task_rows(task_values: int, width: int) -> int:
-    """The most rows of this many features from which one task may grow trees."""
-    return min(task_values // width, _TASK_ROWS)
 
 
 def on_grid(values: np.ndarray | float) -> np.ndarray:
@@ -27,43 +18,33 @@ def on_grid(values: np.ndarray | float) -> np.ndarray:
 
 
 def grow_tree(
-    codes: np.ndarray,
-    targets: np.ndarray,
-    rule: SplitRule,
-    weights: np.ndarray | int = 1,
-    random: np.random.Generator | None = None,
-    root: int = 1,
+    codes: np.ndarray, bins: int, targets: np.ndarray, max_depth: int, min_leaf: int
 ) -> tuple[Trees, np.ndarray]:
     """Grow a tree level by level. Return it, splitting at bin numbers, and each row's leaf.
 
-    ``targets`` lie ``on_grid`` between -1 and 1, and ``weights`` are whole numbers. Until a node is
-    split it is its own first child, with a cut that no code exceeds.
+    ``targets`` lie ``on_grid`` between -1 and 1. Until a node is split it is its own first child,
+    with a cut that no code exceeds.
     """
-    amounts = weights * (_UNIT + targets)
-    room = min(2 * len(amounts), 2 ** (rule.max_depth + 1))
-    node, feature, child = np.full(room, root), np.full(room, LEAF), np.arange(room)
+    amounts = _UNIT + targets
+    room = min(2 * len(amounts), 2 ** (max_depth + 1))
+    node, feature, child = np.ones(room, int), np.full(room, LEAF), np.arange(room)
     cut, gain, total = np.full(room, 255, np.uint8), np.zeros(room), np.full(room, amounts.sum())
     rows, leaf = np.arange(len(amounts)), np.zeros(len(amounts), np.intp)
     first, end, parents = 0, 1, None
-    while (is_open := rule.is_open(node[first:end], *_unpacked(total[first:end]))).any():
-        searched = first + is_open.nonzero()[0]
-        if rule.drawn:
-            offered = rule.offer(random, len(searched), len(codes))
-            own, slots = _rows_in(searched, leaf, end)
-            own_codes = pick(codes, pick(offered.T * len(rows), slots, axis=1) + own)
-            sums = np.empty((*offered.shape, rule.bins))
-            _fill_histograms(sums, own_codes, slots, pick(amounts, own))
-        elif parents is None:
-            sums = np.empty((1, len(codes), rule.bins))
+    for _ in range(max_depth):
+        searched = first + np.flatnonzero(_unpacked(total[first:end])[1] >= 2 * min_leaf)
+        if not len(searched):
+            break
+        if parents is None:
+            sums = np.empty((1, len(codes), bins))
             _fill_histograms(sums, codes, leaf, amounts)
         else:
             sums = _child_histograms(parents, codes, amounts, leaf, total[:end], searched)
 
-        column, at, left, best = _best_splits(sums, rule.min_leaf)
-        made = rule.accepts(best)
+        column, at, left, best = _best_splits(sums, min_leaf)
+        made = best > 0
         split, parents = searched[made], sums if made.all() else sums[made]
-        feature[split] = offered[made, column[made]] if rule.drawn else column[made]
-        cut[split], gain[split] = at[made], best[made]
+        feature[split], cut[split], gain[split] = column[made], at[made], best[made]
 
         first, end = end, end + 2 * len(split)
         lefts, rights = slice(first, end, 2), slice(first + 1, end, 2)
@@ -77,7 +58,7 @@ def grow_tree(
 
 
 def _unpacked(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The summed targets and the summed weights in summed amounts."""
+    """The summed targets and the number of rows in summed amounts."""
     weights = np.rint(amounts * (1 / _UNIT))
     return amounts - weights * _UNIT, weights
 

@@ -22,7 +22,7 @@ class Trees:
     """The nodes of one or more trees, tree after tree and in ascending ``node`` number.
 
     Node n has the children 2n and 2n + 1; a row goes to the second if its feature exceeds the
-    threshold. ``sizes`` counts each tree's nodes. A branch of a tree starts at a node other than 1.
+    threshold. ``sizes`` counts each tree's nodes.
     """
 
     sizes: np.ndarray
@@ -83,12 +83,6 @@ class Trees:
         """The same trees for rows in which feature f has the place ``numbers[f]``."""
         return replace(self, feature=np.where(self.feature == LEAF, LEAF, numbers[self.feature]))
 
-    def grafted(self, branches: "Trees") -> "Trees":
-        """This one tree, with each of the branches in place of the leaf at which it starts."""
-        both = Trees.joined([branches, self])
-        _, kept = np.unique(both.node, return_index=True)
-        return Trees.single(*(getattr(both, f.name)[kept] for f in fields(self)[1:]))
-
     def leaves(self, matrix: np.ndarray, trees: slice = slice(None)) -> np.ndarray:
         """For each row of features and each tree, the place in these arrays of the row's leaf."""
         roots, depth, child, column, threshold = self._routes
@@ -119,33 +113,5 @@ class Trees:
         earlier = splits.cumsum() - splits
         first_child = np.repeat(roots - 2 * earlier[roots], self.sizes) + 2 * earlier + 1
         child = np.where(splits, first_child, np.arange(len(splits)))
-        depth = int((self.node // np.repeat(self.node[roots], self.sizes)).max()).bit_length() - 1
+        depth = int(self.node.max()).bit_length() - 1
         return roots, depth, child, self.feature.clip(0), np.where(splits, self.threshold, np.inf)
-
-
-@dataclass(frozen=True)
-class SplitRule:
-    """When a node is split. ``drawn`` features are offered at each node, or all if it is 0."""
-
-    max_depth: int
-    min_leaf: int
-    bins: int
-    drawn: int = 0
-    until_pure: bool = False
-
-    def __post_init__(self):
-        if not (1 <= self.max_depth <= 62 and self.min_leaf >= 1 and 2 <= self.bins <= 256):
-            raise ValueError("trees need a depth of 1 to 62, leaves of 1 or more and 2 to 256 bins")
-
-    def is_open(self, nodes: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Whether nodes with these summed targets and weights are worth searching."""
-        room = (nodes < 2**self.max_depth) & (weights >= 2 * self.min_leaf)
-        return room & (targets > 0) & (targets < weights) if self.until_pure else room
-
-    def accepts(self, gain: np.ndarray) -> np.ndarray:
-        """Whether the best split is made; its gain is negative if there is none."""
-        return gain >= 0 if self.until_pure else gain > 0
-
-    def offer(self, random: np.random.Generator, nodes: int, width: int) -> np.ndarray:
-        """For each node, ``drawn`` different features in random order."""
-        return random.random((nodes, width)).argsort(axis=1)[:, : self.drawn]

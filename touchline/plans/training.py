@@ -26,7 +26,6 @@ from touchline.models.mllib import MllibClassifier
 from touchline.models.presets import CLASSIFIERS, COMPARISON_FOLDS, VOTERS
 from touchline.models.rules import learn_rules
 from touchline.models.selection import cross_validate, held_out_by_model
-from touchline.models.trees.nodes import SplitRule
 from touchline.operators.metrics import prediction
 from touchline.operators.neighbours import APPROXIMATE
 from touchline.operators.profiles import attribute_features, example_table
@@ -131,11 +130,10 @@ def mllib_leaderboard(
     spark: SparkSession, data_dir: str, folds: int = COMPARISON_FOLDS
 ) -> DataFrame:
     """Measure simple stock MLlib classifiers on the study's folds, as a floor for the others."""
-    estimators = {
-        "naive_bayes": NaiveBayes(modelType="gaussian"),
-        "shallow_tree": DecisionTreeClassifier(maxDepth=5, seed=47),
+    classifiers = {
+        "naive_bayes": MllibClassifier(NaiveBayes, {"modelType": "gaussian"}),
+        "shallow_tree": MllibClassifier(DecisionTreeClassifier, {"maxDepth": 5, "seed": 47}),
     }
-    classifiers = {name: MllibClassifier(estimator) for name, estimator in estimators.items()}
     return classifier_leaderboard(spark, data_dir, folds, classifiers)
 
 
@@ -160,7 +158,7 @@ def highlight_rules(
 ) -> DataFrame:
     """Sum up in a few rules of thumb which ratings earn a highlight, and how often."""
     examples = all_examples(*read_history(spark, data_dir))
-    rule = learn_rules(examples, SplitRule(conditions, min_examples, bins=64, until_pure=True))
+    rule = learn_rules(examples, conditions, min_examples)
     return examples.rows.groupBy(rule.alias("rule")).agg(
         F.count("*").alias("examples"),
         F.sum("label").alias("positives"),

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.filesystem import is_inside, locate
+from touchline.sources.filesystem import is_inside
 
 Result = TypeVar("Result")
 
@@ -52,35 +52,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class WorkingTable:
-    """The state of a long iteration: a cached scratch table that is rewritten now and then.
-
-    Each copy is written to the shared folder and removed once the next one is complete, so neither
-    the lineage nor the storage grows with the number of iterations.
-    """
-
-    def __init__(self, rows: DataFrame):
-        self._path, self.rows = self._write(rows)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from the present state, the new state."""
-        written = self._write(rows)
-        self.close()
-        self._path, self.rows = written
-
-    def close(self) -> None:
-        """Release the cache and remove the copy that this object wrote."""
-        self.rows.unpersist()
-        filesystem, path = locate(self.rows.sparkSession, self._path)
-        filesystem.delete(path, True)
-
-    @staticmethod
-    def _write(rows: DataFrame) -> tuple[str, DataFrame]:
-        path = new_folder(rows.sparkSession)
-        rows.write.parquet(path)
-        return path, rows.sparkSession.read.schema(rows.schema).parquet(path).persist()
-
-
 def partition_count(rows: DataFrame) -> int:
     """The number of partitions of stored or materialized rows."""
     return rows.rdd.getNumPartitions()
