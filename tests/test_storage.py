@@ -13,13 +13,13 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.tables import odd_tables, write_tables
 from touchline.plans import features, feeds, feeds_sql, ingest, ingest_sql, reports, reports_sql
 from touchline.sources import store
-from touchline.sources.store import StoredTable, read_stored
-from touchline.workspace import WorkingTable, shared_folder
+from touchline.sources.store import KeyedTable, StoredTable, read_stored
+from touchline.workspace import shared_folder
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), ["key"])
+    return KeyedTable(spark, str(tmp_path), ["key"], ["key"], buckets=3)
 
 
 @pytest.fixture
@@ -50,25 +50,27 @@ def test_a_failed_write_leaves_the_old_table(table, rows):
     assert_same_rows(table.read(), rows((1, "a"), (2, "c")))
 
 
-def test_many_change_sets_are_folded_into_a_full_copy(table, rows, monkeypatch):
+def test_many_change_sets_are_folded_into_a_copy_of_their_bucket(table, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_CHANGE_SETS", 2)
-    for key in range(4):
-        table.upsert(rows((key, "new"), (key - 1, "old")))
-    assert_same_rows(table.read(), rows(*((key, "old") for key in range(-1, 3)), (3, "new")))
+    table.replace(rows(*((key, "old") for key in range(20))))
+    for value in "abc":
+        table.upsert(rows((0, value)))
+    assert_same_rows(table.read(), rows((0, "c"), *((key, "old") for key in range(1, 20))))
+    assert len(list(Path(table.path).glob("00000004-buckets/key_bucket=*"))) == 1
     superseded = [Path(path).name for path in table.superseded()]
-    assert superseded == ["00000001-full", "00000002-changes", "00000003-changes"]
+    assert superseded == ["00000002-changes", "00000003-changes"]
 
 
-def test_a_working_table_removes_its_own_copies(spark):
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    before = set(scratch.iterdir())
-    state = WorkingTable(spark.range(3))
-    for _ in range(2):
-        state.rewrite(state.rows.withColumn("id", F.col("id") + 1))
-        assert len(set(scratch.iterdir()) - before) == 1
-    assert sorted(row.id for row in state.rows.collect()) == [2, 3, 4]
-    state.close()
-    assert set(scratch.iterdir()) == before
+def test_a_replayed_batch_is_appended_once(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for batch in (0, 1, 1):
+        table.append(rows((batch, "a")), batch)
+    assert_same_rows(table.read(), rows((0, "a"), (1, "a")))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(rows((1, "b")).withColumn("value", F.raise_error("stopped").cast("string")))
+    assert table.read().count() == 2 and not table.superseded()
+    table.replace(rows((2, "b")))
+    assert table.read().count() == 1 and len(table.superseded()) == 3
 
 
 def test_the_shared_folder_follows_the_setting(spark, tmp_path, settings):
@@ -136,9 +138,9 @@ def test_feeds_may_be_merged_in_any_parts_and_twice(spark, odd_dir, tmp_path, jo
     messages = random.Random(2).sample(tables[feed], len(tables[feed]))
     for number, part in enumerate([messages[::2], messages[1::2], messages[::2]]):
         data_dir = write_tables(tmp_path / str(number), {stored: tables[stored], feed: part})
-        merged = job(spark, data_dir, str(tmp_path / "out")).drop("outcome")
+        merged = job(spark, data_dir, str(tmp_path / "out"))
     expected = run_sql(odd_dir, getattr(feeds_sql, job.__name__.upper()))
-    assert_same_rows(merged, expected.select(merged.columns))
+    assert_same_rows(merged, expected)
 
 
 def test_a_refresh_writes_only_the_players_in_the_feeds(spark, odd_dir, tmp_path):

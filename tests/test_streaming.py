@@ -3,15 +3,14 @@
 All files and messages here are made up.
 """
 
-import json
 import random
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import odd_tables, write_tables
-from touchline.operators.messages import thin_copies
 from touchline.plans import scoring
+from touchline.sources.store import KeyedTable
 from touchline.streaming import arrivals, monitors, pairing, players, results_sql
 
 
@@ -60,11 +59,27 @@ def test_plain_files_are_ingested_as_they_appear(spark, tmp_path):
     assert sorted(stored.drop("file_id").collect()) == [(1, 1, 1.0), (1, 1, 2.0)]
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
-    feed = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS message_id")
-    passed_on = thin_copies(feed).toPandas().message_id
-    assert passed_on.nunique() == 20_001
-    assert (passed_on == -1).sum() == 3
+def test_a_batch_of_one_player_reads_and_writes_only_their_bucket(spark, tmp_path, monkeypatch):
+    messages, output, scanned = odd_tables()["rating_feed"], tmp_path / "out", []
+    player = next(message[6] for message in messages if message[6] is not None)
+    own = [message for message in messages if message[6] == player][::2]
+    others = [message for message in messages if message not in own]
+    data_dir = write_tables(tmp_path / "in", {"rating_feed": others})
+    players.stream_player_means(spark, data_dir, str(output))
+    before, read = set(output.glob("*/*/key_bucket=*")), KeyedTable.read
+
+    def watched_read(table, among=None):
+        rows = read(table, among)
+        scanned.extend(rows.inputFiles() if table.path.endswith("latest_ratings") else [])
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", watched_read)
+    write_tables(tmp_path / "in", {"rating_feed": own})
+    means = players.stream_player_means(spark, data_dir, str(output))
+    assert_same_rows(means, run_sql(data_dir, results_sql.STREAM_PLAYER_MEANS))
+    (bucket,) = {folder.name for folder in set(output.glob("*/*/key_bucket=*")) - before}
+    assert {path.split("/")[-2] for path in scanned} == {bucket}
+    assert len({folder.name for folder in before}) > 8
 
 
 def test_streamed_scores_end_as_the_batch_scores(spark, odd_dir, tmp_path):
@@ -81,21 +96,16 @@ def test_streamed_scores_end_as_the_batch_scores(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize("calls", [["rv", "rv", "rv"], ["rrr", "v", "vv"], ["vvv", "r", "rr"]])
-def test_pairs_are_found_whichever_feed_runs_ahead(spark, tmp_path, settings, calls):
-    settings("spark.sql.shuffle.partitions", "1")
-    feeds = {name: in_parts(odd_tables()[name], 3) for name in ("rating_feed", "verdict_feed")}
-    for call in calls:
+def test_pairs_are_found_in_shuffled_feeds_whichever_runs_ahead(spark, tmp_path, calls):
+    shuffled = {n: random.Random(3).sample(rows, len(rows)) for n, rows in odd_tables().items()}
+    feeds = {name: in_parts(shuffled[name], 3) for name in ("rating_feed", "verdict_feed")}
+    for number, call in enumerate(calls):
         tables = {
             name: [row for _ in range(call.count(name[0])) for row in parts.pop(0)]
             for name, parts in feeds.items()
         }
+        if number == 2:
+            forget_last_commit(tmp_path / "out")
         data_dir = write_tables(tmp_path / "in", tables)
-        pairs = pairing.stream_attach_labels(spark, data_dir, str(tmp_path / "out"))
+        pairs = pairing.stream_attach_labels(spark, data_dir, str(tmp_path / "out"), buckets=4)
     assert_same_rows(pairs, run_sql(data_dir, results_sql.STREAM_ATTACH_LABELS))
-
-    batches = (tmp_path / "out").glob("*_checkpoint/commits/[0-9]*")
-    marks = [json.loads(path.read_text().splitlines()[1]) for path in batches]
-    arrived = [message[2].timestamp() * 1000 for message in odd_tables()["verdict_feed"]]
-    watermark = max(mark["nextBatchWatermarkMs"] for mark in marks)
-    assert watermark < max(arrived)
-    assert (watermark > min(arrived)) == ("rv" in calls)

@@ -23,6 +23,12 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
 
 
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of ``keys`` that ``rows`` have, materialized, and broadcast if few."""
+    distinct = materialize(rows.select(*keys).distinct())
+    return broadcast_if_few(distinct, distinct.count())
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -49,8 +55,8 @@ def apply_in_tiles(
 
     ``shared`` must be bounded per key, as a piece of a model or an index is. ``rows`` need not be:
     a key's rows are dealt into as many tiles as they fill, by a hash of their ``identity`` columns.
+    ``rows`` are computed twice, first only to be counted, and are never stored.
     """
-    rows = materialize(rows)
     needed = materialize(rows.groupBy(*keys).agg((F.count("*") / tile_rows).alias("_tiles")))
     key_count, full_tiles = needed.agg(F.count("*"), F.ceil(total("_tiles"))).first()
     needed = broadcast_if_few(needed.withColumn("_tiles", F.ceil("_tiles")), key_count)

@@ -1,4 +1,6 @@
-"""Folder look-ups through Hadoop, so that they work on HDFS, object stores and local disks."""
+"""File access through Hadoop, so that it works on HDFS, object stores and local disks."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,3 +30,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(located):
         return []
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(located))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears under its name only when it is complete."""
+    filesystem, located = locate(spark, path)
+    draft = located.suffix(".draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(draft, located):
+        raise OSError(f"could not publish {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    filesystem, located = locate(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        return stream.readAllBytes().decode()

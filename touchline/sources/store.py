@@ -1,52 +1,52 @@
-"""Parquet output tables that change all at once or not at all."""
+"""Parquet output tables that change all at once or not at all.
 
+A table is a folder of numbered Parquet writes, of which only the finished ones count. Nothing is
+modified or deleted, so a job that stops leaves the old table or the new one, and running readers
+are never disturbed. A table has one writer at a time.
+"""
+
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.frames import stack
 from touchline.operators.joins import null_safe_join
-from touchline.sources.filesystem import child_names, exists
+from touchline.sources.filesystem import child_names, exists, publish_text, read_text
+
+# The number of buckets of a new keyed table, unless it is given another.
+BUCKETS = 16
 
-# A table is written anew once this many change sets lie on top of its last full copy.
+# A bucket is written anew once this many change sets lie on top of its last full copy.
 MAX_CHANGE_SETS = 16
 
-_VERSION_NAME = re.compile(r"(\d{8})-(full|changes)")
+_VERSION_NAME = re.compile(r"\d{8}-\w+")
+_LAYOUT = "_layout.json"
+_BUCKET = "key_bucket"
 _DELETED = "_deleted"
 _VERSION = "_version"
 
 
 class StoredTable:
-    """A folder of numbered Parquet writes, of which only the finished ones count.
+    """A table that is replaced as a whole, or that grows by the numbered batches of a stream."""
 
-    ``replace`` adds a full copy and ``upsert`` adds just the changed rows. Nothing is modified or
-    deleted, so a job that stops leaves the old table or the new one, and running readers are never
-    disturbed. A table has one writer at a time.
-    """
+    _finished_marker = "_SUCCESS"
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.keys = list(keys)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._current_versions())
+        return any(self._finished_versions())
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The present rows: the last full copy with all later change sets applied.
-
-        ``among`` has some of the key columns; only the rows that match it are then merged.
-        """
-        paths = [f"{self.path}/{version}" for version in self._current_versions()]
-        if not paths:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        parts = [self.spark.read.parquet(path) for path in paths]
-        if among is not None:
-            parts = [null_safe_join(part, among, among.columns, "left_semi") for part in parts]
-        return _merged(parts[0], parts[1:]) if parts[1:] else parts[0]
+    def read(self) -> DataFrame:
+        """The present rows."""
+        return self.spark.read.parquet(*(f"{self.path}/{v}" for v in self._current_versions()))
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The present rows, which ``build`` computes first if no write has finished yet."""
@@ -54,50 +54,150 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "full")
+        version = self._write(rows, "full")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{version}")
 
-    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
-        """Put ``rows`` in place of all stored rows with their keys, and return the keys written.
-
-        The keys in ``cleared`` lose their stored rows even if ``rows`` has none for them. Applying
-        the same change twice has no further effect, so a stream may replay a batch.
-        """
-        if not self.keys:
-            raise ValueError(f"an upsert into {self.path} needs the table's keys")
-        versions = self._current_versions()
-        if not versions:
-            return self.replace(rows).select(*self.keys)
-        if len(versions) > MAX_CHANGE_SETS:
-            self.replace(self.read())
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if cleared is not None:
-            removals = cleared.select(*self.keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        described = changes.withMetadata(_DELETED, {"keys": self.keys})
-        return self._write(described, "changes").select(*self.keys)
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a stream's batch, unless that batch is in the table already."""
+        if not next(self._finished_versions(), "").endswith(f"-batch{batch}"):
+            self._write(rows, f"batch{batch}")
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for the owner's retention job."""
-        current = self._current_versions()
-        return [f"{self.path}/{v}" for v in self._versions() if current and v < current[0]]
+        current = self._current_versions() if self.exists() else []
+        older = (v for v in self._versions() if v < max(current, default=""))
+        return [f"{self.path}/{version}" for version in older if version not in current]
 
     def _versions(self) -> list[str]:
         return list(filter(_VERSION_NAME.fullmatch, child_names(self.spark, self.path)))
 
+    def _finished_versions(self) -> Iterator[str]:
+        """The finished writes, newest first."""
+        for version in reversed(self._versions()):
+            if exists(self.spark, f"{self.path}/{version}/{self._finished_marker}"):
+                yield version
+
     def _current_versions(self) -> list[str]:
         current = []
-        for version in reversed(self._versions()):
-            if exists(self.spark, f"{self.path}/{version}/_SUCCESS"):
-                current.insert(0, version)
-                if version.endswith("full"):
-                    break
+        for version in self._finished_versions():
+            current.append(version)
+            if version.endswith("-full"):
+                break
+        if not current:
+            raise FileNotFoundError(f"no finished table at {self.path}")
         return current
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
         number = 1 + max((int(v.partition("-")[0]) for v in self._versions()), default=0)
-        path = f"{self.path}/{number:08d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        version = f"{number:08d}-{kind}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{version}", partitionBy=list(partition_by))
+        return version
+
+
+class KeyedTable(StoredTable):
+    """A table whose rows are replaced by key, partitioned by a hash of the keys ``bucket_by``.
+
+    Each bucket is a full copy with change sets on top, so a change writes just its rows and a
+    look-up reads just its buckets. A write is finished by a small file that lists every bucket's
+    parts. An existing table keeps the number of buckets that it was made with.
+    """
+
+    _finished_marker = _LAYOUT
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        bucket_by: Sequence[str] = ("player_id",),
+        buckets: int = BUCKETS,
+    ):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self._new_layout = {"keys": self.keys, "bucket_by": list(bucket_by), "buckets": buckets}
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The present rows, or those that match ``among``.
+
+        That has the columns ``bucket_by`` and any other keys, and should be materialized.
+        """
+        layout = self._layout()
+        if among is None:
+            return self._read(layout, range(layout["buckets"]))
+        touched = among.select(_bucket(layout)).distinct().collect()
+        return self._read(layout, (bucket for (bucket,) in touched), among)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        layout = self._new_layout | {"schema": rows.schema.jsonValue()}
+        if not set(layout["bucket_by"]) <= set(self.keys):
+            raise ValueError(f"{self.path} can be bucketed only by its keys")
+        self._add_part(layout | {"parts": [[] for _ in range(layout["buckets"])]}, rows, "buckets")
+        return self.read()
+
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of all stored rows with their keys.
+
+        The keys in ``cleared`` lose their stored rows even if ``rows`` has none for them. Applying
+        the same change twice has no further effect, so a stream may replay a batch.
+        """
+        if not self.exists():
+            self.replace(rows)
+            return
+        layout, changes = self._layout(), rows.withColumn(_DELETED, F.lit(False))
+        if cleared is not None:
+            removals = cleared.select(*layout["keys"], F.lit(True).alias(_DELETED))
+            changes = stack([changes, removals])
+        self._add_part(layout, changes, "changes")
+
+        due = [n for n, parts in enumerate(layout["parts"]) if len(parts) > MAX_CHANGE_SETS]
+        if due:
+            folded = self._read(layout, due)
+            layout["parts"] = [[] if n in due else p for n, p in enumerate(layout["parts"])]
+            self._add_part(layout, folded, "buckets")
+
+    def _layout(self) -> dict:
+        for newest in self._finished_versions():
+            return json.loads(read_text(self.spark, f"{self.path}/{newest}/{_LAYOUT}"))
+        raise FileNotFoundError(f"no finished table at {self.path}")
+
+    def _current_versions(self) -> list[str]:
+        return sorted({next(self._finished_versions())}.union(*self._layout()["parts"]))
+
+    def _add_part(self, layout: dict, rows: DataFrame, kind: str) -> None:
+        # Rebalancing gives each bucket few files, and still splits a hot bucket over tasks.
+        placed = rows.withColumn(_BUCKET, _bucket(layout)).hint("rebalance", _BUCKET)
+        version = self._write(placed, kind, [_BUCKET])
+        written = set(child_names(self.spark, f"{self.path}/{version}"))
+        for bucket, parts in enumerate(layout["parts"]):
+            if f"{_BUCKET}={bucket}" in written:
+                parts.append(version)
+        publish_text(self.spark, f"{self.path}/{version}/{_LAYOUT}", json.dumps(layout))
+
+    def _read(
+        self, layout: dict, buckets: Iterable[int], among: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's rows from the last change set that has the key, or else from the full copy."""
+        folders = defaultdict(list)
+        for bucket in buckets:
+            for version in layout["parts"][bucket]:
+                kind = version.partition("-")[2]
+                folders[kind].append(f"{self.path}/{version}/{_BUCKET}={bucket}")
+
+        def scan(kind: str, *more: Column) -> DataFrame:
+            schema = StructType.fromJson(layout["schema"]).add(_DELETED, "boolean")
+            rows = self.spark.read.schema(schema).parquet(*folders[kind]).select("*", *more)
+            return rows if among is None else null_safe_join(rows, among, among.columns, "semi")
+
+        copies, keys = scan("buckets").drop(_DELETED), layout["keys"]
+        if not folders["changes"]:
+            return copies
+        number = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).substr(1, 8)
+        changes = scan("changes", number.cast("int").alias(_VERSION))
+        newest = changes.groupBy(*keys).agg(F.max(_VERSION).alias(_VERSION))
+        changed = null_safe_join(changes.where(~F.col(_DELETED)), newest, newest.columns, "semi")
+        unchanged = null_safe_join(copies, newest, keys, "anti")
+        return unchanged.unionByName(changed.drop(_DELETED, _VERSION))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -106,17 +206,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The present rows of the stored table at ``path``."""
-    return StoredTable(spark, path).read()
-
-
-def _merged(full: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
-    """Each key's rows from the last change set that has the key, or else from the full copy."""
-    keys = change_sets[-1].schema[_DELETED].metadata["keys"]
-    changes = stack(rows.withColumn(_VERSION, F.lit(n)) for n, rows in enumerate(change_sets))
-    newest = changes.groupBy(*keys).agg(F.max(_VERSION).alias(_VERSION))
-    changed = changes.where(~F.col(_DELETED))
-    if len(change_sets) > 1:
-        changed = null_safe_join(changed, newest, [*keys, _VERSION], "left_semi")
-    unchanged = null_safe_join(full, newest, keys, "left_anti")
-    return unchanged.unionByName(changed.drop(_DELETED, _VERSION))
+    """The present rows of the stored or keyed table at ``path``."""
+    keyed = any(name.endswith("-buckets") for name in child_names(spark, path))
+    return (KeyedTable if keyed else StoredTable)(spark, path).read()
+
+
+def _bucket(layout: dict) -> Column:
+    # Equal values of different types hash differently, so they take the table's own types.
+    schema = StructType.fromJson(layout["schema"])
+    values = (F.col(name).cast(schema[name].dataType) for name in layout["bucket_by"])
+    return F.pmod(F.xxhash64(*values), layout["buckets"]).cast("int")

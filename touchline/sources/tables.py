@@ -21,6 +21,11 @@ def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "verdicts")
 
 
+def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All messages that revise the stored ratings and verdicts."""
+    return read_table(spark, data_dir, "rating_feed"), read_table(spark, data_dir, "verdict_feed")
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of arriving Parquet files."""
     # The file source takes a plain path to be a folder; a pattern matches a single file as well.
@@ -29,7 +34,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, data_dir: str, name: str, stream: bool = False) -> DataFrame:
-    """Delivered files, one row each: from their table, or else from a plain folder ``<name>``."""
+    """Delivered files: from their table, or else from a plain folder ``<name>``."""
     if exists(spark, f"{data_dir}/{name}.parquet"):
         return read_stream(spark, data_dir, name) if stream else read_table(spark, data_dir, name)
     return read_deliveries(_stream_reader(spark) if stream else spark.read, f"{data_dir}/{name}")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import total
 from touchline.schema import RATINGS
 from touchline.sources.delimited import parse_files
+from touchline.sources.store import StoredTable
 from touchline.sources.tables import read_files
-from touchline.streaming.runner import append_rows
+from touchline.streaming.runner import for_each_batch
 from touchline.workspace import new_folder
 
 
@@ -16,14 +17,18 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Append each arriving file to ``rating_lines`` exactly once, and sum up what each one gave.
 
-    The partition ``status=good`` is the typed table and ``status=bad`` the quarantine, while
-    ``status=header`` has one row per file, so that empty files are on record too. One commit covers
-    all three, so they never disagree about which files are in.
+    The rows with the ``status`` good are the typed table and the bad ones the quarantine, while
+    there is one header per file, so that empty files are on record too. One commit covers all
+    three, so they never disagree about which files are in.
     """
-    parsed = parse_files(read_files(spark, data_dir, "rating_files", stream=True), RATINGS)
-    status, path = F.col("status"), f"{output_dir or new_folder(spark)}/rating_lines"
-    stored = append_rows(parsed.where(status != "empty"), path, "status")
-    return stored.groupBy("file_id").agg(
+    table = StoredTable(spark, f"{output_dir or new_folder(spark)}/rating_lines")
+    status = F.col("status")
+
+    def store(files: DataFrame, batch: int) -> None:
+        table.append(parse_files(files, RATINGS).where(status != "empty"), batch)
+
+    for_each_batch(read_files(spark, data_dir, "rating_files", stream=True), table.path, store)
+    return table.read().groupBy("file_id").agg(
         F.count_if(status == "good").alias("stored_rows"),
         F.count_if(status == "bad").alias("bad_lines"),
         total("attribute_value").alias("value_sum"),

@@ -1,83 +1,85 @@
 """Daily figures on the feeds.
 
-A message counts once however late or often it arrives, so these streams remember every message id
-and set no watermark. On a long-lived feed, keep that state on disk with the RocksDB state store.
+A message counts once however late or often it arrives, so these streams count the deliveries of
+every message id and set no watermark. Tasks add up copies before the shuffle, so a device that
+keeps resending floods none of them. On a long-lived feed, use the RocksDB state store.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import all_present, is_finite, utc_day
-from touchline.functions.frames import stack
-from touchline.operators.messages import is_late, thin_copies
+from touchline.operators.messages import is_late
 from touchline.schema import KNOWN_LABELS, RATING_KEYS
-from touchline.sources.store import StoredTable
+from touchline.sources.store import BUCKETS, KeyedTable
 from touchline.sources.tables import read_stream
-from touchline.streaming.runner import apply_updates
+from touchline.streaming.runner import keep_summary
 from touchline.workspace import new_folder
 
 
 def stream_daily_class_distribution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Keep ``daily_classes``, the balance of verdicts per UTC day on which they were decided."""
-    path = f"{output_dir or new_folder(spark)}/daily_classes"
-    table = StoredTable(spark, path, ["day", "label_class"])
-    apply_updates(daily_classes(read_stream(spark, data_dir, "verdict_feed")), path, table.upsert)
-    that_day = F.sum("messages").over(Window.partitionBy("day"))
-    return table.read().withColumn("share", F.col("messages") / that_day)
-
+    """Keep ``daily_classes``, the balance of verdicts per UTC day on which they were decided.
 
-def daily_classes(verdict_feed: DataFrame) -> DataFrame:
-    """The running count of messages per day and verdict, with hand-typed ones as ``other``."""
+    Hand-typed verdicts are counted as ``other``.
+    """
     label = F.col("potential_label")
-    return (
-        verdict_feed.where(all_present("decided_at", "potential_label"))
-        .select(
-            "message_id",
-            utc_day("decided_at").alias("day"),
-            F.when(label.isin(*KNOWN_LABELS), label).otherwise("other").alias("label_class"),
-        )
-        .transform(thin_copies)
-        .dropDuplicates(["message_id"])
-        .groupBy("day", "label_class")
-        .agg(F.count("*").alias("messages"))
+    feed = read_stream(spark, data_dir, "verdict_feed")
+    messages = feed.where(all_present("decided_at", "potential_label")).select(
+        "message_id",
+        utc_day("decided_at").alias("day"),
+        F.when(label.isin(*KNOWN_LABELS), label).otherwise("other").alias("label_class"),
     )
 
+    def balance(distinct: DataFrame) -> DataFrame:
+        counts = distinct.groupBy("day", "label_class").agg(F.count("*").alias("messages"))
+        that_day = F.sum("messages").over(Window.partitionBy("day"))
+        return counts.withColumn("share", F.col("messages") / that_day)
+
+    path = f"{output_dir or new_folder(spark)}/daily_classes"
+    return _keep_daily(messages, balance, path, buckets)
+
 
 def stream_feed_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Keep ``feed_quality``: per UTC day of arrival, the repeated, incomplete and late ratings."""
-    path = f"{output_dir or new_folder(spark)}/feed_quality"
-    table = StoredTable(spark, path, ["day"])
-    apply_updates(daily_quality(read_stream(spark, data_dir, "rating_feed")), path, table.upsert)
-    return table.read()
+    """Keep ``feed_quality``: per UTC day of arrival, the repeated, incomplete and late ratings.
 
-
-def daily_quality(rating_feed: DataFrame) -> DataFrame:
-    """The running figures per day: ``deliveries`` counts every row, the rest each message once."""
-    feed = rating_feed.withColumn("day", utc_day("received_at"))
-    deliveries = feed.select("day", F.lit(True).alias("delivery"))
-    messages = feed.select(
+    ``deliveries`` counts every row, and the other figures each message once.
+    """
+    messages = read_stream(spark, data_dir, "rating_feed").select(
         "message_id",
-        "day",
+        utc_day("received_at").alias("day"),
         (~all_present(*RATING_KEYS)).alias("missing_ids"),
         is_late("rated_at").alias("late"),
         F.col("rated_at").isNull().alias("undated"),
         F.when(is_finite("attribute_value"), F.col("attribute_value")).alias("value"),
     )
-    return (
-        stack([deliveries, thin_copies(messages).dropDuplicates(["message_id"])])
-        .groupBy("day")
-        .agg(
-            F.count("delivery").alias("deliveries"),
-            F.count("message_id").alias("messages"),
+
+    def quality(distinct: DataFrame) -> DataFrame:
+        return distinct.groupBy("day").agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("messages"),
             F.count_if("missing_ids").alias("missing_ids"),
-            (F.count("message_id") - F.count("value")).alias("missing_values"),
+            F.count_if(F.isnull("value")).alias("missing_values"),
             F.count_if("late").alias("late"),
             F.count_if("undated").alias("undated"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-    )
+
+    path = f"{output_dir or new_folder(spark)}/feed_quality"
+    return _keep_daily(messages, quality, path, buckets)
+
+
+def _keep_daily(
+    messages: DataFrame, summarise: Callable[[DataFrame], DataFrame], path: str, buckets: int
+) -> DataFrame:
+    """Keep at ``path`` each day's summary of its distinct messages and their ``deliveries``."""
+    spark = messages.sparkSession
+    counted = messages.groupBy(*messages.columns).agg(F.count("*").alias("deliveries"))
+    distinct = KeyedTable(spark, f"{path}_messages", ["day", "message_id"], ["day"], buckets)
+    return keep_summary(counted, distinct, KeyedTable(spark, path, ["day"], ["day"], 1), summarise)

@@ -1,79 +1,90 @@
-"""Pairing streaming ratings with the verdicts that scouts enter around the same time."""
+"""Pairing streaming ratings with the verdicts that scouts enter around the same time.
+
+The feeds may arrive in any order, so no watermark could tell when a message has met its last
+partner. Both sides are kept in tables that are bucketed by period instead, and a batch reads only
+the periods that it can reach.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.messages import LATE_AFTER, is_late, standing, thin_copies
+from touchline.functions.frames import stack
+from touchline.operators.joins import distinct_keys, null_safe_join
+from touchline.operators.messages import is_late, standing
 from touchline.schema import VERDICT_KEYS
+from touchline.sources.store import BUCKETS, KeyedTable, StoredTable
 from touchline.sources.tables import read_stream
-from touchline.streaming.runner import append_rows
-from touchline.workspace import new_folder
+from touchline.streaming.runner import for_each_batch
+from touchline.workspace import materialize, new_folder
 
 # A rating and a verdict belong together if the scout entered them at most this far apart.
 PAIRING_WINDOW = timedelta(hours=72)
 
+_WINDOW_MICROS = PAIRING_WINDOW // timedelta(microseconds=1)
+_MEETING = (*VERDICT_KEYS, "period")
+_RATING = ("position_id", "attribute_id", "attribute_value")
+
 
 def stream_attach_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
-    """Append to ``labelled_ratings`` each rating with the verdicts entered within three days."""
+    """Append to ``labelled_ratings`` each rating with the verdicts entered within three days.
+
+    Withdrawn ratings are ignored, as are messages without a time of their own or received over a
+    week after it. Each pair is stored once, however often its messages arrive.
+    """
+    output_dir = output_dir or new_folder(spark)
+    pairs = StoredTable(spark, f"{output_dir}/labelled_ratings")
+    keys = ["is_rating", "message_id", *_MEETING]
+    seen = KeyedTable(spark, f"{output_dir}/timely_messages", keys, ["period"], buckets)
+
+    def pair_batch(arrived: DataFrame, batch: int) -> None:
+        arrived = materialize(arrived.dropDuplicates(keys))
+        earlier = arrived.limit(0)
+        if seen.exists():
+            earlier = materialize(seen.read(among=distinct_keys(arrived, _MEETING)))
+        new = null_safe_join(arrived, earlier.select(*keys), keys, "anti")
+        # The pairs go first: should the job stop in between, the replay finds the same rows new.
+        pairs.append(stack([_pair(new, stack([new, earlier])), _pair(earlier, new)]), batch)
+        seen.upsert(new)
+
     feeds = (read_stream(spark, data_dir, name) for name in ("rating_feed", "verdict_feed"))
-    return append_rows(pair_feeds(*feeds), f"{output_dir or new_folder(spark)}/labelled_ratings")
+    for_each_batch(_timely_messages(*feeds), pairs.path, pair_batch)
+    return pairs.read()
 
 
-def pair_feeds(
-    rating_feed: DataFrame,
-    verdict_feed: DataFrame,
-    disorder: timedelta = timedelta(days=1),
-    salts: int = 4,
-) -> DataFrame:
-    """One row per rating and verdict message with the same four ids, within ``PAIRING_WINDOW``.
+def _timely_messages(rating_feed: DataFrame, verdict_feed: DataFrame) -> DataFrame:
+    """Each rating in its own ``period``, and each verdict in the two that it can reach."""
 
-    Withdrawn, late and undated messages are ignored, so old state is cleared whenever both feeds
-    move on. A feed must arrive in the order of ``received_at``, give or take ``disorder``; either
-    may run ahead of the other. A key's ratings are split by period and then ``salts`` ways, and a
-    verdict goes to all parts of the two periods that it can reach.
-    """
-    window = PAIRING_WINDOW // timedelta(microseconds=1)
-    rated, decided = F.unix_micros("rated_at"), F.unix_micros("decided_at")
+    def placed(feed: DataFrame, own_time: str, *shifts: int) -> DataFrame:
+        entered = F.unix_micros(own_time)
+        periods = F.explode(F.array(*(_period(entered + shift) for shift in shifts)))
+        timely = feed.where(~is_late(own_time)).withColumn("period", periods)
+        return timely.withColumn("entered", entered).drop(own_time, "received_at")
 
-    def period(instant: Column) -> Column:
-        return instant - F.pmod(instant, 2 * window)
+    ratings = placed(standing(rating_feed), "rated_at", 0).drop("analysis_id", "withdrawn")
+    verdicts = placed(verdict_feed, "decided_at", -_WINDOW_MICROS, _WINDOW_MICROS)
+    return stack(own.withColumn("is_rating", F.lit(own is ratings)) for own in (ratings, verdicts))
 
-    ratings = _timely(standing(rating_feed), "rated_at", disorder).withColumns(
-        {"period": period(rated), "salt": F.pmod(F.hash("message_id"), salts)}
-    )
-    verdicts = (
-        _timely(verdict_feed, "decided_at", disorder)
-        .withColumn("period", F.explode(F.array(*(period(decided + s) for s in (-window, window)))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    same_part = [ratings[k].eqNullSafe(verdicts[k]) for k in (*VERDICT_KEYS, "period", "salt")]
-    # Spark clears state by an interval, but intervals follow the session's daylight saving time.
-    rated_at, wider = F.col("rated_at"), PAIRING_WINDOW + timedelta(hours=2)
-    near = F.col("decided_at").between(rated_at - wider, rated_at + wider)
-    return ratings.join(verdicts, [*same_part, near, F.abs(rated - decided) <= window]).select(
-        ratings.message_id.alias("rating_message_id"),
-        verdicts.message_id.alias("verdict_message_id"),
-        ratings.player_id,
-        "position_id",
-        "attribute_id",
-        "attribute_value",
-        "potential_label",
-    )
 
+def _period(instant: Column) -> Column:
+    return instant - F.pmod(instant, 2 * _WINDOW_MICROS)
 
-def _timely(feed: DataFrame, own_time: str, disorder: timedelta) -> DataFrame:
-    """Each message that arrived in time, once, with a watermark on the time of its device.
 
-    A device clock far in the future would drag that watermark along and make good messages look
-    late. Spark follows the earliest of all watermarks, so a branch that passes on no rows but
-    watches the times of arrival holds it back.
+def _pair(with_ratings: DataFrame, with_verdicts: DataFrame) -> DataFrame:
+    """The ratings among some messages, each with its verdicts among others.
+
+    This is a batch join, so adaptive execution splits a hot key as far as its load requires.
     """
-    delay = f"{int((LATE_AFTER + disorder).total_seconds()) + 1} seconds"
-    messages = thin_copies(feed.where(~is_late(own_time))).withWatermark(own_time, delay)
-    arrivals = feed.withColumn(own_time, F.col("received_at")).withWatermark(own_time, delay)
-    guarded = messages.unionByName(arrivals.where(F.col(own_time).isNull()))
-    return guarded.drop("received_at").dropDuplicates(["message_id", own_time])
+    verdicts = with_verdicts.where("NOT is_rating").selectExpr(
+        *_MEETING, "message_id AS verdict_message_id", "entered AS decided", "potential_label"
+    )
+    ratings = with_ratings.where("is_rating").drop("potential_label")
+    ids = F.col("message_id").alias("rating_message_id"), "verdict_message_id", "player_id"
+    return (
+        null_safe_join(ratings, verdicts, _MEETING)
+        .where(F.abs(F.col("entered") - F.col("decided")) <= _WINDOW_MICROS)
+        .select(*ids, *_RATING, "potential_label")
+    )

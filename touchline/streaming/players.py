@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from touchline.models.logistic import Logistic
 from touchline.models.persistence import SavedModel
-from touchline.operators.joins import broadcast_if_few
 from touchline.operators.labels import without_goalkeepers
 from touchline.operators.messages import latest_messages, standing
 from touchline.operators.metrics import prediction
@@ -13,43 +12,40 @@ from touchline.operators.profiles import candidate_table
 from touchline.operators.reshape import usable_values
 from touchline.plans.scoring import train_and_save
 from touchline.schema import CANDIDATE_KEYS, RATING_KEYS
-from touchline.sources.store import StoredTable
+from touchline.sources.store import BUCKETS, KeyedTable
 from touchline.sources.tables import read_stream
-from touchline.streaming.runner import apply_updates
+from touchline.streaming.runner import for_each_batch, keep_summary
 from touchline.workspace import materialize, new_folder
 
 
 def stream_player_means(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep ``player_means`` current as ratings, corrections and withdrawals arrive, however late.
 
     The stream tracks the latest message per rating in ``latest_ratings``, and each batch recomputes
     the means that its ratings belong to. A correction may move a rating to another position, so the
-    means are replaced per player and attribute.
+    means are replaced per player and attribute. Only those players' ``buckets`` are read.
     """
     output_dir = output_dir or new_folder(spark)
-    latest = StoredTable(spark, f"{output_dir}/latest_ratings", RATING_KEYS)
-    means = StoredTable(spark, f"{output_dir}/player_means", ["player_id", "attribute_id"])
+    latest = KeyedTable(spark, f"{output_dir}/latest_ratings", RATING_KEYS, buckets=buckets)
+    mean_keys = ["player_id", "attribute_id"]
+    means = KeyedTable(spark, f"{output_dir}/player_means", mean_keys, buckets=buckets)
 
-    def apply(changed: DataFrame) -> None:
-        touched = materialize(latest.upsert(changed).select(*means.keys).distinct())
-        ratings = latest.read(among=broadcast_if_few(touched, touched.count()))
+    def average(ratings: DataFrame) -> DataFrame:
         outfield = without_goalkeepers(standing(ratings))
-        current = (
+        return (
             usable_values(outfield, CANDIDATE_KEYS, "attribute_id", "attribute_value")
             .groupBy(*CANDIDATE_KEYS, "attribute_id")
             .agg(F.count("*").alias("value_count"), F.avg("attribute_value").alias("mean_value"))
         )
-        means.upsert(current, cleared=touched)
 
     feed = read_stream(spark, data_dir, "rating_feed").drop("received_at", "analysis_id")
-    apply_updates(latest_messages(feed, RATING_KEYS, "rated_at"), means.path, apply)
-    return means.read()
+    return keep_summary(latest_messages(feed, RATING_KEYS, "rated_at"), latest, means, average)
 
 
 def stream_score_new_players(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep ``scores``, each candidate's chance of being highlighted, current as ratings arrive.
 
@@ -60,12 +56,12 @@ def stream_score_new_players(
     if not SavedModel.exists(spark, f"{output_dir}/model"):
         train_and_save(spark, data_dir, {"logistic": Logistic()}, f"{output_dir}/model")
     saved = SavedModel.load(spark, f"{output_dir}/model")
-    scores = StoredTable(spark, f"{output_dir}/scores", CANDIDATE_KEYS)
+    scores = KeyedTable(spark, f"{output_dir}/scores", CANDIDATE_KEYS, buckets=buckets)
 
-    def apply(changed: DataFrame) -> None:
+    def apply(changed: DataFrame, _: int) -> None:
         scored = saved.model.score(materialize(changed), [*CANDIDATE_KEYS, "value_count"])
         scores.upsert(scored.withColumn("predicted_label", saved.label_of(prediction())))
 
     candidates = candidate_table(read_stream(spark, data_dir, "new_ratings"), saved.features)
-    apply_updates(candidates, scores.path, apply)
+    for_each_batch(candidates, scores.path, apply)
     return scores.read()

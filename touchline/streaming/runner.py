@@ -7,28 +7,47 @@ the last finished batch, whether the earlier call ended or was stopped.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from touchline.operators.joins import distinct_keys
+from touchline.sources.store import KeyedTable
+from touchline.workspace import materialize
 
-def append_rows(stream: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Append the stream to a Parquet table exactly once, and return the whole table."""
-    writer = stream.writeStream.format("parquet").option("path", path)
-    _catch_up(writer.partitionBy(*partition_by) if partition_by else writer, f"{path}_checkpoint")
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
-
-def apply_updates(aggregate: DataFrame, path: str, apply: Callable[[DataFrame], object]) -> None:
-    """Hand each batch's changed rows to ``apply``, which maintains the table at ``path``.
+def for_each_batch(stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand the new or changed rows of each numbered batch to ``apply``, which maintains ``path``.
 
     A batch is replayed if the job stops during it, so applying it twice must do no harm.
     """
-    writer = aggregate.writeStream.outputMode("update")
-    _catch_up(writer.foreachBatch(lambda changed, _: apply(changed)), f"{path}_checkpoint")
-
-
-def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", f"{path}_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def keep_summary(
+    aggregate: DataFrame,
+    details: KeyedTable,
+    summary: KeyedTable,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Keep a streaming aggregate in ``details``, and return its second aggregation, ``summary``.
+
+    Spark cannot chain two aggregations that both revise their rows. So each batch recomputes the
+    keys of the summary that it touches, from just their buckets of the details.
+    """
+
+    def apply(changed: DataFrame, _: int) -> None:
+        changed = materialize(changed)
+        details.upsert(changed)
+        touched = distinct_keys(changed, summary.keys)
+        summary.upsert(summarise(details.read(among=touched)), cleared=touched)
+
+    for_each_batch(aggregate, summary.path, apply)
+    return summary.read()
