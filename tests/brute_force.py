@@ -79,8 +79,10 @@ def neighbours(training: pd.DataFrame, other: pd.DataFrame, other_players: bool
     known, players, found = training.to_numpy(), key(training, "player_id"), []
     for vector, player in zip(other.to_numpy(), key(other, "player_id")):
         squared = ((known - vector) ** 2).sum(axis=1)
-        order = np.argsort(squared.round(6), kind="stable")
-        nearest = (order[players[order] != player] if other_players else order)[:5]
+        allowed = np.flatnonzero(players != player) if other_players else np.arange(len(known))
+        rounded = squared[allowed].round(6)
+        close = np.flatnonzero(rounded <= np.sort(rounded)[:5].max(initial=0))
+        nearest = allowed[close[np.argsort(rounded[close], kind="stable")[:5]]]
         found.append((nearest, np.sqrt(squared[nearest])))
     return found
 

@@ -1,7 +1,8 @@
 """Nearest neighbours by Euclidean distance, without a cross join.
 
-Known rows are grouped into cells around k-means centres. A query first searches its own cell, which
-bounds the distance to its last neighbour, and then only the cells whose border lies within that
+Known rows are grouped into cells around k-means centres, and a query first searches a fixed number
+of the nearest cells. The approximate search ends there. For the exact one, that bounds the distance
+to the last neighbour, and it goes on to the cells whose border and radius let them lie within the
 bound (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). Tasks
 compare bounded tiles by matrix products and emit just the best few rows per query.
 
@@ -15,12 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.batches import column_values, list_matrix
 from touchline.functions.frames import with_fields
-from touchline.operators.joins import apply_in_tiles, null_safe_join
+from touchline.operators.joins import apply_in_tiles, broadcast_if_few, null_safe_join
 from touchline.operators.ordering import top_per_group
 from touchline.workspace import materialize
 
@@ -41,14 +42,16 @@ _CHUNK = 1 << 19
 class NeighbourSearch:
     """How many neighbours to find, and how thoroughly.
 
-    A cell is searched if its border is within ``reach`` times the query's bound. At 1 the result is
-    exact. Below 1 no neighbour is more than 1 / ``reach`` times as far as the true one, and in many
-    dimensions nearly all are the true ones. A cell is stored in blocks of about ``block_rows``.
+    Cells have about ``cell_rows`` rows, or the square root of all rows if that is more, and are
+    stored in blocks of about ``block_rows``. A query searches its ``probes`` nearest cells, so its
+    work grows with that square root at most. If ``exact``, it then searches every other cell that
+    could hold a closer row.
     """
 
     count: int = 5
-    reach: float = 1.0
-    cell_rows: int = 16_384
+    probes: int = 1
+    exact: bool = True
+    cell_rows: int = 2048
     block_rows: int = 32_768
     seed: int = 47
 
@@ -57,11 +60,11 @@ class NeighbourSearch:
         cells = min(math.ceil(size / self.cell_rows), math.isqrt(size), MAX_CELLS)
         if cells < 2:
             return np.zeros((1, width))
-        points = known.select("vector", F.lit(0).alias("cell"))
+        points = known.select("vector")
         seeds = points.orderBy(F.xxhash64(F.lit(self.seed), "vector")).limit(cells)
         centres = list_matrix(seeds.toArrow(), "vector").copy()
         for _ in range(_CENTRING_PASSES):
-            placed = points.mapInArrow(partial(_place, centres), points.schema)
+            placed = points.mapInArrow(partial(_place, centres), with_fields(points, _PLACE))
             values = placed.select("cell", F.posexplode("vector").alias("place", "value"))
             cell, place, mean = values.groupBy("cell", "place").avg("value").toArrow().columns
             centres[cell, place] = mean
@@ -93,46 +96,53 @@ class NeighbourSearch:
         Ties go to the smaller ``known_keys``. Rows equal in the key ``differing`` never match.
         """
         blocks, cells = self._index(known, known_keys, centres)
-        queries = queries.select("space", *query_keys, "vector", F.lit(math.inf).alias("bound"))
-        tiles = partial(apply_in_tiles, shared=blocks, keys=_BLOCK, identity=query_keys)
-        probes = with_fields(queries, "cell int, block int")
-        if len(centres) > 1:
-            at_home = queries.mapInArrow(partial(cells.probe, None), probes)
-            queries = tiles(at_home, work=partial(self._bound, differing), schema=queries.schema)
-
         names = [f"neighbour_{key}" for key in known_keys]
         identified = ", ".join(f"neighbour_{key} {dict(known.dtypes)[key]}" for key in known_keys)
         measures = f"{identified}, nearness double, distance double"
         found = with_fields(queries.select(*query_keys), measures)
-        in_reach = queries.mapInArrow(partial(cells.probe, self.reach), probes)
         match = partial(self._match, query_keys, known_keys, differing)
-        matches = tiles(in_reach, work=match, schema=found)
-        return top_per_group(matches, query_keys, ["nearness", *names], self.count).drop("nearness")
+
+        def routed(asking: DataFrame, probes: int | None) -> DataFrame:
+            listing = with_fields(asking, "block array<int>")
+            return asking.mapInArrow(partial(cells.route, probes), listing)
+
+        def search(asking: DataFrame, unvisited: Column) -> DataFrame:
+            block = F.explode(unvisited).alias("block")
+            visits = asking.select(*query_keys, "vector", "bound", block)
+            return apply_in_tiles(visits, blocks, ["block"], query_keys, match, found)
+
+        def best(matches: DataFrame) -> DataFrame:
+            return top_per_group(matches, query_keys, ["nearness", *names], self.count)
+
+        unbounded = queries.select("space", *query_keys, "vector", F.lit(math.inf).alias("bound"))
+        probing = materialize(routed(unbounded, self.probes))
+        near = best(search(probing, F.col("block")))
+        if not self.exact or len(centres) <= self.probes:
+            return near.drop("nearness")
+        near = materialize(near)
+        last = near.where(F.col("rank") == self.count).select(*query_keys, "nearness")
+        bounded = null_safe_join(probing, last, query_keys, "left").selectExpr(
+            "space", *query_keys, "vector", "coalesce(nearness, bound) AS bound", "block AS visited"
+        )
+        others = search(routed(materialize(bounded), None), F.array_except("block", "visited"))
+        return best(others.unionByName(near.drop("rank"))).drop("nearness")
 
     def _index(
         self, known: DataFrame, keys: Sequence[str], centres: np.ndarray
     ) -> tuple[DataFrame, "_Cells"]:
-        placed = known.select("space", *keys, "vector", F.lit(0).alias("cell"))
-        if len(centres) > 1:
-            placed = materialize(placed.mapInArrow(partial(_place, centres), placed.schema))
-        blocks = F.ceil(F.count("*") / self.block_rows).alias("blocks")
-        sizes = placed.groupBy("space", "cell").agg(blocks).toArrow()
-        counts: dict[int, np.ndarray] = {}
-        for size in sizes.to_pylist():
-            if size["space"] not in counts:
-                counts[size["space"]] = np.zeros(len(centres), dtype=np.int32)
-            counts[size["space"]][size["cell"]] = size["blocks"]
-        sized = null_safe_join(placed, known.sparkSession.createDataFrame(sizes), ["space", "cell"])
-        block = F.pmod(F.xxhash64(*keys), "blocks").cast("int")
-        return sized.withColumn("block", block).drop("blocks"), _Cells(centres, counts)
-
-    def _bound(self, differing: str | None, queries: pa.Table, known: pa.Table) -> pa.Table:
-        query, _, place, squared = _closest(queries, known, self.count, differing)
-        bound = np.full(queries.num_rows, np.inf)
-        last = place == self.count - 1
-        bound[query[last]] = squared[last]
-        kept = queries.column_names[: queries.column_names.index("bound")]
-        return queries.select(kept).append_column("bound", pa.array(bound))
+        """The known rows, each in a ``block`` of its cell, and the description of the cells."""
+        rows = known.select("space", *keys, "vector")
+        placed = materialize(rows.mapInArrow(partial(_place, centres), with_fields(rows, _PLACE)))
+        sizes = placed.groupBy("space", "cell").agg(
+            F.ceil(F.count("*") / self.block_rows).alias("blocks"), F.max("radius").alias("radius")
+        )
+        table = sizes.toArrow().sort_by([("space", "ascending"), ("cell", "ascending")])
+        blocks = column_values(table, "blocks")
+        table = table.append_column("first_block", pa.array(np.cumsum(blocks) - blocks))
+        layout = broadcast_if_few(known.sparkSession.createDataFrame(table), len(table))
+        block = (F.col("first_block") + F.pmod(F.xxhash64(*keys), "blocks")).cast("int")
+        dealt = placed.join(layout, ["space", "cell"]).select(*keys, "vector", block.alias("block"))
+        return dealt, _Cells(centres, table)
 
     def _match(
         self,
@@ -152,57 +162,71 @@ class NeighbourSearch:
 
 
 EXACT = NeighbourSearch()
-APPROXIMATE = NeighbourSearch(reach=0.3, cell_rows=1024)
+APPROXIMATE = NeighbourSearch(probes=16, exact=False, cell_rows=256)
 
-_BLOCK = ("space", "cell", "block")
+_PLACE = "cell int, radius double"
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """The centres, and per space the number of blocks in each cell."""
+    """The centres, and per ``space`` and ``cell``: ``radius``, ``first_block`` and ``blocks``."""
 
     centres: np.ndarray
-    block_counts: dict[int, np.ndarray]
+    table: pa.Table
 
-    def probe(
-        self, reach: float | None, batches: Iterator[pa.RecordBatch]
+    def route(
+        self, probes: int | None, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """Repeat each query for every block in ``reach``, or without it for one at its home."""
+        """List the blocks of each query's ``probes`` nearest cells, or else of all in its bound."""
         for batch in filter(len, batches):
             vectors, bounds = list_matrix(batch, "vector"), column_values(batch, "bound")
-            for space, counts in self.block_counts.items():
-                inside = np.flatnonzero(column_values(batch, "space") == space)
-                cells = np.flatnonzero(counts).astype(np.int32)
-                for rows in _chunks(inside, len(cells)):
-                    query, cell = _in_reach(vectors[rows], bounds[rows], self.centres[cells], reach)
-                    copies = 1 if reach is None else counts[cells[cell]]
-                    probe = np.repeat(np.arange(len(query)), copies)
-                    yield (
-                        batch.take(rows[query[probe]])
-                        .append_column("cell", pa.array(cells[cell[probe]]))
-                        .append_column("block", pa.array(_places(probe), pa.int32()))
-                    )
+            spaces = column_values(batch, "space")
+            for space in np.intersect1d(spaces, column_values(self.table, "space")):
+                own = self.table.filter(column_values(self.table, "space") == space)
+                centres, radii = self.centres[own["cell"]], column_values(own, "radius")
+                for rows in _chunks(np.flatnonzero(spaces == space), len(centres)):
+                    to_centres = _squared_distances(vectors[rows], centres)
+                    if probes is None:
+                        chosen = _in_reach(vectors[rows], bounds[rows], to_centres, centres, radii)
+                    else:
+                        nearest = np.argpartition(to_centres, min(probes, len(centres)) - 1)
+                        chosen = np.zeros(to_centres.shape, bool)
+                        np.put_along_axis(chosen, nearest[:, :probes], True, axis=1)
+                    yield batch.take(rows).append_column("block", _blocks_of(chosen, own))
+
+
+def _blocks_of(chosen: np.ndarray, cells: pa.Table) -> pa.ListArray:
+    """For each row of ``chosen``, the numbers of all blocks of the cells that it marks."""
+    counts, cell = column_values(cells, "blocks"), np.nonzero(chosen)[1]
+    visit = np.repeat(np.arange(len(cell)), counts[cell])
+    blocks = column_values(cells, "first_block")[cell[visit]] + _places(visit)
+    offsets = np.append(0, np.cumsum(chosen @ counts))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), blocks.astype(np.int32))
 
 
 def _place(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        parts = _chunks(list_matrix(batch, "vector"), len(centres))
+        vectors = list_matrix(batch, "vector")
+        parts = _chunks(vectors, len(centres))
         cell = np.concatenate([_squared_distances(part, centres).argmin(axis=1) for part in parts])
-        yield batch.drop_columns("cell").append_column("cell", pa.array(cell, pa.int32()))
+        placed = batch.append_column("cell", pa.array(cell, pa.int32()))
+        yield placed.append_column("radius", pa.array(np.sqrt(_squares(vectors - centres[cell]))))
 
 
 def _in_reach(
-    vectors: np.ndarray, bounds: np.ndarray, centres: np.ndarray, reach: float | None
-) -> tuple[np.ndarray, np.ndarray]:
-    to_centres = _squared_distances(vectors, centres)
-    queries, home = np.arange(len(vectors)), to_centres.argmin(axis=1)
-    if reach is None:
-        return queries, home
-    # The plane halfway between the home centre and another lies excess / (2 * apart) away.
-    excess = to_centres - to_centres[queries, home, None]
-    apart = np.sqrt(np.maximum(_squared_distances(centres[home], centres), 0))
+    vectors: np.ndarray,
+    bounds: np.ndarray,
+    to_centres: np.ndarray,
+    centres: np.ndarray,
+    radii: np.ndarray,
+) -> np.ndarray:
+    """Per query and cell, whether both the cell's border and its ball come within the bound."""
     slack = _slack(vectors, centres)[:, None]
-    return np.nonzero((excess - slack) / np.sqrt(bounds[:, None] + slack) <= 2 * apart * reach)
+    reach = np.sqrt(bounds[:, None] + slack)
+    # The plane halfway between the home centre and another lies excess / (2 * apart) away.
+    excess = to_centres - to_centres.min(axis=1, keepdims=True)
+    apart = np.sqrt(np.maximum(_squared_distances(centres[to_centres.argmin(axis=1)], centres), 0))
+    return ((excess - slack) / reach <= 2 * apart) & (to_centres - slack <= (reach + radii) ** 2)
 
 
 def _closest(
