@@ -1,7 +1,5 @@
 """The models whose answer is unique agree with plain single-machine versions."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,6 +13,8 @@ from touchline.models.examples import all_examples
 from touchline.models.knn import NearestNeighbours
 from touchline.models.logistic import Logistic
 from touchline.models.mllib import MllibClassifier
+from touchline.operators import neighbours
+from touchline.operators.joins import apply_in_tiles
 from touchline.operators.neighbours import APPROXIMATE, EXACT, NeighbourSearch
 from touchline.plans import scoring, training
 from touchline.sources.tables import read_history
@@ -45,8 +45,8 @@ def test_logistic_held_out_scores(spark, data_dir):
 def test_logistic_weights_agree_with_mllib(spark, medium_dir):
     examples = all_examples(*read_history(spark, medium_dir))
     penalty = 1 / examples.whole().examples
-    estimator = LogisticRegression(regParam=penalty, standardization=False, tol=1e-12, maxIter=500)
-    expected = MllibClassifier(estimator).fit(examples).fitted
+    params = {"regParam": penalty, "standardization": False, "tol": 1e-12, "maxIter": 500}
+    expected = MllibClassifier(LogisticRegression, params).fit(examples).fitted
     np.testing.assert_allclose(Logistic().fit(examples).weights, expected.coefficients, atol=1e-5)
 
 
@@ -100,6 +100,22 @@ def test_new_players_are_scored_and_shortlisted(spark, data_dir):
     assert list(shortlist.toPandas().player_id) == list(best_two.player_id)
 
 
+@both_tables
+def test_reasons_multiply_up_to_the_score(spark, data_dir):
+    sides = brute_force.prepared(brute_force.examples(data_dir), brute_force.candidates(data_dir))
+    weights = brute_force.logistic_terms(sides[0])[:-1]
+    found = scoring.score_reasons(spark, data_dir).sort(*KEYS[:2], "rank").toPandas()
+    wide = found.pivot(index=KEYS[:2], columns="feature")
+    np.testing.assert_allclose(wide["value"][sides[1].columns], sides[1])
+    factors = np.exp(weights * (sides[1] - sides[0].mean()))
+    np.testing.assert_allclose(wide.odds_factor[factors.columns], factors, rtol=1e-5)
+    for _, own in found.groupby(KEYS[:2]):
+        assert own["rank"].tolist() == list(range(1, len(weights) + 1))
+        assert own.equals(own.sort_values(["odds_factor", "feature"], ascending=[False, True]))
+        odds = own.base_score / (1 - own.base_score) * own.odds_factor.prod()
+        np.testing.assert_allclose(odds / (1 + odds), own.score)
+
+
 def test_every_saved_model_scores_every_candidate(spark, odd_dir):
     found = scoring.candidate_scores_by_model(spark, odd_dir).toPandas()
     scores = found.pivot(index=KEYS[:2], columns="model", values="score").sort_index()
@@ -143,18 +159,41 @@ def test_similar_players_among_many_identical_profiles(spark, tmp_path):
     assert_true_neighbours(spark, write_tables(tmp_path, tables), MANY_BLOCKS)
 
 
-def test_approximate_neighbours_are_nearly_the_true_ones(spark, medium_dir):
-    search = replace(APPROXIMATE, cell_rows=64)
-    true = brute_force.similar_players(medium_dir)
-    found = scoring.similar_players(spark, medium_dir, search).sort(*KEYS[:2], "rank").toPandas()
-    assert (found.player_id != found.neighbour_player_id).all()
+def test_exact_and_approximate_neighbours_in_many_cells(spark, large_dir):
+    true = brute_force.similar_players(large_dir)
+    exact, near = (
+        job(spark, large_dir).sort(*KEYS[:2], "rank").toPandas()
+        for job in (scoring.similar_players, scoring.approx_similar_players)
+    )
+    pd.testing.assert_frame_equal(exact, true, check_dtype=False)
+    assert (near.player_id != near.neighbour_player_id).all()
     fifth = true.groupby(KEYS[:2]).distance.transform("max")
-    assert (found.distance <= fifth + 1e-9).mean() > 0.9
-    assert found.distance.sum() < 1.01 * true.distance.sum()
+    assert (near.distance <= fifth + 1e-9).mean() > 0.9
+    assert near.distance.sum() < 1.01 * true.distance.sum()
+
+
+def test_approximate_votes_are_nearly_the_exact_ones(spark, large_dir):
+    near = by_example(training.approx_knn_cv_scores(spark, large_dir))
+    exact = by_example(training.knn_cv_scores(spark, large_dir))
+    assert (near.score - exact.score).abs().mean(skipna=False) < 0.02
+    assert (near.prediction == exact.prediction).mean() > 0.94
+
+
+def test_approximate_comparisons_grow_far_more_slowly_than_the_data(spark, monkeypatch):
+    comparisons = []
+
+    def counting(visits, blocks, *more):
+        sizes = visits.join(blocks.groupBy("block").count(), "block")
+        comparisons.append(sizes.groupBy().sum("count").first()[0])
+        return apply_in_tiles(visits, blocks, *more)
 
-    scores = by_example(training.approx_knn_cv_scores(spark, medium_dir)).score
-    exact = brute_force.held_out(brute_force.examples(medium_dir), brute_force.knn_scores)
-    assert (scores - exact).abs().mean() < 0.02
+    monkeypatch.setattr(neighbours, "apply_in_tiles", counting)
+    vector = "transform(sequence(1, 8), n -> xxhash64(id, n) / 1e18) AS vector"
+    for size in (8_000, 128_000):
+        known = spark.range(size).selectExpr("0 AS space", "id", vector)
+        centres = APPROXIMATE.centres(known, size, 8)
+        APPROXIMATE.nearest(known.where("id < 100"), ["id"], known, ["id"], centres)
+    assert comparisons[1] < 2 * comparisons[0]
 
 
 def test_scaled_versus_raw(spark, odd_dir):

@@ -4,13 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 
 from tests import brute_force
 from tests.comparing import assert_same_rows
 from tests.tables import odd_tables, write_tables
 from touchline.models.boosting import Boosting
-from touchline.models.forest import Forest
 from touchline.models.mllib import MllibClassifier
 from touchline.models.persistence import SavedModel
 from touchline.models.presets import CLASSIFIERS, LEAF_BOOSTING
@@ -18,7 +17,7 @@ from touchline.models.selection import held_out_by_model
 from touchline.models.voting import fit_members, member_scores
 from touchline.operators.metrics import METRICS
 from touchline.operators.profiles import candidate_table
-from touchline.plans import scoring, study, training, tuning
+from touchline.plans import releases, scoring, study, training, tuning
 from touchline.schema import CANDIDATE_KEYS
 from touchline.sources.store import StoredTable, read_stored
 from touchline.sources.tables import read_table
@@ -69,6 +68,22 @@ def test_the_grid_winner_becomes_the_final_model(spark, medium_dir, tmp_path):
     assert len(SavedModel.load(spark, f"{tmp_path}/final_model").model.trees) == best.trees
 
 
+def test_the_default_grid_gives_a_useful_final_model(spark, medium_dir, tmp_path):
+    results = tuning.tune_boosted_model(spark, medium_dir, str(tmp_path)).toPandas()
+    always_average = 1 - brute_force.key(brute_force.examples(medium_dir), "label").mean()
+    assert len(results) == 12
+    assert always_average < results.query("is_best").mean_accuracy.item() < 0.92
+    assert 0.28 < tuning.final_model_rmse(spark, medium_dir, str(tmp_path)).first().mean_rmse < 0.46
+
+
+def test_the_default_study_ranks_players_much_as_the_logistic_model(spark, medium_dir):
+    found = study.talent_study_end_to_end(spark, medium_dir).sort(*CANDIDATE_KEYS).toPandas()
+    known, new = brute_force.examples(medium_dir), brute_force.candidates(medium_dir)
+    logistic = brute_force.logistic_scores(*brute_force.prepared(known, new))
+    assert 0.05 < (found.predicted_label == "highlighted").mean() < 0.35
+    assert np.corrcoef(found.score.rank(), logistic.rank())[0, 1] > 0.7
+
+
 def test_a_tied_grid_goes_to_the_first_candidate(spark, odd_dir):
     results = tuning.tune_boosted_model(spark, odd_dir, grid={"learning_rate": (1e-5, 1e-4)})
     first, second = results.sort("candidate").collect()
@@ -87,10 +102,9 @@ def test_top_features_retrain(spark, medium_dir):
 
 def test_saving_and_loading_changes_no_score(spark, odd_dir, tmp_path):
     classifiers = {name: CLASSIFIERS[name] for name in ("logistic", "knn")} | {
-        "forest": Forest(trees=5),
-        "forest with trunks": Forest(trees=2, task_values=100),
+        "forest": MllibClassifier(RandomForestClassifier, {"numTrees": 5, "seed": 1}),
         "boosted": Boosting(trees=5),
-        "bayes": MllibClassifier(NaiveBayes(modelType="gaussian")),
+        "bayes": MllibClassifier(NaiveBayes, {"modelType": "gaussian"}),
     }
     examples = training.read_examples(spark, odd_dir, folds=1).standardized(["7"])
     original = SavedModel(fit_members(examples, classifiers), labels=("no", "yes"))
@@ -109,6 +123,7 @@ def test_the_saved_vote_mostly_agrees_with_the_logistic_model(spark, medium_dir)
     highlighted = (votes.predicted_label == "highlighted").to_numpy()
     assert set(votes.members) == {3}
     assert (highlighted == (votes.votes >= 2)).all()
+    assert 0.05 < highlighted.mean() < 0.35
     known, new = brute_force.examples(medium_dir), brute_force.candidates(medium_dir)
     sides = brute_force.prepared(known, new)
     assert (highlighted == (brute_force.logistic_scores(*sides) > 0.5)).mean() > 0.88
@@ -165,6 +180,9 @@ def test_a_single_positive_leaves_one_split_without_its_class(spark, tmp_path):
         (tuning.boosting_loss_curve, 0),
         (scoring.voting_model_save_and_predict, 0),
         (scoring.similar_players, 0),
+        (scoring.score_reasons, 0),
+        (releases.retrain_and_promote, 2),
+        (releases.weekly_backtest, 0),
         (study.talent_study_end_to_end, 0),
     ],
 )

@@ -13,6 +13,7 @@ from touchline.plans import (
     features,
     feeds,
     ingest,
+    releases,
     reports,
     scoring,
     scouts,
@@ -25,7 +26,7 @@ from touchline.sources.store import write_table
 from touchline.streaming import arrivals, monitors, pairing, players
 
 _PREPARING = (ingest, features, feeds, reports, audits, scouts, estimates)
-_MODELLING = (training, tuning, evaluation, scoring, study)
+_MODELLING = (training, tuning, evaluation, scoring, releases, study)
 _STREAMING = (arrivals, players, pairing, monitors)
 
 

@@ -77,6 +77,40 @@ def area_under_roc() -> Column:
     return F.try_divide(F.sum(F.col("positives") * beaten), pairs)
 
 
+def paired_roc_test(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """DeLong's test, per group, of the ROC AUC of the cases' ``score_a`` against ``score_b``.
+
+    A case's placement is the share of the other class with which it is in the right order, ties
+    counting half. ``std_error`` follows from the variance, within each class, of the difference
+    between its two placements. The cases are read twice.
+    """
+    sides = cases.unpivot([*groups, "label"], ["score_a", "score_b"], "side", "score")
+    counts = score_counts(sides, [*groups, "side"])
+    ranked = running_totals(counts, [*groups, "side"], ["score"], ["positives", "negatives"])
+
+    def share_below(name: str) -> Column:
+        return F.try_divide(F.col(f"{name}_through") - F.col(name) / 2, f"{name}_total")
+
+    by_label = F.array(1 - share_below("positives"), share_below("negatives"))
+    placements = materialize(ranked.select(*groups, "side", "score", by_label.alias("by_label")))
+    for side in "ab":
+        own = placements.where(F.col("side") == f"score_{side}").drop("side")
+        cases = cases.join(own.toDF(*groups, f"score_{side}", side), [*groups, f"score_{side}"])
+
+    a, b, positive = F.col("a")[F.col("label")], F.col("b")[F.col("label")], F.col("label") == 1
+    variances = (
+        F.try_divide(F.var_samp(F.when(own, a - b)), F.count_if(own))
+        for own in (positive, ~positive)
+    )
+    return cases.groupBy(*groups).agg(
+        F.count_if(positive).alias("positives"),
+        F.count_if(~positive).alias("negatives"),
+        F.avg(F.when(positive, a)).alias("roc_auc_a"),
+        F.avg(F.when(positive, b)).alias("roc_auc_b"),
+        F.sqrt(sum(variances)).alias("std_error"),
+    )
+
+
 def fold_means(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and ``metric``: the mean, least and greatest of its defined values in the folds.
 

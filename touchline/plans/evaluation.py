@@ -12,6 +12,7 @@ from touchline.operators.metrics import (
     f1_score,
     fold_errors,
     fold_means,
+    paired_roc_test,
     prediction,
     ranking_metrics,
     roc_curve,
@@ -20,6 +21,10 @@ from touchline.operators.metrics import (
 from touchline.operators.votes import majority, tally
 from touchline.schema import EXAMPLE_KEYS
 from touchline.sources.tables import read_table
+from touchline.workspace import materialize
+
+# The standard errors that a normal deviate exceeds, either way, in one of twenty cases.
+SIGNIFICANT_ERRORS = 1.96
 
 
 def fold_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +34,20 @@ def fold_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select(*groups, "positives", "negatives", "roc_auc")
 
 
+def model_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every two models if their gap in ROC AUC on shared cases is more than chance.
+
+    A model scores a case once, with its highest score in any fold.
+    """
+    logged = _logged_scores(spark, data_dir).groupBy(*EXAMPLE_KEYS, "model_name")
+    scores = materialize(logged.agg(F.max("score")))
+    first, second = (scores.toDF(*EXAMPLE_KEYS, f"model_{s}", f"score_{s}") for s in "ab")
+    shared = first.join(second, list(EXAMPLE_KEYS)).where("model_a < model_b")
+    tested = paired_roc_test(shared, ["model_a", "model_b"])
+    gap = F.abs(F.col("roc_auc_a") - F.col("roc_auc_b"))
+    return tested.withColumn("differs", gap > SIGNIFICANT_ERRORS * F.col("std_error"))
+
+
 def fold_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's confusion counts, precision, recall, F1 and accuracy in each fold.
 

@@ -108,3 +108,27 @@ SELECT model_name, least(greatest(floor(score * 10), 0), 9)::INT AS band, count(
        avg(score) AS mean_score, avg(label) AS highlighted_share
 FROM scores GROUP BY ALL
 """
+
+MODEL_DIFFERENCE_TEST = f"""
+WITH {_SCORES}, cases AS (
+  SELECT player_id, position_id, label, model_name, max(score) AS score FROM scores GROUP BY ALL
+), shared AS (
+  SELECT a.model_name AS model_a, b.model_name AS model_b, player_id, position_id, label,
+         a.score AS score_a, b.score AS score_b
+  FROM cases a JOIN cases b USING (player_id, position_id, label) WHERE a.model_name < b.model_name
+), placed AS (
+  SELECT model_a, model_b, own.player_id, own.position_id, own.label,
+         avg(0.5 + sign(own.score_a - other.score_a) * (own.label - 0.5))::DOUBLE AS a,
+         avg(0.5 + sign(own.score_b - other.score_b) * (own.label - 0.5))::DOUBLE AS b
+  FROM shared own LEFT JOIN (SELECT * REPLACE (1 - label AS label) FROM shared) other
+    USING (model_a, model_b, label)
+  GROUP BY ALL
+)
+SELECT model_a, model_b,
+       count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+       avg(a) FILTER (label = 1) AS roc_auc_a, avg(b) FILTER (label = 1) AS roc_auc_b,
+       sqrt(var_samp(a - b) FILTER (label = 1) / positives
+            + var_samp(a - b) FILTER (label = 0) / negatives) AS std_error,
+       abs(roc_auc_a - roc_auc_b) > 1.96 * std_error AS differs
+FROM placed GROUP BY model_a, model_b
+"""
