@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,9 +29,10 @@ from touchline.streaming import arrivals, monitors, pairing, players
 _PREPARING = (ingest, features, feeds, reports, audits, scouts, estimates)
 _MODELLING = (training, tuning, evaluation, scoring, releases, study)
 _STREAMING = (arrivals, players, pairing, monitors)
+_MODULES = (*_PREPARING, *_MODELLING, *_STREAMING)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that need nothing but a session and the input folder, by name."""
 
     def required(function: Callable) -> list[str]:
@@ -39,16 +41,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in (*_PREPARING, *_MODELLING, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and required(function) == ["spark", "data_dir"]
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    available = jobs()
+    available = jobs(modules)
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in available.items():
