@@ -1,6 +1,7 @@
 """Encodings agree with the tiktoken library, and decode to the text. All texts are made up."""
 
 import hashlib
+import random
 
 import pytest
 import tiktoken
@@ -53,6 +54,8 @@ def test_digests_of_the_sample(spark, small_dir, library):
 def test_odd_texts_survive_the_round_trip(spark, vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 0)
     texts = [None, "", " ", "it's  <|endoftext|>\r\n\n x\x1c\x85\xa0\x00", "日本語 👩‍👩‍👧 ٣"] * 2
+    choose = random.Random(0).choices
+    texts += ["".join(choose("    \n\t\xa0\x7f'sé1.", k=n % 12)) for n in range(3000)]
     texts += ["a" * 20_000, " " * 999, prose(0, 200_000), prose(1, 5)]
     tokenizer = Tokenizer(vocabulary)
     encoded = table(spark, list(enumerate(texts))).withColumn("ids", tokenizer.encode("text"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import ratio_or_zero, total
 from touchline.llm.documents import document_key, keyed_rows, word_count
 from touchline.llm.skew import look_up
-from touchline.operators.joins import broadcast_if_few, null_safe_join
+from touchline.operators.joins import broadcast_if_few
 from touchline.operators.ordering import running_totals
 from touchline.workspace import materialize
 
@@ -87,9 +87,11 @@ def plan_mix(
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row, with all its columns unchanged, as often as the result of ``plan_mix`` says."""
-    taken = materialize(plan.where("copies > 0").select("document", "source", "copies"))
-    rows = keyed_rows(documents).withColumn("source", F.col("row.source"))
-    chosen = null_safe_join(rows, broadcast_if_few(taken, taken.count()), ["document", "source"])
+    # With a hash in place of the source's name, the number of decisions bounds their size.
+    decisions = plan.select("document", F.xxhash64("source").alias("source"), "copies")
+    taken = materialize(decisions.where("copies > 0"))
+    rows = keyed_rows(documents).withColumn("source", F.xxhash64("row.source"))
+    chosen = rows.join(broadcast_if_few(taken, taken.count()), ["document", "source"])
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
