@@ -28,7 +28,7 @@ from touchline.models.trees.nodes import TREE_SCHEMA, Trees
 from touchline.workspace import spread
 
 # The most nodes that the models of one call may have together, since every task gets a copy.
-MAX_NODES = 10_000_000
+MAX_NODES = 4_000_000
 
 
 @dataclass(frozen=True, eq=False)

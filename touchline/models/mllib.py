@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from touchline.functions.frames import stack
 from touchline.models.base import Classifier, Model
 from touchline.models.examples import MAX_EXAMPLES, Examples, Preparation, Split
-from touchline.workspace import new_folder, side_by_side
+from touchline.workspace import materialize, new_folder, side_by_side
 
-# Every task of a tree fit sends statistics for all open nodes, so small tasks cost more than they
-# save.
+# Every task of a tree fit sends statistics for all open nodes, and every task that scores loads the
+# whole model, so small tasks cost more than they save.
 _EXAMPLES_PER_TASK = 16_384
 
 
@@ -58,11 +58,14 @@ class MllibClassifier(Classifier):
 
     def score_splits(self, examples: Examples, splits: Sequence[Split]) -> DataFrame:
         sample = examples.sample(self.max_examples)
-        fits = (partial(self._fit, sample, split) for split in splits)
-        return stack(
-            model.score(examples.rows.where(F.col("fold") == split.fold), examples.identity)
-            for split, model in zip(splits, side_by_side(examples.rows.sparkSession, fits))
-        )
+
+        def score(split: Split) -> DataFrame:
+            # Stored fold by fold, so that a task gets one model and none is kept any longer.
+            tasks = _tasks(examples.whole().examples - split.examples)
+            held_out = examples.rows.where(F.col("fold") == split.fold).coalesce(tasks)
+            return materialize(self._fit(sample, split).score(held_out, examples.identity))
+
+        return stack(side_by_side(examples.rows.sparkSession, (partial(score, s) for s in splits)))
 
     def _fit(self, sample: Examples, split: Split) -> MllibModel:
         rows = training_rows(sample, split, self.max_examples)
@@ -74,10 +77,9 @@ def training_rows(examples: Examples, split: Split, most: float = math.inf) -> D
 
     MLlib draws its samples by partition and row, so both are fixed here to make fits repeatable.
     """
-    tasks = math.ceil(min(split.examples, most) / _EXAMPLES_PER_TASK)
     return (
         examples.rows.where(F.col("fold").isin(*split.training_folds))
-        .repartition(tasks, *examples.keys)
+        .repartition(_tasks(min(split.examples, most)), *examples.keys)
         .sortWithinPartitions(*examples.identity)
         .select("label", array_to_vector(split.preparation.vector()).alias("features"))
     )
@@ -98,3 +100,7 @@ def tree_nodes(spark: SparkSession, fitted: MLWritable) -> DataFrame:
         "rightChild AS high",
         "gain * rawCount AS gain",
     )
+
+
+def _tasks(rows: int) -> int:
+    return max(math.ceil(rows / _EXAMPLES_PER_TASK), 1)
