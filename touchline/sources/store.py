@@ -7,6 +7,7 @@ are never disturbed. A table has one writer at a time.
 
 import json
 import re
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -31,10 +32,10 @@ _DELETED = "_deleted"
 _VERSION = "_version"
 
 
-class StoredTable:
-    """A table that is replaced as a whole, or that grows by the numbered batches of a stream."""
+class _Versions(ABC):
+    """The numbered writes in a folder. One is finished once it holds the ``_finished_marker``."""
 
-    _finished_marker = "_SUCCESS"
+    _finished_marker: str
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,6 +45,38 @@ class StoredTable:
         """Whether any write has finished."""
         return any(self._finished_versions())
 
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for the owner's retention job."""
+        current = self._current_versions() if self.exists() else []
+        older = (v for v in self._versions() if v < max(current, default=""))
+        return [f"{self.path}/{version}" for version in older if version not in current]
+
+    @abstractmethod
+    def _current_versions(self) -> list[str]:
+        """The writes that make up the present rows."""
+
+    def _versions(self) -> list[str]:
+        return list(filter(_VERSION_NAME.fullmatch, child_names(self.spark, self.path)))
+
+    def _finished_versions(self) -> Iterator[str]:
+        """The finished writes, newest first."""
+        for version in reversed(self._versions()):
+            if exists(self.spark, f"{self.path}/{version}/{self._finished_marker}"):
+                yield version
+
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
+        number = 1 + max((int(v.partition("-")[0]) for v in self._versions()), default=0)
+        version = f"{number:08d}-{kind}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{version}", partitionBy=list(partition_by))
+        return version
+
+
+class StoredTable(_Versions):
+    """A table that is replaced as a whole, or that grows by the numbered batches of a stream."""
+
+    _finished_marker = "_SUCCESS"
+
     def read(self) -> DataFrame:
         """The present rows."""
         return self.spark.read.parquet(*(f"{self.path}/{v}" for v in self._current_versions()))
@@ -62,21 +95,6 @@ class StoredTable:
         if not next(self._finished_versions(), "").endswith(f"-batch{batch}"):
             self._write(rows, f"batch{batch}")
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for the owner's retention job."""
-        current = self._current_versions() if self.exists() else []
-        older = (v for v in self._versions() if v < max(current, default=""))
-        return [f"{self.path}/{version}" for version in older if version not in current]
-
-    def _versions(self) -> list[str]:
-        return list(filter(_VERSION_NAME.fullmatch, child_names(self.spark, self.path)))
-
-    def _finished_versions(self) -> Iterator[str]:
-        """The finished writes, newest first."""
-        for version in reversed(self._versions()):
-            if exists(self.spark, f"{self.path}/{version}/{self._finished_marker}"):
-                yield version
-
     def _current_versions(self) -> list[str]:
         current = []
         for version in self._finished_versions():
@@ -87,15 +105,8 @@ class StoredTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return current
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
-        number = 1 + max((int(v.partition("-")[0]) for v in self._versions()), default=0)
-        version = f"{number:08d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version}", partitionBy=list(partition_by))
-        return version
-
 
-class KeyedTable(StoredTable):
+class KeyedTable(_Versions):
     """A table whose rows are replaced by key, partitioned by a hash of the keys ``bucket_by``.
 
     Each bucket is a full copy with change sets on top, so a change writes just its rows and a
@@ -128,12 +139,12 @@ class KeyedTable(StoredTable):
         touched = among.select(_bucket(layout)).distinct().collect()
         return self._read(layout, (bucket for (bucket,) in touched), among)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         layout = self._new_layout | {"schema": rows.schema.jsonValue()}
         if not set(layout["bucket_by"]) <= set(self.keys):
             raise ValueError(f"{self.path} can be bucketed only by its keys")
         self._add_part(layout | {"parts": [[] for _ in range(layout["buckets"])]}, rows, "buckets")
-        return self.read()
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys.

@@ -4,32 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import total
+from touchline.functions.frames import stack
 from touchline.schema import RATINGS
-from touchline.sources.delimited import parse_files
+from touchline.sources.delimited import bad_lines, good_rows, parse_files
 from touchline.sources.store import StoredTable
 from touchline.sources.tables import read_files
 from touchline.streaming.runner import for_each_batch
-from touchline.workspace import new_folder
+from touchline.workspace import cached, new_folder
 
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each arriving file to ``rating_lines`` exactly once, and sum up what each one gave.
+    """Append each arriving file to ``ratings`` exactly once, and sum up what each one gave.
 
-    The rows with the ``status`` good are the typed table and the bad ones the quarantine, while
-    there is one header per file, so that empty files are on record too. One commit covers all
-    three, so they never disagree about which files are in.
+    Bad lines go to ``ratings_quarantine``, and ``ingested_files`` lists every file, even one
+    without any lines. After a stop, the batch is replayed into the tables that do not have it yet.
     """
-    table = StoredTable(spark, f"{output_dir or new_folder(spark)}/rating_lines")
-    status = F.col("status")
+    output_dir = output_dir or new_folder(spark)
+    names = ("ratings", "ratings_quarantine", "ingested_files")
+    ratings, quarantine, files = (StoredTable(spark, f"{output_dir}/{name}") for name in names)
 
-    def store(files: DataFrame, batch: int) -> None:
-        table.append(parse_files(files, RATINGS).where(status != "empty"), batch)
+    def store(arrived: DataFrame, batch: int) -> None:
+        with cached(parse_files(arrived, RATINGS)) as parsed:
+            ratings.append(good_rows(parsed, RATINGS).drop("line_no"), batch)
+            quarantine.append(bad_lines(parsed), batch)
+            files.append(parsed.where(F.col("status") == "header").select("file_id"), batch)
 
-    for_each_batch(read_files(spark, data_dir, "rating_files", stream=True), table.path, store)
-    return table.read().groupBy("file_id").agg(
-        F.count_if(status == "good").alias("stored_rows"),
-        F.count_if(status == "bad").alias("bad_lines"),
+    for_each_batch(read_files(spark, data_dir, "rating_files", stream=True), ratings.path, store)
+    stored = stack([files.read(), ratings.read().withColumn("good", F.lit(1)), quarantine.read()])
+    return stored.groupBy("file_id").agg(
+        F.count("good").alias("stored_rows"),
+        F.count("reason").alias("bad_lines"),
         total("attribute_value").alias("value_sum"),
     )
