@@ -45,7 +45,8 @@ def of_new_players(later, earlier):
 
 
 def test_the_better_version_goes_live_once(spark, tables, tmp_path, monkeypatch):
-    merged, data_dir, output = merged_examples(tables, tmp_path), f"{tmp_path}/in", f"{tmp_path}/out"
+    merged = merged_examples(tables, tmp_path)
+    data_dir, output = f"{tmp_path}/in", f"{tmp_path}/out"
     original, candidates = brute_force.examples(data_dir), brute_force.candidates(data_dir)
     tested = of_new_players(merged, original)
     players = np.unique(key(tested, "player_id"))

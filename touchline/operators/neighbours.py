@@ -51,7 +51,7 @@ class NeighbourSearch:
     count: int = 5
     probes: int = 1
     exact: bool = True
-    cell_rows: int = 2048
+    cell_rows: int = 4096
     block_rows: int = 32_768
     seed: int = 47
 
