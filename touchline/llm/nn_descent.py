@@ -40,7 +40,7 @@ class Descent:
     threshold: float = 0.9
     neighbours: int = 8
     max_neighbours: int = 32
-    trees: int = 8
+    trees: int = 12
     leaf_size: int = 64
     min_steps: int = 2
     max_steps: int = 12
