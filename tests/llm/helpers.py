@@ -38,8 +38,8 @@ def run_sql(data_dir: str, name: str, sql: str) -> pa.Table:
 
 def prose(seed: int, words: int) -> str:
     """Made-up words, of which two texts share no longer stretch."""
-    choose = random.Random(seed).choices
-    return " ".join("".join(choose(["ka", "lo", "mi", "nu", "re", "si"], k=3)) for _ in range(words))
+    choose, syllables = random.Random(seed).choices, ["ka", "lo", "mi", "nu", "re", "si"]
+    return " ".join("".join(choose(syllables, k=3)) for _ in range(words))
 
 
 def smallest_reachable(nodes, links) -> dict:

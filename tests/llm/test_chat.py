@@ -64,7 +64,8 @@ def test_windows_repeat_the_system_turn_and_history_without_loss(spark, section_
     rows = [(1, turn, *line.split()) for turn, line in enumerate(said)]
     windows = format_windows(table(spark, rows, TURNS), F.length, Budget(24, 2, section_turns))
     first, second, third = windows.sort("first_turn").collect()
-    assert [window[1:4] for window in (first, second, third)] == [(0, 0, 23), (4, 3, 23), (5, 1, 108)]
+    layouts = [(w.first_turn, w.context_turns, w.n_tokens) for w in (first, second, third)]
+    assert layouts == [(0, 0, 23), (4, 3, 23), (5, 1, 108)]
     assert second.text == (
         "<|system|>\ns</s>\n<|assistant|>\na1</s>\n<|user|>\nu2</s>\n<|assistant|>\na2</s>\n"
     )

@@ -47,7 +47,8 @@ def test_masses_of_copies_and_chains_are_counted_whole(spark):
 def test_the_audit_keeps_the_descent_going_for_pairs_at_the_threshold(spark):
     random = np.random.default_rng(1)
     lone = unit(random.normal(size=(1500, 64)))
-    vectors = np.vstack([lone, turned(random, lone[:200], 0.901), turned(random, lone[-99:], 0.899)])
+    above, below = turned(random, lone[:200], 0.901), turned(random, lone[-99:], 0.899)
+    vectors = np.vstack([lone, above, below])
     embeddings = table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
     found = find_near_duplicates(embeddings, Descent(trees=1, min_recall=0.95, max_steps=6))
     links = np.array([row.n_links for row in found.groups.sort("vec_id").collect()])

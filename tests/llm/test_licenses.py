@@ -1,4 +1,4 @@
-"""Licences are recognised by their sentences. The notices here are made up from standard wording."""
+"""Licences are recognised by their sentences. The notices are made up from standard wording."""
 
 from tests.llm.helpers import plan_of, prose, stored, table
 from touchline.llm import queries

@@ -55,8 +55,8 @@ def test_excess_is_reshared_and_partitioning_changes_nothing(spark, settings):
 
 
 def test_rows_are_emitted_as_often_as_planned(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d e f", None), (2, None, "x"), (3, "g", "y")]
-    documents = table(spark, rows, SOURCED)
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c d e f", None), (2, None, "x")]
+    documents = table(spark, [*rows, (3, "g", "unweighted")], SOURCED)
     mixed = apply_mix(documents, plan_mix(documents, named_weights({"x": 1, None: 1}), budget=9))
     assert mixed.dtypes == documents.dtypes
-    assert Counter(row[:3] for row in mixed.collect()) == Counter(rows[:4] * 3)
+    assert Counter(row[:3] for row in mixed.collect()) == Counter(rows * 3)

@@ -1,9 +1,12 @@
 """Each stage's decisions reach the end of the pipeline. All texts here are made up."""
 
 import hashlib
+import re
+
+import pytest
 
 import corpus_pipeline
-from tests.llm.helpers import prose, table
+from tests.llm.helpers import plan_of, prose, table
 
 SOURCED = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -29,10 +32,20 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     found = run_on(spark, tmp_path, [*clean.items(), *toxic.items(), *planted], toxic)
     expected = clean | {400: prose(400, 20), 402: ""}
     assert len(found) == len(expected)
-    digests = {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in expected.items()}
+    digests = {n: hashlib.sha256(text.encode()).hexdigest() for n, text in expected.items()}
     assert {row.doc_id: row.decoded_sha256 for row in found} == digests
     assert all(len(row.token_ids) == row.n_tokens for row in found)
 
 
 def test_no_documents(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.dedup_lines, corpus_pipeline.mix_sources])
+def test_line_dedup_and_mixing_run_no_python_on_executors(spark, stage, monkeypatch, capsys):
+    documents = table(spark, [(n, "a\nb\nc", "en", "web", 5) for n in range(3)], SOURCED)
+    checkpoint = type(documents).checkpoint
+    monkeypatch.setattr(type(documents), "checkpoint", lambda r: r.explain() or checkpoint(r))
+    plans = plan_of(stage(spark, documents, ""), capsys)
+    assert plans.count("Physical Plan") > 3
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)

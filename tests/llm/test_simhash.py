@@ -44,8 +44,8 @@ def test_crowded_buckets_and_odd_texts_lose_no_link(spark, distance, bucket_size
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     a, b, c = (prose(seed, 40) for seed in range(3))
-    rows = [(7, a), (3, a.upper()), (3, a.upper()), (None, a), (None, b), (3, c), (9, None), (8, "")]
-    documents = table(spark, rows)
+    rows = [(7, a), (3, a.upper()), (3, a.upper()), (None, a), (None, b), (3, c)]
+    documents = table(spark, [*rows, (9, None), (8, "")])
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     expected = [(3, a.upper()), (None, b), (3, c), (8, "")]

@@ -42,8 +42,8 @@ def test_many_shards_and_blocks_with_ties(spark, kind, metric, score):
 
 
 def test_odd_vectors_take_no_part(spark):
-    vectors = [[-0.001, 0.5], [1.0], None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1e30], []]
-    rows = [*enumerate(vectors), (1, [1.0]), (None, [1.0, 1.0])]
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1e30]]
+    rows = [*enumerate([[-0.001, 0.5], [1.0], *unusable, []]), (1, [1.0]), (None, [1.0, 1.0])]
     embeddings = table(spark, rows, "vec_id long, embedding array<float>")
     whole = embeddings.withColumn("embedding", quantize("embedding"))
     found = search(build_index(whole), whole.where("vec_id % 2 = 0"), 5).collect()

@@ -37,11 +37,11 @@ def test_forward_backward_equals_summing_over_all_taggings(scores):
     tags = np.array(list(itertools.product([0, 1], repeat=len(own))))
     pairs = tags * np.roll(tags, -1, axis=1)
     weights = np.exp(tags @ own + pairs @ pull)
-    expected = weights @ tags / weights.sum(), weights @ pairs / weights.sum(), np.log(weights.sum())
+    chances = weights / weights.sum()
     inside, both, log_sum = forward_backward(own, pull)
-    np.testing.assert_allclose(inside, expected[0], atol=1e-9)
-    np.testing.assert_allclose(both[:-1], expected[1][:-1], atol=1e-9)
-    assert log_sum == pytest.approx(expected[2], abs=1e-9)
+    np.testing.assert_allclose(inside, chances @ tags, atol=1e-9)
+    np.testing.assert_allclose(both[:-1], chances @ pairs[:, :-1], atol=1e-9)
+    assert log_sum == pytest.approx(np.log(weights.sum()), abs=1e-9)
 
 
 def test_words_have_offsets_and_features_that_ignore_case_and_place():

@@ -42,7 +42,8 @@ class Tokenizer:
     """Column functions for one vocabulary. Special tokens do not exist: all text is ordinary.
 
     Every row is handled whole and on its own, whatever its length, so repeated rows give repeated
-    results. A null text counts as empty, and so does a null list of ids.
+    results. A null text counts as empty, and so does a null list of ids. Other columns play no
+    part, and an empty table stays empty.
     """
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):

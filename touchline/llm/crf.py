@@ -7,7 +7,7 @@ fit, so only weights ever leave the executors.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from touchline.functions.batches import column_values, list_values
 from touchline.functions.columns import total
 from touchline.llm.batches import slices
 from touchline.llm.documents import text_or_empty
+from touchline.llm.lbfgs import minimize
 from touchline.llm.word_features import FeatureSet, Words, split_words
 from touchline.workspace import cached
 
@@ -94,7 +95,7 @@ def fit_tagger(
     scale = np.append(frequencies, [frequencies.sum(), frequencies.max()]) ** -0.5
     start = np.append(np.zeros(len(features)), [math.log(frequencies.sum() / chars), 0.0])
     with cached(examples.mapInArrow(chains, _CHAINS)) as stored:
-        weights = minimize(lambda at: _loss(stored, at, penalty), start, scale)
+        weights = minimize(lambda at: _loss(stored, at, penalty), start, scale, MAX_PASSES, 1e-3)
     return SpanTagger(features, weights)
 
 
@@ -159,39 +160,3 @@ def _loss(chains: DataFrame, weights: np.ndarray, penalty: float) -> tuple[float
     shrinking = penalty * weights
     shrinking[-2] = 0
     return sums[-1] + shrinking @ weights / 2, sums[:-1] + shrinking
-
-
-def minimize(
-    loss_at: Callable[[np.ndarray], tuple[float, np.ndarray]],
-    point: np.ndarray,
-    scale: np.ndarray,
-    passes: int = MAX_PASSES,
-    tolerance: float = 1e-3,
-) -> np.ndarray:
-    """L-BFGS with backtracking, in which weight i moves in units of ``scale[i]``."""
-    loss, gradient = loss_at(point)
-    memory, length = [], 1.0
-    for _ in range(passes - 1):
-        direction, shares = -gradient, []
-        for moved, turned in reversed(memory):
-            shares.append(moved @ direction / (moved @ turned))
-            direction = direction - shares[-1] * turned
-        direction = direction * scale**2
-        if memory:
-            moved, turned = memory[-1]
-            direction *= moved @ turned / np.sum((turned * scale) ** 2)
-        for moved, turned in memory:
-            direction += (shares.pop() - turned @ direction / (moved @ turned)) * moved
-
-        step = length * direction
-        new_loss, new_gradient = loss_at(point + step)
-        if new_loss > loss + 1e-4 * (gradient @ step):
-            length /= 4
-            continue
-        if step @ (new_gradient - gradient) > 0:
-            memory.append((step, new_gradient - gradient))
-        settled = loss - new_loss <= tolerance * new_loss
-        point, loss, gradient, length = point + step, new_loss, new_gradient, 1.0
-        if settled:
-            break
-    return point

@@ -100,7 +100,8 @@ def cut_repeated_runs(documents: DataFrame, length: RunLength = RunLength()) ->
 
     No row is dropped: a text that is repeated as a whole becomes empty. Texts without repeats stay
     exactly as they are, null and empty ones included. A row that is stored several times is one
-    document, and each of its rows gets the same text. An empty table gives an empty one.
+    document, and each of its rows gets the same text. A text of any length is searched whole. An
+    empty table gives an empty one, and other columns, whatever their names, stay inside ``row``.
     """
     cuts = materialize(find_repeated_runs(documents, length))
     cuts = broadcast_if_few(cuts, cuts.agg(total(F.size("removed"))).first()[0])

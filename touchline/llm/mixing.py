@@ -56,10 +56,11 @@ def plan_mix(
     is taken once for each whole number that it crosses. The order is by ``size``, so the words
     taken miss the target by less than the source's longest document.
 
-    The null source is a source like any other. Null and empty texts have size 0, and a source
-    without words or weight gives nothing. A row that is stored several times is one ``document``
-    whose size counts them all. Equal sizes go by a seeded hash, so reruns agree. An empty table
-    gives an empty plan, and columns other than ``doc_id``, ``text`` and ``source`` are ignored.
+    Null ids and the null source count like any other. Null and empty texts have size 0, a text of
+    any length is taken whole or not at all, and a source without words or weight gives nothing. A
+    row that is stored several times is one ``document`` whose size counts them all. Equal sizes go
+    by a seeded hash, so reruns agree. An empty table gives an empty plan, and columns other than
+    ``doc_id``, ``text`` and ``source`` are ignored, whatever their names.
     """
     # As a field of a struct, the null source joins like any other.
     sized = materialize(

@@ -68,8 +68,9 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and a group is all that links
     reach. Its first document has the smallest id; null ids come last and equal ids go by a hash of
-    the text. Null and empty texts link like any other, repeated rows are answered once each, and an
-    empty table gives an empty one. Columns other than ``doc_id`` and ``text`` are ignored.
+    the text. Null and empty texts link like any other, and a text of any length counts whole.
+    Repeated rows are answered once each, an empty table gives an empty one, and columns other than
+    ``doc_id`` and ``text`` are ignored, whatever their names.
     """
     printed = fingerprint("text", shingle_words).alias("fingerprint")
     rows = materialize(documents.select(document_key(), printed))

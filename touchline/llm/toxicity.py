@@ -17,8 +17,9 @@ from touchline.functions.batches import column_matrix, column_values
 from touchline.functions.columns import total
 from touchline.functions.frames import stack
 from touchline.llm.batches import as_lists, map_slices
-from touchline.llm.crf import MAX_FEATURES, SpanTagger, fit_tagger, minimize
+from touchline.llm.crf import MAX_FEATURES, SpanTagger, fit_tagger
 from touchline.llm.documents import text_or_empty
+from touchline.llm.lbfgs import minimize
 from touchline.llm.word_features import SPANS, FeatureSet, split_words
 from touchline.operators.joins import broadcast_if_few
 from touchline.workspace import materialize
@@ -69,8 +70,9 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows whose ``text`` scores below ``threshold``, with all their columns unchanged.
 
-    Every row is judged on its own, so null ids and repeated rows need no care, and null and empty
-    texts stay. An empty table gives an empty one.
+    Every row is judged on its own and whole, however long, so null ids and repeated rows need no
+    care. Null and empty texts stay, a score equal to the threshold goes, and an empty table gives
+    an empty one.
     """
     return documents.where(model.assess("text")["score"] < threshold)
 

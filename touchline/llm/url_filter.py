@@ -49,9 +49,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     equally long ones ``block`` wins, and then the first by code point. Where none fits, ``rule`` is
     null and the verdict is ``default``.
 
-    A URL that is null or lacks ``://`` has an empty host and path. Rules with a null are ignored.
-    Null ids are kept, repeated rows are answered once each, an empty table gives an empty one, and
-    columns other than ``page_id`` and ``url`` are ignored.
+    A URL that is null or lacks ``://`` has an empty host and path, and one of any length is judged
+    whole. Rules with a null are ignored. Null ids are kept, repeated rows are answered once each,
+    an empty table gives an empty one, and columns other than ``page_id`` and ``url`` are ignored.
     """
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     address = F.concat("host", "path")
