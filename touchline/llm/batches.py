@@ -5,12 +5,15 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 1 << 20
 
+# Spark's own batches of texts are tens of megabytes, of which the JVM and a worker hold copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
@@ -27,7 +30,13 @@ def slices(batches: Iterable[Rows]) -> Iterator[Rows]:
 def map_slices(
     column: Column | str, work: Callable[[pa.Array], pa.Array], result: pa.DataType
 ) -> Column:
-    """The column that ``work`` computes from slices of ``column``, value by value."""
+    """The column that ``work`` computes from slices of ``column``, value by value.
+
+    A session that has not chosen a size for Arrow batches is given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(work, slices(batches))
