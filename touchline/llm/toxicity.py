@@ -21,7 +21,7 @@ from touchline.llm.crf import MAX_FEATURES, SpanTagger, fit_tagger
 from touchline.llm.documents import text_or_empty
 from touchline.llm.lbfgs import minimize
 from touchline.llm.word_features import SPANS, FeatureSet, split_words
-from touchline.operators.joins import broadcast_if_few
+from touchline.operators.joins import broadcast_if_few, distinct_keys
 from touchline.workspace import materialize
 
 # The most labelled documents of each class that a fit uses.
@@ -130,16 +130,14 @@ def label_spans(labelled: DataFrame) -> DataFrame:
 
     The spans are the words that have a cue: a feature that is far more frequent in toxic documents.
     Near copies would make any of their rare words look like a cue, so of the texts that share a
-    label and their smallest hash of three words, only one is kept.
+    label and their smallest hash of three words, only the one with the least ``doc_id`` is kept.
     """
     text = text_or_empty("text")
     profile = map_slices(text, _profile, _PROFILE).alias("profile")
-    distinct = materialize(
-        labelled.select(text.alias("text"), "toxic", profile)
-        .groupBy("toxic", "profile.signature")
-        .agg(F.min(F.struct("text", "profile.features")).alias("one"))
-        .select("toxic", "one.*")
-    )
+    profiled = materialize(labelled.select("doc_id", text.alias("text"), "toxic", profile))
+    firsts = profiled.groupBy("toxic", "profile.signature").agg(F.min("doc_id").alias("doc_id"))
+    kept = profiled.join(distinct_keys(firsts, ["doc_id"]), "doc_id", "semi")
+    distinct = kept.select("doc_id", "text", "toxic", "profile.features")
     cues = _find_cues(distinct)
 
     def mark(texts: pa.Array) -> pa.Array:
@@ -188,9 +186,7 @@ def _find_cues(profiles: DataFrame) -> FeatureSet:
         expected = (F.col("hits") + F.col("misses")) * (mass / (in_toxic + in_clean))
         return F.coalesce(F.col(seen) * F.log(F.col(seen) / expected), F.lit(0.0))
 
-    document = F.xxhash64("text").alias("document")
-    named = profiles.select("toxic", document, "features")
-    uses = named.select("toxic", "document", F.explode("features").alias("feature"))
+    uses = profiles.select("toxic", "doc_id", F.explode("features").alias("feature"))
     candidates = materialize(
         uses.groupBy("feature")
         .agg(F.count_if(toxic).alias("hits"), F.count_if(~toxic).alias("misses"))
@@ -204,7 +200,7 @@ def _find_cues(profiles: DataFrame) -> FeatureSet:
     explaining = (
         uses.where(toxic)
         .join(F.broadcast(candidates), "feature")
-        .groupBy("document")
+        .groupBy("doc_id")
         .agg(F.max(F.struct("evidence", "feature", "hits")).alias("best"))
         .groupBy("best.feature", "best.hits")
         .count()
