@@ -97,7 +97,7 @@ class Tokenizer:
         return self.edit(ids, F.lit(None).cast("int"), F.lit(None).cast("int"), more)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._splitter.findall(text) for text in texts.to_pylist()]
+        split = [self._splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
         self._learn(itertools.chain.from_iterable(split))
         packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
         ids = np.frombuffer(b"".join(packed), np.int32)
