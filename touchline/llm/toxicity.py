@@ -56,12 +56,14 @@ class ToxicityModel:
         Forward-backward gives every word's chance of being toxic, and the spans are the runs of
         words that are more likely toxic than not. The score weighs all those chances against the
         text's length: one certain word or several likely ones make a document toxic, while a lone
-        doubtful word does not. A text that is null or has no words scores 0.
+        doubtful word does not. Without any span the score is halved, so a rejected text always has
+        offsets to show. A text that is null or has no words scores 0.
         """
         tagged = map_slices(text_or_empty(text), partial(_tag, self.tagger), _TAGGED)
         strength, length = tagged["strength"], tagged["length"]
         log_odds = self.strength_weight * strength + self.length_weight * length + self.bias
-        score = F.when(length > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+        ceiling = F.when(F.size(tagged["spans"]) > 0, 1.0).when(length > 0, 0.5).otherwise(0.0)
+        score = ceiling / (1 + F.exp(-log_odds))
         return F.struct(score.alias("score"), tagged["spans"].alias("spans"))
 
 
