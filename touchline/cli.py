@@ -33,7 +33,7 @@ _MODULES = (*_PREPARING, *_MODELLING, *_STREAMING)
 
 
 def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that need nothing but a session and the input folder, by name."""
+    """The public functions from just a session and the input folder to a DataFrame, by name."""
 
     def required(function: Callable) -> list[str]:
         parameters = inspect.signature(function).parameters.values()
@@ -45,6 +45,7 @@ def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., Da
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and required(function) == ["spark", "data_dir"]
+        if inspect.signature(function).return_annotation is DataFrame
     }
 
 
