@@ -22,9 +22,13 @@ def fit_members(examples: Examples, classifiers: Mapping[str, Classifier]) -> di
 def member_scores(members: Mapping[str, Model], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row's ``score`` from each ``model``."""
     stored = materialize(rows)
-    steps = (partial(member.score, stored, keys) for member in members.values())
-    scored = zip(members, side_by_side(rows.sparkSession, steps))
-    return stack(own.select(*keys, F.lit(name).alias("model"), "score") for name, own in scored)
+
+    def scores_of(name: str) -> DataFrame:
+        # Stored member by member, so that a task loads only the model that it applies.
+        scores = materialize(members[name].score(stored, keys))
+        return scores.select(*keys, F.lit(name).alias("model"), "score")
+
+    return stack(side_by_side(rows.sparkSession, (partial(scores_of, name) for name in members)))
 
 
 def vote(members: Mapping[str, Model], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
