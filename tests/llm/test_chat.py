@@ -58,6 +58,18 @@ def test_odd_and_long_conversations_are_read_back(spark, budget):
     assert {row.conv_id: row[1:5] for row in found} == plain_digests(rows)
 
 
+def test_stored_windows_are_read_back_in_any_order(spark, tmp_path):
+    lengths = {1: 1, 2: 7, 3: 600}
+    rows = [(c, n, "assistant", f"turn {n}") for c, count in lengths.items() for n in range(count)]
+    path = str(tmp_path / "windows")
+    format_windows(table(spark, rows, TURNS), F.length, Budget(25, 1)).write.parquet(path)
+    windows = spark.read.parquet(path)
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", F.desc("first_turn"))
+    for arranged in (windows, backwards, windows.repartition(5)):
+        found = sorted(row[:5] for row in read_back(arranged).collect())
+        assert found == [(conv_id, *digests) for conv_id, digests in plain_digests(rows).items()]
+
+
 @pytest.mark.parametrize("section_turns", [1024, 4])
 def test_windows_repeat_the_system_turn_and_history_without_loss(spark, section_turns):
     said = ["system s", "user u1", "assistant a1", "user u2", "assistant a2", "user " + "x" * 99]

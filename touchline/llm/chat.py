@@ -36,7 +36,7 @@ _ESCAPED = re.compile(r"\\(.)")
 _TURN = re.compile(r"(?s)<\|(.*?)\|>\n(.*?)</s>\n")
 _WINDOWS = (
     "first_turn long, context_turns int, n_tokens long, text string,"
-    " loss_spans array<struct<start: int, end: int>>"
+    " loss_spans array<struct<start: int, end: int>>, total_turns long"
 )
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
@@ -44,6 +44,9 @@ _DIGESTS = (
 )
 _ROWS_PER_BATCH = 256
 
+# The windows that a task holds at most while it checks whether they make up a whole conversation.
+_HELD_WINDOWS = 256
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -79,8 +82,8 @@ def format_windows(
 
     A window's ``text`` opens with ``context_turns`` turns that an earlier window has already shown:
     the system turn, if the conversation begins with one, and as much history as fits. New turns
-    follow from ``first_turn`` on, counted from 0. ``loss_spans`` are the offsets of the new
-    assistant texts only, so each is a target exactly once.
+    follow from ``first_turn`` on, counted from 0 among the conversation's ``total_turns``.
+    ``loss_spans`` are the offsets of the new assistant texts only, so each is a target just once.
 
     No turn is ever cut or dropped: one that does not fit beside the system turn gets a window of
     its own, whose ``n_tokens`` exceeds the budget. Turns go by ``turn`` with null last, and ties by
@@ -102,8 +105,10 @@ def format_windows(
         for section in sections:
             yield from _cut_section(**section, budget=budget)
 
-    sections = _sections(counted, budget).select(
-        "conversation.conv_id", "first_turn", "shown", F.transform("turns", escaped).alias("turns")
+    sections = (
+        _sections(counted, budget)
+        .withColumn("turns", F.transform("turns", escaped))
+        .select("conversation.conv_id", "total_turns", "first_turn", "shown", "turns")
     )
     return _map_rows(sections, windows, _WINDOWS)
 
@@ -113,29 +118,45 @@ def read_back(windows: DataFrame) -> DataFrame:
 
     ``n_turns`` and ``turns_sha256`` cover the role, a line break, the text and a line break of each
     turn once. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans.
-    ``formatted_chars`` and ``n_windows`` measure the output. A conversation's windows are streamed
-    through the digests, never gathered.
+    ``formatted_chars`` and ``n_windows`` measure the output.
+
+    Windows may come in any order. A conversation whose windows lie together, as formatting leaves
+    them, is digested in place. Only the other windows are shuffled, and they are streamed through
+    the digests, never gathered.
     """
 
-    def digests(rows: Iterable[dict]) -> Iterator[dict]:
+    def digest_in_place(rows: Iterable[dict]) -> Iterator[dict]:
         for conv_id, own in itertools.groupby(rows, itemgetter("conv_id")):
-            said, targets = hashlib.sha256(), hashlib.sha256()
-            sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
-            for window in own:
-                for role, text in _TURN.findall(window["text"])[window["context_turns"] :]:
-                    said.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
-                    sizes["n_turns"] += 1
-                for span in window["loss_spans"]:
-                    target = unescape(window["text"][span["start"] : span["end"]])
-                    targets.update(target.encode())
-                    sizes["loss_chars"] += len(target)
-                sizes["formatted_chars"] += len(window["text"])
-                sizes["n_windows"] += 1
-            hashes = {"turns_sha256": said.hexdigest(), "loss_sha256": targets.hexdigest()}
-            yield {"conv_id": conv_id, **sizes, **hashes}
-
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(ordered, digests, _DIGESTS)
+            held = sorted(itertools.islice(own, _HELD_WINDOWS), key=itemgetter("first_turn"))
+            digests = _digest(conv_id, held)
+            yield from [digests] if digests["n_turns"] == held[0]["total_turns"] else held
+            yield from own
+
+    def digest_others(rows: Iterable[dict]) -> Iterator[dict]:
+        for (conv_id, digested), own in itertools.groupby(rows, itemgetter("conv_id", "n_turns")):
+            yield from own if digested else [_digest(conv_id, own)]
+
+    mixed = _map_rows(windows, digest_in_place, f"{_WINDOWS}, {_DIGESTS}")
+    ordered = mixed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(ordered, digest_others, _DIGESTS)
+
+
+def _digest(conv_id: object, windows: Iterable[dict]) -> dict:
+    """The row that ``read_back`` gives for one conversation's windows, which come in order."""
+    said, targets = hashlib.sha256(), hashlib.sha256()
+    sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
+    for window in windows:
+        for role, text in _TURN.findall(window["text"])[window["context_turns"] :]:
+            said.update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+            sizes["n_turns"] += 1
+        for span in window["loss_spans"]:
+            target = unescape(window["text"][span["start"] : span["end"]])
+            targets.update(target.encode())
+            sizes["loss_chars"] += len(target)
+        sizes["formatted_chars"] += len(window["text"])
+        sizes["n_windows"] += 1
+    hashes = {"turns_sha256": said.hexdigest(), "loss_sha256": targets.hexdigest()}
+    return {"conv_id": conv_id, **sizes, **hashes}
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -144,7 +165,7 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     gathered = F.sort_array(F.collect_list(entry)).alias("turns")
     long_ones = crowded_keys(turns, "conversation", size)
     whole = turns.join(long_ones, "conversation", "anti").groupBy("conversation").agg(gathered)
-    sections = whole.withColumns({"first_turn": F.lit(0).cast("long"), "shown": F.lit(0)})
+    sections = whole.selectExpr("*", "0L AS first_turn", "0 AS shown", "size(turns) AS total_turns")
     if long_ones.isEmpty():
         return sections
 
@@ -159,14 +180,14 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     cut = (
         summed.withColumn("place", F.explode(places))
         .withColumn("first_turn", F.explode(homes))
-        .groupBy("conversation", "first_turn")
+        .groupBy("conversation", "first_turn", F.col("count_total").alias("total_turns"))
         .agg(gathered, F.count_if(place < F.col("first_turn")).alias("shown"))
     )
     return sections.unionByName(cut)
 
 
 def _cut_section(
-    conv_id: object, first_turn: int, shown: int, turns: list[dict], budget: Budget
+    conv_id: object, total_turns: int, first_turn: int, shown: int, turns: list, budget: Budget
 ) -> Iterator[dict]:
     """The windows of one section: each takes as many new turns as fit after its context."""
     before = [0, *itertools.accumulate(turn["tokens"] for turn in turns)]
@@ -194,6 +215,7 @@ def _cut_section(
             "n_tokens": before[system] + before[end] - before[history],
             "text": "".join(parts),
             "loss_spans": spans,
+            "total_turns": total_turns,
         }
         start = end
 
