@@ -27,6 +27,18 @@ def slices(batches: Iterable[Rows]) -> Iterator[Rows]:
             yield rows
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Slices of rows sorted by an integer ``key``, cut only between groups of bounded size."""
+    unfinished: list[pa.RecordBatch] = []
+    for more in slices(batches):
+        rows = pa.concat_batches([*unfinished, more])
+        keys = rows[key].to_numpy()
+        if border := np.searchsorted(keys, keys[-1]):
+            yield rows.slice(0, border)
+        unfinished = [rows.slice(border)]
+    yield from unfinished
+
+
 def map_slices(
     column: Column | str, work: Callable[[pa.Array], pa.Array], result: pa.DataType
 ) -> Column:

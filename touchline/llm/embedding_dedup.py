@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.batches import column_values
 from touchline.functions.columns import total
+from touchline.functions.frames import stack
 from touchline.llm.batches import map_slices
 from touchline.llm.components import connected_components
 from touchline.llm.nn_descent import Descent, descend
@@ -59,8 +60,9 @@ def find_near_duplicates(
         .agg(F.sum("copies").alias("listed"), full.alias("full"))
     )
     members = materialize(
-        vectors.join(roots.withColumnRenamed("node", "id"), "id", "left")
-        .join(listed, "id", "left")
+        vectors.join(listed, "id", "left")
+        .where("listed IS NOT NULL OR copies > 1")
+        .join(roots.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     counted = _count_links(members, width, settings.threshold, block_rows)
@@ -70,9 +72,12 @@ def find_near_duplicates(
         (F.coalesce("counted", "listed", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.col("component").alias("component_id"),
     )
-    linked = look_up(rows.where(has_direction), materialize(answers), "embedding")
-    alone = rows.where(~has_direction).select("vec_id", F.lit(0), "vec_id")
-    groups = linked.select("vec_id", "n_links", "component_id").union(alone)
+    answered = look_up(rows.where(has_direction), materialize(answers), "embedding", "left")
+    groups = stack([answered, rows.where(~has_direction)]).select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+    )
     kept = F.col("vec_id") == F.col("component_id")
     return NearDuplicates(groups.withColumn("kept", kept), graph.recall)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.batches import column_values, matrix_lists, sum_over_batches
 from touchline.functions.frames import local_frame
-from touchline.llm.batches import list_lengths, slices
+from touchline.llm.batches import slices, whole_groups
 from touchline.llm.components import merge_labels
 from touchline.llm.skew import crowded_keys
 from touchline.llm.vectors import unit_matrix
@@ -69,12 +69,14 @@ def descend(vectors: DataFrame, width: int, settings: Descent) -> NeighbourGraph
     bits = max(math.ceil(math.log2(max(vectors.count(), 1) / settings.leaf_size)), 0)
 
     def leaves(step: int) -> DataFrame:
-        return _random_leaves(vectors, audit.centre, bits, step, settings)
+        placed = _random_leaves(vectors, audit.centre, bits, step, settings)
+        return placed.withColumn("floor", F.lit(-math.inf))
 
     graph = _keep_best(_compare(leaves(0), width, settings), settings)
     links, recall = audit.measure(graph)
     for step in range(1, settings.max_steps + 1):
-        meetings = _neighbourhoods(graph, step, settings).join(vectors, "id")
+        attending = vectors.join(_floors(graph, settings), "id")
+        meetings = _neighbourhoods(graph, step, settings).join(attending, "id")
         if recall < settings.min_recall:
             meetings = meetings.unionByName(leaves(step))
         graph = _keep_best(graph.unionByName(_compare(meetings, width, settings)), settings)
@@ -159,55 +161,66 @@ def _neighbourhoods(graph: DataFrame, step: int, settings: Descent) -> DataFrame
     return drawn.select("meeting", "id").distinct()
 
 
+def _floors(graph: DataFrame, settings: Descent) -> DataFrame:
+    """For each ``id``, the cosine that an offer other than a link must beat to enter its list."""
+    last = F.when(F.count("cosine") >= settings.neighbours, F.min("cosine"))
+    return graph.groupBy("id").agg(last.otherwise(-math.inf).alias("floor"))
+
+
 def _compare(meetings: DataFrame, width: int, settings: Descent) -> DataFrame:
-    """What its meetings offer each vector: the best few others, and links up to a full list.
+    """What its meetings offer each vector: links up to a full list, and a few above its floor.
 
     Rows with a null cosine are bridges, at most one per vector and slice of meetings.
     """
     threshold, few, most = settings.threshold, settings.neighbours // 2, settings.max_neighbours
 
-    def offer(lists: pa.ListArray) -> Iterator[pa.RecordBatch]:
-        members, lengths = lists.flatten(), list_lengths(lists)
-        ids, first, vector_at, _ = np.unique_all(members.field("id").to_numpy())
+    def offer(members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        _, starts, _, sizes = np.unique_all(column_values(members, "meeting"))
+        ids, first, vector_at, _ = np.unique_all(column_values(members, "id"))
         distinct = members.take(first)
-        units = unit_matrix(distinct.field("embedding"), width)
-        copies, labels = distinct.field("copies").to_numpy(), np.arange(len(ids))
+        units, labels = unit_matrix(distinct["embedding"], width), np.arange(len(ids))
+        copies, floors = column_values(distinct, "copies"), column_values(distinct, "floor")
 
         def rows(own: np.ndarray, other: np.ndarray, cosines: Sequence) -> pa.RecordBatch:
             columns = [ids[own], ids[other], copies[other], cosines]
             return pa.record_batch(columns, ["id", "neighbour", "copies", "cosine"])
 
-        for size in np.unique(lengths[lengths > 1]):
-            present = vector_at[np.cumsum(lengths)[lengths == size, None] - 1 - np.arange(size)]
-            cosines = units[present] @ units[present].mT
+        for size in np.unique(sizes[sizes > 1]):
+            present = vector_at[starts[sizes == size, None] + np.arange(size)]
+            gathered = units[present]
+            cosines = gathered @ gathered.mT
             cosines[present[:, :, None] == present[:, None, :]] = -np.inf
             meeting, own, other = np.nonzero(cosines >= threshold)
             merge_labels(labels, present[meeting, own], present[meeting, other])
             best = np.argsort(-cosines, kind="stable")[..., : min(size - 1, most)]
             ranked = np.take_along_axis(cosines, best, axis=2)
-            wanted = (ranked >= threshold) | (np.arange(ranked.shape[2]) < max(few, 1))
+            better = (ranked > floors[present, None]) & (np.arange(ranked.shape[2]) < max(few, 1))
+            wanted = (ranked >= threshold) | better
             meeting, own, _ = np.nonzero(wanted)
             yield rows(present[meeting, own], present[meeting, best[wanted]], ranked[wanted])
         joined = np.flatnonzero(labels != np.arange(len(ids)))
         yield rows(joined, labels[joined], pa.nulls(len(joined), pa.float64()))
 
     def offer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lists in slices(batch["members"] for batch in batches):
-            yield from offer(lists)
+        for members in whole_groups(batches, "meeting"):
+            yield pa.concat_batches(list(offer(members)))
 
-    members = F.sort_array(F.collect_list(F.struct("id", "copies", "embedding"))).alias("members")
-    gathered = meetings.repartition("meeting").groupBy("meeting").agg(members)
-    return gathered.mapInArrow(offer_all, _OFFERS)
+    seated = meetings.repartition("meeting").sortWithinPartitions("meeting", "id")
+    return seated.mapInArrow(offer_all, _OFFERS)
 
 
 def _keep_best(offers: DataFrame, settings: Descent) -> DataFrame:
     """Every vector's list, doubled until it has a place that is not a link, and all bridges."""
-    pairs = offers.groupBy("id", "neighbour", "copies", F.isnull("cosine").alias("is_bridge"))
-    distinct = materialize(pairs.agg(F.max("cosine").alias("cosine")).drop("is_bridge"))
-    scored, order = distinct.where("cosine IS NOT NULL"), [F.desc("cosine"), "neighbour"]
-    ranked = top_per_group(scored, ["id"], order, settings.max_neighbours)
-    links = F.count_if(F.col("cosine") >= settings.threshold).over(Window.partitionBy("id"))
+    is_bridge, own, most = F.isnull("cosine"), Window.partitionBy("id"), settings.max_neighbours
+    pairs = offers.groupBy("id", "neighbour", "copies", is_bridge.alias("is_bridge"))
+    distinct = pairs.agg(F.max("cosine").alias("cosine"))
+    # A vector's bridges tie for first place, so Spark can trim a hub's offers before the shuffle.
+    order = own.orderBy(F.desc_nulls_first("cosine"), F.when(~is_bridge, F.col("neighbour")))
+    ranked = distinct.withColumn("rank", F.dense_rank().over(order)).where(f"rank <= {most + 1}")
+
+    links = F.count_if(F.col("cosine") >= settings.threshold).over(own)
     doublings = F.greatest(F.ceil(F.log2((links + 1) / settings.neighbours)), F.lit(0))
-    lists = ranked.withColumn("places", settings.neighbours * F.pow(2, doublings))
-    kept = lists.where("rank <= places").select(*distinct.columns)
-    return materialize(kept.unionByName(distinct.where("cosine IS NULL")))
+    places = F.least(settings.neighbours * F.pow(2, doublings), F.lit(most))
+    last_rank = places + F.max(is_bridge.cast("int")).over(own)
+    kept = ranked.withColumn("last_rank", last_rank).where("rank <= last_rank")
+    return materialize(kept.select(*offers.columns))
