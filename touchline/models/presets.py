@@ -34,10 +34,13 @@ GRID = {
     "trees": (500, 1500),
 }
 
-# A linear, a bagged and a boosted model, which tend to err on different players.
+# A linear, a bagged and a boosted model, which tend to err on different players. They are saved and
+# sent to every task that scores, so the trees are shallow and their size is independent of the data.
 VOTERS = {
     "logistic": CLASSIFIERS["logistic"],
-    "random_forest": CLASSIFIERS["random_forest"],
+    "shallow_forest": MllibClassifier(
+        RandomForestClassifier, {"numTrees": 100, "maxDepth": 8, "seed": 47}
+    ),
     "short_boosting": MllibClassifier(
         GBTClassifier, {"maxIter": 20, "maxDepth": 3, "stepSize": 0.3, "maxBins": 256, "seed": 47}
     ),
