@@ -52,6 +52,13 @@ def test_odd_vectors_take_no_part(spark):
     assert search(build_index(whole), whole.limit(0), 5).collect() == []
 
 
+@pytest.mark.parametrize("bits", [8, 21, 22, 23, 26])
+def test_integer_scores_are_exact_at_any_size(bits):
+    block, leaf = np.random.default_rng(bits).integers(2 ** (bits - 1), 2**bits, (2, 3, 64))
+    exact = block.astype(object) @ leaf.astype(object).T
+    assert INNER_PRODUCT.scores(block, leaf).tolist() == exact.tolist()
+
+
 def test_boxes_and_a_propagated_floor_prune_most_points():
     points, scored = np.random.default_rng(0).normal(size=(20_000, 3)), []
 
