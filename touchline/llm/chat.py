@@ -83,7 +83,7 @@ def format_windows(
     A window's ``text`` opens with ``context_turns`` turns that an earlier window has already shown:
     the system turn, if the conversation begins with one, and as much history as fits. New turns
     follow from ``first_turn`` on, counted from 0 among the conversation's ``total_turns``.
-    ``loss_spans`` are the offsets of the new assistant texts only, so each is a target just once.
+    ``loss_spans`` are the offsets of the new assistant texts only, so each is a target once.
 
     No turn is ever cut or dropped: one that does not fit beside the system turn gets a window of
     its own, whose ``n_tokens`` exceeds the budget. Turns go by ``turn`` with null last, and ties by
