@@ -35,7 +35,7 @@ GRID = {
 }
 
 # A linear, a bagged and a boosted model, which tend to err on different players. They are saved and
-# sent to every task that scores, so the trees are shallow and their size is independent of the data.
+# sent to every task that scores, so the trees are shallow, which bounds their size.
 VOTERS = {
     "logistic": CLASSIFIERS["logistic"],
     "shallow_forest": MllibClassifier(
