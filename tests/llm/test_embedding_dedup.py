@@ -58,6 +58,41 @@ def test_the_audit_keeps_the_descent_going_for_pairs_at_the_threshold(spark):
     assert found.recall >= 0.95
 
 
+def pairs_beside_a_mass(spark, settings):
+    """The share of 60 pairs at the threshold that is found, and the recall that is reported."""
+    random = np.random.default_rng(2)
+    lone = unit(random.normal(size=(3000, 64)))
+    partners, mass = turned(random, lone[:60], 0.901), turned(random, lone[[-1] * 3000], 0.999)
+    vectors = np.vstack([partners, lone, mass])
+    embeddings = table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
+    found = find_near_duplicates(embeddings, settings)
+    links = np.array([row.n_links for row in found.groups.sort("vec_id").collect()])
+    assert links[120:].tolist() == [0] * 2939 + [3000] * 3001
+    return links[:120].mean(), found.recall
+
+
+def test_deep_trees_lose_no_pairs_beside_a_mass_of_near_copies(spark):
+    # Small leaves make the trees as deep as those of a large table.
+    assert pairs_beside_a_mass(spark, Descent(leaf_size=4)) == (1, 1)
+
+
+def test_a_mass_of_near_copies_does_not_hide_lost_pairs_from_the_audit(spark):
+    share, recall = pairs_beside_a_mass(spark, Descent(trees=1))
+    assert share >= Descent.min_recall
+    assert recall == pytest.approx(share)
+
+
+def test_recall_is_unknown_if_a_partial_audit_meets_only_a_mass_of_copies(spark):
+    random = np.random.default_rng(3)
+    lone = unit(random.normal(size=(200, 64)))
+    vectors = np.vstack([lone, turned(random, lone[[0] * 100], 0.999)])
+    embeddings = table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
+    with pytest.warns(UserWarning, match="unconfirmed"):
+        found = find_near_duplicates(embeddings, Descent(audit_vectors=16, audit_draws=2))
+    assert found.recall is None
+    assert sorted(found.groups.collect()) == plain_groups(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     vectors = [None, [], [0.0, 0.0], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*enumerate(vectors), (7, [1e300]), (7, [1e300]), (8, [1e-300, 0.0]), (None, [1.0])]

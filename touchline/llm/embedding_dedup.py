@@ -23,10 +23,13 @@ BLOCK_ROWS = 2048
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """A row per vector in ``groups``, and the ``recall`` of links that the audit measured."""
+    """A row per vector in ``groups``, and the ``recall`` of links that the audit measured.
+
+    That is None if the audit saw only part of the table and met no vector of a small group there.
+    """
 
     groups: DataFrame
-    recall: float
+    recall: float | None
 
 
 def find_near_duplicates(

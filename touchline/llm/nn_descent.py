@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.batches import column_values, matrix_lists, sum_over_batches
+from touchline.functions.columns import total
 from touchline.functions.frames import local_frame
 from touchline.llm.batches import slices, whole_groups
 from touchline.llm.components import merge_labels
@@ -27,14 +28,20 @@ from touchline.workspace import materialize
 _OFFERS = "id long, neighbour long, copies long, cosine double"
 _AUDIT_ROWS_AT_ONCE = 1024
 
+# The depth up to which a descent needs no more than its ``trees``.
+_SHALLOW_BITS = 4
+
 
 @dataclass(frozen=True)
 class Descent:
     """The settings of a descent. Vectors are linked at a cosine of ``threshold`` or more.
 
-    Lists start with ``neighbours`` places and double up to ``max_neighbours``. ``trees`` random
-    partitions into leaves of about ``leaf_size`` seed them, and as many again are added to every
-    step that begins with a recall below ``min_recall`` on ``audit_vectors`` sampled vectors.
+    Lists start with ``neighbours`` places and double up to ``max_neighbours``. Random partitions
+    into leaves of about ``leaf_size`` seed them: ``trees`` on a small table, more on a large one.
+    As many again are added to every step that begins without a confirmed ``min_recall``.
+
+    The audit draws ``audit_vectors`` at a time, up to ``audit_draws`` times, until ``audit_sparse``
+    of them have links but too few to fill a list.
     """
 
     threshold: float = 0.9
@@ -47,11 +54,19 @@ class Descent:
     audit_vectors: int = 2048
     min_recall: float = 0.98
     seed: int = 0
+    audit_sparse: int = 256
+    audit_draws: int = 64
+
+    def trees_at(self, bits: int) -> int:
+        """The trees of ``bits`` planes in which a pair at the threshold meets as often as in
+        ``trees`` shallow ones. A plane parts two vectors with a chance of their angle over pi."""
+        together = 1 - math.acos(min(max(self.threshold, 0), 1)) / math.pi
+        return math.ceil(self.trees / together ** max(bits - _SHALLOW_BITS, 0))
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The result of a descent, and its audited ``recall``.
+    """The result of a descent, and its audited ``recall``, which is None if unknown.
 
     ``lists`` has ``id``, ``neighbour``, the neighbour's ``copies`` and their ``cosine``.
     ``bridges`` has ``id`` and ``neighbour``, and connects whatever any link that was found
@@ -60,7 +75,7 @@ class NeighbourGraph:
 
     lists: DataFrame
     bridges: DataFrame
-    recall: float
+    recall: float | None
 
 
 def descend(vectors: DataFrame, width: int, settings: Descent) -> NeighbourGraph:
@@ -73,62 +88,107 @@ def descend(vectors: DataFrame, width: int, settings: Descent) -> NeighbourGraph
         return placed.withColumn("floor", F.lit(-math.inf))
 
     graph = _keep_best(_compare(leaves(0), width, settings), settings)
-    links, recall = audit.measure(graph)
+    links, _, recall = audit.measure(graph)
     for step in range(1, settings.max_steps + 1):
         attending = vectors.join(_floors(graph, settings), "id")
         meetings = _neighbourhoods(graph, step, settings).join(attending, "id")
-        if recall < settings.min_recall:
+        if recall < settings.min_recall or not audit.conclusive:
             meetings = meetings.unionByName(leaves(step))
         graph = _keep_best(graph.unionByName(_compare(meetings, width, settings)), settings)
-        earlier, (links, recall) = links, audit.measure(graph)
-        settled = step >= settings.min_steps and links - earlier <= links // 1000
+        earlier, (links, open_links, recall) = links, audit.measure(graph)
+        # Only lists with room can gain links, so the gain is weighed against those lists alone.
+        settled = step >= settings.min_steps and links - earlier <= open_links // 1000
         if settled and recall >= settings.min_recall:
             break
     if recall < settings.min_recall:
         warnings.warn(f"the descent ended with a recall of {recall:.3f}", stacklevel=2)
+    if not audit.conclusive:
+        message = f"recall is unconfirmed: the audit met {audit.sparse} vectors with few links"
+        warnings.warn(message, stacklevel=2)
     bridges = graph.where("cosine IS NULL").select("id", "neighbour")
-    return NeighbourGraph(graph.where("cosine IS NOT NULL"), bridges, recall)
+    known = audit.conclusive or audit.sparse > 0
+    return NeighbourGraph(graph.where("cosine IS NOT NULL"), bridges, recall if known else None)
 
 
 class _Audit:
-    """A bounded sample of vectors, whose links are counted exactly against all vectors."""
+    """A bounded sample of vectors, whose links are counted exactly against all vectors.
+
+    ``sparse`` of them have links, but too few to fill a list. The audit is ``conclusive`` if it has
+    met enough of those, or has seen every vector.
+    """
 
     def __init__(self, vectors: DataFrame, width: int, settings: Descent):
-        lot = F.xxhash64("id", F.lit(settings.seed))
-        sample = vectors.orderBy(lot, "id").limit(settings.audit_vectors).toArrow()
-        ids, units = column_values(sample, "id"), unit_matrix(sample["embedding"], width)
-
-        def count_links(batch: pa.RecordBatch) -> list[np.ndarray]:
-            counts = np.zeros(len(ids))
-            for start in range(0, len(batch), _AUDIT_ROWS_AT_ONCE):
-                rows = batch.slice(start, _AUDIT_ROWS_AT_ONCE)
-                close = units @ unit_matrix(rows["embedding"], width).T >= settings.threshold
-                counts += (close & (ids[:, None] != column_values(rows, "id"))).sum(axis=1)
-            return [counts]
-
-        (counts,) = sum_over_batches(vectors, count_links, [len(ids)])
-        due = zip(ids.tolist(), np.minimum(counts, settings.max_neighbours).tolist())
-        self._due = local_frame(vectors.sparkSession, due, "id long, due double")
-        self._linked = int(np.count_nonzero(counts))
-        self._threshold = settings.threshold
-        self.centre = units.sum(axis=0) / max(len(ids), 1)
-
-    def measure(self, graph: DataFrame) -> tuple[int, float]:
-        """The links in all lists, and the mean share of a sampled vector's links that its list has.
-
-        The mean is over vectors rather than links, so large groups do not hide lost pairs.
+        self.sparse, self.conclusive, self.centre = 0, False, np.zeros(width)
+        self._settings, self._due = settings, {}
+        for draw, sample in zip(range(settings.audit_draws), _samples(vectors, settings)):
+            if len(sample):
+                ids, units = column_values(sample, "id"), unit_matrix(sample["embedding"], width)
+                counts = _true_links(vectors, ids, units, settings.threshold)
+                due = np.minimum(counts, settings.max_neighbours)
+                self._due.update(zip(ids[due > 0].tolist(), due[due > 0].tolist()))
+                self.sparse += int(np.count_nonzero((due > 0) & (due < settings.max_neighbours)))
+                if draw == 0:
+                    self.centre = units.mean(axis=0)
+            if self.sparse >= settings.audit_sparse or len(sample) < settings.audit_vectors:
+                self.conclusive = True
+                break
+
+    def measure(self, graph: DataFrame) -> tuple[int, int, float]:
+        """The links in all lists, those in lists that are not full, and the recall.
+
+        Recall is the mean share of a sampled vector's links that its list has. Sparse vectors and
+        the others have a mean each and the lower one counts, so no mass of copies hides lost pairs.
         """
-        links = graph.where(F.col("cosine") >= self._threshold)
-        audited = links.join(F.broadcast(self._due), "id", "left")
-        count, found = audited.agg(F.count("*"), F.sum(F.try_divide(F.lit(1), "due"))).first()
-        return count, (found or 0.0) / self._linked if self._linked else 1.0
+        most = self._settings.max_neighbours
+        due = local_frame(graph.sparkSession, self._due.items(), "id long, due double")
+        lists = graph.where(F.col("cosine") >= self._settings.threshold).groupBy("id").count()
+        count, share = F.col("count"), F.col("count") / F.col("due")
+        sums = (
+            total(count),
+            total(F.when(count < most, count)),
+            total(F.when(F.col("due") < most, share)),
+            total(F.when(F.col("due") == most, share)),
+        )
+        links, open_links, *found = lists.join(F.broadcast(due), "id", "left").agg(*sums).first()
+        sizes = self.sparse, len(self._due) - self.sparse
+        means = (shares / size for shares, size in zip(found, sizes) if size)
+        return links, open_links, min(means, default=1.0)
+
+
+def _samples(vectors: DataFrame, settings: Descent) -> Iterator[pa.Table]:
+    """All vectors in a random order, ``audit_vectors`` at a time; the last sample has fewer."""
+    lots = vectors.select(F.xxhash64("id", F.lit(settings.seed)).alias("lot"), "id", "embedding")
+    rest = lots
+    while True:
+        sample = rest.orderBy("lot", "id").limit(settings.audit_vectors).toArrow()
+        yield sample
+        if len(sample) < settings.audit_vectors:
+            return
+        lot, last = sample["lot"][-1].as_py(), sample["id"][-1].as_py()
+        rest = lots.where((F.col("lot") > lot) | ((F.col("lot") == lot) & (F.col("id") > last)))
+
+
+def _true_links(
+    vectors: DataFrame, ids: np.ndarray, units: np.ndarray, threshold: float
+) -> np.ndarray:
+    """The number of other vectors that each of the sampled ``units`` links with."""
+
+    def count_links(batch: pa.RecordBatch) -> list[np.ndarray]:
+        counts = np.zeros(len(ids))
+        for start in range(0, len(batch), _AUDIT_ROWS_AT_ONCE):
+            rows = batch.slice(start, _AUDIT_ROWS_AT_ONCE)
+            close = units @ unit_matrix(rows["embedding"], units.shape[1]).T >= threshold
+            counts += (close & (ids[:, None] != column_values(rows, "id"))).sum(axis=1)
+        return [counts]
+
+    return sum_over_batches(vectors, count_links, [len(ids)])[0]
 
 
 def _random_leaves(
     vectors: DataFrame, centre: np.ndarray, bits: int, step: int, settings: Descent
 ) -> DataFrame:
     """Each vector once per tree, in the ``meeting`` of those on its side of ``bits`` planes."""
-    trees = settings.trees
+    trees = settings.trees_at(bits)
     planes = np.random.default_rng([settings.seed, step]).normal(size=(len(centre), trees * bits))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

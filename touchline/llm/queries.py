@@ -113,7 +113,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.9 or more and its group, with the audited recall."""
     found = find_near_duplicates(read_corpus(spark, data_dir, "embeddings"))
-    return found.groups.withColumn("audited_recall", F.lit(round(found.recall, 6)))
+    recall = None if found.recall is None else round(found.recall, 6)
+    return found.groups.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
