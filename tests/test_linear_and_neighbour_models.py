@@ -196,6 +196,24 @@ def test_approximate_comparisons_grow_far_more_slowly_than_the_data(spark, monke
     assert comparisons[1] < 2 * comparisons[0]
 
 
+def test_approximate_recall_holds_when_neighbours_spread_over_many_cells(spark):
+    vector = "transform(sequence(1, 32), n -> xxhash64(id, n) / 1e18) AS vector"
+    known = spark.range(80_000).selectExpr("int(id % 2) AS space", "id", vector)
+    centres = APPROXIMATE.centres(known.where("space = 0"), 40_000, 32)
+    found = APPROXIMATE.nearest(known.where("id < 1000"), ["id"], known, ["id"], centres, "id")
+    pairs = set(map(tuple, found.select("id", "neighbour_id").collect()))
+
+    points, true = np.stack(known.toArrow()["vector"].to_numpy()), set()
+    squares = (points**2).sum(axis=1)
+    for query in range(1000):
+        distances = squares - 2 * (points @ points[query])
+        distances[query] = distances[1 - query % 2 :: 2] = np.inf
+        true.update((query, row) for row in np.argpartition(distances, 5)[:5].tolist())
+    recall = len(pairs & true) / len(true)
+    assert len(pairs) == len(true)
+    assert recall > 0.9
+
+
 def test_scaled_versus_raw(spark, odd_dir):
     rows = brute_force.examples(odd_dir)
     methods = {"logistic": brute_force.logistic_scores, "knn": brute_force.knn_scores}

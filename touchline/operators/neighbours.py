@@ -1,6 +1,6 @@
 """Nearest neighbours by Euclidean distance, without a cross join.
 
-Known rows are grouped into cells around k-means centres, and a query first searches a fixed number
+Known rows are grouped into cells around k-means centres, and every query first searches a number
 of the nearest cells. The approximate search ends there. For the exact one, that bounds the distance
 to the last neighbour, and it goes on to the cells whose border and radius let them lie within the
 bound (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012). Tasks
@@ -43,9 +43,10 @@ class NeighbourSearch:
     """How many neighbours to find, and how thoroughly.
 
     Cells have about ``cell_rows`` rows, or the square root of all rows if that is more, and are
-    stored in blocks of about ``block_rows``. A query searches its ``probes`` nearest cells, so its
-    work grows with that square root at most. If ``exact``, it then searches every other cell that
-    could hold a closer row.
+    stored in blocks of about ``block_rows``. A query searches its ``probes`` nearest cells. If
+    ``exact``, it then searches every other cell that could hold a closer row. If not, the probes
+    are first raised until they reach ``min_recall`` of the true neighbours of ``audit_queries``
+    sampled queries, which are compared with all rows.
     """
 
     count: int = 5
@@ -54,6 +55,8 @@ class NeighbourSearch:
     cell_rows: int = 4096
     block_rows: int = 32_768
     seed: int = 47
+    min_recall: float = 0.95
+    audit_queries: int = 512
 
     def centres(self, known: DataFrame, size: int, width: int) -> np.ndarray:
         """The cell centres for about ``size`` known rows per space."""
@@ -115,7 +118,11 @@ class NeighbourSearch:
             return top_per_group(matches, query_keys, ["nearness", *names], self.count)
 
         unbounded = queries.select("space", *query_keys, "vector", F.lit(math.inf).alias("bound"))
-        probing = materialize(routed(unbounded, self.probes))
+        probes = self.probes
+        if not self.exact and len(centres) > probes:
+            unbounded = materialize(unbounded)
+            probes = self._enough_probes(unbounded, query_keys, blocks, cells, differing)
+        probing = materialize(routed(unbounded, probes))
         near = best(search(probing, F.col("block")))
         if not self.exact or len(centres) <= self.probes:
             return near.drop("nearness")
@@ -144,6 +151,25 @@ class NeighbourSearch:
         dealt = placed.join(layout, ["space", "cell"]).select(*keys, "vector", block.alias("block"))
         return dealt, _Cells(centres, table)
 
+    def _enough_probes(
+        self,
+        queries: DataFrame,
+        keys: Sequence[str],
+        blocks: DataFrame,
+        cells: "_Cells",
+        differing: str | None,
+    ) -> int:
+        """The fewest probes, from ``probes`` up, that give a sample of queries ``min_recall``."""
+        lot = F.xxhash64(F.lit(self.seed), "space", *keys)
+        sample = queries.orderBy(lot).limit(self.audit_queries).toArrow()
+        compare = partial(cells.compare, sample, self.count, differing)
+        matches = blocks.mapInArrow(compare, "query long, nearness double, probes long")
+        true = top_per_group(matches, ["query"], ["nearness", "probes"], self.count).toArrow()
+        if not len(true):
+            return self.probes
+        needed = np.quantile(column_values(true, "probes"), self.min_recall, method="inverted_cdf")
+        return max(int(needed), self.probes)
+
     def _match(
         self,
         query_keys: Sequence[str],
@@ -194,6 +220,27 @@ class _Cells:
                         np.put_along_axis(chosen, nearest[:, :probes], True, axis=1)
                     yield batch.take(rows).append_column("block", _blocks_of(chosen, own))
 
+    def compare(
+        self, sample: pa.Table, count: int, differing: str | None, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Each sampled query's best rows in every batch, and the ``probes`` that reach them."""
+        spaces, asking = column_values(self.table, "space"), column_values(sample, "space")
+        first_blocks = column_values(self.table, "first_block")
+        turns = {}
+        for batch in filter(len, batches):
+            cell = np.searchsorted(first_blocks, column_values(batch, "block"), "right") - 1
+            for space in np.intersect1d(asking, spaces[cell]):
+                queries, own = np.flatnonzero(asking == space), np.flatnonzero(spaces == space)
+                asked, rows = sample.take(queries), np.flatnonzero(spaces[cell] == space)
+                if space not in turns:
+                    centres = self.centres[column_values(self.table, "cell")[own]]
+                    to_centres = _squared_distances(list_matrix(asked, "vector"), centres)
+                    turns[space] = to_centres.argsort().argsort() + 1
+                query, row, _, squared = _closest(asked, batch.take(rows), count, differing)
+                probes = turns[space][query, cell[rows[row]] - own[0]]
+                columns = [queries[query], squared.round(_DECIMALS), probes]
+                yield pa.record_batch(columns, ["query", "nearness", "probes"])
+
 
 def _blocks_of(chosen: np.ndarray, cells: pa.Table) -> pa.ListArray:
     """For each row of ``chosen``, the numbers of all blocks of the cells that it marks."""
