@@ -56,3 +56,8 @@ def test_single_precision_loses_no_row_right_on_the_bound(offset, scale):
     vectors, targets = offset + scale * np.random.default_rng(0).normal(size=(2, 600, 20))
     bounds = ((vectors[:, None] - targets) ** 2).sum(axis=2).min(axis=1).round(6)
     assert neighbours._may_match(vectors, bounds, targets).all()
+
+
+def test_folds_share_one_copy_of_their_training_rows(examples, small_dir, shuffled):
+    assert_true_votes(examples, small_dir, standardized=False)
+    assert shuffled["known"] < 1.2 * examples.whole().examples
