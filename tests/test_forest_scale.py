@@ -55,3 +55,10 @@ def test_a_small_heap_gets_all_trees_a_group_at_a_time(spark, fits, monkeypatch)
     trees = [MllibModel(split.preparation, tree) for fit in fits for tree in fit.model.trees]
     shares = [tree.score(held_out, ["id"]).sort("id").toPandas().score for tree in trees]
     np.testing.assert_allclose(scores.score, np.mean(shares, axis=0), atol=1e-12)
+
+
+def test_groups_of_trees_share_out_the_tasks_of_their_forest(spark, fits, monkeypatch):
+    monkeypatch.setattr(mllib, "_LEAVES_PER_FIT", 4)
+    monkeypatch.setattr(mllib, "_EXAMPLES_PER_TASK", 50)
+    assert forest(numTrees=4, maxDepth=1).held_out_scores(noisy_examples(spark, 200)).count() == 200
+    assert [fit.tasks for fit in fits] == [1] * 4
