@@ -61,3 +61,9 @@ def test_single_precision_loses_no_row_right_on_the_bound(offset, scale):
 def test_folds_share_one_copy_of_their_training_rows(examples, small_dir, shuffled):
     assert_true_votes(examples, small_dir, standardized=False)
     assert shuffled["known"] < 1.2 * examples.whole().examples
+
+
+def test_similar_players_are_found_without_copying_candidates(spark, small_dir, shuffled):
+    found = scoring.similar_players(spark, small_dir, MANY_CELLS).sort(*KEYS[:2], "rank").toPandas()
+    pd.testing.assert_frame_equal(found, brute_force.similar_players(small_dir), check_dtype=False)
+    assert shuffled["queries"] == len(brute_force.candidates(small_dir))
