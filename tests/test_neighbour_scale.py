@@ -67,3 +67,12 @@ def test_similar_players_are_found_without_copying_candidates(spark, small_dir,
     found = scoring.similar_players(spark, small_dir, MANY_CELLS).sort(*KEYS[:2], "rank").toPandas()
     pd.testing.assert_frame_equal(found, brute_force.similar_players(small_dir), check_dtype=False)
     assert shuffled["queries"] == len(brute_force.candidates(small_dir))
+
+
+def test_a_saved_model_scores_without_copying_candidates(spark, small_dir, shuffled):
+    classifiers = {"knn": NearestNeighbours(MANY_CELLS)}
+    found = scoring.candidate_scores_by_model(spark, small_dir, classifiers=classifiers)
+    sides = brute_force.prepared(brute_force.examples(small_dir), brute_force.candidates(small_dir))
+    scores = found.sort(*KEYS[:2]).toPandas().score
+    np.testing.assert_allclose(scores, brute_force.knn_scores(*sides))
+    assert shuffled["queries"] == len(scores)
