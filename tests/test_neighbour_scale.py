@@ -76,3 +76,15 @@ def test_a_saved_model_scores_without_copying_candidates(spark, small_dir, shuff
     scores = found.sort(*KEYS[:2]).toPandas().score
     np.testing.assert_allclose(scores, brute_force.knn_scores(*sides))
     assert shuffled["queries"] == len(scores)
+
+
+def test_many_probes_copy_no_queries_and_find_the_same_rows(spark, shuffled, monkeypatch):
+    search = replace(MANY_CELLS, probes=6, exact=False, min_recall=0.5, block_rows=512)
+    vector = "transform(sequence(1, 16), n -> xxhash64(id, n) / 1e18) AS vector"
+    known = spark.range(2000).selectExpr("int(id % 2) AS space", "id", vector)
+    arguments = known, ["id"], known, ["id"], search.centres(known, 1000, 16), "id"
+    found = search.nearest(*arguments).toArrow()
+    assert shuffled["queries"] == 2000
+    monkeypatch.setattr(neighbours, "_MAX_COPIES", 1000)
+    assert_same_rows(search.nearest(*arguments), found)
+    assert shuffled["queries"] >= 7 * 2000
