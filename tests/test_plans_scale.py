@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from touchline import workspace
 from touchline.operators.labels import join_distinct_verdicts
-from touchline.plans import audits, evaluation, features, reports, scoring, scouts, training
+from touchline.operators.profiles import profile_means
+from touchline.plans import audits, evaluation, features, feeds, reports, scoring, scouts, training
+from touchline.sources.tables import read_table
 
 
 def executed_plan(result, capsys) -> str:
@@ -59,3 +62,30 @@ def test_a_key_with_a_third_of_all_ratings_is_joined_by_several_tasks(spark, set
     tasks = joined.toPandas().task
     assert len(tasks) == 90_000
     assert tasks.value_counts(normalize=True).max() < 0.1
+
+
+@pytest.fixture
+def a_tenth_per_task(spark, odd_dir, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
+    ratings = read_table(spark, odd_dir, "ratings").count()
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", ratings // 10)
+
+
+def assert_bounded_tasks(means, capsys):
+    assert re.search("ShuffledHashJoin.*match_id.*BuildRight", executed_plan(means, capsys))
+    assert workspace.partition_count(means) >= 10
+
+
+def test_a_refresh_averages_in_bounded_tasks(spark, odd_dir, a_tenth_per_task, monkeypatch, capsys):
+    computed = []
+
+    def recording(*arguments):
+        computed.append(profile_means(*arguments))
+        return computed[-1]
+
+    monkeypatch.setattr(feeds, "profile_means", recording)
+    feeds.refresh_feature_table(spark, odd_dir)
+    assert len(computed) == 2
+    for means in computed:
+        assert_bounded_tasks(means, capsys)

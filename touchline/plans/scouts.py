@@ -12,7 +12,7 @@ from touchline.operators.reshape import usable_values
 from touchline.operators.scaling import group_scales, standard_score
 from touchline.schema import HIGHLIGHTED, KNOWN_LABELS
 from touchline.sources.tables import read_history, read_table
-from touchline.workspace import materialize
+from touchline.workspace import materialize, tasks_for
 
 
 def scout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +93,4 @@ def scout_adjusted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     # The scales ride along on the verdicts, so that ratings take part in one join instead of two.
     labelled = join_distinct_verdicts(ratings, null_safe_join(verdicts, scales, ["evaluator_id"]))
     adjusted = labelled.withColumn("attribute_value", standard_score("attribute_value"))
-    return profile_means(adjusted, "adjusted_mean")
+    return profile_means(adjusted, tasks_for(ratings), "adjusted_mean")
