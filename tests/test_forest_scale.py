@@ -62,3 +62,10 @@ def test_groups_of_trees_share_out_the_tasks_of_their_forest(spark, fits, monkey
     monkeypatch.setattr(mllib, "_EXAMPLES_PER_TASK", 50)
     assert forest(numTrees=4, maxDepth=1).held_out_scores(noisy_examples(spark, 200)).count() == 200
     assert [fit.tasks for fit in fits] == [1] * 4
+
+
+def test_a_model_is_loaded_once_for_many_held_out_rows(spark):
+    examples = noisy_examples(spark, 100_000)
+    scores = replace(forest(numTrees=2, maxDepth=1), max_examples=100).held_out_scores(examples)
+    assert scores.select("id").distinct().count() == 100_000
+    assert partition_count(scores) <= len(examples.splits())
