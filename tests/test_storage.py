@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.tables import odd_tables, write_tables
+from touchline.operators import joins
 from touchline.plans import features, feeds, feeds_sql, ingest, ingest_sql, reports, reports_sql
 from touchline.sources import store
 from touchline.sources.store import KeyedTable, StoredTable, read_stored
@@ -150,3 +151,19 @@ def test_a_refresh_writes_only_the_players_in_the_feeds(spark, odd_dir, tmp_path
     changes = spark.read.parquet(f"{tmp_path}/profile_means/00000003-changes")
     named = run_sql(odd_dir, "FROM rating_feed UNION BY NAME FROM verdict_feed")["player_id"]
     assert {row.player_id for row in changes.collect()} == set(named.drop_null().to_pylist())
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19], ids=["crowded bitmap", "roomy bitmap"])
+def test_a_merge_joins_only_the_ratings_that_may_have_changed(spark, small_dir, monkeypatch, words):
+    joined, join = [], joins.null_safe_join
+
+    def counting(rows, *more):
+        joined.append(rows.count())
+        return join(rows, *more)
+
+    monkeypatch.setattr(joins, "null_safe_join", counting)
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
+    merged = feeds.merge_rating_feed(spark, small_dir)
+    assert_same_rows(merged, run_sql(small_dir, feeds_sql.MERGE_RATING_FEED))
+    named = "FROM ratings r SEMI JOIN rating_feed f ON r.player_id IS NOT DISTINCT FROM f.player_id"
+    assert (joined == [len(run_sql(small_dir, named))]) == (words > 1)
