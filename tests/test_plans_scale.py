@@ -89,3 +89,7 @@ def test_a_refresh_averages_in_bounded_tasks(spark, odd_dir, a_tenth_per_task, m
     assert len(computed) == 2
     for means in computed:
         assert_bounded_tasks(means, capsys)
+
+
+def test_adjusted_ratings_are_averaged_in_bounded_tasks(spark, odd_dir, a_tenth_per_task, capsys):
+    assert_bounded_tasks(scouts.scout_adjusted_features(spark, odd_dir), capsys)

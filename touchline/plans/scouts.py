@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import all_present, total
 from touchline.functions.frames import stack
-from touchline.operators.joins import null_safe_join
+from touchline.operators.joins import hash_if_few, null_safe_join
 from touchline.operators.labels import join_distinct_verdicts
 from touchline.operators.profiles import profile_means
 from touchline.operators.reshape import usable_values
@@ -91,6 +91,7 @@ def scout_adjusted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, verdicts = read_history(spark, data_dir)
     scales = group_scales(ratings, ["evaluator_id"], "attribute_value")
     # The scales ride along on the verdicts, so that ratings take part in one join instead of two.
-    labelled = join_distinct_verdicts(ratings, null_safe_join(verdicts, scales, ["evaluator_id"]))
+    scaled = null_safe_join(verdicts, scales, ["evaluator_id"])
+    labelled = join_distinct_verdicts(ratings, hash_if_few(scaled, verdicts.count()))
     adjusted = labelled.withColumn("attribute_value", standard_score("attribute_value"))
     return profile_means(adjusted, tasks_for(ratings), "adjusted_mean")
