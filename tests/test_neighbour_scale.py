@@ -14,6 +14,7 @@ from touchline.operators import neighbours
 from touchline.operators.joins import apply_in_tiles
 from touchline.operators.neighbours import NeighbourSearch
 from touchline.operators.profiles import attribute_features
+from touchline.operators.sweeps import sweep
 from touchline.plans import scoring, training
 
 MANY_CELLS = NeighbourSearch(cell_rows=8, block_rows=128)
@@ -88,3 +89,57 @@ def test_many_probes_copy_no_queries_and_find_the_same_rows(spark, shuffled, mon
     monkeypatch.setattr(neighbours, "_MAX_COPIES", 1000)
     assert_same_rows(search.nearest(*arguments), found)
     assert shuffled["queries"] >= 7 * 2000
+
+
+def random_points(spark, size, width):
+    vector = f"transform(sequence(1, {width}), n -> xxhash64(id, n) / 1e18) AS vector"
+    return spark.range(size).selectExpr("0 AS space", "id", vector)
+
+
+def shuffled_bytes(spark) -> int:
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+@pytest.mark.parametrize("size", [500, 2000])
+def test_matches_per_query_do_not_grow_with_the_known_rows(spark, monkeypatch, size):
+    matches = []
+
+    def recording(*arguments):
+        matches.append(sweep(*arguments))
+        return matches[-1]
+
+    monkeypatch.setattr(neighbours, "sweep", recording)
+    known = random_points(spark, size, 16)
+    centres = MANY_CELLS.centres(known, size, 16)
+    found = MANY_CELLS.nearest(known.where("id < 200"), ["id"], known, ["id"], centres, "id")
+
+    points = np.stack(known.toArrow()["vector"].to_numpy())
+    true = ((points[:200, None] - points) ** 2).sum(axis=2).argsort()[:, 1:6]
+    assert found.sort("id", "rank").toPandas().neighbour_id.tolist() == true.ravel().tolist()
+    assert matches[0].count() == true.size
+
+
+def test_rows_with_few_copies_are_kept_without_shuffling_their_vectors(spark):
+    known, before = random_points(spark, 4000, 64), shuffled_bytes(spark)
+    kept = MANY_CELLS.drop_surplus_copies(known, ["vector"], "id").toArrow()
+    assert shuffled_bytes(spark) - before < kept.nbytes / 10
+    assert sorted(kept["id"].to_pylist()) == list(range(4000))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_surplus_copies_are_told_by_values_and_not_by_hashes(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_ROWS", broadcast_rows)
+    # A hash skips nulls, so the first two pairs share theirs.
+    sizes = {(1.0, None): 9, (None, 1.0): 4, (None, None): 7, (2.0, 3.0): 6, (4.0, 5.0): 1}
+    rows = [
+        (10 * place + copy, label, *pair)
+        for place, (pair, size) in enumerate(sizes.items())
+        for copy in range(size)
+        for label in (0, 1)
+    ]
+    known = spark.createDataFrame(rows, "id long, label int, a double, b double")
+    kept = MANY_CELLS.drop_surplus_copies(known, ["a", "b"], "id")
+    assert_same_rows(kept, known.where("id % 10 < 6"))
